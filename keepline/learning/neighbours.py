@@ -85,10 +85,8 @@ def _search(entrants: DataFrame, n_entrants: int, n_codes: int, k: int) -> DataF
     hosts = at_home.join(shifts, "block").select(
         "id", "point", "block", F.explode(F.sequence(F.lit(0), F.col("n_shifts") - 1)).alias("shift")
     )
-    abroad = (
-        _spread(guests, n_blocks, "block", "shift")
-        .cogroup(_spread(hosts, n_blocks, "block", "shift"))
-        .applyInArrow(lambda visitors, block: _search_abroad(visitors, block, n_codes, k), f"id string, {_FOUND}")
+    abroad = _spread(guests.unionByName(hosts, allowMissingColumns=True), n_blocks, "block", "shift").applyInArrow(
+        lambda meeting: _search_abroad(meeting, n_codes, k), f"id string, {_FOUND}"
     )
     travelled = F.size("visits") > 0
     merged = (
@@ -147,9 +145,10 @@ def _search_home(block: pa.Table, tree: KdTree, k: int) -> pa.Table:
     return block.append_column("found", _found(distances, indices, others, block)).append_column("visits", visits)
 
 
-def _search_abroad(visitors: pa.Table, block: pa.Table, n_codes: int, k: int) -> pa.Table:
-    """What the visitors ``found`` in this block within their reach; no row for those who found nothing."""
-    block = block.sort_by("id")
+def _search_abroad(meeting: pa.Table, n_codes: int, k: int) -> pa.Table:
+    """What the visitors, the rows with a ``reach``, ``found`` in the block; no row for those who found nothing."""
+    visitors = meeting.filter(meeting["reach"].is_valid())
+    block = meeting.filter(meeting["reach"].is_null()).sort_by("id")
     distances, indices = nearest(_matrix(visitors), _matrix(block), n_codes, k, visitors["reach"].to_numpy())
     hits = indices < len(block)
     return pa.table({"id": visitors["id"], "found": _found(distances, indices, hits, block)}).filter(hits[:, 0])

@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepline.runtime import small_frame
 from keepline.schemas import TABLES
+from keepline.sources import files
 
 
 @dataclass(frozen=True)
@@ -39,15 +41,17 @@ class BronzeFolder:
 
     def lines(self) -> DataFrame:
         """Every landed ``line_text`` with its ``file_id``, each file's header included."""
-        return self.spark.read.schema("line_text string, file_id bigint").text(f"{self.path}/text", lineSep="\n")
+        return self._text().select("file_id", "line_text")
 
     def listing(self) -> DataFrame:
         """Per landed file, the lines after the header and the bytes that can be read back."""
-        parts = (
-            self.lines()
-            .select("file_id", F.col("_metadata.file_name").alias("part"), "_metadata.file_size")
-            .groupBy("file_id", "part", "file_size")
-            .count()
-        )
+        parts = self._text().groupBy("file_id", "part", "file_size").count()
         sizes = parts.groupBy("file_id").agg((F.sum("count") - 1).alias("n_lines"), F.sum("file_size").alias("n_bytes"))
         return self.manifest().join(sizes, "file_id").select("file_name", "file_id", "n_lines", "n_bytes")
+
+    def _text(self) -> DataFrame:
+        folder = f"{self.path}/text"
+        if not any(name.startswith("file_id=") for name in files.children(self.spark, folder)):
+            return small_frame(self.spark, [], "line_text string, file_id bigint, part string, file_size bigint")
+        text = self.spark.read.schema("line_text string, file_id bigint").text(folder, lineSep="\n")
+        return text.select("*", F.col("_metadata.file_name").alias("part"), "_metadata.file_size")
