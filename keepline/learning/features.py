@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, islice
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
@@ -201,16 +201,15 @@ class Encoder:
 
     def one_hot(self, codes: str = "codes", off: float = 0.0) -> Column:
         """The category slots for a column of codes: 1 at each row's values and ``off`` elsewhere."""
-        blocks = []
+        blocks, spreads = [], iter(self.slot_spreads or ())
         for index, values in enumerate(self.vocabularies.values()):
-            # Every block is a window onto one constant array with a single 1; code -1 looks past it.
-            width = len(values)
+            code, width = F.col(codes)[index], len(values)
+            heights = [1 / spread for spread in islice(spreads, width)]
+            on = F.get(F.lit(heights), code) if heights else F.lit(1.0)
+            # Every block is a window onto an array with a single slot on; code -1 looks past that slot.
             padding = F.array_repeat(F.lit(off), width)
-            blocks.append(F.slice(F.concat(padding, F.lit([1.0]), padding), width + 1 - F.col(codes)[index], width))
-        slots = F.concat(*blocks)
-        if self.slot_spreads:
-            return F.zip_with(slots, F.lit(self.slot_spreads), lambda slot, spread: slot / spread)
-        return slots
+            blocks.append(F.slice(F.concat(padding, F.array(on), padding), width + 1 - code, width))
+        return F.concat(*blocks)
 
     def vector(self) -> Column:
         """For encoded rows, the category slots followed by the numbers."""

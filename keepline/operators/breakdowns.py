@@ -1,18 +1,15 @@
-"""Who churns: rates by attribute, strength of association, common profiles and survival.
+"""Who churns: rates by attribute, strength of association and survival.
 
-Inputs are cleaned customers with ``churn`` 0 or 1. Null is a value like any other, except in profiles.
+Inputs are cleaned customers with ``churn`` 0 or 1. Null is a value like any other.
 """
 
 from collections.abc import Sequence
-from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepline.functions.numbers import finite_or_null, sum_or_zero
 from keepline.operators.top import first_rows
-from keepline.runtime import checkpoint, small_frame
 
 
 def _sizes() -> list[Column]:
@@ -80,39 +77,6 @@ def association_ranking(customers: DataFrame, attributes: Sequence[str]) -> Data
     return ranked.select(*strengths.columns, "driver_rank")
 
 
-def _frequent_profiles(customers: DataFrame, attributes: Sequence[str], share: Fraction, count: str) -> DataFrame:
-    """Profiles held by about ``share`` of the customers or more, erring on the side of too many."""
-    conditions = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in attributes)))
-    model = FPGrowth(minSupport=min(1.0, float(share)) * (1 - 1e-9)).fit(customers.select(conditions.alias("items")))
-    return checkpoint(model.freqItemsets.select(F.sort_array("items").alias("profile"), F.col("freq").alias(count)))
-
-
-def risky_profiles(
-    customers: DataFrame, attributes: Sequence[str], min_share: float = 0.05, min_lift: float = 2.0
-) -> DataFrame:
-    """All sets of ``attribute=value`` conditions that are both common and prone to churn.
-
-    Such a profile holds at least ``min_share * min_lift`` of the churners, so mining the churners
-    and mining all customers (parallel FP-growth) gives both of its counts.
-    """
-    n, n_churned = customers.agg(*_sizes()).first()
-    if not n_churned:
-        columns = "profile array<string>, n_customers bigint, n_churned bigint, churn_rate double, lift double"
-        return small_frame(customers.sparkSession, [], columns)
-    share, lift = Fraction(str(min_share)), Fraction(str(min_lift))
-    common = _frequent_profiles(customers, attributes, share, "n_customers")
-    among_churners = _frequent_profiles(customers.where(F.col("churn") == 1), attributes, share * lift, "n_churned")
-
-    size, churned = (F.col(name).cast("decimal(18,0)") for name in ("n_customers", "n_churned"))
-    is_common = size * share.denominator >= share.numerator * n
-    is_risky = churned * (n * lift.denominator) >= size * (n_churned * lift.numerator)
-    return (
-        common.join(among_churners, "profile")
-        .where(is_common & is_risky)
-        .withColumns({"churn_rate": _churn_rate(), "lift": _churn_rate() / (n_churned / n)})
-    )
-
-
 def survival_curves(customers: DataFrame, group: str) -> DataFrame:
     """The Kaplan-Meier estimate per group and month of tenure. The windows see one row per month."""
     months = (

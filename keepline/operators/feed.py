@@ -1,7 +1,7 @@
 """The update feed over time: current state, history, point-in-time lookups and timeliness.
 
 Updates come late, out of order and repeatedly, and one shared account may hold a large part of
-them. Everything ordered per customer therefore goes through ``scan_groups``.
+them. Everything ordered per customer therefore runs in slices.
 """
 
 from collections.abc import Sequence
@@ -9,17 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keepline.functions.numbers import sum_or_zero
 from keepline.functions.text import is_yes
 from keepline.functions.times import month_start, seconds_between
+from keepline.operators import ordered
 from keepline.operators.breakdowns import churn_rates
 from keepline.operators.newest import newest
-from keepline.operators.ordered import group_size, next_row, position, previous_row, running_max, scan_groups
-from keepline.operators.quantiles import exact_quantiles
+from keepline.operators.quantiles import quantiles_of_counts
 from keepline.runtime import checkpoint
 
 # Of two updates to a customer the one that changed later wins, whichever arrived last.
 UPDATE_ORDER = ("changed_at", "update_id")
 
+_CUSTOMER = ["customerid"]
+
 
 def identified(updates: DataFrame) -> DataFrame:
     """The updates that name a customer."""
@@ -53,17 +56,19 @@ def validity_periods(updates: DataFrame, tracked: Sequence[str]) -> DataFrame:
     A delete closes a period without opening one. ``valid_to`` is exclusive, and null while open.
     """
     changes = identified(updates).select("customerid", *UPDATE_ORDER, "is_delete", F.struct(*tracked).alias("state"))
-    timeline = scan_groups(
-        checkpoint(newest(changes, ["customerid", "changed_at"], ["update_id"])),
-        ["customerid"],
-        ["changed_at"],
-        before=previous_row("is_delete", "state"),
-        place=position(),
-        n=group_size(),
+    order = ["changed_at"]
+    counted = newest(changes, [*_CUSTOMER, *order], ["update_id"])
+    timeline = ordered.scan_slices(
+        ordered.slice_groups(counted, _CUSTOMER, order, sample_from=updates),
+        _CUSTOMER,
+        order,
+        before=ordered.previous_row("is_delete", "state"),
+        place=ordered.position(),
+        n=ordered.group_size(),
     )
     continues = ~F.col("is_delete") & F.col("before").eqNullSafe(F.struct("is_delete", "state"))
-    borders = checkpoint(timeline.where(~continues).drop("before", "update_id"))
-    closed = scan_groups(borders, ["customerid"], ["changed_at"], after=next_row("changed_at", "place"))
+    borders = timeline.where(~continues)
+    closed = ordered.scan_slices(borders, _CUSTOMER, order, after=ordered.next_row("changed_at", "place"))
     return closed.where(~F.col("is_delete")).select(
         "customerid",
         F.col("changed_at").alias("valid_from"),
@@ -79,14 +84,15 @@ def known_at(events: DataFrame, event_id: str, time: str, updates: DataFrame, fi
     Only updates received by the event's ``time`` count. Events and arrivals are merged into one
     timeline per customer and the winner is carried along it, so no pairs are formed.
     """
-    arrivals = (
-        identified(updates)
-        .groupBy("customerid", F.col("received_at").alias(time))
-        .agg(F.max(F.struct(*UPDATE_ORDER, *fields)).alias("_update"))
-    )
+    deliveries = identified(updates).withColumnRenamed("received_at", time)
+    arrivals = deliveries.groupBy("customerid", time).agg(F.max(F.struct(*UPDATE_ORDER, *fields)).alias("_update"))
+
     # An arrival has no event id and nulls sort first, so it precedes the events of the same instant.
-    timeline = checkpoint(events.unionByName(arrivals, allowMissingColumns=True))
-    carried = scan_groups(timeline, ["customerid"], [time, event_id], _known=running_max(F.col("_update")))
+    order = [time, event_id]
+    instants = events.unionByName(deliveries.select("customerid", time), allowMissingColumns=True)
+    timeline = events.unionByName(arrivals, allowMissingColumns=True)
+    sliced = ordered.slice_groups(timeline, _CUSTOMER, order, sample_from=instants)
+    carried = ordered.scan_slices(sliced, _CUSTOMER, order, _known=ordered.running_max(F.col("_update")))
     return carried.where(F.col("_update").isNull()).select(
         *events.columns, *(f"_known.{name}" for name in ("update_id", *fields))
     )
@@ -94,27 +100,31 @@ def known_at(events: DataFrame, event_id: str, time: str, updates: DataFrame, fi
 
 def timeliness(updates: DataFrame, late_after_seconds: float = 3600) -> DataFrame:
     """Per day of arrival: deliveries, distinct updates, their delays, and how many were overtaken."""
-    distinct = updates.groupBy("update_id", "customerid", "changed_at", "received_at").count()
     # Updates received together are sorted by change time, so none of them overtakes another.
-    in_arrival_order = scan_groups(
-        checkpoint(distinct), ["customerid"], ["received_at", *UPDATE_ORDER], latest=running_max(F.col("changed_at"))
-    )
+    order = ["received_at", *UPDATE_ORDER]
+    distinct = updates.groupBy(*_CUSTOMER, *order).agg(F.count("*").alias("n_deliveries"))
+    sliced = ordered.slice_groups(distinct, _CUSTOMER, order, sample_from=updates)
+    is_overtaken = F.col("customerid").isNotNull() & (F.col("latest") > F.col("changed_at"))
     delays = checkpoint(
-        in_arrival_order.select(
+        ordered.scan_slices(sliced, _CUSTOMER, order, latest=ordered.running_max(F.col("changed_at")))
+        .groupBy(
             F.col("received_at").cast("date").alias("received_day"),
-            "count",
             seconds_between(F.col("changed_at"), F.col("received_at")).alias("delay"),
-            (F.col("customerid").isNotNull() & (F.col("latest") > F.col("changed_at"))).alias("overtaken"),
+        )
+        .agg(
+            F.count("*").alias("count"),
+            F.sum("n_deliveries").alias("n_deliveries"),
+            F.count_if(is_overtaken).alias("n_out_of_order"),
         )
     )
     days = delays.groupBy("received_day").agg(
-        F.sum("count").alias("n_deliveries"),
-        F.count("*").alias("n_updates"),
-        F.count_if(F.col("delay") > late_after_seconds).alias("n_late"),
-        F.count_if("overtaken").alias("n_out_of_order"),
+        F.sum("n_deliveries").alias("n_deliveries"),
+        F.sum("count").alias("n_updates"),
+        sum_or_zero(F.when(F.col("delay") > late_after_seconds, F.col("count"))).alias("n_late"),
+        F.sum("n_out_of_order").alias("n_out_of_order"),
         F.max("delay").alias("max_delay"),
     )
-    return days.join(exact_quantiles(delays, ["received_day"], "delay", [0.5, 0.95]), "received_day").select(
+    return days.join(quantiles_of_counts(delays, ["received_day"], "delay", [0.5, 0.95]), "received_day").select(
         *days.columns[:-1],
         F.col("quantiles")[0].alias("median_delay"),
         F.col("quantiles")[1].alias("p95_delay"),

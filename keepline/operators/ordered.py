@@ -1,23 +1,22 @@
 """Window functions over groups of any size.
 
-A Spark window puts a whole group into one task. ``scan_groups`` instead cuts the rows into slices
-at sampled points of the (key, order) range, so that only groups too large for a task are cut. The
-window runs per slice, and what a slice needs from its group's other slices comes from one summary
-row per slice. The result is exact wherever the cuts fall.
+A Spark window puts a whole group into one task. ``scan_groups`` first looks for large groups in a
+sample and cuts them into slices along their order. The window then runs per slice, and what a slice
+needs from its group's other slices comes from one summary row per slice. The result is exact
+wherever the cuts fall, and where no group is large it is a plain window.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keepline.policy import SEED
-from keepline.runtime import checkpoint, pieces_for
+from keepline.runtime import pieces_for
 
 _SAMPLES_PER_SLICE = 20
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -101,15 +100,42 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *
     ``order_by`` must be unique within a group, since equal rows can't be cut apart. ``rows`` is
     read more than once, so pass a stored table or a checkpoint.
     """
-    n_rows = rows.count()
+    return scan_slices(slice_groups(rows, keys, order_by), keys, order_by, **scans).drop("_slice")
+
+
+def slice_groups(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], sample_from: DataFrame | None = None
+) -> DataFrame:
+    """If any group is large, add ``_slice``: it rises along a large group's order and is null in the others.
+
+    Where ``rows`` is costly to compute, ``sample_from`` can name a stored table whose keys and order
+    are spread alike.
+    """
+    source = rows if sample_from is None else sample_from
+    n_rows = source.count()
     n_slices = pieces_for(rows.sparkSession, n_rows)
     if n_slices == 1:
+        return rows
+
+    group = F.xxhash64(F.lit(SEED), *keys)
+    place = F.struct(group.alias("_group"), *order_by)
+    cuts = _sampled_cuts(source.select(place.alias("place")), n_rows, n_slices)
+    as_json, cut_groups = cuts.select(F.to_json("cuts", _MICROSECONDS), "cuts._group").first()
+    if not cut_groups:
+        return rows
+    # Spark folds this into a constant; JSON is the way to spell one of any nested type.
+    constant = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType, _MICROSECONDS)
+    return rows.withColumn("_slice", F.when(group.isin(set(cut_groups)), _n_passed(constant, len(cut_groups), place)))
+
+
+def scan_slices(sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], **scans: Scan) -> DataFrame:
+    """``scan_groups`` over the result of ``slice_groups``. Calls that follow one another share their shuffle."""
+    if "_slice" not in sliced.columns:
         window = Window.partitionBy(*keys).orderBy(*order_by)
-        return rows.withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
+        return sliced.withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
 
-    sliced = slice_groups(rows, keys, order_by, n_rows, n_slices)
     summaries = (
-        sliced.where("_is_cut")
+        sliced.where(F.col("_slice").isNotNull())
         .groupBy(*keys, "_slice")
         .agg(*(scan.slice_summary(F.struct(*order_by)).alias(name) for name, scan in scans.items()))
     )
@@ -120,36 +146,33 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *
     )
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
     same_slice = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in (*keys, "_slice")]
-    # Only the first and the last group of a slice can be cut: at most two carried rows per slice.
+    # Every cut makes at most two slices, and ``pieces_for`` bounds the cuts.
     return (
         sliced.withColumns({name: scan.within_slice(one_slice) for name, scan in scans.items()})
         .join(F.broadcast(carried), same_slice, "left")
         .select(
-            *rows.columns,
+            *sliced.columns,
             *(scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()),
         )
     )
 
 
-def slice_groups(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], n_rows: int, n_slices: int
-) -> DataFrame:
-    """Add ``_slice``, which rises with (keys, order), and ``_is_cut`` for groups that a cut touches."""
-    place = F.struct(*keys, *order_by)
+def _sampled_cuts(places: DataFrame, n_rows: int, n_slices: int) -> DataFrame:
+    """One row with the array ``cuts``: those evenly spaced places that end a whole slice of a single group."""
     n_samples = min(n_rows, n_slices * _SAMPLES_PER_SLICE)
     step = n_samples // n_slices
-    sampled = F.sort_array(F.collect_list(place))
-    evenly_spaced = F.slice(F.filter(sampled, lambda _, index: (index + 1) % step == 0), 1, n_slices - 1)
-    cuts = checkpoint(rows.sample(n_samples / n_rows, SEED).agg(evenly_spaced)).scalar()
 
-    # A binary search for the number of cuts at or below the row, one projection per bit.
-    found = F.col("_slice")
-    sliced = rows.withColumn("_slice", F.lit(0))
-    for bit in reversed(range((n_slices - 1).bit_length())):
-        further = found + 2**bit
-        sliced = sliced.withColumn("_slice", F.when(F.get(cuts, further - 1) <= place, further).otherwise(found))
+    def ends_a_slice(place: Column, index: Column) -> Column:
+        return (index % step == 0) & (F.get("places", index - step)["_group"] == place["_group"])
+
+    sampled = places.sample(n_samples / n_rows, SEED).agg(F.sort_array(F.collect_list("place")).alias("places"))
+    return sampled.select(F.filter("places", ends_a_slice).alias("cuts"))
+
+
+def _n_passed(cuts: Column, n_cuts: int, place: Column) -> Column:
+    """How many of the sorted ``cuts`` lie at or before ``place``, by binary search."""
 
-    def in_group_of(cut: Column) -> Column:
-        return reduce(and_, (cut[key].eqNullSafe(F.col(key)) for key in keys), cut.isNotNull())
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, found + stride - 1) <= place, found + stride).otherwise(found)
 
-    return sliced.withColumn("_is_cut", in_group_of(F.get(cuts, found - 1)) | in_group_of(F.get(cuts, found)))
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(n_cuts.bit_length()))]), F.lit(0), advance)

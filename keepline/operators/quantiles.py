@@ -10,10 +10,10 @@ from keepline.operators.ordered import group_sum, running_sum, scan_groups
 from keepline.runtime import checkpoint
 
 
-def finite_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row of ``column_name`` and double ``value`` per finite number in ``columns``."""
-    doubles = rows.select(*keep, *(F.col(name).cast("double") for name in columns))
-    return doubles.unpivot(list(keep), list(columns), "column_name", "value").where(is_finite(F.col("value")))
+    doubles = rows.select(*(F.col(name).cast("double") for name in columns))
+    return doubles.unpivot([], list(columns), "column_name", "value").where(is_finite(F.col("value")))
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float]) -> DataFrame:
@@ -21,9 +21,15 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, probabilit
 
     The quantile for p is interpolated linearly at place p * (n - 1) of the n sorted values.
     """
+    return quantiles_of_counts(checkpoint(rows.groupBy(*keys, value).count()), keys, value, probabilities)
+
+
+def quantiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float]
+) -> DataFrame:
+    """``exact_quantiles`` from a checkpoint that holds each key and ``value`` once, with its ``count``."""
     count = F.col("count")
-    distinct_values = checkpoint(rows.groupBy(*keys, value).count())
-    ranked = scan_groups(distinct_values, keys, [value], up_to=running_sum(count), n=group_sum(count))
+    ranked = scan_groups(counts, keys, [value], up_to=running_sum(count), n=group_sum(count))
 
     def place(probability: Column) -> Column:
         return probability * (F.col("n") - 1)

@@ -7,6 +7,7 @@ from keepline.functions.numbers import finite_or_null
 from keepline.operators import breakdowns
 from keepline.operators.cleaning import clean_records, standardise_text
 from keepline.operators.outliers import cap, exact_fences
+from keepline.operators.profiles import risky_profiles
 from keepline.schemas import ATTRIBUTES, DASHBOARD_FILTERS
 from keepline.sources.tables import read_table
 
@@ -44,7 +45,7 @@ def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_churn_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every combination of attribute values that 5% of the customers share and that doubles churn."""
-    return breakdowns.risky_profiles(_customers(spark, data_dir), ATTRIBUTES)
+    return risky_profiles(_customers(spark, data_dir), ATTRIBUTES)
 
 
 def tenure_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,15 +56,17 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch with non-null keys. Ids must grow; one that was applied before is skipped."""
-        # A stateful stream commits its state only once a batch is consumed, even a skipped one.
-        changes = checkpoint(changes.withColumn("_batch_id", F.lit(batch_id).cast("bigint")))
+        # The batch is reduced first, so that no join meets the many changes of a hot key. It is
+        # consumed even if it is skipped, because only then does a stateful stream commit its state.
+        numbered = changes.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
+        winners = checkpoint(newest(numbered, self.keys, self._order))
         commit = self._last_commit()
         if commit and batch_id <= commit["batch_id"]:
             return
         if commit and self._merge_is_due(commit["folders"]):
-            self._commit(batch_id, self._merged(commit, changes), kept=[])
+            self._commit(batch_id, self._merged(commit, winners), kept=[])
         else:
-            self._commit(batch_id, newest(changes, self.keys, self._order), kept=commit["folders"] if commit else [])
+            self._commit(batch_id, winners, kept=commit["folders"] if commit else [])
 
     def read(self) -> DataFrame:
         commit = self._last_commit()

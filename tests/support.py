@@ -1,6 +1,8 @@
 """Building input tables and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -53,6 +55,13 @@ def frame(result):
     return result.toArrow().to_pandas()
 
 
+def plan_of(result):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(value):
     if isinstance(value, float):
         return f"{0.0 if abs(value) < 1e-9 else value:.5e}"

@@ -9,7 +9,7 @@ from keepline.operators import ordered
 from keepline.operators.lookups import lookup, map_values
 from keepline.operators.quantiles import exact_quantiles
 from keepline.runtime import small_frame
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
 N_ROWS = 6000
 
@@ -43,10 +43,29 @@ def test_scans_equal_plain_windows(rows, configure, rows_per_piece, keys):
     assert_same_rows(scanned.toArrow(), windowed.toArrow())
 
 
-def test_no_slice_holds_much_of_a_hot_group(rows):
-    sliced = frame(ordered.slice_groups(rows, ["key"], ["id"], N_ROWS, n_slices=32))
+def test_no_slice_holds_much_of_a_hot_group(rows, as_if_large):
+    sliced = frame(ordered.slice_groups(rows, ["key"], ["id"]))
     assert sliced.groupby(["key", "_slice"], dropna=False).size().max() < N_ROWS / 12
-    assert len(sliced[sliced._is_cut].groupby(["key", "_slice"], dropna=False).size()) <= 2 * 32
+    cut = sliced.dropna(subset="_slice")
+    assert set(cut.key) == {"hot", None}
+    assert len(cut.groupby(["key", "_slice"], dropna=False).size()) <= 2 * 32
+
+
+def test_small_groups_get_a_plain_window(rows, as_if_large):
+    assert "_slice" not in ordered.slice_groups(rows, ["id"], ["value"]).columns
+
+
+def test_instants_a_microsecond_apart_can_be_cut(spark, as_if_large):
+    instant = F.timestamp_add("MICROSECOND", F.col("id"), F.lit("2024-03-31 02:30:00").cast("timestamp_ntz"))
+    sliced = frame(ordered.slice_groups(spark.range(900).select(instant.alias("at")), [], ["at"])).sort_values("at")
+    assert sliced._slice.is_monotonic_increasing and sliced._slice.nunique() > 20
+
+
+def test_the_plan_stays_small_with_the_partitions_of_a_large_cluster(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", 2000)
+    rows = spark.range(200_000).withColumn("key", F.col("id") % 3)
+    scanned = ordered.scan_groups(rows, ["key"], ["id"], place=ordered.position())
+    assert len(plan_of(scanned)) < 2_000_000
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
