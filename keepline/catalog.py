@@ -13,6 +13,7 @@ from keepline.plans.feed import jobs as feed
 from keepline.plans.gold import jobs as gold
 from keepline.plans.insights import jobs as insights
 from keepline.plans.intake import jobs as intake
+from keepline.plans.lifecycle import jobs as lifecycle
 from keepline.plans.modelling import experiments, production
 from keepline.plans.preparation import jobs as preparation
 from keepline.plans.quality import jobs as quality
@@ -32,6 +33,7 @@ _JOB_MODULES = (
     insights,
     gold,
     feed,
+    lifecycle,
     streaming,
 )
 

@@ -13,12 +13,12 @@ _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on, or null if the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(line.rlike(_LINE), quoted_fields)
+    """The values of the line's fields, or null if the quoting is broken. Most lines need no pattern matching."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(line.rlike(_LINE), F.transform(as_written, _unquote))
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     """A field's value: enclosing quotes removed and doubled quotes made single."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

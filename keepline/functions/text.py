@@ -25,7 +25,7 @@ def yes_if_one(flag: Column) -> Column:
 
 
 def null_if_empty(text: Column) -> Column:
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def strip_white_space(text: Column) -> Column:

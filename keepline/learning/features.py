@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate, islice
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
@@ -20,7 +20,7 @@ from keepline.functions.numbers import is_finite
 from keepline.operators.lookups import map_values
 from keepline.operators.ordered import position, scan_groups
 from keepline.operators.profiling import value_counts
-from keepline.operators.reshape import unfold
+from keepline.operators.reshape import aggregate_lines
 from keepline.runtime import checkpoint, small_frame
 from keepline.schemas import SILVER, columns_of_type
 
@@ -109,32 +109,29 @@ def index_by_frequency(training: DataFrame, rows: DataFrame, categories: Sequenc
     return indexed.fillna({f"{name}_index": sizes.get(name, 0) for name in categories})
 
 
-def _summarise(rows: DataFrame, columns: FeatureColumns) -> tuple[dict[str, dict[str, int]], dict[str, Row]]:
-    """In one pass, the frequency of every category value and the moments of every number."""
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    cells = [{"name": name, "value": F.col(name), "number": no_number} for name in columns.categories]
-    cells += [{"name": name, "value": no_text, "number": F.col(name).cast("double")} for name in columns.numbers]
-    varies = F.min("number") < F.max("number")
-    summary = (
-        rows.select(unfold(cells))
-        .groupBy("name", "value")
-        .agg(
-            F.count("*").alias("n"),
-            F.when(varies, F.avg("number")).otherwise(F.min("number")).alias("mean"),
-            F.when(varies, F.stddev_pop("number")).alias("population_deviation"),
-            F.when(varies, F.stddev_samp("number")).alias("sample_deviation"),
-        )
-        .limit(MAX_SLOTS + 1)
-        .collect()
-    )
-    if len(summary) > MAX_SLOTS:
-        raise ValueError(f"{columns.categories} have over {MAX_SLOTS} values; exclude free-text columns")
-    frequencies = {
-        name: {row.value: row.n for row in summary if row.name == name and row.value is not None}
-        for name in columns.categories
-    }
-    moments = dict.fromkeys(columns.numbers, Row(n=0, mean=0.0, population_deviation=None, sample_deviation=None))
-    return frequencies, moments | {row.name: row for row in summary if row.name in moments}
+def _frequencies(rows: DataFrame, categories: Sequence[str]) -> dict[str, dict[str, int]]:
+    """How often each value of each category occurs. More values than a vector can hold are an error."""
+    values = _present_values(rows, categories).limit(MAX_SLOTS + 1).collect()
+    if len(values) > MAX_SLOTS:
+        raise ValueError(f"{categories} have over {MAX_SLOTS} values; exclude free-text columns")
+    return {name: {row.value: row.n_rows for row in values if row.column_name == name} for name in categories}
+
+
+def _moments(rows: DataFrame, numbers: Sequence[str]) -> dict[str, Row]:
+    """Each number's count, mean and deviations. A constant has exactly its value as mean, and no deviation."""
+
+    def line(name: str) -> dict:
+        number = F.col(name).cast("double")
+        varies = F.min(number) < F.max(number)
+        return {
+            "name": name,
+            "n": F.count(number),
+            "mean": F.coalesce(F.when(varies, F.avg(number)), F.min(number), F.lit(0.0)),
+            "population_deviation": F.when(varies, F.stddev_pop(number)),
+            "sample_deviation": F.when(varies, F.stddev_samp(number)),
+        }
+
+    return {row.name: row for row in aggregate_lines(rows, map(line, numbers)).collect()}
 
 
 @dataclass(frozen=True)
@@ -152,7 +149,7 @@ class Encoder:
     @classmethod
     def standardising(cls, rows: DataFrame, columns: FeatureColumns) -> "Encoder":
         """Slots of 0 or 1 in code point order; numbers centred and divided by their population deviation."""
-        frequencies, moments = _summarise(rows, columns)
+        frequencies, moments = _frequencies(rows, columns.categories), _moments(rows, columns.numbers)
         return cls(
             {name: sorted(counts) for name, counts in frequencies.items()},
             {name: of.mean for name, of in moments.items()},
@@ -162,13 +159,13 @@ class Encoder:
     @classmethod
     def unscaled(cls, rows: DataFrame, columns: FeatureColumns) -> "Encoder":
         """Numbers in their own units, for models whose thresholds people read."""
-        vocabularies = cls.standardising(rows, columns).vocabularies
+        vocabularies = {name: sorted(counts) for name, counts in _frequencies(rows, columns.categories).items()}
         return cls(vocabularies, dict.fromkeys(columns.numbers, 0.0), dict.fromkeys(columns.numbers, 1.0))
 
     @classmethod
     def unit_variance(cls, rows: DataFrame, columns: FeatureColumns) -> "Encoder":
         """Slots by falling frequency; slots and numbers divided by their sample deviation, not centred."""
-        frequencies, moments = _summarise(rows, columns)
+        frequencies, moments = _frequencies(rows, columns.categories), _moments(rows, columns.numbers)
         n = moments[columns.numbers[0]].n
         ranked = {name: sorted(sorted(counts), key=counts.get, reverse=True) for name, counts in frequencies.items()}
         ones = [frequencies[name][value] for name, values in ranked.items() for value in values]
@@ -201,15 +198,17 @@ class Encoder:
 
     def one_hot(self, codes: str = "codes", off: float = 0.0) -> Column:
         """The category slots for a column of codes: 1 at each row's values and ``off`` elsewhere."""
-        blocks, spreads = [], iter(self.slot_spreads or ())
-        for index, values in enumerate(self.vocabularies.values()):
-            code, width = F.col(codes)[index], len(values)
-            heights = [1 / spread for spread in islice(spreads, width)]
-            on = F.get(F.lit(heights), code) if heights else F.lit(1.0)
-            # Every block is a window onto an array with a single slot on; code -1 looks past that slot.
-            padding = F.array_repeat(F.lit(off), width)
-            blocks.append(F.slice(F.concat(padding, F.array(on), padding), width + 1 - code, width))
-        return F.concat(*blocks)
+        widths = [len(values) for values in self.vocabularies.values()]
+
+        def block(code: Column, index: Column) -> Column:
+            width, on = F.get(F.lit(widths), index), F.lit(1.0)
+            if self.slot_spreads:
+                first_slot = F.get(F.lit(list(accumulate(widths, initial=0))), index)
+                on /= F.get(F.lit(self.slot_spreads), first_slot + code)
+            with_value = F.array_insert(F.array_repeat(F.lit(off), width - 1), code + 1, on)
+            return F.when(code >= 0, with_value).otherwise(F.array_repeat(F.lit(off), width))
+
+        return F.flatten(F.transform(codes, block))
 
     def vector(self) -> Column:
         """For encoded rows, the category slots followed by the numbers."""

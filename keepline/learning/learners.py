@@ -21,7 +21,7 @@ from keepline.operators.quantiles import column_quantiles
 from keepline.policy import SEED
 from keepline.runtime import checkpoint
 
-_MIN_TASK_ROWS = 8_000
+_MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 500_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -132,11 +132,10 @@ class Logistic:
     tolerance: float = 1e-9
 
     def fit(self, training: TrainingSet) -> LogisticRegressionModel:
-        pooled = _pooled(training.rows)
-        table = training_table(training, pooled)
-        # Spark averages the loss, so the penalty shrinks with the total weight.
+        table = training_table(training)
+        # Spark averages the loss, so the penalty shrinks with the total weight, which is the row count.
         return LogisticRegression(
-            regParam=self.penalty / pooled.agg(F.sum("weight")).first()[0],
+            regParam=self.penalty / training.n_rows,
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,

@@ -77,6 +77,37 @@ def association_ranking(customers: DataFrame, attributes: Sequence[str]) -> Data
     return ranked.select(*strengths.columns, "driver_rank")
 
 
+def odds_ratios(customers: DataFrame, attributes: Sequence[str], strata: Sequence[Column]) -> DataFrame:
+    """Per ``attribute`` and ``value``: its odds of churn against all other values, crude and adjusted.
+
+    The adjusted ratio (Mantel and Haenszel, 1959) only compares customers of the same stratum. A
+    ratio with a zero denominator is null.
+    """
+
+    def cross_products(leavers: Column, size: Column, all_leavers: Column, all_size: Column) -> tuple[Column, Column]:
+        other_leavers = all_leavers - leavers
+        return leavers / all_size * (all_size - size - other_leavers), (size - leavers) / all_size * other_leavers
+
+    # Inside a struct a null joins like any other value.
+    placed = customers.withColumn("stratum", F.struct(*strata))
+    cells = churn_rates(
+        placed.unpivot(["stratum", "churn"], list(attributes), "attribute", "value"), ["attribute", "value", "stratum"]
+    )
+    totals = placed.groupBy("stratum").agg(F.sum("churn").alias("all_churned"), F.count("*").alias("all_customers"))
+    within = cross_products(*map(F.col, ("n_churned", "n_customers", "all_churned", "all_customers")))
+    n, n_churned = customers.agg(*_sizes()).first()
+    overall = cross_products(F.sum("n_churned"), F.sum("n_customers"), F.lit(n_churned), F.lit(n))
+    return (
+        cells.join(totals, "stratum")
+        .groupBy("attribute", "value")
+        .agg(
+            F.sum("n_customers").alias("n_customers"),
+            F.try_divide(*overall).alias("crude_odds_ratio"),
+            F.try_divide(*map(F.sum, within)).alias("adjusted_odds_ratio"),
+        )
+    )
+
+
 def survival_curves(customers: DataFrame, group: str) -> DataFrame:
     """The Kaplan-Meier estimate per group and month of tenure. The windows see one row per month."""
     months = (

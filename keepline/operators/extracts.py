@@ -8,7 +8,7 @@ in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.functions.csv import split_fields, unquote
+from keepline.functions.csv import split_fields
 from keepline.functions.numbers import WIDENING_TYPES, narrowest_type
 from keepline.functions.text import normalised_name, null_if_empty
 from keepline.operators.newest import newest
@@ -29,7 +29,7 @@ def current_fetches(fetches: DataFrame) -> DataFrame:
 def _header_names() -> Column:
     """The header's fields, unquoted: none if it is empty, null if its quoting is broken."""
     header = F.col("header_line")
-    return F.when(header == "", F.array()).otherwise(F.transform(split_fields(header), unquote))
+    return F.when(header == "", F.array()).otherwise(split_fields(header))
 
 
 def check_headers(fetches: DataFrame) -> DataFrame:
@@ -51,14 +51,18 @@ def check_headers(fetches: DataFrame) -> DataFrame:
 
 def check_lines(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     """Join the lines to their fetch and add their ``fields`` and the ``reason`` they are faulty, if any."""
-    text = F.col("line_text")
-    # Looking the outcome up mentions the fields once, so a pushed-down filter splits a line once.
-    comparison = F.coalesce(F.sign(F.array_size("fields") - F.col("header_width")).cast("int"), F.lit(2))
-    shape = F.get(F.lit(["too_few_fields", None, "too_many_fields", "bad_quoting"]), comparison + 1)
-    reason = F.when(text == "", "empty_line").when(text == F.col("header_line"), "repeated_header").otherwise(shape)
+    text, surplus = F.col("line_text"), F.array_size("fields") - F.col("header_width")
+    reason = (
+        F.when(text == "", "empty_line")
+        .when(text == F.col("header_line"), "repeated_header")
+        .when(surplus.isNull(), "bad_quoting")
+        .when(surplus < 0, "too_few_fields")
+        .when(surplus > 0, "too_many_fields")
+    )
+    # Filters aren't pushed through a generator, so one on ``reason`` doesn't split the line a second time.
     return (
         lines.join(fetches.withColumn("header_width", F.array_size(_header_names())), "file_id")
-        .withColumn("fields", split_fields(text))
+        .withColumn("fields", F.explode(F.array(split_fields(text))))
         .withColumn("reason", reason)
     )
 
@@ -69,18 +73,15 @@ def parse_records(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     A line that is no record keeps null fields and a ``reason``: one of ``check_lines`` or
     ``unusable_header``.
     """
-    places = F.transform(F.lit(list(RECORD_FIELDS)), lambda name: F.array_position("column_names", name).cast("int") - 1)
+    expected = F.lit(list(RECORD_FIELDS))
+    places = F.transform(expected, lambda name: F.array_position("column_names", name).cast("int") - 1)
     layouts = check_headers(fetches).select("file_id", "header_line", "usable", places.alias("places"))
-    checked = (
+    in_record_order = F.transform("places", lambda place: null_if_empty(F.get("fields", place)))
+    return (
         check_lines(layouts, lines)
         .withColumn("reason", F.when(F.col("usable"), F.col("reason")).otherwise("unusable_header"))
-        .withColumn("fields", F.when(F.col("reason").isNull(), F.col("fields")))
-    )
-    picked = {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(RECORD_FIELDS)}
-    return (
-        checked.withColumns(picked)
-        .withColumns({name: unquote(F.col(name)) for name in RECORD_FIELDS})
-        .select(*lines.columns, "reason", *(null_if_empty(F.col(name)).alias(name) for name in RECORD_FIELDS))
+        .withColumn("record", F.when(F.col("reason").isNull(), in_record_order))
+        .select(*lines.columns, "reason", *(F.get("record", at).alias(name) for at, name in enumerate(RECORD_FIELDS)))
     )
 
 
@@ -88,8 +89,7 @@ def infer_types(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     """Per fetch and header field, the narrowest type that holds all its values in well-formed lines."""
     values = (
         check_lines(fetches, lines)
-        .select("file_id", F.posexplode(F.when(F.col("reason").isNull(), F.col("fields"))).alias("index", "field"))
-        .select("file_id", "index", unquote(F.col("field")).alias("value"))
+        .select("file_id", F.posexplode(F.when(F.col("reason").isNull(), F.col("fields"))).alias("index", "value"))
         .where(F.col("value") != "")
     )
     widest = values.groupBy("file_id", "index").agg(

@@ -1,5 +1,8 @@
 """The rules that a raw customer record has to meet."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +40,8 @@ def _rules(coded_fields: list[str]) -> dict[tuple[str, str], Column]:
     return rules
 
 
-def check_rules(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add ``broken_rules``, an array of ``field_name`` and ``rule_name`` that is empty for a valid record."""
+def split_by_validity(records: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid records, and the others with ``broken_rules``, an array of ``field_name`` and ``rule_name``."""
     listed = (
         codes.where(F.col("field_name").isin(*RECORD_FIELDS))
         .select(F.col("field_name").alias("column_name"), F.col("allowed_value").alias("value"))
@@ -47,9 +50,13 @@ def check_rules(records: DataFrame, codes: DataFrame) -> DataFrame:
     )
     coded_fields = sorted(listed.agg(F.collect_set("column_name")).first()[0])
     marked = map_values(records, listed, {name: F.col(name).cast("string") for name in coded_fields}, "_listed")
+    rules = _rules(coded_fields)
+    is_faulty = reduce(or_, rules.values()).eqNullSafe(True)
     findings = (
-        F.when(broken, F.array(F.struct(F.lit(field).alias("field_name"), F.lit(rule).alias("rule_name"))))
-        for (field, rule), broken in _rules(coded_fields).items()
+        F.when(broken, F.struct(F.lit(field).alias("field_name"), F.lit(rule).alias("rule_name")))
+        for (field, rule), broken in rules.items()
+    )
+    return (
+        marked.where(~is_faulty).select(records.columns),
+        marked.where(is_faulty).select(*records.columns, F.array_compact(F.array(*findings)).alias("broken_rules")),
     )
-    broken_rules = F.concat(*(finding.otherwise(F.array()) for finding in findings))
-    return marked.select(*records.columns, broken_rules.alias("broken_rules"))

@@ -37,6 +37,14 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.best_thresholds(_judged(spark, data_dir), _RUN)
 
 
+def threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what it costs each run, in calls and in precision, to catch 50, 70, 80, 90 or 95% of the churners.
+
+    One row per run that saw a churner and target, at the highest threshold that reaches the target.
+    """
+    return ranking.thresholds_for_recall(_judged(spark, data_dir), _RUN, percents=(50, 70, 80, 90, 95))
+
+
 def roc_and_precision_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every point of each run's ROC and precision-recall curves."""
     return ranking.curves(_judged(spark, data_dir), _RUN)

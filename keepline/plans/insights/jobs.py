@@ -43,6 +43,17 @@ def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.association_ranking(_customers(spark, data_dir), ATTRIBUTES)
 
 
+def adjusted_churn_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the services that go with churn from those that are merely popular with short-term customers.
+
+    Each attribute value gets its odds ratio of churn twice: over all customers, and among customers
+    with the same contract type and year of tenure.
+    """
+    attributes = [name for name in ATTRIBUTES if name != "contract"]
+    strata = [F.col("contract"), F.floor(F.col("tenure") / 12)]
+    return breakdowns.odds_ratios(_customers(spark, data_dir), attributes, strata)
+
+
 def high_churn_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every combination of attribute values that 5% of the customers share and that doubles churn."""
     return risky_profiles(_customers(spark, data_dir), ATTRIBUTES)

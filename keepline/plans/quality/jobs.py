@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 from keepline.operators import duplicates, profiling
 from keepline.operators.cleaning import standardise_text
-from keepline.operators.validation import check_rules
+from keepline.operators.validation import split_by_validity
 from keepline.schemas import BRONZE, RECORD_FIELDS, columns_of_type
 from keepline.sources.tables import read_table, require_rows
 from keepline.sources.workspace import Workspace
@@ -26,11 +26,14 @@ def audit_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     class balance.
     """
     raw, workspace = _raw(spark, data_dir), Workspace.configured(spark)
-    workspace.report("audit/schema", profiling.schema_table(raw))
-    workspace.report("audit/missing_values", missing_value_counts(spark, data_dir))
-    workspace.report("audit/statistics", describe_columns(spark, data_dir))
-    values = workspace.report("audit/category_values", category_value_counts(spark, data_dir))
-    workspace.report("audit/class_balance", values.where(F.col("column_name") == "churn"))
+    evidence = workspace.report(
+        "audit",
+        schema=profiling.schema_table(raw),
+        missing_values=missing_value_counts(spark, data_dir),
+        statistics=describe_columns(spark, data_dir),
+        category_values=category_value_counts(spark, data_dir),
+    )
+    workspace.report("audit", class_balance=evidence["category_values"].where(F.col("column_name") == "churn"))
     return profiling.audit(raw)
 
 
@@ -72,10 +75,8 @@ def standardise_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part the raw records into ``valid_records`` and ``quarantined_records``, and list each broken rule."""
     raw, workspace = _raw(spark, data_dir), Workspace.configured(spark)
-    checked = check_rules(raw, read_table(spark, data_dir, "category_codes"))
-    is_valid = F.size("broken_rules") == 0
-    valid = workspace.overwrite("valid_records", checked.where(is_valid).drop("broken_rules"))
-    quarantined = workspace.overwrite("quarantined_records", checked.where(~is_valid))
+    valid, faulty = split_by_validity(raw, read_table(spark, data_dir, "category_codes"))
+    valid, quarantined = workspace.overwrite("valid_records", valid), workspace.overwrite("quarantined_records", faulty)
     require_rows("valid and quarantined records", valid.count() + quarantined.count(), raw.count())
     return quarantined.select("customerid", F.inline("broken_rules"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keepline.runtime import small_frame
 from keepline.schemas import TABLES
 from keepline.sources import files
+from keepline.sources.tables import overwrite_table, require_replaceable
 
 
 @dataclass(frozen=True)
@@ -31,9 +32,10 @@ class BronzeFolder:
             .sortWithinPartitions("file_id", "line_id")
             .select("file_id", "line_text")
         )
+        require_replaceable(self.spark, f"{self.path}/text")
         writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("file_id").text(f"{self.path}/text", lineSep="\n")
-        fetches.write.mode("overwrite").parquet(f"{self.path}/manifest")
+        overwrite_table(fetches, f"{self.path}/manifest")
 
     def manifest(self) -> DataFrame:
         """The landed fetches."""

@@ -1,8 +1,14 @@
 """Parquet tables in and out."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.schemas import TABLES
+from keepline.sources import files
+
+# Data files and their checksums, partition folders, and what a stopped write leaves behind.
+_WRITTEN_BY_SPARK = re.compile(r"\.?part-|\w+=|\.?_|\.spark-staging")
 
 
 class RowCountError(RuntimeError):
@@ -20,10 +26,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def overwrite_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` as the Parquet table at ``path`` and return the table as stored."""
+    require_replaceable(frame.sparkSession, path)
     frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a ``path`` that holds anything but an earlier output, so that a mistyped setting destroys nothing."""
+    if files.exists(spark, f"{path}/_SUCCESS"):
+        return
+    foreign = [name for name in files.children(spark, path) if not _WRITTEN_BY_SPARK.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of a table; it was not overwritten")
+
+
 def require_rows(what: str, found: int, expected: int) -> None:
     if found != expected:
         raise RowCountError(f"{what}: found {found} rows, expected {expected}")

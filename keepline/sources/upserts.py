@@ -17,13 +17,6 @@ _MAX_PENDING_SHARE = 0.25
 _MAX_PENDING_BATCHES = 32
 
 
-def merge_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Keep one row, the highest ``version``, for every key in ``changes``, and all other rows as they are."""
-    keys = list(keys)
-    contenders = stored.join(changes, keys, "left_semi").unionByName(changes)
-    return stored.join(changes, keys, "left_anti").unionByName(newest(contenders, keys, version)).select(stored.columns)
-
-
 @dataclass(frozen=True)
 class UpsertTable:
     """Rows by ``keys``, where the highest ``version`` wins and after it the latest batch.
@@ -50,7 +43,7 @@ class UpsertTable:
         return commit["batch_id"] if commit else None
 
     def start(self, rows: DataFrame) -> None:
-        """Store the starting rows, repeated and null keys included, unless the table exists."""
+        """Store the starting rows, unless the table exists. Their version is null; keys may repeat or be null."""
         if self.last_batch is None:
             self._commit(_START, rows.withColumn("_batch_id", F.lit(_START).cast("bigint")), kept=[])
 
@@ -87,13 +80,25 @@ class UpsertTable:
         )
 
     def _merged(self, commit: dict, changes: DataFrame | None = None) -> DataFrame:
+        """The table as of ``commit`` with its waiting batches and any further ``changes``, one per key, applied."""
         reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
         base, *pending = (f"{self.path}/{folder['name']}" for folder in commit["folders"])
+        stored, winners = reader.parquet(base), changes
         if pending:
             waiting = reader.parquet(*pending)
             changes = waiting if changes is None else waiting.unionByName(changes)
-        stored = reader.parquet(base)
-        return stored if changes is None else merge_changes(stored, changes, self.keys, self._order)
+            winners = newest(changes, self.keys, self._order)
+        if changes is None:
+            return stored
+        # Starting rows, whose keys may repeat, have no version and so beat no change.
+        versioned = stored.where(F.col("_batch_id") > _START)
+        return self._unbeaten(stored, changes).unionByName(self._unbeaten(winners, versioned))
+
+    def _unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
+        """The rows that no rival of the same key wins against. Only the rivals' keys and versions are joined."""
+        marks = rivals.select(F.struct(*self.keys).alias("_rival_key"), F.struct(*self._order).alias("_rival_order"))
+        same_key = [F.col(name) == F.col("_rival_key")[name] for name in self.keys]
+        return rows.join(marks, [*same_key, F.col("_rival_order") > F.struct(*self._order)], "left_anti")
 
     def _last_commit(self) -> dict | None:
         number = files.highest_number(self.spark, f"{self.path}/commits")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepline.runtime import scratch_path, setting
+from keepline.runtime import concurrently, scratch_path, setting
 from keepline.sources.tables import overwrite_table
 from keepline.sources.warehouse import Warehouse, open_warehouse
 
@@ -42,8 +42,9 @@ class Workspace:
         """Replace the table ``name`` and return it as stored."""
         return overwrite_table(frame, self.path(name), partition_by)
 
-    def report(self, name: str, findings: DataFrame) -> DataFrame:
-        """Keep a job's side findings as the table ``reports/<name>`` and return them as stored."""
-        path = f"{self.path('reports')}/{name}"
-        logger.info("writing report %s", path)
-        return overwrite_table(findings, path)
+    def report(self, job: str, **findings: DataFrame) -> dict[str, DataFrame]:
+        """Write a job's side findings, all at once, as the tables ``reports/<job>/<name>``; returns them as stored."""
+        folder = f"{self.path('reports')}/{job}"
+        logger.info("writing %s to %s", ", ".join(findings), folder)
+        stored = concurrently(self.spark, lambda name: overwrite_table(findings[name], f"{folder}/{name}"), findings)
+        return dict(zip(findings, stored, strict=True))

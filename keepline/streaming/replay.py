@@ -5,15 +5,17 @@ import math
 from pyspark.sql import DataFrame
 
 from keepline.sources import files
-from keepline.sources.tables import read_table, table_path
+from keepline.sources.tables import overwrite_table, read_table, table_path
 from keepline.sources.workspace import Workspace
 
 # By default the file source ignores files a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
+_FILE_BYTES = 128 * 2**20
+_FILES_PER_CORE = 4
 
 
 def replay(workspace: Workspace, data_dir: str, name: str, arrival: str, n_batches: int = 3) -> DataFrame:
-    """Stream an input table, with its declared schema, in about ``n_batches`` batches.
+    """Stream an input table, with its declared schema, in ``n_batches`` batches, or more if it is large.
 
     A table that is a folder is read in place, and a restart picks up the files added since. One
     that is a single file would make a single batch, so it is first cut into files by ``arrival``.
@@ -23,9 +25,10 @@ def replay(workspace: Workspace, data_dir: str, name: str, arrival: str, n_batch
     if files.is_file(spark, folder):
         folder = f"{workspace.path('replay')}/{name}"
         if not files.exists(spark, f"{folder}/_complete"):
-            n_files = max(n_batches, table.rdd.getNumPartitions())
-            table.repartitionByRange(n_files, arrival).write.parquet(folder, "overwrite")
+            n_files = max(n_batches, files.size_in_bytes(spark, table_path(data_dir, name)) // _FILE_BYTES)
+            overwrite_table(table.repartitionByRange(n_files, arrival), folder)
             files.create_json(spark, f"{folder}/_complete", {"source": table_path(data_dir, name)})
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    options = {"maxFilesPerTrigger": max(1, math.ceil(n_files / n_batches)), "maxFileAge": _ANY_AGE}
+    per_batch = min(math.ceil(n_files / n_batches), _FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    options = {"maxFilesPerTrigger": max(1, per_batch), "maxFileAge": _ANY_AGE}
     return spark.readStream.schema(table.schema).options(**options).parquet(folder)

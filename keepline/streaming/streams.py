@@ -17,17 +17,15 @@ from keepline.operators.feed import UPDATE_ORDER, identified
 from keepline.operators.metrics import confusion_cells, with_rates
 from keepline.operators.outliers import Fences, cap
 from keepline.policy import CHURN_THRESHOLD
+from keepline.runtime import concurrently
 from keepline.schemas import RECORD_FIELDS
+from keepline.sources.tables import overwrite_table
 from keepline.sources.upserts import UpsertTable
 from keepline.sources.workspace import Workspace
+from keepline.streaming.repeats import first_deliveries
 from keepline.streaming.sinks import append_to_table, for_each_batch, state_on_disk
 
 
-def _first_deliveries(updates: DataFrame) -> DataFrame:
-    """Each update once, however late its repeats come. The state holds the ids and nothing else."""
-    return updates.dropDuplicates(["update_id"])
-
-
 @dataclass(frozen=True)
 class CsvIntake:
     """CSV lines into ``bronze_records`` as text records, or into ``quarantined_lines`` with a reason."""
@@ -44,12 +42,11 @@ class CsvIntake:
             "bronze_records": parsed.where(is_record).select("line_id", "file_id", *RECORD_FIELDS),
             "quarantined_lines": parsed.where(~is_record).select("line_id", "file_id", "reason", "line_text"),
         }
-        parsed.persist()
-        try:
-            for name, rows in outputs.items():
-                rows.write.parquet(f"{self.workspace.path(name)}/batch_id={batch_id}", "overwrite")
-        finally:
-            parsed.unpersist()
+        concurrently(
+            parsed.sparkSession,
+            lambda name: overwrite_table(outputs[name], f"{self.workspace.path(name)}/batch_id={batch_id}"),
+            outputs,
+        )
 
     def read(self) -> DataFrame:
         """Per fetch, the lines in each table and the churners among those loaded."""
@@ -74,7 +71,7 @@ class CleanUpdates:
 
     def start(self, updates: DataFrame, fences: Mapping[str, Fences]) -> StreamingQuery:
         records = updates.where(~F.col("is_delete")).select("update_id", "changed_at", *RECORD_FIELDS)
-        cleaned = cap(clean_records(_first_deliveries(records)), fences)
+        cleaned = cap(clean_records(first_deliveries(records)), fences)
         with state_on_disk(updates.sparkSession):
             return append_to_table(cleaned, self.workspace, "silver_updates")
 
@@ -91,7 +88,7 @@ class ScoreUpdates:
     def start(self, updates: DataFrame, model: ChurnModel) -> StreamingQuery:
         columns = model.encoder.columns
         records = clean_records(updates.where(~F.col("is_delete") & columns.usable()))
-        scored = model.score(_first_deliveries(records.select("update_id", "customerid", *columns.names)))
+        scored = model.score(first_deliveries(records.select("update_id", "customerid", *columns.names)))
         with state_on_disk(updates.sparkSession):
             return append_to_table(scored.drop(*columns.names), self.workspace, "update_predictions")
 
@@ -146,7 +143,7 @@ class DailyChurn:
             finite_or_null(F.col("monthlycharges")).alias("charges"),
         )
         days = (
-            _first_deliveries(facts)
+            first_deliveries(facts)
             .groupBy("change_day")
             .agg(
                 F.count("*").alias("n_updates"),

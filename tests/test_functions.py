@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keepline.functions.csv import split_fields, unquote
+from keepline.functions.csv import split_fields
 from keepline.functions.draws import integer_draw, uniform_draw
 from keepline.functions.numbers import WIDENING_TYPES, is_finite, narrowest_type, parse_decimal, parse_integer
 from keepline.functions.text import ascii_upper, normalised_name, strip_white_space
@@ -21,10 +21,6 @@ def applied(spark, function, values, data_type="string"):
     return dict(rows.select("value", function(F.col("value"))).collect())
 
 
-def csv_values(line):
-    return F.transform(split_fields(line), unquote)
-
-
 def strict_fields(line):
     """Python's strict reader, which alone would still let a quote pass inside an unquoted field."""
     try:
@@ -37,12 +33,12 @@ def strict_fields(line):
 
 def test_every_short_line_splits_like_a_strict_csv_reader(spark):
     lines = ["".join(letters) for size in range(8) for letters in itertools.product('a,"', repeat=size)]
-    assert applied(spark, csv_values, lines) == {line: strict_fields(line) for line in lines}
+    assert applied(spark, split_fields, lines) == {line: strict_fields(line) for line in lines}
 
 
 def test_very_long_fields_and_very_wide_lines_are_split_whole(spark):
     long, wide = '"' + 'ab,""' * 100_000 + '",x', ",".join(['"a"'] * 50_000)
-    assert applied(spark, csv_values, [long, wide]) == {long: ['ab,"' * 100_000, "x"], wide: ["a"] * 50_000}
+    assert applied(spark, split_fields, [long, wide]) == {long: ['ab,"' * 100_000, "x"], wide: ["a"] * 50_000}
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

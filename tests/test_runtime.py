@@ -1,5 +1,6 @@
 """Shared storage, settings and the command line."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,10 +13,9 @@ from keepline.sources.workspace import Workspace
 from tests.awkward import HEADER
 
 
-def test_workspaces_lie_in_the_folder_that_the_session_names(spark, tmp_path, configure):
-    configure("spark.checkpoint.dir", tmp_path)
+def test_workspaces_lie_in_the_folder_that_the_session_names(spark):
     first, second = Workspace.configured(spark), Workspace.configured(spark)
-    assert first.root.startswith(f"file:{tmp_path}/") and first.root != second.root
+    assert first.root.startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/") and first.root != second.root
 
 
 def test_a_cluster_has_to_name_its_shared_folder():
@@ -54,3 +54,21 @@ def test_the_command_line_takes_a_csv_file_to_silver(spark, workspace, tmp_path)
     cli.main(["run", "clean_csv_to_silver", tables, "--root", workspace.root, "--output", output])
     assert spark.read.parquet(output).select("customerid", "seniorcitizen", "churn").collect() == [("A-1", "Yes", 1)]
     assert workspace.read("silver").count() == 1
+
+
+@pytest.mark.parametrize("foreign", ["notes.txt", "other_table/part-0.parquet"])
+def test_a_folder_that_is_no_table_is_not_overwritten(spark, workspace, configure, tmp_path, foreign):
+    kept = tmp_path / "home" / foreign
+    kept.parent.mkdir(parents=True)
+    kept.write_text("precious")
+    configure("spark.keepline.path.silver", tmp_path / "home")
+    with pytest.raises(FileExistsError, match="no part of a table"):
+        workspace.overwrite("silver", spark.range(1))
+    assert kept.read_text() == "precious"
+
+
+def test_what_a_stopped_write_left_is_overwritten(spark, workspace):
+    leftovers = Path(workspace.path("silver"))
+    (leftovers / "_temporary").mkdir(parents=True)
+    (leftovers / "part-00000.parquet").touch()
+    assert workspace.overwrite("silver", spark.range(3)).count() == 3

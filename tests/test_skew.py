@@ -58,7 +58,7 @@ def test_small_groups_get_a_plain_window(rows, as_if_large):
 def test_instants_a_microsecond_apart_can_be_cut(spark, as_if_large):
     instant = F.timestamp_add("MICROSECOND", F.col("id"), F.lit("2024-03-31 02:30:00").cast("timestamp_ntz"))
     sliced = frame(ordered.slice_groups(spark.range(900).select(instant.alias("at")), [], ["at"])).sort_values("at")
-    assert sliced._slice.is_monotonic_increasing and sliced._slice.nunique() > 20
+    assert sliced["_slice"].is_monotonic_increasing and sliced["_slice"].nunique() > 20
 
 
 def test_the_plan_stays_small_with_the_partitions_of_a_large_cluster(spark, as_if_large, configure):

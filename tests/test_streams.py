@@ -76,3 +76,14 @@ def test_a_stream_with_an_interval_keeps_running_with_its_state_on_disk(spark, s
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, workspace, tmp_path):
+    (update, *others) = awkward_tables()["subscriber_updates"]
+    data_dir = write_tables(tmp_path / "input", subscriber_updates=[*[update] * 5000, *others])
+    stream = streams.DailyChurn(workspace)
+    query = stream.start(replay(workspace, data_dir, "subscriber_updates", arrival="received_at"))
+    query.awaitTermination()
+    (state,) = (one for one in query.lastProgress.stateOperators if one.operatorName == "dedupe")
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+    assert_same_rows(stream.read().toArrow(), run_sql(equivalent_sql(jobs.stream_daily_churn), data_dir))
