@@ -34,36 +34,32 @@ class NoTrainingRowsError(ValueError):
     """No customer is usable for training."""
 
 
-def training_table(training: TrainingSet, rows: DataFrame | None = None, off: float = 0.0) -> DataFrame:
-    """``features``, ``label`` and ``weight`` for an estimator, from ``rows`` or else all training rows.
+def training_table(training: TrainingSet) -> DataFrame:
+    """``features``, ``label`` and ``weight`` of all training rows, for an estimator."""
+    return _laid_out(training.rows, training.n_rows, training.one_hot())
 
-    An estimator makes hundreds of passes, so tasks are neither tiny nor larger than memory. Rows
-    are placed by their content, which makes seeded sampling inside the estimator repeatable.
+
+def _laid_out(rows: DataFrame, n_rows: int, slots: Column) -> DataFrame:
+    """An estimator's input, in tasks that are neither tiny nor larger than memory, since it makes hundreds of passes.
+
+    Rows are placed by their content, which makes seeded sampling inside the estimator repeatable.
     """
-    if not training.n_rows:
+    if not n_rows:
         raise NoTrainingRowsError("there are no rows with finite numbers to learn from")
-    rows, n_rows = (training.rows, training.n_rows) if rows is None else (rows, rows.count())
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(cores, math.ceil(n_rows / _MIN_TASK_ROWS)), math.ceil(n_rows / _MAX_TASK_ROWS))
-    content = F.xxhash64(*rows.columns)
     return (
-        rows.repartition(n_tasks, content)
-        .sortWithinPartitions(content)
+        rows.withColumn("content", F.xxhash64(*rows.columns))
+        .repartition(n_tasks, "content")
+        .sortWithinPartitions("content")
         .select(
-            array_to_vector(F.concat(training.one_hot(off), "numbers")).alias("features"),
-            F.col("churn").cast("double").alias("label", metadata=_TWO_CLASSES),
+            array_to_vector(F.concat(slots, "numbers")).alias("features"),
+            F.col("churn").cast("double").alias("label"),
             "weight",
         )
     )
 
 
-def _pooled(rows: DataFrame) -> DataFrame:
-    """Rows with equal features and label as one row of their total weight."""
-    gap = F.when(F.col("other_codes").isNotNull(), F.col("gap")).alias("gap")
-    equal = rows.groupBy("churn", "codes", "other_codes", gap, "numbers")
-    return checkpoint(equal.agg(F.sum("weight").alias("weight")))
-
-
 def _nearest_level(number: Column, levels: list[float]) -> Column:
     levels = sorted(set(levels)) or [0.0]
     n_passed = sum(((number > (low + high) / 2).cast("int") for low, high in pairwise(levels)), F.lit(0))
@@ -82,17 +78,23 @@ class BoostedTrees:
     def table(self, training: TrainingSet) -> DataFrame:
         """The training rows, pooled as far as the trees can't tell them apart.
 
-        Spark's trees see a number only by its quantile bin. Moving each number to the nearest of
-        ``n_levels`` quantiles beforehand lets equal rows merge, so the passes of boosting run over
-        the combinations that occur, whose number levels off, and not over the customers. Splits fall
-        halfway between levels, so the model applies to the original numbers.
+        Spark's trees see a feature only by its bin. Moving each number to the nearest of ``n_levels``
+        quantiles, and each slot to 0 or 1, lets equal rows merge. The passes of boosting then run
+        over the combinations that occur, whose number levels off, and not over the customers.
+        Splits fall halfway between levels, so the model applies to the original features, and no
+        split can single out synthetic rows by a fraction that real customers never have.
         """
         numbers = {name: F.col("numbers")[index] for index, name in enumerate(training.encoder.columns.numbers)}
         real = training.rows.where(F.col("copy_no") == 0).withColumns(numbers)
         bin_centres = [(index + 0.5) / self.n_levels for index in range(self.n_levels)]
         levels = column_quantiles(real, list(numbers), bin_centres)
-        levelled = F.array(*(_nearest_level(number, levels[name]) for name, number in numbers.items()))
-        return training_table(training, _pooled(training.rows.withColumn("numbers", levelled)), off=_NEARLY_ZERO)
+        cells = training.rows.groupBy(
+            "churn",
+            F.coalesce(F.when(F.col("gap") > 0.5, F.col("other_codes")), "codes").alias("codes"),
+            F.array(*(_nearest_level(number, levels[name]) for name, number in numbers.items())).alias("numbers"),
+        )
+        pooled = checkpoint(cells.agg(F.sum("weight").alias("weight")))
+        return _laid_out(pooled, pooled.count(), training.encoder.one_hot(off=_NEARLY_ZERO))
 
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(
@@ -117,7 +119,7 @@ class Forest:
 
     def fit(self, training: TrainingSet) -> RandomForestClassificationModel:
         forest = RandomForestClassifier(numTrees=self.n_trees, maxDepth=self.max_depth, weightCol="weight", seed=SEED)
-        return forest.fit(training_table(training))
+        return forest.fit(training_table(training).withMetadata("label", _TWO_CLASSES))
 
 
 @dataclass(frozen=True)
