@@ -14,8 +14,8 @@ _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 def split_fields(line: Column) -> Column:
     """The values of the line's fields, or null if the quoting is broken. Most lines need no pattern matching."""
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(line.rlike(_LINE), F.transform(as_written, _unquote))
+    matched = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
+    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(line.rlike(_LINE), matched)
 
 
 def _unquote(field: Column) -> Column:

@@ -32,6 +32,7 @@ from keepline.runtime import checkpoint, pieces_for
 cloudpickle.register_pickle_by_value(kd_tree)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_COST_IN_PLAIN_ROWS = 10
 _MAX_BLOCK_ROWS = 500_000
 _MAX_BLOCKS = 16_384
 _SAMPLES_PER_BLOCK = 32
@@ -99,8 +100,8 @@ def _search(entrants: DataFrame, n_entrants: int, n_codes: int, k: int) -> DataF
 
 def _cut_space(entrants: DataFrame, n_entrants: int, n_codes: int) -> KdTree:
     """The tree whose leaves are the blocks. ``_MAX_BLOCKS`` bounds both it and the sample behind it."""
-    wanted = max(pieces_for(entrants.sparkSession, n_entrants), math.ceil(n_entrants / _MAX_BLOCK_ROWS))
-    n_blocks = min(wanted, _MAX_BLOCKS)
+    for_speed = pieces_for(entrants.sparkSession, _COST_IN_PLAIN_ROWS * n_entrants)
+    n_blocks = min(max(for_speed, math.ceil(n_entrants / _MAX_BLOCK_ROWS)), _MAX_BLOCKS)
     share = n_blocks * _SAMPLES_PER_BLOCK / max(n_entrants, 1)
     drawn = _matrix(sample(entrants, "id", share).select("point").toArrow())
     return KdTree(drawn, n_codes, leaf_size=math.ceil(len(drawn) / n_blocks), is_sample=True)

@@ -56,11 +56,11 @@ def density_curve(rows: DataFrame, column: str, n_points: int = 200) -> DataFram
         F.count("*").alias("weight"), F.avg("value").alias("centre")
     )
     place, reach = (F.col("centre") - low) / step, _KERNEL_REACH * bandwidth / step
-    reached = F.sequence(F.greatest(F.floor(place - reach), F.lit(0)), F.least(F.ceil(place + reach), F.lit(n_points - 1)))
+    first, last = F.greatest(F.floor(place - reach), F.lit(0)), F.least(F.ceil(place + reach), F.lit(n_points - 1))
     x = F.when(F.col("point") == n_points - 1, high).otherwise(low + F.col("point") * step)
     kernel = F.exp(-0.5 * ((x - F.col("centre")) / bandwidth) ** 2) / (bandwidth * math.sqrt(2 * math.pi))
     densities = (
-        cells.withColumn("point", F.explode(reached))
+        cells.withColumn("point", F.explode(F.sequence(first, last)))
         .groupBy("point")
         .agg((F.sum(F.col("weight") * kernel) / n).alias("density"))
     )

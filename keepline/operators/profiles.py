@@ -42,7 +42,8 @@ def risky_profiles(
     is_promising = is_common & (F.col("n_churned") >= max(1, math.ceil(share * lift * n_churned)))
 
     long = customers.unpivot("churn", list(attributes), "attribute", "value").dropna(subset="value")
-    values = sorted(churn_rates(long, ["attribute", "value"]).where(is_promising).select("attribute", "value").collect())
+    singles = churn_rates(long, ["attribute", "value"]).where(is_promising)
+    values = sorted(singles.select("attribute", "value").collect())
     bitmaps = checkpoint(_bitmaps(customers, values))
 
     risky, candidates = [], [(index,) for index in range(len(values))]

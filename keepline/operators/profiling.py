@@ -133,8 +133,9 @@ def approximate_distinct(rows: DataFrame, period: Column, columns: Sequence[str]
     HyperLogLog sketches of ``2 ** precision`` registers are built once per period and merged for
     ``all``. At the default their standard error is 0.8%.
     """
+    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
     sketches = rows.groupBy(period.alias("period")).agg(
-        *(F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), precision).alias(name) for name in columns)
+        *(F.hll_sketch_agg(hashed, precision).alias(name) for name, hashed in hashes.items())
     )
     merged = (
         sketches.unpivot("period", list(columns), "column_name", "sketch")

@@ -33,7 +33,8 @@ def stratified_hold_out(rows: DataFrame, key: str, stratum: str, share: float =
     shuffled = rows.withColumn("_draw", uniform_draw("stratified", key))
     ranked = scan_groups(shuffled, [stratum], ["_draw", key], _place=position(), _n=group_size())
     numerator, denominator = Fraction(str(share)).as_integer_ratio()
-    return ranked.select(*rows.columns, ((F.col("_place") - 1) * denominator < F.col("_n") * numerator).alias("held_out"))
+    within_share = (F.col("_place") - 1) * denominator < F.col("_n") * numerator
+    return ranked.select(*rows.columns, within_share.alias("held_out"))
 
 
 def grouped_hold_out(rows: DataFrame, group: Column, share: float = HOLD_OUT_SHARE) -> Column:

@@ -17,23 +17,37 @@ def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross true against predicted churn per run at the production threshold, empty cells included."""
+    """Cross true against predicted churn per run at the production threshold, empty cells included.
+
+    Four rows per run. Every logged score with a known outcome counts, also several of one customer.
+    """
     return metrics.confusion_table(metrics.confusion_counts(_judged(spark, data_dir), _RUN), _RUN)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's precision, recall, F1 and support per class, their averages, and its accuracy."""
+    """Give each run's precision, recall, F1 and support per class, their averages, and its accuracy.
+
+    Four lines per run at the production threshold: ``0``, ``1``, ``macro`` and ``weighted``. A ratio
+    with nothing to divide by is 0.
+    """
     return metrics.class_report(metrics.confusion_counts(_judged(spark, data_dir), _RUN), _RUN)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each run trades precision for recall as the threshold is lowered from 0.5 to 0.25."""
+    """Show how each run trades precision for recall as the threshold is lowered from 0.5 to 0.25.
+
+    One row per run and threshold, all from one scan. A score exactly on a threshold predicts churn.
+    """
     counts = metrics.confusion_counts(_judged(spark, data_dir), _RUN, COMPARED_THRESHOLDS)
     return metrics.with_rates(counts, "accuracy", "precision", "recall", "f1")
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, among all of a run's scores, the threshold with the best F1 for churners."""
+    """Find, among all of a run's scores, the threshold with the best F1 for churners.
+
+    One row per run that saw a churner. Of equally good thresholds the highest wins, since it means
+    fewer calls.
+    """
     return ranking.best_thresholds(_judged(spark, data_dir), _RUN)
 
 
@@ -46,12 +60,20 @@ def threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_and_precision_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every point of each run's ROC and precision-recall curves."""
+    """Give every point of each run's ROC and precision-recall curves.
+
+    One row per run and distinct score, taken as the threshold. Nothing is thinned, so any operating
+    point can be read off.
+    """
     return ranking.curves(_judged(spark, data_dir), _RUN)
 
 
 def roc_area_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all registered runs by their exact ROC area; a run without both classes has no area or rank."""
+    """Rank all registered runs by their exact ROC area; a run without both classes has no area or rank.
+
+    The area doesn't depend on a threshold, so it compares models that were tuned differently. The
+    ranking itself sees one row per run.
+    """
     runs = read_table(spark, data_dir, "model_runs").select("run_id", "model_name")
     areas = runs.join(ranking.roc_areas(_judged(spark, data_dir), _RUN), _RUN, "left")
     rank = F.when(F.col("roc_area").isNotNull(), F.rank().over(Window.orderBy(F.desc("roc_area"))))
@@ -59,21 +81,36 @@ def roc_area_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each run's ROC area by month, from binned scores and guaranteed to within 0.005."""
+    """Track each run's ROC area by month, from binned scores and guaranteed to within 0.005.
+
+    A falling area says that a model has aged. A month with only one class has no area.
+    """
     by_month = _judged(spark, data_dir).withColumn("month_start", month_start(F.col("scored_at")))
     return ranking.approximate_roc_areas(by_month, [*_RUN, "month_start"])
 
 
 def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many churners a campaign reaches with each further tenth of a run's highest scores."""
+    """Show how many churners a campaign reaches with each further tenth of a run's highest scores.
+
+    Tenths are cut by rows, with equal scores in the order of their ids. ``lift`` is a tenth's churn
+    rate over the run's.
+    """
     return ranking.decile_lift(_judged(spark, data_dir), _RUN, tie_break="score_id")
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each run's probabilities with the churn that followed, in ten bins of the score."""
+    """Compare each run's probabilities with the churn that followed, in ten bins of the score.
+
+    Models trained on balanced classes overstate risk, which matters once scores are multiplied by
+    money. Empty bins are left out.
+    """
     return metrics.calibration(_judged(spark, data_dir), _RUN)
 
 
 def prediction_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the customers who entered or left the high-risk list each time a model was retrained."""
+    """Count the customers who entered or left the high-risk list each time a model was retrained.
+
+    One row per run that has an earlier run of the same name. A customer is compared by their newest
+    score in each of the two.
+    """
     return changes_between_runs(read_table(spark, data_dir, "model_runs"), read_table(spark, data_dir, "risk_scores"))

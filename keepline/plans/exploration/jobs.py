@@ -20,24 +20,40 @@ def preview_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_for_plots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable tenth of the customers for scatter plots."""
+    """Draw a repeatable tenth of the customers for scatter plots.
+
+    Each customer is drawn by a hash of their id, so they stay in the sample when the table grows or is
+    rewritten.
+    """
     plotted = _customers(spark, data_dir).select("customerid", "monthlycharges", "totalcharges", "churn")
     return sample(plotted, "customerid", 0.1)
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the fences of tenure and both charges from a sketch, and count the values outside."""
+    """Estimate the fences of tenure and both charges from a sketch, and count the values outside.
+
+    This is the cheap check, in two scans. The quartiles are off by at most half a percent of the rows,
+    and the counts are exact for the fences shown.
+    """
     customers = _customers(spark, data_dir)
     return outliers.count_outliers(customers, outliers.approximate_fences(customers, MEASURES))
 
 
 def boxplot_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact quartiles, fences, whiskers and outlier counts of tenure and both charges."""
+    """Give the exact quartiles, fences, whiskers and outlier counts of tenure and both charges.
+
+    One row per column, over its finite values. Quartiles are interpolated, and a whisker ends at the
+    last value within its fence.
+    """
     return outliers.boxplots(_customers(spark, data_dir), MEASURES)
 
 
 def outlier_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every tenure or charge that lies outside its column's exact fences, with its customer."""
+    """List every tenure or charge that lies outside its column's exact fences, with its customer.
+
+    These are the values that capping will change, so that real business accounts can be told from
+    typing errors. A value exactly on a fence is no outlier.
+    """
     customers = _customers(spark, data_dir)
     return outliers.list_outliers(customers, "customerid", outliers.exact_fences(customers, MEASURES))
 
@@ -55,15 +71,26 @@ def winsorise_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charge_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count customers and churners in 50 equal bins of monthly and of total charges."""
+    """Count customers and churners in 50 equal bins of monthly and of total charges.
+
+    The bins span each column's finite values and empty ones are kept, so the result can be drawn as it
+    is.
+    """
     return distributions.histograms(_customers(spark, data_dir), ["monthlycharges", "totalcharges"])
 
 
 def monthly_charge_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the smooth density of monthly charges at 200 points, to draw over their histogram."""
+    """Give the smooth density of monthly charges at 200 points, to draw over their histogram.
+
+    There is no curve, and no row, unless the charges take at least two values.
+    """
     return distributions.density_curve(_customers(spark, data_dir), "monthlycharges")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate tenure, both charges and churn with one another."""
+    """Correlate tenure, both charges and churn with one another.
+
+    One row per ordered pair, over the customers with both numbers finite. It shows which numbers say
+    the same thing, such as tenure and total charges.
+    """
     return distributions.correlations(_customers(spark, data_dir), [*MEASURES, "churn"])

@@ -17,7 +17,11 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tidy, clean and cap the current raw records, and give churn and mean charges per contract type."""
+    """Tidy, clean and cap the current raw records, and give churn and mean charges per contract type.
+
+    This is the shortest way from raw data to the figure that matters most: one row per contract type,
+    null included.
+    """
     raw, codes = read_table(spark, data_dir, "subscriber_bronze"), read_table(spark, data_dir, "category_codes")
     cleaned = clean_records(standardise_text(raw, codes))
     return breakdowns.churn_rates(
@@ -29,17 +33,29 @@ def churn_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute the churn rate for every combination of the dashboard's four filters."""
+    """Precompute the churn rate for every combination of the dashboard's four filters.
+
+    A filter that is left open shows as null, as does a missing value. ``open_filters`` tells them
+    apart, with bits 8, 4, 2 and 1 for gender, contract, payment method and internet service.
+    """
     return breakdowns.filter_cube(_customers(spark, data_dir), DASHBOARD_FILTERS)
 
 
 def churn_rate_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break churn, and the monthly revenue lost to it, down by every service and attribute."""
+    """Break churn, and the monthly revenue lost to it, down by every service and attribute.
+
+    One row per attribute and value, null included. A ``lift`` above 1 marks a value whose customers
+    leave more often than average.
+    """
     return breakdowns.by_attribute(_customers(spark, data_dir), ATTRIBUTES)
 
 
 def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the attributes by the strength of their tie to churn."""
+    """Rank the attributes by the strength of their tie to churn.
+
+    No model is involved: each attribute is crossed with churn and measured by chi-square, Cramér's V
+    and mutual information in bits.
+    """
     return breakdowns.association_ranking(_customers(spark, data_dir), ATTRIBUTES)
 
 
@@ -55,10 +71,18 @@ def adjusted_churn_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_churn_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every combination of attribute values that 5% of the customers share and that doubles churn."""
+    """Find every combination of attribute values that 5% of the customers share and that doubles churn.
+
+    A profile is a list of ``attribute=value`` conditions of any length. Profiles that contain one
+    another are all listed.
+    """
     return risky_profiles(_customers(spark, data_dir), ATTRIBUTES)
 
 
 def tenure_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, per contract type, the share of customers still there after each month of tenure."""
+    """Show, per contract type, the share of customers still there after each month of tenure.
+
+    Customers who haven't left count only for the months they have been seen, which a plain churn rate
+    ignores. Negative and missing tenures are left out.
+    """
     return breakdowns.survival_curves(_customers(spark, data_dir), "contract")

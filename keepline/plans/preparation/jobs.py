@@ -23,23 +23,38 @@ def _sides(customers: DataFrame, held_out: Column) -> DataFrame:
 
 
 def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each customer to ``test`` with probability 0.2, the same way however the table is laid out."""
+    """Send each customer to ``test`` with probability 0.2, the same way however the table is laid out.
+
+    The model experiments and the training job hold out these same customers, which makes their measures
+    comparable.
+    """
     return _sides(_customers(spark, data_dir), sampling.is_held_out())
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send exactly a fifth of each churn class to ``test``, so that both sides churn equally often."""
+    """Send exactly a fifth of each churn class to ``test``, so that both sides churn equally often.
+
+    The fifth is rounded up, and who is in it doesn't depend on the order or the files of the table.
+    """
     labels = _customers(spark, data_dir).select("customerid", "churn")
     return _sides(sampling.stratified_hold_out(labels, "customerid", "churn"), F.col("held_out"))
 
 
 def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the class imbalance, and the weights or added rows that would even it out."""
+    """Measure the class imbalance, and the weights or added rows that would even it out.
+
+    One row per churn class. With ``weight`` both classes weigh the same in total; ``n_to_add`` is what
+    oversampling has to make up.
+    """
     return sampling.class_balance(_customers(spark, data_dir))
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, exactly, each minority customer's five nearest in that class by the production features."""
+    """Find, exactly, each minority customer's five nearest in that class by the production features.
+
+    Oversampling draws its rows along these links. Distances are Euclidean over the standardised numbers
+    and the one-hot categories; customers without finite numbers take no part.
+    """
     found = TrainingSet.of(_customers(spark, data_dir)).minority_neighbours()
     return found.select("id", F.posexplode("neighbours").alias("index", "neighbour")).select(
         F.col("id").alias("customerid"), (F.col("index") + 1).alias("neighbour_rank"), "neighbour.*"
@@ -57,25 +72,41 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the inputs of the production and experiment models with their place in the feature vector."""
+    """List the inputs of the production and experiment models with their place in the feature vector.
+
+    Inputs follow from the column types and a list of exclusions. A category takes one slot per value
+    that occurs, a number one slot.
+    """
     return vector_layouts(_customers(spark, data_dir), {"production": PRODUCTION, "experiment": EXPERIMENT})
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the raw records' categories as learned from the cleaned customers; unseen values come last."""
+    """Number the raw records' categories as learned from the cleaned customers; unseen values come last.
+
+    The commonest value gets 0. Every raw record keeps its row, and null shares the last number with the
+    values that training never saw.
+    """
     indexed = index_by_frequency(_customers(spark, data_dir), _new_records(spark, data_dir), EXPERIMENT.categories)
     return indexed.select("customerid", *(f"{name}_index" for name in EXPERIMENT.categories))
 
 
 def encode_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the usable raw records production feature vectors, learned from the cleaned customers only."""
+    """Give the usable raw records production feature vectors, learned from the cleaned customers only.
+
+    A vector holds the one-hot slots, all 0 for a null or unseen value, and then the standardised tenure
+    and monthly charges.
+    """
     encoder = Encoder.standardising(_customers(spark, data_dir).where(PRODUCTION.usable()), PRODUCTION)
     encoded = encoder.encode(_new_records(spark, data_dir).where(PRODUCTION.usable()))
     return encoded.select("customerid", encoder.vector().alias("features"))
 
 
 def scale_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the usable customers the experiment's feature vectors: unit variance, zeros kept."""
+    """Give the usable customers the experiment's feature vectors: unit variance, zeros kept.
+
+    A vector holds the one-hot slots, commonest value first, and then both charges. On this scale the
+    coefficients of a linear model can be compared.
+    """
     usable = _customers(spark, data_dir).where(EXPERIMENT.usable())
     encoder = Encoder.unit_variance(usable, EXPERIMENT)
     return encoder.encode(usable).select("customerid", "churn", encoder.vector().alias("features"))

@@ -38,42 +38,75 @@ def audit_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each raw column's nulls, NaNs, blanks and unreadable numbers."""
+    """Count each raw column's nulls, NaNs, blanks and unreadable numbers.
+
+    One row per column. A plain null count would call total charges complete, because their gaps are
+    spaces and words.
+    """
     return profiling.missing_values(_raw(spark, data_dir), _NUMBERS_AS_TEXT)
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each raw column's count and range, and the mean and deviation of the numbers."""
+    """Give each raw column's count and range, and the mean and deviation of the numbers.
+
+    One row per column. Total charges are read as numbers and only finite numbers count; text columns
+    get their first and last value in code point order.
+    """
     return profiling.describe(_raw(spark, data_dir), _NUMBERS_AS_TEXT)
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every spelling in the raw category columns, which shows up typos and rare values."""
+    """Count every spelling in the raw category columns, which shows up typos and rare values.
+
+    One row per column and value, with its share of all records. Null and empty text are different
+    values.
+    """
     return profiling.value_shares(_raw(spark, data_dir), _CATEGORIES)
 
 
 def missing_total_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records without readable total charges; only customers who just joined have an excuse."""
+    """List the records without readable total charges; only customers who just joined have an excuse.
+
+    Cleaning will fill all of them with 0, so this is the list to look at first. ``cause`` is
+    ``absent``, ``blank`` or ``unreadable``.
+    """
     return profiling.unreadable_totals(_raw(spark, data_dir))
 
 
 def drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each distinct raw record once, with the number of times it came."""
+    """Keep each distinct raw record once, with the number of times it came.
+
+    Only records equal in every field are merged. Those that share just an id are left to
+    ``repeated_customer_ids``.
+    """
     return duplicates.count_copies(_raw(spark, data_dir))
 
 
 def repeated_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids on several raw records and the fields in which those records disagree."""
+    """List the ids on several raw records and the fields in which those records disagree.
+
+    An id with one version was merely loaded twice; one with several needs a decision. Null ids are left
+    out.
+    """
     return duplicates.repeated_keys(_raw(spark, data_dir), "customerid")
 
 
 def standardise_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tidy ids and categories: no padding, no blanks, and the code list's spelling."""
+    """Tidy ids and categories: no padding, no blanks, and the code list's spelling.
+
+    Every raw record stays. Only ASCII case is ignored when a value is looked up, unknown values are
+    kept, and a second run changes nothing.
+    """
     return standardise_text(_raw(spark, data_dir), read_table(spark, data_dir, "category_codes"))
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Part the raw records into ``valid_records`` and ``quarantined_records``, and list each broken rule."""
+    """Part the raw records into ``valid_records`` and ``quarantined_records``, and list each broken rule.
+
+    A rule is ``missing``, ``not_allowed`` by the code list, ``out_of_range``, ``not_a_number``, or
+    ``inconsistent`` for an add-on without its base service. The job fails unless both tables add up to
+    the input.
+    """
     raw, workspace = _raw(spark, data_dir), Workspace.configured(spark)
     valid, faulty = split_by_validity(raw, read_table(spark, data_dir, "category_codes"))
     valid, quarantined = workspace.overwrite("valid_records", valid), workspace.overwrite("quarantined_records", faulty)
@@ -82,6 +115,10 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of each record field in the update feed, per month and overall."""
+    """Estimate the distinct values of each record field in the update feed, per month and overall.
+
+    A jump in a category's count betrays new spellings, and a drop in ids a broken feed. Periods are
+    ``YYYY-MM`` of the change and ``all``; the standard error is 0.8%.
+    """
     month = F.date_format(F.col("changed_at").cast("date"), "yyyy-MM")
     return profiling.approximate_distinct(read_table(spark, data_dir, "subscriber_updates"), month, RECORD_FIELDS)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_MIN_ROWS_PER_PIECE = 20_000
+_MIN_ROWS_PER_PIECE = 100_000
 _PIECES_PER_PARTITION = 4
 _MAX_CONCURRENT_JOBS = 16
 
@@ -28,6 +28,10 @@ def setting(spark: SparkSession, name: str, default: str | None = None) -> str |
     return spark.conf.get(f"spark.keepline.{name}", None) or default
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -68,7 +72,7 @@ def pieces_for(spark: SparkSession, n_rows: int) -> int:
     shuffle partitions, so anything kept per piece is small whatever the size of the data.
     """
     smallest = int(setting(spark, "minRowsPerPiece") or _MIN_ROWS_PER_PIECE)
-    most = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = _PIECES_PER_PARTITION * shuffle_partitions(spark)
     return max(1, min(most, math.ceil(n_rows / smallest)))
 
 

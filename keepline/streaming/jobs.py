@@ -22,7 +22,11 @@ def _updates(workspace: Workspace, data_dir: str) -> DataFrame:
 
 
 def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load CSV lines as they arrive, quarantine the unreadable ones, and count both per download."""
+    """Load CSV lines as they arrive, quarantine the unreadable ones, and count both per download.
+
+    Records go to ``bronze_records`` and all other lines, with a reason, to ``quarantined_lines``. Each
+    line ends up in exactly one of them.
+    """
     stream = streams.CsvIntake(Workspace.configured(spark))
     lines = replay(stream.workspace, data_dir, "extract_lines", arrival="line_id")
     stream.start(lines, successful(read_table(spark, data_dir, "extract_files"))).awaitTermination()
@@ -30,7 +34,11 @@ def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean updates as they arrive, once each, capping total charges at the cleaned customers' fences."""
+    """Clean updates as they arrive, once each, capping total charges at the cleaned customers' fences.
+
+    The rows are appended to ``silver_updates``. The fences are fixed before the stream starts, so a
+    row's result doesn't depend on its batch. Deletes are left out.
+    """
     stream = streams.CleanUpdates(Workspace.configured(spark))
     fences = exact_fences(read_table(spark, data_dir, "subscriber_silver"), ["totalcharges"])
     stream.start(_updates(stream.workspace, data_dir), fences).awaitTermination()
@@ -56,21 +64,33 @@ def stream_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the churn rate per contract type current from each customer's newest record."""
+    """Keep the churn rate per contract type current from each customer's newest record.
+
+    ``live_churn_rate`` is refreshed after every batch. A late, older update changes nothing, and a
+    deleted customer counts nowhere.
+    """
     stream = streams.LiveChurnRate(Workspace.configured(spark))
     stream.start(_updates(stream.workspace, data_dir)).awaitTermination()
     return stream.read()
 
 
 def stream_daily_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count churn notices and deletes per day of change, correcting earlier days when rows come late."""
+    """Count churn notices and deletes per day of change, correcting earlier days when rows come late.
+
+    Each update counts once, however often it is delivered. Only the days that a batch touches are
+    merged into ``daily_churn``.
+    """
     stream = streams.DailyChurn(Workspace.configured(spark))
     stream.start(_updates(stream.workspace, data_dir)).awaitTermination()
     return stream.read()
 
 
 def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch each run's recall, precision and failed scores over seven-day windows that start every midnight."""
+    """Watch each run's recall, precision and failed scores over seven-day windows that start every midnight.
+
+    One row per run and window in ``model_monitor``, unfinished windows too. A score that is logged late
+    corrects all seven of its windows.
+    """
     stream = streams.ModelMonitor(Workspace.configured(spark))
     stream.start(replay(stream.workspace, data_dir, "risk_scores", arrival="scored_at")).awaitTermination()
     return stream.read()

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from keepline.runtime import shuffle_partitions
 from keepline.sources import files
 from keepline.sources.tables import overwrite_table, read_table, table_path
 from keepline.sources.workspace import Workspace
@@ -11,7 +12,7 @@ from keepline.sources.workspace import Workspace
 # By default the file source ignores files a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 _FILE_BYTES = 128 * 2**20
-_FILES_PER_CORE = 4
+_FILES_PER_PARTITION = 4
 
 
 def replay(workspace: Workspace, data_dir: str, name: str, arrival: str, n_batches: int = 3) -> DataFrame:
@@ -29,6 +30,6 @@ def replay(workspace: Workspace, data_dir: str, name: str, arrival: str, n_batch
             overwrite_table(table.repartitionByRange(n_files, arrival), folder)
             files.create_json(spark, f"{folder}/_complete", {"source": table_path(data_dir, name)})
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    per_batch = min(math.ceil(n_files / n_batches), _FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    per_batch = min(math.ceil(n_files / n_batches), _FILES_PER_PARTITION * shuffle_partitions(spark))
     options = {"maxFilesPerTrigger": max(1, per_batch), "maxFileAge": _ANY_AGE}
     return spark.readStream.schema(table.schema).options(**options).parquet(folder)

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from keepline.runtime import setting
+from keepline.runtime import runs_in_one_process, setting
 from keepline.sources.workspace import Workspace
 
 # Without a watermark the state of a de-duplication only grows, so it is kept on disk, not on the heap.
@@ -16,26 +17,33 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started inside keep their state in RocksDB, unless the session says otherwise."""
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give queries started inside their state settings, where the session has made no choice of its own."""
+    defaults = dict(_STATE_ON_DISK)
+    if runs_in_one_process(spark):
+        # Every partition commits its state in every batch, and Spark never merges small ones.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        for key, value in unset.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def _start(writer: DataStreamWriter, workspace: Workspace, name: str) -> StreamingQuery:
     """Run until the input is used up, or for good if ``spark.keepline.stream.interval`` is set."""
     interval = setting(workspace.spark, "stream.interval")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{workspace.path('checkpoints')}/{name}").start()
+    with _state_defaults(workspace.spark):
+        return writer.option("checkpointLocation", f"{workspace.path('checkpoints')}/{name}").start()
 
 
 def append_to_table(rows: DataFrame, workspace: Workspace, name: str) -> StreamingQuery:

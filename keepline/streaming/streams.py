@@ -23,7 +23,7 @@ from keepline.sources.tables import overwrite_table
 from keepline.sources.upserts import UpsertTable
 from keepline.sources.workspace import Workspace
 from keepline.streaming.repeats import first_deliveries
-from keepline.streaming.sinks import append_to_table, for_each_batch, state_on_disk
+from keepline.streaming.sinks import append_to_table, for_each_batch
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,7 @@ class CleanUpdates:
     def start(self, updates: DataFrame, fences: Mapping[str, Fences]) -> StreamingQuery:
         records = updates.where(~F.col("is_delete")).select("update_id", "changed_at", *RECORD_FIELDS)
         cleaned = cap(clean_records(first_deliveries(records)), fences)
-        with state_on_disk(updates.sparkSession):
-            return append_to_table(cleaned, self.workspace, "silver_updates")
+        return append_to_table(cleaned, self.workspace, "silver_updates")
 
     def read(self) -> DataFrame:
         return self.workspace.read("silver_updates")
@@ -89,8 +88,7 @@ class ScoreUpdates:
         columns = model.encoder.columns
         records = clean_records(updates.where(~F.col("is_delete") & columns.usable()))
         scored = model.score(first_deliveries(records.select("update_id", "customerid", *columns.names)))
-        with state_on_disk(updates.sparkSession):
-            return append_to_table(scored.drop(*columns.names), self.workspace, "update_predictions")
+        return append_to_table(scored.drop(*columns.names), self.workspace, "update_predictions")
 
     def read(self) -> DataFrame:
         return self.workspace.read("update_predictions")
@@ -152,8 +150,7 @@ class DailyChurn:
                 sum_or_zero(F.when(F.col("is_notice"), F.col("charges"))).alias("churned_monthly_charges"),
             )
         )
-        with state_on_disk(updates.sparkSession):
-            return for_each_batch(days, self.workspace, "daily_churn", self.table.upsert)
+        return for_each_batch(days, self.workspace, "daily_churn", self.table.upsert)
 
     def read(self) -> DataFrame:
         return self.table.read()

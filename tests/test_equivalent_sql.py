@@ -1,9 +1,11 @@
-"""Every job that has SQL beside it returns what DuckDB returns for that SQL."""
+"""Every job that has SQL beside it returns what DuckDB returns for that SQL, without pairing all rows."""
+
+import re
 
 import pytest
 
 from keepline.catalog import JOBS, equivalent_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 pytestmark = pytest.mark.parametrize("name", [name for name, job in JOBS.items() if equivalent_sql(job)])
 
@@ -11,7 +13,9 @@ pytestmark = pytest.mark.parametrize("name", [name for name, job in JOBS.items()
 def compare(spark, name, data_dir):
     job = JOBS[name]
     expected = run_sql(equivalent_sql(job), data_dir)
-    assert_same_rows(job(spark, data_dir).toArrow(), expected)
+    result = job(spark, data_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same_rows(result.toArrow(), expected)
     return len(expected)
 
 

@@ -69,7 +69,8 @@ def test_strip_removes_exactly_the_unicode_white_space(spark):
     characters = [chr(point) for point in range(1, 0x3100)]
     stripped = applied(spark, strip_white_space, [f"{character}a b{character}" for character in characters])
     separators = {chr(point) for point in range(0x1C, 0x20)}
-    assert {text[0] for text, rest in stripped.items() if rest == "a b"} == set(filter(str.isspace, characters)) - separators
+    removed = {text[0] for text, rest in stripped.items() if rest == "a b"}
+    assert removed == set(filter(str.isspace, characters)) - separators
 
 
 def test_names_and_ids(spark):

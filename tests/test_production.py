@@ -143,7 +143,8 @@ def test_contributions_are_the_shapley_values_and_add_up(spark, registry, quick_
 
 def test_every_flagged_customer_gets_ranked_reasons(spark, awkward_dir, registry):
     reasons = frame(production.explain_boosted_predictions(spark, awkward_dir)).sort_values("reason_rank")
-    riskiest = frame(production.score_with_saved_model(spark, awkward_dir)).groupby("customerid").churn_probability.max()
+    scores = frame(production.score_with_saved_model(spark, awkward_dir))
+    riskiest = scores.groupby("customerid").churn_probability.max()
     assert reasons.groupby("customerid").churn_probability.max().equals(riskiest[riskiest >= 0.4])
     for _, own in reasons.groupby("customerid"):
         assert own.reason_rank.tolist() == [1, 2, 3][: len(own)]

@@ -1,5 +1,6 @@
 """Shared storage, settings and the command line."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -46,6 +47,11 @@ def test_the_command_line_lists_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_the_documentation_names_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- \*\*`(\w+)`", text, re.MULTILINE) == list(JOBS)
+
+
 def test_the_command_line_takes_a_csv_file_to_silver(spark, workspace, tmp_path):
     # The customer is made up for the test.
     (tmp_path / "customers.csv").write_text(f"{HEADER}\nA-1{',1' * 19},Yes\nbroken\n")

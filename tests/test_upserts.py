@@ -40,7 +40,7 @@ def test_an_applied_batch_is_skipped(spark, tmp_path):
     assert (table.read().collect(), table.last_batch) == ([(7, 0, 2)], 1)
 
 
-def test_the_feed_is_merged_whole_across_a_stop_and_later_arrivals(spark, awkward_dir, workspace, tmp_path, monkeypatch):
+def test_the_feed_is_merged_whole_despite_a_stop_and_new_rows(spark, awkward_dir, workspace, tmp_path, monkeypatch):
     feed = stored(awkward_dir, "subscriber_updates").to_pylist()
     data_dir = write_tables(
         tmp_path / "input",
