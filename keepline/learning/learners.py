@@ -60,6 +60,12 @@ def _laid_out(rows: DataFrame, n_rows: int, slots: Column) -> DataFrame:
     )
 
 
+def _pooled(rows: DataFrame, slots: Column, *features: Column | str) -> DataFrame:
+    """An estimator's input in which the rows of equal ``features`` and label are one row of their total weight."""
+    cells = checkpoint(rows.groupBy("churn", *features).agg(F.sum("weight").alias("weight")))
+    return _laid_out(cells, cells.count(), slots)
+
+
 def _nearest_level(number: Column, levels: list[float]) -> Column:
     levels = sorted(set(levels)) or [0.0]
     n_passed = sum(((number > (low + high) / 2).cast("int") for low, high in pairwise(levels)), F.lit(0))
@@ -88,13 +94,12 @@ class BoostedTrees:
         real = training.rows.where(F.col("copy_no") == 0).withColumns(numbers)
         bin_centres = [(index + 0.5) / self.n_levels for index in range(self.n_levels)]
         levels = column_quantiles(real, list(numbers), bin_centres)
-        cells = training.rows.groupBy(
-            "churn",
+        return _pooled(
+            training.rows,
+            training.encoder.one_hot(off=_NEARLY_ZERO),
             F.coalesce(F.when(F.col("gap") > 0.5, F.col("other_codes")), "codes").alias("codes"),
             F.array(*(_nearest_level(number, levels[name]) for name, number in numbers.items())).alias("numbers"),
         )
-        pooled = checkpoint(cells.agg(F.sum("weight").alias("weight")))
-        return _laid_out(pooled, pooled.count(), training.encoder.one_hot(off=_NEARLY_ZERO))
 
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(
@@ -134,7 +139,8 @@ class Logistic:
     tolerance: float = 1e-9
 
     def fit(self, training: TrainingSet) -> LogisticRegressionModel:
-        table = training_table(training)
+        gap = F.when(F.col("other_codes").isNotNull(), F.col("gap")).alias("gap")
+        table = _pooled(training.rows, training.one_hot(), "codes", "other_codes", gap, "numbers")
         # Spark averages the loss, so the penalty shrinks with the total weight, which is the row count.
         return LogisticRegression(
             regParam=self.penalty / training.n_rows,

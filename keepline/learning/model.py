@@ -14,8 +14,9 @@ from keepline.learning.features import PRODUCTION, Encoder
 from keepline.learning.learners import BoostedTrees, Learner
 from keepline.learning.training_set import TrainingSet
 from keepline.operators.outliers import Fences, cap, exact_fences
+from keepline.operators.sampling import with_row_key
 from keepline.policy import CHURN_THRESHOLD
-from keepline.runtime import small_frame
+from keepline.runtime import checkpoint, small_frame
 from keepline.sources import files
 
 Classifier = GBTClassificationModel | LogisticRegressionModel | RandomForestClassificationModel
@@ -101,9 +102,15 @@ def classifier_path(model_path: str) -> str:
 
 
 def fit_production_model(
-    customers: DataFrame, fences: Mapping[str, Fences] | None = None, key: str = "customerid"
+    customers: DataFrame, fences: Mapping[str, Fences] | None = None, key: str | None = None
 ) -> ChurnModel:
-    """The production recipe: cap, encode, balance by SMOTE, boost. Fences default to the customers' own."""
+    """The production recipe: cap, encode, balance by SMOTE, boost. Fences default to the customers' own.
+
+    ``key`` names a text column that is unique and never null. Without one the rows are keyed first.
+    """
     usable = customers.where(PRODUCTION.usable())
+    if key is None:
+        key = "row_key"
+        usable = checkpoint(with_row_key(usable.select(*PRODUCTION.names, "churn"), key))
     fences = fences or exact_fences(usable, PRODUCTION.numbers)
     return ChurnModel.fit(BoostedTrees(), TrainingSet.of(cap(usable, fences), key=key).oversampled(), fences)

@@ -28,6 +28,10 @@ def _current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_records(read_table(spark, data_dir, "subscriber_bronze"))
 
 
+def _serving_version(registry: ModelRegistry, data_dir: str) -> int:
+    return registry.ensure_serving(lambda: fit_production_model(_customers(registry.spark, data_dir), key="customerid"))
+
+
 def train_and_publish_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the production model on 80% of the customers and publish its predictions for the rest.
 
@@ -44,7 +48,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace.configured(spark)
     registry = ModelRegistry.of(workspace)
-    model = registry.load(registry.ensure_serving(lambda: fit_production_model(_customers(spark, data_dir))))
+    model = registry.load(_serving_version(registry, data_dir))
     scored = model.score(_current_records(spark, data_dir))
     return workspace.overwrite("scores", scored.select("customerid", "churn", "churn_probability", "churn_prediction"))
 
@@ -56,7 +60,7 @@ def explain_boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     serving model's log-odds of churn.
     """
     registry = ModelRegistry.of(Workspace.configured(spark))
-    version = registry.ensure_serving(lambda: fit_production_model(_customers(spark, data_dir)))
+    version = _serving_version(registry, data_dir)
     return retention_reasons(_current_records(spark, data_dir), registry.load(version), registry.version_path(version))
 
 

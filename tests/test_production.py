@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from keepline.learning.explain import with_contributions
 from keepline.learning.features import PRODUCTION, Encoder
 from keepline.learning.learners import BoostedTrees
-from keepline.learning.model import ChurnModel, classifier_path
+from keepline.learning.model import ChurnModel, classifier_path, fit_production_model
 from keepline.learning.registry import ModelRegistry
 from keepline.learning.training_set import TrainingSet
 from keepline.learning.trees import ensemble_leaves
+from keepline.operators.cleaning import clean_records
 from keepline.operators.outliers import cap, exact_fences
 from keepline.plans.modelling import production
 from keepline.sources import files
@@ -65,6 +66,21 @@ def test_the_first_scoring_saves_a_model_and_the_second_reuses_it(spark, awkward
     assert ModelRegistry.of(workspace).serving_version() == 1
 
 
+def test_records_with_repeated_and_null_ids_are_balanced_exactly(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("keepline.learning.model.BoostedTrees", lambda: BoostedTrees(n_trees=2))
+    model = fit_production_model(clean_records(read_table(spark, awkward_dir, "subscriber_bronze")))
+    churned = usable_customers(awkward_dir, table="subscriber_bronze").churn == "Yes"
+    assert model.n_train == 2 * churned.value_counts().max()
+
+
+def test_no_split_tells_synthetic_rows_from_real_ones(spark, customers, tmp_path):
+    model = ChurnModel.fit(BoostedTrees(n_trees=5), TrainingSet.of(customers).oversampled())
+    model.save(spark, str(tmp_path))
+    leaves = ensemble_leaves(spark, classifier_path(str(tmp_path)), model.classifier.treeWeights)
+    on_slots = [step for leaf in leaves for step in leaf.path if model.encoder.slots[step.slot][1] is not None]
+    assert on_slots and np.allclose([step.threshold for step in on_slots], 0.5)
+
+
 def test_a_loaded_model_scores_like_the_saved_one(registry, quick_model, customers):
     loaded = registry.load(1)
     assert (loaded.encoder, loaded.fences, loaded.threshold) == (quick_model.encoder, quick_model.fences, 0.4)
