@@ -21,6 +21,7 @@ from keepline.operators.newest import newest
 
 # Spark's boosted classifier sums to half the log-odds.
 _LOG_ODDS_PER_MARGIN = 2.0
+_ROUNDING_NOISE = 1e-12
 
 
 def _leaf_table(leaf: Leaf, attribute_of_slot: list[int], n_attributes: int) -> np.ndarray:
@@ -93,7 +94,7 @@ def retention_reasons(customers: DataFrame, model: ChurnModel, model_path: str,
     identified = customers.where(F.col("customerid").isNotNull()).select("customerid", *model.encoder.columns.names)
     riskiest = newest(model.score(identified), ["customerid"], ["churn_probability"])
     explained = with_contributions(riskiest.where(F.col("churn_prediction") == 1), model, model_path)
-    raising = F.filter(F.sort_array("contributions", asc=False), lambda one: one.contribution > 0)
+    raising = F.filter(F.sort_array("contributions", asc=False), lambda one: one.contribution > _ROUNDING_NOISE)
     return explained.select("*", F.posexplode(F.slice(raising, 1, n_reasons)).alias("index", "reason")).select(
         "customerid",
         "churn_probability",

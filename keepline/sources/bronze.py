@@ -34,7 +34,7 @@ class BronzeFolder:
         )
         require_replaceable(self.spark, f"{self.path}/text")
         writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("file_id").text(f"{self.path}/text", lineSep="\n")
+        writer.partitionBy("file_id").text(f"{self.path}/text", compression="none", lineSep="\n")
         overwrite_table(fetches, f"{self.path}/manifest")
 
     def manifest(self) -> DataFrame:
@@ -43,7 +43,12 @@ class BronzeFolder:
 
     def lines(self) -> DataFrame:
         """Every landed ``line_text`` with its ``file_id``, each file's header included."""
-        return self._text().select("file_id", "line_text")
+        # The text reader swallows a byte order mark, without which a header wouldn't be recognised.
+        header = F.col("header_line")
+        marked = self.manifest().where(header.startswith("\N{BYTE ORDER MARK}"))
+        as_read = marked.select("file_id", header, F.substr(header, F.lit(2)).alias("line_text"))
+        lines = self._text().join(as_read, ["file_id", "line_text"], "left")
+        return lines.select("file_id", F.coalesce(header, "line_text").alias("line_text"))
 
     def listing(self) -> DataFrame:
         """Per landed file, the lines after the header and the bytes that can be read back."""

@@ -24,10 +24,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def overwrite_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def overwrite_table(frame: DataFrame, path: str, partition_by: str | None = None, **options: str | int) -> DataFrame:
     """Write ``frame`` as the Parquet table at ``path`` and return the table as stored."""
     require_replaceable(frame.sparkSession, path)
-    frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    frame.write.options(partitionOverwriteMode="static", **options).parquet(path, "overwrite", partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keepline.operators.newest import newest
-from keepline.runtime import checkpoint
 from keepline.sources import files
+from keepline.sources.tables import overwrite_table
 
 _START = -1
 _SMALL_TABLE_BYTES = 256 * 2**20
@@ -45,69 +45,80 @@ class UpsertTable:
     def start(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table exists. Their version is null; keys may repeat or be null."""
         if self.last_batch is None:
-            self._commit(_START, rows.withColumn("_batch_id", F.lit(_START).cast("bigint")), kept=[])
+            numbered = _numbered(rows, _START)
+            self._commit(_START, [self._write(numbered, "table")], numbered.schema)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch with non-null keys. Ids must grow; one that was applied before is skipped."""
-        # The batch is reduced first, so that no join meets the many changes of a hot key. It is
-        # consumed even if it is skipped, because only then does a stateful stream commit its state.
-        numbered = changes.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
-        winners = checkpoint(newest(numbered, self.keys, self._order))
         commit = self._last_commit()
         if commit and batch_id <= commit["batch_id"]:
+            # A stateful stream commits its state only once a batch is consumed.
+            changes.write.format("noop").mode("append").save()
             return
-        if commit and self._merge_is_due(commit["folders"]):
-            self._commit(batch_id, self._merged(commit, winners), kept=[])
-        else:
-            self._commit(batch_id, winners, kept=commit["folders"] if commit else [])
+        # The batch is reduced first, so that no join meets the many changes of a hot key.
+        winners = newest(_numbered(changes, batch_id), self.keys, self._order)
+        schema = StructType.fromJson(commit["schema"]) if commit else winners.schema
+        folders = [*(commit["folders"] if commit else []), self._write(winners, "changes")]
+        if self._merge_is_due(folders):
+            folders = [self._write(self._merged(folders, schema), "table")]
+        self._commit(batch_id, folders, schema)
 
     def read(self) -> DataFrame:
         commit = self._last_commit()
         if commit is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self._merged(commit).drop("_batch_id")
+        return self._merged(commit["folders"], StructType.fromJson(commit["schema"])).drop("_batch_id")
 
     @property
     def _order(self) -> list[str]:
         return [*self.version, "_batch_id"]
 
+    @property
+    def _n_commits(self) -> int:
+        return files.highest_number(self.spark, f"{self.path}/commits")
+
     def _merge_is_due(self, folders: list[dict]) -> bool:
         base, *pending = (folder["bytes"] for folder in folders)
-        return (
+        return bool(pending) and (
             base <= self.small_table_bytes
             or sum(pending) >= _MAX_PENDING_SHARE * base
             or len(pending) >= _MAX_PENDING_BATCHES
         )
 
-    def _merged(self, commit: dict, changes: DataFrame | None = None) -> DataFrame:
-        """The table as of ``commit`` with its waiting batches and any further ``changes``, one per key, applied."""
-        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        base, *pending = (f"{self.path}/{folder['name']}" for folder in commit["folders"])
-        stored, winners = reader.parquet(base), changes
-        if pending:
-            waiting = reader.parquet(*pending)
-            changes = waiting if changes is None else waiting.unionByName(changes)
-            winners = newest(changes, self.keys, self._order)
-        if changes is None:
+    def _merged(self, folders: list[dict], schema: StructType) -> DataFrame:
+        """The first folder with the changes in the others applied. While those are few, it isn't shuffled."""
+        base, *pending = (f"{self.path}/{folder['name']}" for folder in folders)
+        stored = self.spark.read.schema(schema).parquet(base)
+        if not pending:
             return stored
+        changes = self.spark.read.schema(schema).parquet(*pending)
+        winners = newest(changes, self.keys, self._order) if len(pending) > 1 else changes
         # Starting rows, whose keys may repeat, have no version and so beat no change.
-        versioned = stored.where(F.col("_batch_id") > _START)
-        return self._unbeaten(stored, changes).unionByName(self._unbeaten(winners, versioned))
+        contenders = stored.where(F.col("_batch_id") > _START).join(changes, list(self.keys), "left_semi")
+        return self._unbeaten(stored, changes).unionByName(self._unbeaten(winners, contenders))
 
     def _unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
         """The rows that no rival of the same key wins against. Only the rivals' keys and versions are joined."""
-        marks = rivals.select(F.struct(*self.keys).alias("_rival_key"), F.struct(*self._order).alias("_rival_order"))
-        same_key = [F.col(name) == F.col("_rival_key")[name] for name in self.keys]
-        return rows.join(marks, [*same_key, F.col("_rival_order") > F.struct(*self._order)], "left_anti")
+        marks = rivals.select(
+            *(F.col(name).alias(f"_rival_{name}") for name in self.keys), F.struct(*self._order).alias("_rival")
+        )
+        same_key = [F.col(name) == F.col(f"_rival_{name}") for name in self.keys]
+        return rows.join(marks, [*same_key, F.col("_rival") > F.struct(*self._order)], "left_anti")
 
     def _last_commit(self) -> dict | None:
-        number = files.highest_number(self.spark, f"{self.path}/commits")
+        number = self._n_commits
         return files.read_json(self.spark, f"{self.path}/commits/{number}") if number else None
 
-    def _commit(self, batch_id: int, rows: DataFrame, kept: list[dict]) -> None:
-        number = files.highest_number(self.spark, f"{self.path}/commits") + 1
-        name = f"data/{number}"
-        rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        written = {"name": name, "bytes": files.size_in_bytes(self.spark, f"{self.path}/{name}")}
-        commit = {"batch_id": batch_id, "folders": [*kept, written], "schema": rows.schema.jsonValue()}
-        files.create_json(self.spark, f"{self.path}/commits/{number}", commit)
+    def _write(self, rows: DataFrame, kind: str) -> dict:
+        """Write a folder for the next commit, over anything that a stopped attempt at that commit has left."""
+        name = f"data/{self._n_commits + 1}-{kind}"
+        overwrite_table(rows, f"{self.path}/{name}")
+        return {"name": name, "bytes": files.size_in_bytes(self.spark, f"{self.path}/{name}")}
+
+    def _commit(self, batch_id: int, folders: list[dict], schema: StructType) -> None:
+        commit = {"batch_id": batch_id, "folders": folders, "schema": schema.jsonValue()}
+        files.create_json(self.spark, f"{self.path}/commits/{self._n_commits + 1}", commit)
+
+
+def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))

@@ -18,7 +18,7 @@ from keepline.streaming.replay import replay
 
 
 def _updates(workspace: Workspace, data_dir: str) -> DataFrame:
-    return replay(workspace, data_dir, "subscriber_updates", arrival="received_at")
+    return replay(workspace, data_dir, "subscriber_updates")
 
 
 def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     line ends up in exactly one of them.
     """
     stream = streams.CsvIntake(Workspace.configured(spark))
-    lines = replay(stream.workspace, data_dir, "extract_lines", arrival="line_id")
+    lines = replay(stream.workspace, data_dir, "extract_lines")
     stream.start(lines, successful(read_table(spark, data_dir, "extract_files"))).awaitTermination()
     return stream.read()
 
@@ -92,5 +92,5 @@ def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     corrects all seven of its windows.
     """
     stream = streams.ModelMonitor(Workspace.configured(spark))
-    stream.start(replay(stream.workspace, data_dir, "risk_scores", arrival="scored_at")).awaitTermination()
+    stream.start(replay(stream.workspace, data_dir, "risk_scores")).awaitTermination()
     return stream.read()

@@ -11,23 +11,23 @@ from keepline.sources.workspace import Workspace
 
 # By default the file source ignores files a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
-_FILE_BYTES = 128 * 2**20
+_MAX_ROWS_PER_FILE = 100_000
 _FILES_PER_PARTITION = 4
 
 
-def replay(workspace: Workspace, data_dir: str, name: str, arrival: str, n_batches: int = 3) -> DataFrame:
+def replay(workspace: Workspace, data_dir: str, name: str, n_batches: int = 3) -> DataFrame:
     """Stream an input table, with its declared schema, in ``n_batches`` batches, or more if it is large.
 
     A table that is a folder is read in place, and a restart picks up the files added since. One
-    that is a single file would make a single batch, so it is first cut into files by ``arrival``.
+    that is a single file would make a single batch, so it is first cut, in its own order, into files.
     """
     spark, folder = workspace.spark, table_path(data_dir, name)
     table = read_table(spark, data_dir, name)
     if files.is_file(spark, folder):
         folder = f"{workspace.path('replay')}/{name}"
         if not files.exists(spark, f"{folder}/_complete"):
-            n_files = max(n_batches, files.size_in_bytes(spark, table_path(data_dir, name)) // _FILE_BYTES)
-            overwrite_table(table.repartitionByRange(n_files, arrival), folder)
+            rows_per_file = min(math.ceil(table.count() / n_batches), _MAX_ROWS_PER_FILE)
+            overwrite_table(table, folder, maxRecordsPerFile=rows_per_file)
             files.create_json(spark, f"{folder}/_complete", {"source": table_path(data_dir, name)})
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     per_batch = min(math.ceil(n_files / n_batches), _FILES_PER_PARTITION * shuffle_partitions(spark))

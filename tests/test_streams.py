@@ -67,7 +67,7 @@ def test_the_first_run_trains_a_model_that_beats_tenure(spark, small_dir):
 def test_a_stream_with_an_interval_keeps_running_with_its_state_on_disk(spark, small_dir, workspace, configure):
     configure("spark.keepline.stream.interval", "100 milliseconds")
     stream = streams.DailyChurn(workspace)
-    query = stream.start(replay(workspace, small_dir, "subscriber_updates", arrival="received_at"))
+    query = stream.start(replay(workspace, small_dir, "subscriber_updates"))
     try:
         query.processAllAvailable()
         batches = [progress for progress in query.recentProgress if progress.numInputRows]
@@ -82,7 +82,7 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, workspace, tmp_p
     (update, *others) = awkward_tables()["subscriber_updates"]
     data_dir = write_tables(tmp_path / "input", subscriber_updates=[*[update] * 5000, *others])
     stream = streams.DailyChurn(workspace)
-    query = stream.start(replay(workspace, data_dir, "subscriber_updates", arrival="received_at"))
+    query = stream.start(replay(workspace, data_dir, "subscriber_updates"))
     query.awaitTermination()
     (state,) = (one for one in query.lastProgress.stateOperators if one.operatorName == "dedupe")
     assert state.customMetrics["numDroppedDuplicateRows"] == 0
