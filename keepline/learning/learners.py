@@ -39,14 +39,14 @@ def training_table(training: TrainingSet) -> DataFrame:
     return _laid_out(training.rows, training.n_rows, training.one_hot())
 
 
-def _laid_out(rows: DataFrame, n_rows: int, slots: Column) -> DataFrame:
+def _laid_out(rows: DataFrame, n_rows: int, slots: Column, n_fits: int = 1) -> DataFrame:
     """An estimator's input, in tasks that are neither tiny nor larger than memory, since it makes hundreds of passes.
 
     Rows are placed by their content, which makes seeded sampling inside the estimator repeatable.
     """
     if not n_rows:
         raise NoTrainingRowsError("there are no rows with finite numbers to learn from")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_fits)
     n_tasks = max(min(cores, math.ceil(n_rows / _MIN_TASK_ROWS)), math.ceil(n_rows / _MAX_TASK_ROWS))
     return (
         rows.withColumn("content", F.xxhash64(*rows.columns))
@@ -60,10 +60,10 @@ def _laid_out(rows: DataFrame, n_rows: int, slots: Column) -> DataFrame:
     )
 
 
-def _pooled(rows: DataFrame, slots: Column, *features: Column | str) -> DataFrame:
+def _pooled(rows: DataFrame, slots: Column, *features: Column | str, n_fits: int = 1) -> DataFrame:
     """An estimator's input in which the rows of equal ``features`` and label are one row of their total weight."""
     cells = checkpoint(rows.groupBy("churn", *features).agg(F.sum("weight").alias("weight")))
-    return _laid_out(cells, cells.count(), slots)
+    return _laid_out(cells, cells.count(), slots, n_fits)
 
 
 def _nearest_level(number: Column, levels: list[float]) -> Column:
@@ -81,7 +81,7 @@ class BoostedTrees:
     learning_rate: float = 0.1
     n_levels: int = 32
 
-    def table(self, training: TrainingSet) -> DataFrame:
+    def table(self, training: TrainingSet, n_fits: int = 1) -> DataFrame:
         """The training rows, pooled as far as the trees can't tell them apart.
 
         Spark's trees see a feature only by its bin. Moving each number to the nearest of ``n_levels``
@@ -89,6 +89,8 @@ class BoostedTrees:
         over the combinations that occur, whose number levels off, and not over the customers.
         Splits fall halfway between levels, so the model applies to the original features, and no
         split can single out synthetic rows by a fraction that real customers never have.
+
+        ``n_fits`` is the number of fits that will share the cluster's cores.
         """
         numbers = {name: F.col("numbers")[index] for index, name in enumerate(training.encoder.columns.numbers)}
         real = training.rows.where(F.col("copy_no") == 0).withColumns(numbers)
@@ -99,6 +101,7 @@ class BoostedTrees:
             training.encoder.one_hot(off=_NEARLY_ZERO),
             F.coalesce(F.when(F.col("gap") > 0.5, F.col("other_codes")), "codes").alias("codes"),
             F.array(*(_nearest_level(number, levels[name]) for name, number in numbers.items())).alias("numbers"),
+            n_fits=n_fits,
         )
 
     def estimator(self) -> GBTClassifier:

@@ -26,10 +26,12 @@ def first_trees(spark: SparkSession, model: GBTClassificationModel, n_trees: int
     return GBTClassificationModel(construct(model.uid, whole.trees()[:n_trees], whole.treeWeights()[:n_trees]))
 
 
-def _score_fold(train: DataFrame, test: DataFrame, depths: Sequence[int], tree_counts: Sequence[int]) -> DataFrame:
+def _score_fold(
+    train: DataFrame, test: DataFrame, depths: Sequence[int], tree_counts: Sequence[int], n_folds: int
+) -> DataFrame:
     """Rows of ``churn``, ``max_depth``, ``n_trees`` and ``score`` for the test customers."""
     spark, training = train.sparkSession, TrainingSet.of(train)
-    table = BoostedTrees().table(training)
+    table = BoostedTrees().table(training, n_fits=n_folds * len(depths))
 
     def score_depth(depth: int) -> DataFrame:
         longest = BoostedTrees(max(tree_counts), depth).estimator().fit(table)
@@ -55,7 +57,7 @@ def cross_validate(
 
     def score(fold: int) -> DataFrame:
         train, test = usable.where(fold_of_row != fold), usable.where(fold_of_row == fold)
-        return _score_fold(train, test, depths, tree_counts).withColumn("fold", F.lit(fold))
+        return _score_fold(train, test, depths, tree_counts, n_folds).withColumn("fold", F.lit(fold))
 
     scores = reduce(DataFrame.unionByName, concurrently(customers.sparkSession, score, folds))
     areas = [F.coalesce(F.max(F.when(F.col("fold") == fold, F.col("roc_area"))), F.lit(_CHANCE)) for fold in folds]
