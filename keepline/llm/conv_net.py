@@ -12,27 +12,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from keepline.llm.arrays import bounded_runs, offsets_of, ranges, row_numbers
-from keepline.llm.texts import Words, byte_view, from_byte_view, hash_strings, slices
+from keepline.llm.arrays import bounded_runs, hash_columns, offsets_of, ranges, row_numbers, run_starts
+from keepline.llm.texts import Words, byte_view, code_points, from_byte_view, hash_strings, slices
 
 _WITHOUT_PUNCTUATION = np.array([byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8)
 # Quotation marks and other punctuation beyond ASCII that clings to words.
-_CLINGING = "¡¿«»‘’‚“”„…–— "
+_CLINGING = "¡¿«»‘’‚“”„…–—\N{NO-BREAK SPACE}"
 _WORDS_PER_STEP = 1 << 15
-# Beliefs about a feature before training: how few are telltale, and how often a telltale one is right.
-_TELLTALE_SHARE, _TELLTALE_PRECISION = 1e-3, 0.9
+# How much a telltale feature raises the chance of label 1, and what it takes to stand out among a million others.
+_TELLTALE_PRECISION = 0.6
+_CONVINCING_LOG_RATIO, _LOG_RATIO_SCALE = 16.0, 4.0
 
 
 @dataclass(frozen=True)
 class ConvNetSettings:
-    """A word's vector is the sum of hashed vectors for the word and for its first letters, which inflections share.
+    """A word's vector is the sum of hashed vectors for the word and for its stems, which its inflections share.
 
-    Only hash buckets that ``min_documents`` examples use are stored; all others have the zero vector.
+    A stem is the beginning of a longer word. Only the buckets that the examples use ``min_uses`` times are
+    stored; all others have the zero vector.
     """
 
     n_buckets: int = 1 << 30
-    stem_lengths: tuple[int, ...] = (4, 6)
-    min_documents: int = 3
+    stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
+    min_uses: int = 2
     n_dimensions: int = 12
     filter_widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 12
@@ -40,7 +42,7 @@ class ConvNetSettings:
     min_steps: int = 150
     batch_size: int = 32
     learning_rate: float = 0.1
-    embedding_rate: float = 0.3
+    embedding_rate: float = 1.0
     seed: int = 42
 
 
@@ -69,13 +71,15 @@ class ConvNet:
             return net
 
         parts = [net._encode(some) for some in slices(texts)]
-        rows = np.concatenate([word_rows[words.codes] for words, word_rows in parts])
+        firsts = offsets_of([len(rows) for _, rows in parts]).astype(np.int32)
+        codes = np.concatenate([words.codes + first for (words, _), first in zip(parts, firsts, strict=False)])
+        word_rows = np.concatenate([rows for _, rows in parts])
         lengths = np.concatenate([words.counts for words, _ in parts])
         starts = offsets_of(lengths)
         dense = (net.filters, net.filter_bias, net.weights, net.bias)
         squares = [np.full_like(parameter, 1e-3) for parameter in dense]
         for batch in _batches(len(labels), settings, generator):
-            words = rows[ranges(starts[batch], lengths[batch])]
+            words = word_rows[codes[ranges(starts[batch], lengths[batch])]]
             *gradients, (used, by_use) = net.gradients(words, offsets_of(lengths[batch]), labels[batch])
             for parameter, gradient, square in zip(dense, gradients, squares, strict=True):
                 square += gradient**2
@@ -88,7 +92,7 @@ class ConvNet:
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
         words, word_rows = self._encode(texts)
-        vectors = np.vstack([self.embeddings[word_rows].sum(axis=1), self.embeddings[:1]])
+        vectors = np.vstack([self._vectors(word_rows), self.embeddings[:1]])
         codes, offsets = self._padded(words.codes, words.offsets, len(vectors) - 1)
         pooled = np.zeros((len(texts), len(self.weights)), np.float32)
         for start in range(0, offsets[-1], _WORDS_PER_STEP):
@@ -110,7 +114,7 @@ class ConvNet:
         for texts in bounded_runs(np.diff(offsets), _WORDS_PER_STEP):
             first = offsets[texts.start]
             some = words[first : offsets[texts.stop] + n_positions - 1]
-            responses = self._responses(sum(self.embeddings[feature] for feature in some.T))
+            responses = self._responses(self._vectors(some))
             for text in range(texts.start, texts.stop):
                 best[text] = offsets[text] + responses[:, offsets[text] - first : offsets[text + 1] - first].argmax(1)
 
@@ -159,10 +163,14 @@ class ConvNet:
         places = np.searchsorted(self.buckets, buckets)
         return words, np.where(np.append(self.buckets, -1)[places] == buckets, places + 1, 0).astype(np.int32)
 
+    def _vectors(self, word_rows: np.ndarray) -> np.ndarray:
+        return sum(self.embeddings.take(rows, axis=0) for rows in word_rows.T)
+
     def _padded(self, words: np.ndarray, offsets: np.ndarray, blank: int) -> tuple[np.ndarray, np.ndarray]:
         """Put blanks before every text and after the last, so that no window sees two texts and no text is empty."""
         n_blanks = len(self.filters)
-        return np.insert(words, np.repeat(offsets, n_blanks), blank, axis=0), offsets + n_blanks * np.arange(len(offsets))
+        padded = np.insert(words, np.repeat(offsets, n_blanks), blank, axis=0)
+        return padded, offsets + n_blanks * np.arange(len(offsets))
 
     def _responses(self, vectors: np.ndarray) -> np.ndarray:
         """For each filter, its response to the window that starts at each word."""
@@ -174,33 +182,44 @@ class ConvNet:
 
 
 def _hashed_words(texts: pa.Array, settings: ConvNetSettings) -> tuple[Words, np.ndarray]:
-    """Words without case and punctuation, and for each distinct one the buckets of itself and its stems."""
+    """Words without case and punctuation, and each distinct one's buckets: its own, then its stems' or else 0."""
     data, offsets = byte_view(texts)
     words = Words.of(from_byte_view(_WITHOUT_PUNCTUATION[data], offsets, pa.string()))
-    ended = pc.binary_join_element_wise(pc.utf8_lower(pc.utf8_trim(words.distinct, _CLINGING)), "", " ")
-    features = [ended, *(pc.utf8_slice_codeunits(ended, 0, length) for length in settings.stem_lengths)]
-    hashes = np.column_stack([hash_strings(feature) + np.uint64(kind) for kind, feature in enumerate(features)])
-    return words, (hashes % np.uint64(settings.n_buckets)).view(np.int64)
+    plain = pc.utf8_lower(pc.utf8_trim(words.distinct, _CLINGING))
+    letters, starts = code_points(plain)
+    letters = np.append(letters, np.uint32(0))
+    hashes, stem = [hash_strings(plain)], np.zeros(len(plain), np.uint64)
+    for length in range(1, max(settings.stem_lengths, default=0) + 1):
+        goes_on = np.diff(starts) > length
+        stem = hash_columns([stem, letters[(starts[:-1] + length - 1) * goes_on]]) * goes_on
+        if length in settings.stem_lengths:
+            hashes.append(stem)
+    return words, (np.column_stack(hashes) % np.uint64(settings.n_buckets)).view(np.int64)
 
 
 def _telltale_buckets(texts: pa.Array, labels: np.ndarray, settings: ConvNetSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that enough texts use, and for each the probability that it marks label 1 rather than nothing."""
-    uses, remaining = [np.empty(0, np.int64)], labels
+    """The buckets with enough uses, and for each a degree from 0 to 1 to which its uses point to label 1.
+
+    A word is used once by each text that holds it. The degree grows with the likelihood ratio between
+    the bucket's being telltale and its uses falling on the texts by chance.
+    """
+    used, remaining = [np.empty((3, 0), np.int64)], labels
     for some in slices(texts):
         words, buckets = _hashed_words(some, settings)
-        pairs = np.sort(buckets[words.codes] * len(some) + row_numbers(words.offsets)[:, None], axis=None)
-        bucket, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(some))
-        uses.append(2 * bucket + remaining[text])
+        pairs = np.sort(words.codes * np.int64(len(some)) + row_numbers(words.offsets))
+        word, text = np.divmod(pairs[run_starts(pairs)], len(some))
+        n_uses = np.bincount(2 * word + remaining[text], minlength=2 * len(buckets)).reshape(-1, 2)
+        used.append(np.vstack([buckets[buckets > 0], n_uses[np.nonzero(buckets)[0]].T]))
         remaining = remaining[len(some) :]
-    labelled, counts = np.unique(np.concatenate(uses), return_counts=True)
-    buckets, places = np.unique(labelled // 2, return_inverse=True)
-    n_negative, n_positive = (np.bincount(places, counts * (labelled % 2 == label)) for label in (0, 1))
+    bucket, *by_label = np.hstack(used)
+    buckets, places = np.unique(bucket, return_inverse=True)
+    n_negative, n_positive = (np.bincount(places, n_uses) for n_uses in by_label)
 
-    usual = (n_positive.sum() + 1) / (counts.sum() + 2)
+    usual = (n_positive.sum() + 1) / (n_negative.sum() + n_positive.sum() + 2)
     telltale = usual + (1 - usual) * _TELLTALE_PRECISION
-    log_odds = n_positive * math.log(telltale / usual) + n_negative * math.log((1 - telltale) / (1 - usual))
-    is_common = n_negative + n_positive >= settings.min_documents
-    return buckets[is_common], _sigmoid(log_odds + math.log(_TELLTALE_SHARE))[is_common]
+    log_ratio = n_positive * math.log(telltale / usual) + n_negative * math.log((1 - telltale) / (1 - usual))
+    is_common = n_negative + n_positive >= settings.min_uses
+    return buckets[is_common], _sigmoid((log_ratio - _CONVINCING_LOG_RATIO) / _LOG_RATIO_SCALE)[is_common]
 
 
 def _filter_shapes(settings: ConvNetSettings) -> np.ndarray:

@@ -31,7 +31,7 @@ UNITS = """
 """.split()
 
 # A number with its separators, a word, one Chinese or Japanese character, or the sign of a unit.
-_TOKEN = r"[0-9]+(?:[.,][0-9]+){0,6}|[\p{L}\p{M}&&[^぀-鿿]]+|[぀-鿿$€£¥%]"
+_TOKEN = r"[0-9]+(?:[.,][0-9]+){0,6}|[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}$€£¥%]"
 _MIN_ITEM_TOKENS = 5
 _MIN_FIXED_TOKENS = 3
 _BYTES_PER_TOKEN = 48

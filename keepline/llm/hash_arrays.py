@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 from keepline.llm.arrays import by_remainder, hash_columns, offsets_of, run_starts, sort_order
 
 _ENTRIES_PER_PREFIX = 16
+_MOUNTED_SCHEMES = ("", "file")
 
 
 def write_shard(folder: str, hashes: np.ndarray, values: Sequence[np.ndarray]) -> str:
@@ -98,7 +99,7 @@ def _split(hashes: np.ndarray, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _is_mounted(folder: str) -> bool:
-    return urlparse(folder).scheme in ("", "file")
+    return urlparse(folder).scheme in _MOUNTED_SCHEMES
 
 
 def _open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -147,5 +147,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good text, learned from four fifths of the labels."""
     documents = read_corpus_table(spark, data_dir, "documents")
     model = quality.train_quality_model(documents, QUALITY_FOLD.others(read_corpus_table(spark, data_dir, "labels")))
-    scored = documents.select("doc_id", QUALITY_FOLD.held_out.alias("held_out"), quality.quality_score(model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= quality.MIN_SCORE).cast("int"))
+    return documents.withColumn("score", quality.quality_score(model)).select(
+        "doc_id",
+        QUALITY_FOLD.held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= quality.MIN_SCORE).cast("int").alias("predicted"),
+    )

@@ -141,7 +141,8 @@ class _Reader:
             element = self._stack.pop()
             self._depths[element.tag].pop()
             # A container around a single block is only a paragraph, and one inside marked content parts nothing.
-            is_box = element.scope == OUTSIDE and element.tag in _CONTAINERS and len(self.lines) > element.first_line + 1
+            n_lines = len(self.lines) - element.first_line
+            is_box = element.scope == OUTSIDE and element.tag in _CONTAINERS and n_lines > 1
             if is_box or element.scope > self._stack[-1].scope:
                 self.gaps.update((element.first_line, len(self.lines)))
 

@@ -89,8 +89,9 @@ def count_words(documents: DataFrame, folder: str) -> CountTable:
                 yield _addressed(Tallies([hashes], [np.bincount(codes).view(np.uint64)]), n_shards)
 
     def store(shard: int, words: Tallies) -> _Batches:
-        ids = np.empty(len(words), np.int64)
-        ids[np.argsort(words.counts[0], kind="stable")[::-1]] = np.arange(len(words)) * n_shards + shard + _FIRST_WORD_ID
+        ranks = np.empty(len(words), np.int64)
+        ranks[np.argsort(words.counts[0], kind="stable")[::-1]] = np.arange(len(words))
+        ids = _FIRST_WORD_ID + ranks * n_shards + shard
         yield _report(shard, 0, write_shard(folder, words.hashes, [*words.counts, ids]), words)
 
     blocks = documents.select("text").mapInArrow(count, from_arrow_schema(_MESSAGES))

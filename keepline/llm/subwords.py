@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from keepline.llm.arrays import hash_columns, offsets_of, ranges, row_numbers, row_sums
-from keepline.llm.texts import Words, byte_view, hash_strings, slices
+from keepline.llm.texts import Words, code_points, hash_strings, slices
 
 # Two buckets of their own: for the end of a text, and for any word that repeats the one before it.
 _END, _REPEAT, _N_RESERVED = range(3)
@@ -50,9 +50,7 @@ class Features:
         tokens = np.insert(words.codes + _N_RESERVED, words.offsets[1:], _END)
         tokens[1:][(tokens[1:] == tokens[:-1]) & (tokens[1:] != _END)] = _REPEAT
 
-        bracketed = pc.binary_join_element_wise("<", words.distinct, ">", "")
-        letters = np.frombuffer(byte_view(bracketed)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-        word_offsets = offsets_of(pc.utf8_length(bracketed).to_numpy())
+        letters, word_offsets = code_points(pc.binary_join_element_wise("<", words.distinct, ">", ""))
         n_left = word_offsets[1:][row_numbers(word_offsets)] - np.arange(len(letters))
         # One row per letter: the word if it starts here, then each n-gram that starts here and fits the word.
         hashes = np.zeros((len(letters), 1 + len(settings.gram_lengths)), np.uint64)
@@ -63,7 +61,8 @@ class Features:
 
         hashed = (hashes[exists] % np.uint64(settings.n_buckets - _N_RESERVED)).astype(np.int32) + _N_RESERVED
         per_token = np.concatenate([[1, 1], row_sums(exists.sum(axis=1), word_offsets)])
-        return cls(tokens, offsets_of(words.counts + 1), np.append(np.int32([_END, _REPEAT]), hashed), offsets_of(per_token))
+        buckets = np.append(np.int32([_END, _REPEAT]), hashed)
+        return cls(tokens, offsets_of(words.counts + 1), buckets, offsets_of(per_token))
 
     def mean(self, per_bucket: np.ndarray) -> np.ndarray:
         """For each text, the mean of one number per bucket over all its features."""
@@ -74,7 +73,8 @@ class Features:
         """The distinct buckets of one text, and the share of its features in each."""
         tokens = self.tokens[self.text_offsets[text] : self.text_offsets[text + 1]]
         starts = self.token_offsets[tokens]
-        buckets, counts = np.unique(self.buckets[ranges(starts, self.token_offsets[tokens + 1] - starts)], return_counts=True)
+        features = self.buckets[ranges(starts, self.token_offsets[tokens + 1] - starts)]
+        buckets, counts = np.unique(features, return_counts=True)
         return buckets, (counts / counts.sum()).astype(np.float32)
 
 

@@ -41,6 +41,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """``<data_dir>/<name>.parquet``. A lone file too small for Spark to split is dealt out over the cores."""
     path = table_path(data_dir, name)
     table = spark.read.schema(TABLES[name]).parquet(path)
-    if files.is_file(spark, path) and _BYTES_PER_TASK < (n_bytes := files.size_in_bytes(spark, path)) < _BYTES_PER_ROW_GROUP:
+    n_bytes = files.size_in_bytes(spark, path) if files.is_file(spark, path) else 0
+    if _BYTES_PER_TASK < n_bytes < _BYTES_PER_ROW_GROUP:
         return table.repartition(min(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK + 1))
     return table

@@ -51,6 +51,12 @@ def from_byte_view(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) ->
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of ``texts`` as a ragged array of numbers."""
+    joined = byte_view(texts)[0].tobytes().decode()
+    return np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets_of(pc.utf8_length(texts).to_numpy())
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))
 

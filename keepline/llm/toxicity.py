@@ -25,7 +25,7 @@ def train_toxicity_model(
 
 
 def calibrate_thresholds(scored: DataFrame, default: float = DEFAULT_THRESHOLD, min_per_class: int = 20) -> DataFrame:
-    """For each ``lang`` with enough rows of both classes, the ``threshold`` on ``score`` with the best F1 for ``label``.
+    """Per ``lang`` with enough rows of both classes, the ``threshold`` on ``score`` with the best F1 for ``label``.
 
     A model is less sure in a language of which it saw little, so one threshold would treat languages unequally.
     All rows count. Of equally good thresholds, the nearest to ``default`` wins, and then the lower.
@@ -45,7 +45,9 @@ def calibrate_thresholds(scored: DataFrame, default: float = DEFAULT_THRESHOLD,
     )
 
 
-def flag_toxic(documents: DataFrame, model: ConvNet, labels: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
+def flag_toxic(
+    documents: DataFrame, model: ConvNet, labels: DataFrame, default: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """For every row: ``document`` (its key), ``doc_id``, ``lang``, ``score``, ``threshold`` and ``flagged``.
 
     The score, from 0 to 1, depends on the whole text and nothing else; a null text is scored as an empty one.
