@@ -24,8 +24,6 @@ from keepline.sources.tables import overwrite_table
 CAPACITY = 2048
 END_ID = 1
 _ID = np.dtype("<u4")
-# Large slices repeat more of their words, each of which is tokenized only once.
-_SLICE_BYTES = 24 << 20
 _PLAN = "length bigint, runs array<struct<first: bigint, per_sequence: bigint, sequence_id: bigint, offset: bigint>>"
 
 
@@ -49,7 +47,7 @@ def cut_pieces(
         tokenizer = None
         for batch in batches:
             tokenizer, doc_ids = tokenizer or BatchTokenizer(definition), batch["doc_id"]
-            for texts in slices(batch["text"], _SLICE_BYTES):
+            for texts in slices(batch["text"]):
                 yield _pieces(doc_ids, *tokenizer.encode(texts), capacity, end_id)
                 doc_ids = doc_ids[len(texts) :]
 

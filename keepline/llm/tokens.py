@@ -1,18 +1,21 @@
 """Token ids of many texts at once, from a file of the ``tokenizers`` library."""
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-from keepline.llm.arrays import bounded_runs, offsets_of, ranges
+from keepline.llm.arrays import offsets_of, ranges
 from keepline.llm.texts import byte_view, from_byte_view, slices
 
 _WORDS_PER_CALL = 200
 _BYTES_PER_CALL = 1 << 18
-_IDS_PER_STEP = 1 << 20
+_MAX_REMEMBERED_BYTES = 12 << 20
 
 _BYTES = np.arange(256)
 _IS_SPACE = np.isin(_BYTES, list(b" \t\n\r"))
@@ -26,16 +29,22 @@ class BatchTokenizer:
     """Gives exactly the ids of the library's own ``encode`` without special tokens, whose spellings are plain text.
 
     A byte-level BPE tokenizer never merges across the end of a word. Its texts are therefore cut into words,
-    and each distinct word of a batch is encoded once, which is several times faster. Any other tokenizer
+    and a bounded number of encoded words is remembered, which is several times faster. Any other tokenizer
     encodes whole texts.
     """
 
     def __init__(self, definition: str):
+        # A task has one core. The library's threads would also each keep a cache for as long as the worker lives.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _bytes_per_token(json.loads(definition))
+        parts = json.loads(definition)
+        self._token_bytes = _bytes_per_token(parts)
+        if self._token_bytes is not None:
+            self._tokenizer.model = _without_cache(parts["model"])
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts`` as a ragged array."""
@@ -46,13 +55,29 @@ class BatchTokenizer:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = from_byte_view(data, cuts, pa.string()).dictionary_encode()
-        word_ids, word_offsets = self._encode_words(words.dictionary)
-
-        codes = words.indices.to_numpy()
-        lengths = np.diff(word_offsets)[codes]
-        steps = bounded_runs(lengths, _IDS_PER_STEP)
-        ids = [word_ids[ranges(word_offsets[codes[step]], lengths[step])] for step in steps]
-        return np.concatenate([word_ids[:0], *ids]), offsets_of(lengths)[np.searchsorted(cuts, offsets)]
+        places = self._remember(words.dictionary)[words.indices.to_numpy()]
+        starts = self._word_offsets[places]
+        lengths = self._word_offsets[places + 1] - starts
+        return self._word_ids[ranges(starts, lengths)], offsets_of(lengths)[np.searchsorted(cuts, offsets)]
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._word_ids, self._word_offsets = np.empty(0, np.uint32), offsets_of([])
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct ``words`` among the remembered ones, to which the new ones are added."""
+        if self._words.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        if is_new.any():
+            new = words.filter(is_new)
+            ids, offsets = self._encode_words(new)
+            places[is_new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            self._word_offsets = np.append(self._word_offsets, offsets[1:] + len(self._word_ids))
+            self._word_ids = np.append(self._word_ids, ids)
+        return places
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Like ``_encode_whole``, but words that can't merge share a call and are parted again by their bytes."""
@@ -80,6 +105,12 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return ends
 
 
+def _without_cache(model: dict) -> BPE:
+    """The same merges without the library's word cache, which is of no use where no word comes twice."""
+    merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
+    return BPE(model["vocab"], merges, cache_capacity=0, ignore_merges=bool(model.get("ignore_merges")))
+
+
 def _bytes_per_token(definition: dict) -> np.ndarray | None:
     """How many bytes each id stands for, if the tokenizer is plain byte-level BPE."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
