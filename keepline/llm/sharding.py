@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.llm.frames import SideTable, number_rows
+from keepline.operators.lookups import lookup
 from keepline.runtime import checkpoint, small_frame
 
 
@@ -38,8 +39,8 @@ def assign_shards(rows: DataFrame, n_shards: int, group: Column, size: Column) -
         )
     )
     groups = checkpoint(members.groupBy("group").agg(F.sum("size").alias("size")))
-    shards = SideTable(_shard_of_each(groups, n_shards), "group")
-    placed = number_rows(checkpoint(shards.attach_to(members)), "shard", ["identity"], "slot")
+    sharded = checkpoint(lookup(members, _shard_of_each(groups, n_shards), "group"))
+    placed = number_rows(sharded, "shard", ["identity"], "slot")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return placed.select(row.alias("row")).select("row.*")
 
