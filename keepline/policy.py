@@ -18,3 +18,9 @@ NEIGHBOURS = 5
 
 # Seed of every random choice.
 SEED = 42
+
+# A campaign or an early warning is judged by the notices given within this many days.
+OUTCOME_DAYS = 90
+
+# A customer's value is what they will still be billed within this many months.
+VALUE_HORIZON_MONTHS = 60

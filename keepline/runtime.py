@@ -2,6 +2,7 @@
 
 import math
 import re
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -10,7 +11,7 @@ from typing import TypeVar
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +29,12 @@ def setting(spark: SparkSession, name: str, default: str | None = None) -> str |
     return spark.conf.get(f"spark.keepline.{name}", None) or default
 
 
+def ship_with_tasks(*module_names: str) -> None:
+    """Let the code of these modules travel with the tasks that use it, so that executors need no copy of it."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -83,6 +90,11 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
         return [future.result() for future in futures]
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few computed rows as a local relation, which needs no Python worker to be read."""
     schema = StructType.fromDDL(columns)
