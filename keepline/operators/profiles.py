@@ -5,14 +5,15 @@ per customer and common value. Each later pass counts the profiles of one more c
 block of those bits, and only the counts are shuffled. Parallel FP-growth would instead send all
 customers with a common value to one task.
 
-The profiles in play don't grow with the customers: each subset of the attributes has at most
-``1 / min_share`` common ones.
+Each level of profiles stays a DataFrame. Its extensions pass through the application in lots of bounded
+size, since every task has to know the profiles that it counts.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import combinations, groupby
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,11 @@ from keepline.operators.breakdowns import churn_rates
 from keepline.runtime import checkpoint, small_frame
 
 # Ascending indices into the list of common values.
-Profile = tuple[int, ...]
+Profile = list[int]
 
 _PROFILES_AT_ONCE = 1024
+_PROFILES_PER_PASS = 50_000
+_COUNTED = "profile array<int>, n_customers bigint, n_churned bigint"
 
 
 def risky_profiles(
@@ -46,30 +49,38 @@ def risky_profiles(
     values = sorted(singles.select("attribute", "value").collect())
     bitmaps = checkpoint(_bitmaps(customers, values))
 
-    risky, candidates = [], [(index,) for index in range(len(values))]
-    while candidates:
-        promising = _count_matches(bitmaps, candidates).where(is_promising).collect()
-        risky += [
-            (["=".join(values[index]) for index in candidates[number]], size, churned)
-            for number, size, churned in promising
-            if churned * n >= lift * size * n_churned
-        ]
-        candidates = _extensions({candidates[row.number] for row in promising}, [name for name, _ in values])
-
-    found = small_frame(customers.sparkSession, risky, "profile array<string>, n_customers bigint, n_churned bigint")
+    levels = [small_frame(customers.sparkSession, [], _COUNTED)]
+    candidates = iter([index] for index in range(len(values)))
+    while counted := [checkpoint(_count_matches(bitmaps, lot).where(is_promising)) for lot in _lots(candidates)]:
+        levels.append(reduce(DataFrame.union, counted))
+        extended = _extensions(levels[-1], [name for name, _ in values])
+        candidates = (row.profile for row in extended.toLocalIterator(prefetchPartitions=True))
+
+    size, churned = (F.col(name).cast("decimal(19,0)") for name in ("n_customers", "n_churned"))
+    is_risky = churned * n * lift.denominator >= size * n_churned * lift.numerator
+    conditions = F.lit(["=".join(value) for value in values]).cast("array<string>")
     churn_rate = F.col("n_churned") / F.col("n_customers")
-    return found.withColumns({"churn_rate": churn_rate, "lift": churn_rate / F.try_divide(F.lit(n_churned), F.lit(n))})
+    return (
+        reduce(DataFrame.union, levels)
+        .where(is_risky)
+        .withColumn("profile", F.transform("profile", lambda index: conditions[index]))
+        .withColumns({"churn_rate": churn_rate, "lift": churn_rate / F.try_divide(F.lit(n_churned), F.lit(n))})
+    )
+
+
+def _lots(candidates: Iterator[Profile]) -> Iterator[list[Profile]]:
+    return iter(lambda: list(islice(candidates, _PROFILES_PER_PASS)), [])
 
 
-def _extensions(profiles: set[Profile], attribute_of: Sequence[str]) -> list[Profile]:
-    """The profiles of one more condition that stay within ``profiles`` whichever condition is left out."""
-    joined = (
-        first + second[-1:]
-        for _, siblings in groupby(sorted(profiles), key=lambda profile: profile[:-1])
-        for first, second in combinations(siblings, 2)
-        if attribute_of[first[-1]] != attribute_of[second[-1]]
+def _extensions(level: DataFrame, attribute_of: Sequence[str]) -> DataFrame:
+    """Each two profiles that differ only in their last condition, and there in its attribute, made one."""
+    attribute = F.lit(list(attribute_of))
+    siblings = level.groupBy(F.slice("profile", 1, F.size("profile") - 1).alias("shared")).agg(
+        F.collect_list(F.element_at("profile", -1)).alias("endings")
     )
-    return [profile for profile in joined if profiles.issuperset(combinations(profile, len(profile) - 1))]
+    later = F.filter("endings", lambda other: attribute[other] > attribute[F.col("first")])
+    pairs = siblings.withColumn("first", F.explode("endings")).withColumn("second", F.explode(later))
+    return pairs.select(F.concat("shared", F.array("first", "second")).alias("profile"))
 
 
 def _bitmaps(customers: DataFrame, values: Sequence[tuple[str, str]]) -> DataFrame:
@@ -87,7 +98,7 @@ def _bitmaps(customers: DataFrame, values: Sequence[tuple[str, str]]) -> DataFra
 
 
 def _count_matches(bitmaps: DataFrame, candidates: Sequence[Profile]) -> DataFrame:
-    """``n_customers`` and ``n_churned`` of the candidates, which are equally long, by their ``number`` in the list."""
+    """``n_customers`` and ``n_churned`` of each ``profile`` among the candidates, which are equally long."""
     profiles = np.array(candidates, dtype=np.int32)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,10 +110,11 @@ def _count_matches(bitmaps: DataFrame, candidates: Sequence[Profile]) -> DataFra
                 matches = np.bitwise_and.reduce(words[profiles[part].T])
                 sizes[part] += np.bitwise_count(matches).sum(axis=1, dtype=np.int64)
                 churned[part] += np.bitwise_count(matches & words[-1]).sum(axis=1, dtype=np.int64)
-        yield pa.record_batch({"number": np.arange(len(profiles)), "n_customers": sizes, "n_churned": churned})
+        as_lists = pa.FixedSizeListArray.from_arrays(profiles.ravel(), profiles.shape[1]).cast(pa.list_(pa.int32()))
+        yield pa.record_batch({"profile": as_lists, "n_customers": sizes, "n_churned": churned})
 
     return (
-        bitmaps.mapInArrow(count, "number bigint, n_customers bigint, n_churned bigint")
-        .groupBy("number")
+        bitmaps.mapInArrow(count, _COUNTED)
+        .groupBy("profile")
         .agg(F.sum("n_customers").alias("n_customers"), F.sum("n_churned").alias("n_churned"))
     )
