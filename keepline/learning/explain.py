@@ -11,7 +11,6 @@ from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ _LOG_ODDS_PER_MARGIN = 2.0
 _ROUNDING_NOISE = 1e-12
 
 
-def _leaf_table(leaf: Leaf, attribute_of_slot: list[int], n_attributes: int) -> np.ndarray:
+def _leaf_table(leaf: Leaf, attribute_of_slot: dict[int, int], n_attributes: int) -> np.ndarray:
     """A leaf's part of each attribute's Shapley value, one row per pattern of its tests being passed."""
     attributes = [attribute_of_slot[step.slot] for step in leaf.path]
     players = set(attributes)
@@ -48,32 +47,37 @@ def _leaf_table(leaf: Leaf, attribute_of_slot: list[int], n_attributes: int) ->
     return _LOG_ODDS_PER_MARGIN * leaf.value * table
 
 
-def _contributions(model: ChurnModel, leaves: list[Leaf], features: Column) -> Column:
-    names = model.encoder.columns.names
-    attribute_of_slot = [names.index(name) for name, _ in model.encoder.slots]
-    n_slots, n_attributes = len(attribute_of_slot), len(names)
+def _contributions(model: ChurnModel, leaves: list[Leaf]) -> Column:
+    """Each attribute's Shapley value, from a row's narrow form: a category's slot is on if it has the slot's code."""
+    encoder = model.encoder
+    names, firsts = encoder.columns.names, encoder.first_slots
+    tested = {step.slot: encoder.column_of(step.slot) for leaf in leaves for step in leaf.path}
+    attribute_of_slot = {slot: names.index(name) for slot, name in tested.items()}
+    code_of_slot = {slot: slot - firsts[name] for slot, name in tested.items() if name in encoder.widths}
     paths = [[(step.slot, step.threshold, step.at_most) for step in leaf.path] for leaf in leaves]
-    tables = [_leaf_table(leaf, attribute_of_slot, n_attributes) for leaf in leaves]
+    tables = [_leaf_table(leaf, attribute_of_slot, len(names)) for leaf in leaves]
 
     @F.arrow_udf("array<double>")
-    def shapley_values(vectors: pa.Array) -> pa.Array:
-        slots = np.ascontiguousarray(vectors.flatten().to_numpy().reshape(-1, n_slots).T)
-        totals = np.zeros((len(vectors), n_attributes))
+    def shapley_values(points: pa.Array) -> pa.Array:
+        columns = np.ascontiguousarray(points.flatten().to_numpy().reshape(-1, len(names)).T)
+        slots = {slot: columns[attribute] for slot, attribute in attribute_of_slot.items()}
+        slots |= {slot: slots[slot] == code for slot, code in code_of_slot.items()}
+        totals = np.zeros((len(points), len(names)))
         for tests, table in zip(paths, tables, strict=True):
-            pattern = np.zeros(len(vectors), dtype=np.intp)
+            pattern = np.zeros(len(points), dtype=np.intp)
             for slot, threshold, at_most in tests:
                 pattern = 2 * pattern + ((slots[slot] <= threshold) == at_most)
             totals += table.take(pattern, axis=0)
-        return pa.FixedSizeListArray.from_arrays(totals.ravel(), n_attributes).cast(pa.list_(pa.float64()))
+        return pa.FixedSizeListArray.from_arrays(totals.ravel(), len(names)).cast(pa.list_(pa.float64()))
 
-    return shapley_values(vector_to_array(features))
+    return shapley_values(F.concat("codes", "numbers"))
 
 
 def with_contributions(customers: DataFrame, model: ChurnModel, model_path: str) -> DataFrame:
     """The usable customers with ``contributions``: what each ``attribute`` and its ``value`` add to the log-odds."""
     leaves = ensemble_leaves(customers.sparkSession, classifier_path(model_path), model.classifier.treeWeights)
     vectors = model.vectors(customers).where("usable")
-    explained = vectors.select("customer.*", _contributions(model, leaves, F.col("features")).alias("contributions"))
+    explained = vectors.select("customer.*", _contributions(model, leaves).alias("contributions"))
     named = (
         F.struct(
             F.col("contributions")[index].alias("contribution"),

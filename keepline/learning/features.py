@@ -2,29 +2,34 @@
 
 Between the table and the vector lies a narrow form: ``codes`` numbers each category (-1 for null
 and unseen values) and ``numbers`` holds the scaled measures. Rows are searched, shuffled and stored
-in that form, and widened to one-hot slots only when a model reads them.
+in that form, and become sparse one-hot vectors only when a model reads them.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, NumericType, StringType, StructType
 
 from keepline.functions.numbers import is_finite
-from keepline.operators.lookups import map_values
+from keepline.operators.lookups import ValueMap
 from keepline.operators.ordered import position, scan_groups
 from keepline.operators.profiling import value_counts
 from keepline.operators.reshape import aggregate_lines
-from keepline.runtime import checkpoint, small_frame
+from keepline.runtime import checkpoint, small_frame, together
 from keepline.schemas import SILVER, columns_of_type
+from keepline.sources import files
 
-MAX_SLOTS = 20_000
+_COMMONEST_FIRST = ("rarity", "value")
+_VOCABULARY = "column_name string, value string, mapped int, rarity bigint"
 
 
 @dataclass(frozen=True)
@@ -96,25 +101,26 @@ def vector_layouts(rows: DataFrame, feature_sets: dict[str, FeatureColumns]) ->
     )
 
 
-def index_by_frequency(training: DataFrame, rows: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Add ``<name>_index``: a value's rank among the k training values, commonest first, or k if it has none.
+def _numbered_values(rows: DataFrame, categories: Sequence[str], order_by: Sequence[str]) -> tuple[ValueMap, list[Row]]:
+    """Each category's values numbered from 0, and how many values (``count``) occur how often (``n_rows``).
 
-    Unlike a one-hot vector this needs no bound on the number of values.
+    The values stay distributed. A column of n rows has at most the square root of 2n different frequencies.
     """
-    values = checkpoint(_present_values(training, categories).withColumn("rarity", -F.col("n_rows")))
-    ranks = scan_groups(values, ["column_name"], ["rarity", "value"], place=position())
-    numbering = ranks.select("column_name", "value", (F.col("place") - 1).cast("int").alias("mapped"))
-    sizes = _sizes(values)
-    indexed = map_values(rows, numbering, {name: F.col(name) for name in categories}, "_index")
-    return indexed.fillna({f"{name}_index": sizes.get(name, 0) for name in categories})
+    values = checkpoint(_present_values(rows, categories).withColumn("rarity", -F.col("n_rows")))
+    ranks = scan_groups(values, ["column_name"], order_by, rank=position())
+    numbering = ranks.select("column_name", "value", (F.col("rank") - 1).cast("int").alias("mapped"), "rarity")
+    return ValueMap.of(numbering, ["rarity"]), values.groupBy("column_name", "n_rows").count().collect()
+
 
+def _n_values(frequencies: Sequence[Row], categories: Sequence[str]) -> dict[str, int]:
+    return {name: sum(count for column, _, count in frequencies if column == name) for name in categories}
 
-def _frequencies(rows: DataFrame, categories: Sequence[str]) -> dict[str, dict[str, int]]:
-    """How often each value of each category occurs. More values than a vector can hold are an error."""
-    values = _present_values(rows, categories).limit(MAX_SLOTS + 1).collect()
-    if len(values) > MAX_SLOTS:
-        raise ValueError(f"{categories} have over {MAX_SLOTS} values; exclude free-text columns")
-    return {name: {row.value: row.n_rows for row in values if row.column_name == name} for name in categories}
+
+def index_by_frequency(training: DataFrame, rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Add ``<name>_index``: a value's rank among the k training values, commonest first, or k if it has none."""
+    numbering, frequencies = _numbered_values(training, categories, _COMMONEST_FIRST)
+    indexed = numbering.apply(rows, {name: F.col(name) for name in categories}, "_index")
+    return indexed.fillna({f"{name}_index": size for name, size in _n_values(frequencies, categories).items()})
 
 
 def _moments(rows: DataFrame, numbers: Sequence[str]) -> dict[str, Row]:
@@ -136,80 +142,159 @@ def _moments(rows: DataFrame, numbers: Sequence[str]) -> dict[str, Row]:
 
 @dataclass(frozen=True)
 class Encoder:
-    """Category values and scaling learned from training rows.
+    """Category values and scaling learned from training rows. A category may have any number of values.
 
-    An infinite spread turns a constant feature into 0.
+    ``widths`` counts each category's slots. ``slot_spreads`` lists runs of slots that are divided by the same
+    number, as pairs of that number and the run's length. An infinite spread turns a constant feature into 0.
     """
 
-    vocabularies: dict[str, list[str]]
+    vocabulary: ValueMap
+    widths: dict[str, int]
     centres: dict[str, float]
     spreads: dict[str, float]
-    slot_spreads: list[float] | None = None
+    slot_spreads: list[list] | None = None
 
     @classmethod
     def standardising(cls, rows: DataFrame, columns: FeatureColumns) -> "Encoder":
         """Slots of 0 or 1 in code point order; numbers centred and divided by their population deviation."""
-        frequencies, moments = _frequencies(rows, columns.categories), _moments(rows, columns.numbers)
-        return cls(
-            {name: sorted(counts) for name, counts in frequencies.items()},
-            {name: of.mean for name, of in moments.items()},
-            {name: of.population_deviation or 1.0 for name, of in moments.items()},
+        unscaled, moments = together(
+            rows.sparkSession, lambda: cls.unscaled(rows, columns), lambda: _moments(rows, columns.numbers)
+        )
+        return replace(
+            unscaled,
+            centres={name: of.mean for name, of in moments.items()},
+            spreads={name: of.population_deviation or 1.0 for name, of in moments.items()},
         )
 
     @classmethod
     def unscaled(cls, rows: DataFrame, columns: FeatureColumns) -> "Encoder":
         """Numbers in their own units, for models whose thresholds people read."""
-        vocabularies = {name: sorted(counts) for name, counts in _frequencies(rows, columns.categories).items()}
-        return cls(vocabularies, dict.fromkeys(columns.numbers, 0.0), dict.fromkeys(columns.numbers, 1.0))
+        vocabulary, frequencies = _numbered_values(rows, columns.categories, ["value"])
+        widths = _n_values(frequencies, columns.categories)
+        return cls(vocabulary, widths, dict.fromkeys(columns.numbers, 0.0), dict.fromkeys(columns.numbers, 1.0))
 
     @classmethod
     def unit_variance(cls, rows: DataFrame, columns: FeatureColumns) -> "Encoder":
         """Slots by falling frequency; slots and numbers divided by their sample deviation, not centred."""
-        frequencies, moments = _frequencies(rows, columns.categories), _moments(rows, columns.numbers)
+        vocabulary, frequencies = _numbered_values(rows, columns.categories, _COMMONEST_FIRST)
+        moments = _moments(rows, columns.numbers)
         n = moments[columns.numbers[0]].n
-        ranked = {name: sorted(sorted(counts), key=counts.get, reverse=True) for name, counts in frequencies.items()}
-        ones = [frequencies[name][value] for name, values in ranked.items() for value in values]
+        runs = sorted(frequencies, key=lambda run: (columns.categories.index(run.column_name), -run.n_rows))
         return cls(
-            ranked,
+            vocabulary,
+            _n_values(frequencies, columns.categories),
             dict.fromkeys(columns.numbers, 0.0),
             {name: of.sample_deviation or math.inf for name, of in moments.items()},
-            [math.sqrt(count * (n - count) / (n * (n - 1))) if count < n else math.inf for count in ones],
+            [[math.sqrt(ones * (n - ones) / (n * (n - 1))) if ones < n else math.inf, size] for _, ones, size in runs],
         )
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Encoder":
+        vocabulary = ValueMap.of(spark.read.schema(_VOCABULARY).parquet(f"{path}/vocabulary"), ["rarity"])
+        return cls(vocabulary, **files.read_json(spark, f"{path}/scaling.json"))
+
+    def save(self, path: str) -> None:
+        """Save into a new folder."""
+        self.vocabulary.table.write.parquet(f"{path}/vocabulary")
+        scaling = {name: value for name, value in vars(self).items() if name != "vocabulary"}
+        files.create_json(self.vocabulary.table.sparkSession, f"{path}/scaling.json", scaling)
+
     @property
     def columns(self) -> FeatureColumns:
-        return FeatureColumns(tuple(self.vocabularies), tuple(self.centres))
+        return FeatureColumns(tuple(self.widths), tuple(self.centres))
 
     @property
-    def slots(self) -> list[tuple[str, str | None]]:
-        """The column and value behind each place of ``vector``; numbers have no value."""
-        one_hot = [(name, value) for name, values in self.vocabularies.items() for value in values]
-        return one_hot + [(name, None) for name in self.centres]
+    def first_slots(self) -> dict[str, int]:
+        """Where each column's slots begin in a vector: the categories' come first, then one for each number."""
+        widths = self.widths | dict.fromkeys(self.centres, 1)
+        return dict(zip(widths, accumulate(widths.values(), initial=0), strict=False))
+
+    @property
+    def n_slots(self) -> int:
+        return sum(self.widths.values()) + len(self.centres)
+
+    def column_of(self, slot: int) -> str:
+        return [name for name, first in self.first_slots.items() if first <= slot][-1]
+
+    def slots(self) -> DataFrame:
+        """The ``column_name`` and ``value`` behind each ``slot``; numbers have no value."""
+        values, firsts = self.vocabulary.table, self.first_slots
+        first = F.map_from_arrays(F.lit(list(firsts)), F.lit(list(firsts.values())))[F.col("column_name")]
+        one_hot = values.select((first + F.col("mapped")).alias("slot"), "column_name", "value")
+        numbers = ((firsts[name], name, None) for name in self.centres)
+        return one_hot.union(small_frame(values.sparkSession, numbers, "slot int, column_name string, value string"))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the narrow form, ``codes`` and ``numbers``."""
-        places = (
-            F.array_position(F.lit(values).cast("array<string>"), F.col(name))
-            for name, values in self.vocabularies.items()
-        )
-        codes = F.array(*(F.coalesce(place.cast("int") - 1, F.lit(-1)) for place in places))
+        coded = self.vocabulary.apply(rows, {name: F.col(name) for name in self.widths}, "_code")
+        codes = F.array(*(F.coalesce(f"{name}_code", F.lit(-1)) for name in self.widths))
         numbers = F.array(*((F.col(name) - centre) / self.spreads[name] for name, centre in self.centres.items()))
-        return rows.withColumns({"codes": codes, "numbers": numbers})
+        return coded.select(*rows.columns, codes.alias("codes"), numbers.alias("numbers"))
+
+    def with_features(self, encoded: DataFrame, blend: Column | None = None) -> DataFrame:
+        """Add ``features``, the vector that models read. It is sparse, so rare values cost a row nothing.
+
+        Where ``blend``, a column from ``blended``, is not null, it takes the place of the row's own vector.
+        """
+        # Code -1 becomes one further place, which the one-hot encoder leaves out.
+        places = [
+            F.pmod(F.col("codes")[index], F.lit(width + 1)).alias(f"_{name}", metadata=_nominal(width + 1))
+            for index, (name, width) in enumerate(self.widths.items())
+        ]
+        numbers = {f"_{name}": F.col("numbers")[index] for index, name in enumerate(self.centres)}
+        blocks = {f"_{name}": f"_{name}_ohe" for name, width in self.widths.items() if width}
+        stages = [OneHotEncoder(inputCols=list(blocks), outputCols=list(blocks.values()))] if blocks else []
+        stages.append(VectorAssembler(inputCols=[*blocks.values(), *numbers], outputCol="_own", handleInvalid="keep"))
+        placed = encoded.select("*", *places).withColumns(numbers)
+        own = F.col("_own") if blend is None else F.coalesce(blend, "_own")
+        vectors = Pipeline(stages=stages).fit(placed).transform(placed).withColumn("_vector", own)
+        if self.slot_spreads:
+            factors = Vectors.dense([*self._slot_factors(), *[1.0] * len(numbers)])
+            scaler = ElementwiseProduct(scalingVec=factors, inputCol="_unscaled", outputCol="_vector")
+            vectors = scaler.transform(vectors.withColumnRenamed("_vector", "_unscaled"))
+        # Trees would take a slot that is marked as binary for a category, and cut its fractions off.
+        unmarked = {"ml_attr": {"num_attrs": self.n_slots}}
+        return vectors.select(*encoded.columns, F.col("_vector").alias("features", metadata=unmarked))
+
+    def blended(self, other_codes: Column, gap: Column) -> Column:
+        """The sparse vector whose slots lie ``gap`` of the way from a row's ``codes`` to ``other_codes``."""
+        firsts, entries = self.first_slots, []
+        for index, name in enumerate(self.widths):
+            own, other = F.col("codes")[index], other_codes[index]
+            entries.append((own >= 0, own + firsts[name], F.when(own == other, 1.0).otherwise(1 - gap)))
+            entries.append(((other >= 0) & (other != own), other + firsts[name], gap))
+        entries += [(F.lit(True), F.lit(firsts[name]), F.col("numbers")[at]) for at, name in enumerate(self.centres)]
+        present = (F.when(is_on, F.struct(slot.alias("slot"), value.alias("value"))) for is_on, slot, value in entries)
+
+        # JSON is the one way to make a sparse vector with expressions alone. Type 0 means sparse.
+        def stored(ordered: Column) -> Column:
+            fields = {"type": F.lit(0), "size": F.lit(self.n_slots), "indices": ordered.slot, "values": ordered.value}
+            return F.struct(*(column.alias(name) for name, column in fields.items()))
+
+        as_json = F.to_json(F.transform(F.array(F.sort_array(F.array_compact(F.array(*present)))), stored))
+        return F.when(other_codes.isNotNull(), F.from_json(as_json, ArrayType(VectorUDT()))[0])
 
     def one_hot(self, codes: str = "codes", off: float = 0.0) -> Column:
-        """The category slots for a column of codes: 1 at each row's values and ``off`` elsewhere."""
-        widths = [len(values) for values in self.vocabularies.values()]
+        """All category slots as an array, for people to read: 1 at each row's values and ``off`` elsewhere."""
+        widths = list(self.widths.values())
 
         def block(code: Column, index: Column) -> Column:
             width, on = F.get(F.lit(widths), index), F.lit(1.0)
             if self.slot_spreads:
-                first_slot = F.get(F.lit(list(accumulate(widths, initial=0))), index)
-                on /= F.get(F.lit(self.slot_spreads), first_slot + code)
+                spreads = F.concat(*(F.array_repeat(F.lit(spread), size) for spread, size in self.slot_spreads))
+                on /= F.get(spreads, F.get(F.lit(list(self.first_slots.values())), index) + code)
             with_value = F.array_insert(F.array_repeat(F.lit(off), width - 1), code + 1, on)
             return F.when(code >= 0, with_value).otherwise(F.array_repeat(F.lit(off), width))
 
         return F.flatten(F.transform(codes, block))
 
     def vector(self) -> Column:
-        """For encoded rows, the category slots followed by the numbers."""
+        """For encoded rows, ``features`` written out as an array: the category slots followed by the numbers."""
         return F.concat(self.one_hot(), "numbers")
+
+    def _slot_factors(self) -> list[float]:
+        return [1 / spread for spread, size in self.slot_spreads for _ in range(size)]
+
+
+def _nominal(n_values: int) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": n_values}}

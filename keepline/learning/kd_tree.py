@@ -8,6 +8,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+# Stands for all rare values of a category when blocks are chosen. It differs from every code, itself included.
+RARE = float(2**31)
 _LEAF_SIZE = 96
 
 
@@ -27,32 +29,28 @@ def _split(points: np.ndarray, n_codes: int) -> tuple[int, float] | None:
 
 
 class KdTree:
-    """Cuts space into leaves of at most ``leaf_size`` of the given points.
+    """Cuts space into leaves of at most ``leaf_size`` of the given points. A node's box is shrunk to its points.
 
-    With ``is_sample`` a node's box is its whole region, so that it also holds for points the tree
-    has not seen. Otherwise boxes are shrunk to the points, which prunes more.
+    With ``upper`` the tree indexes boxes, which reach from the points to the rows of ``upper``.
     """
 
-    def __init__(self, points: np.ndarray, n_codes: int, leaf_size: int, is_sample: bool = False):
-        self.n_codes = n_codes
+    def __init__(self, points: np.ndarray, n_codes: int, leaf_size: int, upper: np.ndarray | None = None):
+        self.n_codes, self.n_nodes = n_codes, 1
         self.boxes, self.splits, self.members = {}, {}, {}
-        everywhere = np.full(points.shape[1], np.inf)
-        pending, n_nodes = [(0, np.arange(len(points)), -everywhere, everywhere)], 1
+        pending = [(0, np.arange(len(points)))] if len(points) else []
         while pending:
-            node, rows, low, high = pending.pop()
+            node, rows = pending.pop()
             inside = points[rows]
-            self.boxes[node] = (low, high) if is_sample else (inside.min(axis=0), inside.max(axis=0))
+            self.boxes[node] = inside.min(axis=0), (inside if upper is None else upper[rows]).max(axis=0)
             split = _split(inside, n_codes) if len(rows) > leaf_size else None
             if split is None:
                 self.members[node] = rows
                 continue
             dimension, cut = split
-            left_high, right_low = high.copy(), low.copy()
-            left_high[dimension], right_low[dimension] = cut, np.nextafter(cut, np.inf)
             goes_left = inside[:, dimension] <= cut
-            self.splits[node] = (dimension, cut, n_nodes)
-            pending += [(n_nodes, rows[goes_left], low, left_high), (n_nodes + 1, rows[~goes_left], right_low, high)]
-            n_nodes += 2
+            self.splits[node] = (dimension, cut, self.n_nodes)
+            pending += [(self.n_nodes, rows[goes_left]), (self.n_nodes + 1, rows[~goes_left])]
+            self.n_nodes += 2
 
     def home_leaves(self, queries: np.ndarray) -> np.ndarray:
         """The leaf in whose region each query lies."""
@@ -84,7 +82,8 @@ class KdTree:
         gaps = np.maximum(np.maximum(low - queries, queries - high), 0.0)
         codes = slice(self.n_codes)
         mismatch = (queries[:, codes] >= 0) * 1.0 + (low[codes] > -1)
-        return ((gaps[:, codes] > 0) * mismatch).sum(axis=1) + (gaps[:, self.n_codes :] ** 2).sum(axis=1)
+        differs = (gaps[:, codes] > 0) | (queries[:, codes] == RARE)
+        return (differs * mismatch).sum(axis=1) + (gaps[:, self.n_codes :] ** 2).sum(axis=1)
 
 
 def _distances(queries: np.ndarray, targets: np.ndarray, n_codes: int) -> np.ndarray:

@@ -17,16 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.learning.training_set import TrainingSet
-from keepline.operators.quantiles import column_quantiles
 from keepline.policy import SEED
 from keepline.runtime import checkpoint
 
 _MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 500_000
+_CANDIDATE_CUTS = 32
+_LEVEL_ERROR = 0.05
+_ESTIMATOR_COLUMNS = ("features", "label", "weight")
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # Spark's trees infer the weight of the zeros in a feature from a sample of the other values, which
-# goes wrong when rows weigh very differently. A slot that is off is therefore not quite zero.
+# goes wrong when rows weigh very differently. In pooled rows, off is therefore not quite zero.
 _NEARLY_ZERO = 1e-9
 
 
@@ -34,13 +36,13 @@ class NoTrainingRowsError(ValueError):
     """No customer is usable for training."""
 
 
-def training_table(training: TrainingSet) -> DataFrame:
-    """``features``, ``label`` and ``weight`` of all training rows, for an estimator."""
-    return _laid_out(training.rows, training.n_rows, training.one_hot())
+def training_table(training: TrainingSet, n_fits: int = 1) -> DataFrame:
+    """``features``, ``label`` and ``weight`` of all training rows, for one of ``n_fits`` that share the cores."""
+    return training.with_features(_laid_out(training.rows, training.n_rows, n_fits)).select(*_ESTIMATOR_COLUMNS)
 
 
-def _laid_out(rows: DataFrame, n_rows: int, slots: Column, n_fits: int = 1) -> DataFrame:
-    """An estimator's input, in tasks that are neither tiny nor larger than memory, since it makes hundreds of passes.
+def _laid_out(rows: DataFrame, n_rows: int, n_fits: int) -> DataFrame:
+    """Labelled rows in tasks that are neither tiny nor larger than memory, since a fit makes hundreds of passes.
 
     Rows are placed by their content, which makes seeded sampling inside the estimator repeatable.
     """
@@ -52,18 +54,26 @@ def _laid_out(rows: DataFrame, n_rows: int, slots: Column, n_fits: int = 1) -> D
         rows.withColumn("content", F.xxhash64(*rows.columns))
         .repartition(n_tasks, "content")
         .sortWithinPartitions("content")
-        .select(
-            array_to_vector(F.concat(slots, "numbers")).alias("features"),
-            F.col("churn").cast("double").alias("label"),
-            "weight",
-        )
+        .withColumn("label", F.col("churn").cast("double"))
     )
 
 
-def _pooled(rows: DataFrame, slots: Column, *features: Column | str, n_fits: int = 1) -> DataFrame:
-    """An estimator's input in which the rows of equal ``features`` and label are one row of their total weight."""
-    cells = checkpoint(rows.groupBy("churn", *features).agg(F.sum("weight").alias("weight")))
-    return _laid_out(cells, cells.count(), slots, n_fits)
+def _pooled_table(training: TrainingSet, n_levels: int, n_fits: int) -> DataFrame:
+    """An estimator's input with each number at the nearest of ``n_levels`` quantiles, and equal rows made one."""
+    numbers = {name: F.col("numbers")[index] for index, name in enumerate(training.encoder.columns.numbers)}
+    real = training.rows.where(F.col("copy_no") == 0).withColumns(numbers)
+    bin_centres = [(index + 0.5) / n_levels for index in range(n_levels)]
+    levels = real.approxQuantile(list(numbers), bin_centres, _LEVEL_ERROR / n_levels)
+    cells = training.rows.groupBy(
+        "churn",
+        "codes",
+        "other_codes",
+        F.when(F.col("other_codes").isNotNull(), F.col("gap")).alias("gap"),
+        F.array(*map(_nearest_level, numbers.values(), levels)).alias("numbers"),
+    )
+    pooled = checkpoint(cells.agg(F.sum("weight").alias("weight")))
+    features = array_to_vector(F.concat(training.one_hot(off=_NEARLY_ZERO), "numbers"))
+    return _laid_out(pooled, pooled.count(), n_fits).withColumn("features", features).select(*_ESTIMATOR_COLUMNS)
 
 
 def _nearest_level(number: Column, levels: list[float]) -> Column:
@@ -74,42 +84,32 @@ def _nearest_level(number: Column, levels: list[float]) -> Column:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees; the defaults are the production model."""
+    """Gradient-boosted trees; the defaults are the production model, which sees the training rows as they are.
+
+    Two options alter the rows first. ``round_categories`` gives a synthetic row the categories of its nearer
+    parent, so that no split can single it out by a fraction that real customers never have. ``n_levels`` moves
+    each number to the nearest of so many quantiles and merges equal rows; the passes of boosting then run over
+    the combinations that occur, whose number levels off, and not over the customers.
+    """
 
     n_trees: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
-    n_levels: int = 32
+    round_categories: bool = False
+    n_levels: int | None = None
 
     def table(self, training: TrainingSet, n_fits: int = 1) -> DataFrame:
-        """The training rows, pooled as far as the trees can't tell them apart.
-
-        Spark's trees see a feature only by its bin. Moving each number to the nearest of ``n_levels``
-        quantiles, and each slot to 0 or 1, lets equal rows merge. The passes of boosting then run
-        over the combinations that occur, whose number levels off, and not over the customers.
-        Splits fall halfway between levels, so the model applies to the original features, and no
-        split can single out synthetic rows by a fraction that real customers never have.
-
-        ``n_fits`` is the number of fits that will share the cluster's cores.
-        """
-        numbers = {name: F.col("numbers")[index] for index, name in enumerate(training.encoder.columns.numbers)}
-        real = training.rows.where(F.col("copy_no") == 0).withColumns(numbers)
-        bin_centres = [(index + 0.5) / self.n_levels for index in range(self.n_levels)]
-        levels = column_quantiles(real, list(numbers), bin_centres)
-        return _pooled(
-            training.rows,
-            training.encoder.one_hot(off=_NEARLY_ZERO),
-            F.coalesce(F.when(F.col("gap") > 0.5, F.col("other_codes")), "codes").alias("codes"),
-            F.array(*(_nearest_level(number, levels[name]) for name, number in numbers.items())).alias("numbers"),
-            n_fits=n_fits,
-        )
+        """The estimator's input, for one of ``n_fits`` that share the cluster's cores."""
+        if self.round_categories:
+            training = training.with_whole_categories()
+        return _pooled_table(training, self.n_levels, n_fits) if self.n_levels else training_table(training, n_fits)
 
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
-            maxBins=self.n_levels + 1,
+            maxBins=(self.n_levels or _CANDIDATE_CUTS) + 1,
             weightCol="weight",
             seed=SEED,
         )
@@ -120,7 +120,7 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. Its rows aren't pooled, because every tree resamples them one by one."""
+    """A random forest. Spark allows a depth of up to 30; ``deep_forest`` grows trees without any limit."""
 
     n_trees: int = 100
     max_depth: int = 8
@@ -142,8 +142,7 @@ class Logistic:
     tolerance: float = 1e-9
 
     def fit(self, training: TrainingSet) -> LogisticRegressionModel:
-        gap = F.when(F.col("other_codes").isNotNull(), F.col("gap")).alias("gap")
-        table = _pooled(training.rows, training.one_hot(), "codes", "other_codes", gap, "numbers")
+        table = training_table(training)
         # Spark averages the loss, so the penalty shrinks with the total weight, which is the row count.
         return LogisticRegression(
             regParam=self.penalty / training.n_rows,

@@ -1,11 +1,11 @@
 """A fitted churn model with everything it needs to score cleaned customers."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from typing import get_args
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,21 +30,44 @@ def add_probability(classifier: Classifier, vectors: DataFrame, name: str) -> Da
     return classifier.transform(vectors, outputs).withColumn(name, vector_to_array(F.col(name))[1])
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """How the training rows were prepared. It decides what a model's probabilities mean at a given threshold."""
+
+    capped: bool
+    balancing: str
+
+
+PRODUCTION_RECIPE = Recipe(capped=True, balancing="smote")
+
+
 @dataclass(frozen=True)
 class ChurnModel:
+    """``n_train`` counts all rows that the classifier learned from, and ``n_real`` those that are customers."""
+
     encoder: Encoder
     classifier: Classifier
+    recipe: Recipe
     n_train: int
-    fences: Mapping[str, Fences] = field(default_factory=dict)
+    n_real: int
+    fences: Mapping[str, Fences]
     threshold: float = CHURN_THRESHOLD
 
     @classmethod
     def fit(cls, learner: Learner, training: TrainingSet, fences: Mapping[str, Fences] | None = None) -> "ChurnModel":
         """Fit a learner. Give the ``fences`` at which the training rows were capped, if any."""
-        return cls(training.encoder, learner.fit(training), training.n_rows, fences or {})
+        return cls.of(learner.fit(training), training, fences)
+
+    @classmethod
+    def of(
+        cls, classifier: Classifier, training: TrainingSet, fences: Mapping[str, Fences] | None = None
+    ) -> "ChurnModel":
+        """The model around a classifier that was fitted on ``training``."""
+        recipe, n_real = Recipe(bool(fences), training.balancing), training.n_rows - training.n_synthetic
+        return cls(training.encoder, classifier, recipe, training.n_rows, n_real, fences or {})
 
     def vectors(self, customers: DataFrame) -> DataFrame:
-        """Rows of the unchanged ``customer``, whether it is ``usable``, and its ``features``."""
+        """Rows of the unchanged ``customer``, whether it is ``usable``, its narrow form and its ``features``."""
         columns = self.encoder.columns
         inputs = customers.select(
             F.struct("*").alias("customer"),
@@ -53,7 +76,7 @@ class ChurnModel:
             *(F.coalesce(finite_or_null(F.col(name)), F.lit(0.0)).alias(name) for name in columns.numbers),
         )
         encoded = self.encoder.encode(cap(inputs, self.fences))
-        return encoded.select("customer", "usable", array_to_vector(self.encoder.vector()).alias("features"))
+        return self.encoder.with_features(encoded.select("customer", "usable", "codes", "numbers"))
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``churn_probability`` and ``churn_prediction``; both are null where a number isn't finite.
@@ -69,16 +92,18 @@ class ChurnModel:
         """Per ``column_name`` and ``value``, the ``weight``: a linear model's coefficient or trees' importance."""
         is_linear = isinstance(self.classifier, LogisticRegressionModel)
         weights = self.classifier.coefficients if is_linear else self.classifier.featureImportances
-        named = ((*slot, weight) for slot, weight in zip(self.encoder.slots, weights.toArray().tolist(), strict=True))
-        return small_frame(spark, named, "column_name string, value string, weight double")
+        by_slot = small_frame(spark, enumerate(weights.toArray().tolist()), "slot int, weight double")
+        return self.encoder.slots().join(by_slot, "slot").drop("slot")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save into a new folder. The description comes last, so a half-written model never loads."""
         self.classifier.write().save(classifier_path(path))
+        self.encoder.save(f"{path}/encoder")
         description = {
             "classifier": type(self.classifier).__name__,
-            "encoder": asdict(self.encoder),
+            "recipe": asdict(self.recipe),
             "n_train": self.n_train,
+            "n_real": self.n_real,
             "fences": {name: asdict(fences) for name, fences in self.fences.items()},
             "threshold": self.threshold,
         }
@@ -88,21 +113,30 @@ class ChurnModel:
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
         description = files.read_json(spark, f"{path}/model.json")
         return cls(
-            Encoder(**description["encoder"]),
+            Encoder.load(spark, f"{path}/encoder"),
             _CLASSIFIERS[description["classifier"]].load(classifier_path(path)),
+            Recipe(**description["recipe"]),
             description["n_train"],
+            description["n_real"],
             {name: Fences(**quartiles) for name, quartiles in description["fences"].items()},
             description["threshold"],
         )
 
 
+def saved_recipe(spark: SparkSession, model_path: str) -> Recipe:
+    return Recipe(**files.read_json(spark, f"{model_path}/model.json")["recipe"])
+
+
 def classifier_path(model_path: str) -> str:
     """Where a saved model keeps its Spark ML classifier."""
     return f"{model_path}/classifier"
 
 
 def fit_production_model(
-    customers: DataFrame, fences: Mapping[str, Fences] | None = None, key: str | None = None
+    customers: DataFrame,
+    fences: Mapping[str, Fences] | None = None,
+    key: str | None = None,
+    learner: BoostedTrees = BoostedTrees(),
 ) -> ChurnModel:
     """The production recipe: cap, encode, balance by SMOTE, boost. Fences default to the customers' own.
 
@@ -113,4 +147,5 @@ def fit_production_model(
         key = "row_key"
         usable = checkpoint(with_row_key(usable.select(*PRODUCTION.names, "churn"), key))
     fences = fences or exact_fences(usable, PRODUCTION.numbers)
-    return ChurnModel.fit(BoostedTrees(), TrainingSet.of(cap(usable, fences), key=key).oversampled(), fences)
+    balanced = TrainingSet.of(cap(usable, fences), key=key).oversampled()
+    return ChurnModel.fit(learner, balanced, fences)

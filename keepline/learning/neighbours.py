@@ -1,36 +1,32 @@
 """Exact nearest neighbours of encoded rows, as a spatial join.
 
 1. Of rows with identical features only k + 1 take part; the rest find their neighbours among those.
-2. A k-d tree grown on a sample cuts space into blocks of similar size, and each block finds its
-   rows' nearest neighbours within itself.
-3. A row then visits just those other blocks that come closer to it than its k-th neighbour so far.
+2. A sample cuts space into blocks, first by the categories and then by the numbers, and each block
+   finds its rows' nearest neighbours within itself.
+3. A row then visits just those other blocks whose rows come closer to it than its k-th neighbour so far.
 
 No pairs are listed and no candidate is dropped. Equally near neighbours are ordered by key, so the
 result doesn't depend on where the blocks fall.
 """
 
 import math
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from keepline.learning import kd_tree
-from keepline.learning.kd_tree import KdTree, nearest
+from keepline.learning.blocks import BlockBounds, Blocks
+from keepline.learning.kd_tree import nearest
 from keepline.operators.lookups import lookup
 from keepline.operators.sampling import sample
 from keepline.operators.top import first_rows_per_group
 from keepline.policy import NEIGHBOURS
-from keepline.runtime import checkpoint, pieces_for
+from keepline.runtime import checkpoint, pieces_for, ship_with_tasks
 
-# The task code travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(kd_tree)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__, Blocks.__module__, nearest.__module__)
 
 _COST_IN_PLAIN_ROWS = 10
 _MAX_BLOCK_ROWS = 500_000
@@ -67,44 +63,60 @@ def _twins(points: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
 
 def _search(entrants: DataFrame, n_entrants: int, n_codes: int, k: int) -> DataFrame:
     """Neighbours of the entrants that aren't crowded."""
-    tree = _cut_space(entrants, n_entrants, n_codes)
-    n_blocks = len(tree.members)
-    residents = entrants.mapInArrow(partial(_assign_blocks, tree), f"{entrants.schema.toDDL()}, block int")
-    searched = _spread(residents, n_blocks, "block").applyInArrow(
-        lambda block: _search_home(block, tree, k), f"{residents.schema.toDDL()}, {_FOUND}, visits array<int>"
-    )
-    at_home = checkpoint(searched)
+    for_speed = pieces_for(entrants.sparkSession, _COST_IN_PLAIN_ROWS * n_entrants)
+    n_tasks = min(max(for_speed, math.ceil(n_entrants / _MAX_BLOCK_ROWS)), _MAX_BLOCKS)
+    at_home = checkpoint(search_home_blocks(entrants, n_entrants, n_tasks, n_codes, k))
     seekers = at_home.where(~F.col("crowded"))
-    if n_blocks == 1:
+    if n_tasks == 1:
         return seekers.select("id", "found")
 
-    reach = F.coalesce(F.get("found", k - 1).squared_distance, F.lit(math.inf))
-    visits = seekers.select("id", "point", reach.alias("reach"), F.explode("visits").alias("block"))
+    visits = seekers.select("id", "point", "reach", F.explode("visits").alias("block"))
     # A block with very many visitors receives them in several shifts, each a task of its own.
     shifts = checkpoint(visits.groupBy("block").agg(F.ceil(F.count("*") / _MAX_BLOCK_ROWS).alias("n_shifts")))
     guests = visits.join(shifts, "block").withColumn("shift", F.pmod(F.xxhash64("id"), "n_shifts"))
-    hosts = at_home.join(shifts, "block").select(
-        "id", "point", "block", F.explode(F.sequence(F.lit(0), F.col("n_shifts") - 1)).alias("shift")
+    hosts = (
+        at_home.select("id", "point", F.explode(F.array_append("side_blocks", F.col("block"))).alias("block"))
+        .join(shifts, "block")
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("n_shifts") - 1)))
     )
-    abroad = _spread(guests.unionByName(hosts, allowMissingColumns=True), n_blocks, "block", "shift").applyInArrow(
-        lambda meeting: _search_abroad(meeting, n_codes, k), f"id string, {_FOUND}"
+    abroad = _spread(guests.unionByName(hosts, allowMissingColumns=True), n_tasks, "block", "shift").applyInArrow(
+        lambda meeting: _search_abroad(meeting, n_codes, k + 1), f"id string, {_FOUND}"
     )
+    # In a side block a row meets itself, and maybe rows that it has met elsewhere.
+    met = F.filter(F.array_distinct(F.flatten(F.collect_list("found"))), lambda one: one.id != F.col("id"))
     travelled = F.size("visits") > 0
     merged = (
         abroad.unionByName(seekers.where(travelled).select("id", "found"))
         .groupBy("id")
-        .agg(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k).alias("found"))
+        .agg(F.slice(F.sort_array(met), 1, k).alias("found"))
     )
     return merged.unionByName(seekers.where(~travelled).select("id", "found"))
 
 
-def _cut_space(entrants: DataFrame, n_entrants: int, n_codes: int) -> KdTree:
-    """The tree whose leaves are the blocks. ``_MAX_BLOCKS`` bounds both it and the sample behind it."""
-    for_speed = pieces_for(entrants.sparkSession, _COST_IN_PLAIN_ROWS * n_entrants)
-    n_blocks = min(max(for_speed, math.ceil(n_entrants / _MAX_BLOCK_ROWS)), _MAX_BLOCKS)
-    share = n_blocks * _SAMPLES_PER_BLOCK / max(n_entrants, 1)
-    drawn = _matrix(sample(entrants, "id", share).select("point").toArrow())
-    return KdTree(drawn, n_codes, leaf_size=math.ceil(len(drawn) / n_blocks), is_sample=True)
+def search_home_blocks(points: DataFrame, n_points: int, n_tasks: int, n_codes: int, k: int) -> DataFrame:
+    """Add each row's ``block``, what it ``found`` there, its squared ``reach``, its ``visits`` and ``side_blocks``.
+
+    The sample behind the blocks, and their number, are bounded by ``n_tasks``.
+    """
+    if n_tasks == 1:
+        residents, bounds = points.withColumn("block", F.lit(0)), None
+    else:
+        drawn = sample(points, "id", n_tasks * _SAMPLES_PER_BLOCK / n_points).select("point").toArrow()
+        blocks = Blocks(_matrix(drawn), n_codes, leaf_size=max(1, math.ceil(len(drawn) / n_tasks)))
+        columns = f"{points.schema.toDDL()}, block int, routed array<double>"
+        routed = points.mapInArrow(partial(_assign_blocks, blocks), columns)
+        residents, bounds = routed.drop("routed"), _measure_blocks(routed, blocks, _matrix(drawn).shape[1])
+    return _spread(residents, n_tasks, "block").applyInArrow(
+        lambda block: _search_home(block, bounds, n_codes, k),
+        f"{residents.schema.toDDL()}, {_FOUND}, reach double, visits array<int>, side_blocks array<int>",
+    )
+
+
+def _measure_blocks(residents: DataFrame, blocks: Blocks, n_dimensions: int) -> BlockBounds:
+    coordinates = [F.col("routed")[dimension] for dimension in range(n_dimensions)]
+    corners = F.array(*map(F.min, coordinates)).alias("lower"), F.array(*map(F.max, coordinates)).alias("upper")
+    boxes = residents.groupBy("block").agg(*corners).toArrow()
+    return BlockBounds(blocks, boxes["block"].to_numpy(), _matrix(boxes, "lower"), _matrix(boxes, "upper"))
 
 
 def _spread(rows: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
@@ -112,8 +124,8 @@ def _spread(rows: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
     return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["point"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1 if len(rows) else 0)
+def _matrix(rows: pa.Table, column: str = "point") -> np.ndarray:
+    return rows[column].combine_chunks().flatten().to_numpy().reshape(len(rows), -1 if len(rows) else 0)
 
 
 def _lists(sizes: np.ndarray, values: pa.Array) -> pa.ListArray:
@@ -125,25 +137,36 @@ def _found(distances: np.ndarray, indices: np.ndarray, keep: np.ndarray, block:
     return _lists(keep.sum(axis=1), pa.StructArray.from_arrays(fields.values(), list(fields)))
 
 
-def _assign_blocks(tree: KdTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks_by_row(pairs: np.ndarray, n_rows: int) -> pa.ListArray:
+    rows, blocks = pairs.T
+    return _lists(np.bincount(rows, minlength=n_rows), pa.array(blocks[np.argsort(rows)], pa.int32()))
+
+
+def _assign_blocks(blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.append_column("block", pa.array(tree.home_leaves(_matrix(pa.table(batch)))))
+        routed = blocks.routed(_matrix(pa.table(batch)))
+        as_lists = _lists(np.full(len(routed), routed.shape[1]), pa.array(routed.ravel()))
+        yield batch.append_column("block", pa.array(blocks.homes(routed))).append_column("routed", as_lists)
 
 
-def _search_home(block: pa.Table, tree: KdTree, k: int) -> pa.Table:
-    """Add what each row ``found`` in its own block and the other blocks it has to visit."""
+def _search_home(block: pa.Table, bounds: BlockBounds | None, n_codes: int, k: int) -> pa.Table:
     block = block.sort_by("id")
     points, n = _matrix(block), len(block)
-    distances, indices = nearest(points, points, tree.n_codes, k + 1)
+    distances, indices = nearest(points, points, n_codes, k + 1)
     others = (indices < n) & (indices != np.arange(n)[:, None])
     others &= others.cumsum(axis=1) <= k
 
-    home = block["block"][0].as_py()
-    trips = [(leaf, rows) for leaf, rows in tree.leaves_in_reach(points, distances[:, -1]) if leaf != home]
-    travellers = np.concatenate([np.empty(0, np.int64), *(rows for _, rows in trips)])
-    destinations = np.repeat([leaf for leaf, _ in trips], [len(rows) for _, rows in trips]).astype(np.int32)
-    visits = _lists(np.bincount(travellers, minlength=n), pa.array(destinations[np.argsort(travellers)]))
-    return block.append_column("found", _found(distances, indices, others, block)).append_column("visits", visits)
+    reach = distances[:, -1]
+    trips = side_blocks = np.empty((0, 2), np.int64)
+    if bounds:
+        reach, side_blocks = bounds.blocks.tightened(points, reach, k), bounds.blocks.side_blocks(points)
+        trips = np.concatenate([bounds.in_reach(points, reach, block["block"][0].as_py()), side_blocks])
+    return (
+        block.append_column("found", _found(distances, indices, others, block))
+        .append_column("reach", pa.array(np.ascontiguousarray(reach)))
+        .append_column("visits", _blocks_by_row(trips, n))
+        .append_column("side_blocks", _blocks_by_row(side_blocks, n))
+    )
 
 
 def _search_abroad(meeting: pa.Table, n_codes: int, k: int) -> pa.Table:

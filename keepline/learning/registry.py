@@ -2,29 +2,44 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from keepline.learning.model import ChurnModel
+from keepline.learning.model import PRODUCTION_RECIPE, ChurnModel, Recipe, saved_recipe
 from keepline.sources import files
 from keepline.sources.workspace import Workspace
 
 
+class Role(NamedTuple):
+    """A use of models, with the recipe that it relies on."""
+
+    name: str
+    recipe: Recipe
+
+
+BATCH_SCORING = Role("batch_scoring", PRODUCTION_RECIPE)
+PIPELINE = Role("pipeline", PRODUCTION_RECIPE)
+REFRESH = Role("refresh", PRODUCTION_RECIPE)
+STREAM_SCORING = Role("stream_scoring", Recipe(capped=False, balancing="class_weights"))
+RETRAINING = Role("retraining", Recipe(capped=False, balancing="none"))
+
+
 @dataclass(frozen=True)
 class ModelRegistry:
-    """Models under ``versions/<n>`` and an append-only log of promotions under ``serving``.
+    """Models under ``versions/<n>`` and, for each role, an append-only log of promotions under ``serving/<role>``.
 
     Nothing is ever overwritten, and a promotion is one atomic file that names a complete version.
-    Wherever a run stops, the model that served before still does.
+    Wherever a run stops, the model that served before still does, and no role disturbs another.
     """
 
     spark: SparkSession
     path: str
+    role: Role
 
     @classmethod
-    def of(cls, workspace: Workspace) -> "ModelRegistry":
-        return cls(workspace.spark, workspace.path("models"))
+    def of(cls, workspace: Workspace, role: Role) -> "ModelRegistry":
+        return cls(workspace.spark, workspace.path("models"), role)
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/versions/{version}"
@@ -37,15 +52,18 @@ class ModelRegistry:
         return version
 
     def promote(self, version: int) -> None:
-        """Make a version the serving one. Promoting an earlier version rolls back."""
+        """Make a version of the role's recipe the serving one. Promoting an earlier version rolls back."""
         if not files.exists(self.spark, self._measures_path(version)):
             raise ValueError(f"{self.path} has no complete version {version}")
-        number = files.highest_number(self.spark, f"{self.path}/serving") + 1
-        files.create_json(self.spark, f"{self.path}/serving/{number}", {"version": version})
+        recipe = saved_recipe(self.spark, self.version_path(version))
+        if recipe != self.role.recipe:
+            raise ValueError(f"version {version} has {recipe}, but {self.role.name} needs {self.role.recipe}")
+        number = files.highest_number(self.spark, self._promotions) + 1
+        files.create_json(self.spark, f"{self._promotions}/{number}", {"version": version})
 
     def serving_version(self) -> int | None:
-        number = files.highest_number(self.spark, f"{self.path}/serving")
-        return files.read_json(self.spark, f"{self.path}/serving/{number}")["version"] if number else None
+        number = files.highest_number(self.spark, self._promotions)
+        return files.read_json(self.spark, f"{self._promotions}/{number}")["version"] if number else None
 
     def ensure_serving(self, train: Callable[[], ChurnModel]) -> int:
         """The serving version. If there is none yet, ``train`` supplies the first."""
@@ -59,5 +77,9 @@ class ModelRegistry:
     def measures(self, version: int) -> dict[str, Any]:
         return files.read_json(self.spark, self._measures_path(version))
 
+    @property
+    def _promotions(self) -> str:
+        return f"{self.path}/serving/{self.role.name}"
+
     def _measures_path(self, version: int) -> str:
         return f"{self.version_path(version)}/measures.json"

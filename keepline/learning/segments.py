@@ -32,8 +32,7 @@ class Condition(NamedTuple):
         return met if self.comparison in ("=", "<=") else ~met
 
 
-def _condition(step: Step, encoder: Encoder) -> Condition:
-    name, value = encoder.slots[step.slot]
+def _condition(step: Step, name: str, value: str | None) -> Condition:
     if value is None:
         return Condition(name, "<=" if step.at_most else ">", np.format_float_positional(step.threshold, trim="0"))
     return Condition(name, "!=" if step.at_most else "=", value)
@@ -48,7 +47,10 @@ def learn_segments(customers: DataFrame, columns: FeatureColumns = PRODUCTION, m
     tree = DecisionTreeRegressor(maxDepth=max_depth, maxBins=_CANDIDATE_CUTS, seed=SEED).fit(training_table(training))
     path = scratch_path(spark, "segment-tree")
     tree.write().save(path)
-    segments = [[_condition(step, training.encoder) for step in leaf.path] for leaf in tree_leaves(spark, path)]
+    paths = [leaf.path for leaf in tree_leaves(spark, path)]
+    tested = training.encoder.slots().where(F.col("slot").isin([step.slot for steps in paths for step in steps]))
+    meanings = {slot: (name, value) for slot, name, value in tested.collect()}
+    segments = [[_condition(step, *meanings[step.slot]) for step in steps] for steps in paths]
 
     memberships = (reduce(and_, (one.holds() for one in conditions), F.lit(True)) for conditions in segments)
     segment = F.coalesce(*(F.when(is_member, number) for number, is_member in enumerate(memberships)))

@@ -30,6 +30,8 @@ class TrainingSet:
     encoder: Encoder
     rows: DataFrame
     class_sizes: tuple[int, int]
+    balancing: str = "none"
+    n_synthetic: int = 0
 
     @classmethod
     def of(
@@ -67,14 +69,26 @@ class TrainingSet:
         own, other = self.encoder.one_hot("codes", off), self.encoder.one_hot("other_codes", off)
         return F.when(F.col("other_codes").isNull(), own).otherwise(_between(own, other))
 
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Add the sparse ``features`` to some of this set's rows, fractions included."""
+        blend = self.encoder.blended(F.col("other_codes"), F.col("gap")) if self.n_synthetic else None
+        return self.encoder.with_features(rows, blend)
+
+    def with_whole_categories(self) -> "TrainingSet":
+        """The same rows, but a synthetic one has the categories of the nearer of the two it lies between."""
+        nearer = F.coalesce(F.when(F.col("gap") > 0.5, F.col("other_codes")), "codes")
+        rounded = self.rows.withColumns({"codes": nearer, "other_codes": F.lit(None).cast("array<int>")})
+        return replace(self, rows=rounded)
+
     def minority_neighbours(self, k: int = NEIGHBOURS) -> DataFrame:
         """Per minority ``id``, its ``k`` nearest ``neighbours`` within the minority."""
-        return nearest_neighbours(self.minority, "id", len(self.encoder.vocabularies), k)
+        return nearest_neighbours(self.minority, "id", len(self.encoder.widths), k)
 
     def class_weighted(self) -> "TrainingSet":
         """The same rows, weighted so that both classes weigh the same in total."""
         class_size = F.lit(list(self.class_sizes))[F.col("churn")]
-        return replace(self, rows=self.rows.withColumn("weight", self.n_rows / (2.0 * class_size)))
+        weighted = self.rows.withColumn("weight", self.n_rows / (2.0 * class_size))
+        return replace(self, rows=weighted, balancing="class_weights")
 
     def oversampled(self, k: int = NEIGHBOURS) -> "TrainingSet":
         """SMOTE (Chawla et al., 2002): add synthetic minority rows until the classes are exactly equal.
@@ -82,8 +96,9 @@ class TrainingSet:
         A minority of fewer than two rows has no neighbours and is left as it is.
         """
         n_minority, n_majority = sorted(self.class_sizes)
+        balanced = replace(self, balancing="smote")
         if n_minority < 2 or n_minority == n_majority:
-            return self
+            return balanced
         each, one_more = divmod(n_majority - n_minority, n_minority)
         shuffled = self.minority.withColumn("draw", uniform_draw("extra copy", "id"))
         parents = (
@@ -109,4 +124,4 @@ class TrainingSet:
             }
         )
         rows = self.rows.unionByName(checkpoint(synthetic.select(self.rows.columns)))
-        return replace(self, rows=rows, class_sizes=(n_majority, n_majority))
+        return replace(balanced, rows=rows, class_sizes=(n_majority, n_majority), n_synthetic=n_majority - n_minority)

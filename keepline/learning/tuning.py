@@ -35,7 +35,7 @@ def _score_fold(
 
     def score_depth(depth: int) -> DataFrame:
         longest = BoostedTrees(max(tree_counts), depth).estimator().fit(table)
-        scored = ChurnModel(training.encoder, longest, training.n_rows).vectors(test)
+        scored = ChurnModel.of(longest, training).vectors(test)
         for n in tree_counts:
             scored = add_probability(first_trees(spark, longest, n), scored, f"after_{n}")
         lines = ({"max_depth": depth, "n_trees": n, "score": F.col(f"after_{n}")} for n in tree_counts)

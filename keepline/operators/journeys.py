@@ -12,15 +12,19 @@ from keepline.operators.quantiles import quantiles_of_counts
 from keepline.policy import CHURN_THRESHOLD
 from keepline.runtime import checkpoint
 
+_CUSTOMER = ["customerid"]
 
-def switches(updates: DataFrame, field: str) -> DataFrame:
+
+def switches(updates: DataFrame, field: str, is_readable: Column) -> DataFrame:
     """Per ``from_<field>`` and ``to_<field>``: the moves, the customers who made them, and those who have churned.
 
-    Deletes are passed over. A customer has churned if their newest other update says so.
+    Moves are looked for among the updates whose field ``is_readable``. A customer has churned if their
+    newest update says so, readable or not. Deletes are passed over.
     """
     records = identified(updates).where(~F.col("is_delete"))
-    customer, order = ["customerid"], ["changed_at"]
-    counted = newest(records.select(*customer, *UPDATE_ORDER, field), [*customer, *order], ["update_id"])
+    customer, order = _CUSTOMER, ["changed_at"]
+    readable = records.where(is_readable).select(*customer, *UPDATE_ORDER, field)
+    counted = newest(readable, [*customer, *order], ["update_id"])
     sliced = ordered.slice_groups(counted, customer, order, sample_from=records)
     moves = (
         ordered.scan_slices(sliced, customer, order, before=ordered.previous_row(field))
@@ -41,34 +45,51 @@ def switches(updates: DataFrame, field: str) -> DataFrame:
     )
 
 
-def revenue_movements(updates: DataFrame) -> DataFrame:
-    """Per month, the changes in recurring revenue by cause, and the ``closing_revenue`` they add up to.
+def revenue_movements(records: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per month, recurring revenue from its opening to its closing value, with the changes between them by cause.
 
-    A customer pays what their last update says, and nothing after churn or a delete. An update of
-    an active customer without a positive bill is passed over. The windows see one row per month.
+    It opens with the ``records``, of which a customer's highest active bill counts, and then follows every
+    update. A customer pays their last positive bill, and nothing after churn or a delete. Only one whom
+    neither table has named before is ``new``. Where a notice is the first word of a customer's bill, that bill
+    is booked as it comes and then as ``lost``.
     """
-    has_left, charges = F.col("is_delete") | is_yes(F.col("churn")), F.col("monthlycharges")
-    billed = (
-        with_month(identified(updates))
-        .where(has_left | (is_finite(charges) & (charges > 0)))
-        .select("customerid", "month_start", *UPDATE_ORDER, F.when(has_left, 0.0).otherwise(charges).alias("now"))
+    charges = F.col("monthlycharges")
+    bill = F.when(is_finite(charges) & (charges > 0), charges).otherwise(0.0).alias("bill")
+    is_active = ~is_yes(F.col("churn"))
+    opening = checkpoint(
+        newest(identified(records).select("customerid", is_active.alias("active"), bill), _CUSTOMER, ["active", "bill"])
     )
-    bills = newest(billed, ["customerid", "month_start"], UPDATE_ORDER).withColumn(
-        "before", F.lag("now").over(Window.partitionBy("customerid").orderBy("month_start"))
+    changes = (
+        identified(updates)
+        .select("customerid", *UPDATE_ORDER, (is_active & ~F.col("is_delete")).alias("active"), bill)
+        .where(~F.col("active") | (F.col("bill") > 0))
+        .distinct()
     )
-    now, before = F.col("now"), F.col("before")
+    # An opening state has no time, and nulls sort first.
+    timeline = changes.unionByName(opening, allowMissingColumns=True)
+    sliced = ordered.slice_groups(timeline, _CUSTOMER, UPDATE_ORDER, sample_from=updates)
+    steps = ordered.scan_slices(sliced, _CUSTOMER, UPDATE_ORDER, before=ordered.previous_row("active", "bill"))
+
+    was_active, was_gone = F.col("before.active").eqNullSafe(True), F.col("before.active").eqNullSafe(False)
+    paid = F.when(was_active, F.col("before.bill")).otherwise(0.0)
+    billed = F.when(F.col("active") | (~was_gone & (paid == 0)), F.col("bill")).otherwise(paid)
     causes = {
-        "first_seen": before.isNull(),
-        "raised": (before > 0) & (now > before),
-        "lowered": (now > 0) & (now < before),
-        "lost": (before > 0) & (now == 0),
-        "won_back": before == 0,
+        "new": F.when(F.col("before").isNull(), billed),
+        "won_back": F.when(was_gone, billed),
+        "raised": F.when(was_active & (billed > paid), billed - paid),
+        "lowered": F.when(billed < paid, billed - paid),
+        "lost": F.when(~F.col("active") & (billed > 0), -billed),
     }
-    change = now - F.coalesce(before, F.lit(0.0))
-    months = bills.groupBy("month_start").agg(
-        *(sum_or_zero(F.when(applies, change)).alias(cause) for cause, applies in causes.items())
+    months = (
+        with_month(steps.where(F.col("changed_at").isNotNull()))
+        .groupBy("month_start")
+        .agg(*(sum_or_zero(amount).alias(cause) for cause, amount in causes.items()))
     )
-    return months.withColumn("closing_revenue", F.sum(sum(map(F.col, causes))).over(Window.orderBy("month_start")))
+    (first_opening,) = opening.where("active").agg(sum_or_zero("bill")).first()
+    change, earlier = sum(map(F.col, causes)), Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
+    opened = months.withColumn("opening_revenue", first_opening + F.zeroifnull(F.sum(change).over(earlier)))
+    closing = F.col("opening_revenue") + change
+    return opened.select("month_start", "opening_revenue", *causes, closing.alias("closing_revenue"))
 
 
 def warning_lead_times(scores: DataFrame, updates: DataFrame) -> DataFrame:

@@ -1,15 +1,19 @@
 """Many-to-one joins that stay balanced when a few keys hold most rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepline.operators.top import first_rows_per_group
 from keepline.policy import SEED
 from keepline.runtime import checkpoint, pieces_for
 
 _SAMPLES_PER_PIECE = 100
-_MAX_INLINE_ENTRIES = 1_000
+_MAX_INLINE_VALUES = 100
+_BYTES_PER_ENTRY = 64
+_MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 def _value_for(key: Column, entries: Mapping) -> Column:
@@ -49,31 +53,64 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def map_values(
-    rows: DataFrame,
-    mapping: DataFrame,
-    values: Mapping[str, Column],
-    suffix: str,
-    max_inline: int = _MAX_INLINE_ENTRIES,
-) -> DataFrame:
-    """Add ``<name><suffix>`` for each of ``values``: what ``mapping`` gives for it, else null.
+@dataclass(frozen=True)
+class ValueMap:
+    """A lookup of what a ``table`` has as ``mapped`` for each ``column_name`` and ``value``.
 
-    ``mapping`` has one ``mapped`` per ``column_name`` and ``value``. A short one is inlined into
-    the plan, so that nothing is shuffled; a longer one is joined column by column.
+    A column's first values are ``inlined`` into the plan. Only a column that has more is joined, and only its
+    other values are join keys, so a frequent value never gathers its rows in one task.
     """
-    entries = mapping.limit(max_inline + 1).collect()
-    if len(entries) <= max_inline:
-        mapped = {
-            name + suffix: _value_for(value, {row.value: row.mapped for row in entries if row.column_name == name})
-            for name, value in values.items()
-        }
-        mapped_type = mapping.schema["mapped"].dataType
-        return rows.withColumns({name: column.cast(mapped_type) for name, column in mapped.items()})
-
-    mapping = checkpoint(mapping)
-    for name, value in values.items():
-        of_column = mapping.where(F.col("column_name") == name).select(
-            F.col("value").alias("_value"), F.col("mapped").alias(name + suffix)
+
+    inlined: dict[str, dict]
+    joined_bytes: dict[str, int]
+    table: DataFrame = field(compare=False)
+
+    @classmethod
+    def of(
+        cls, table: DataFrame, first_by: Sequence[Column | str] = (), max_inline: int = _MAX_INLINE_VALUES
+    ) -> "ValueMap":
+        """``first_by`` should put each column's frequent values first."""
+        firsts = first_rows_per_group(table, ["column_name"], [*first_by, "value"], max_inline + 1, "place")
+        inlined, long_columns = {}, []
+        for name, place, value, mapped in sorted(firsts.select("column_name", "place", "value", "mapped").collect()):
+            if place > max_inline:
+                long_columns.append(name)
+            else:
+                inlined.setdefault(name, {})[value] = mapped
+        if not long_columns:
+            return cls(inlined, {}, table)
+        table = checkpoint(table)
+        entries = table.where(F.col("column_name").isin(long_columns)).groupBy("column_name")
+        return cls(inlined, dict(entries.agg(F.sum(F.octet_length("value") + _BYTES_PER_ENTRY)).collect()), table)
+
+    def apply(self, rows: DataFrame, values: Mapping[str, Column], suffix: str) -> DataFrame:
+        """Add ``<name><suffix>`` for each of ``values``: what it is mapped to, else null. Works on streams too."""
+        mapped_type = self.table.schema["mapped"].dataType
+        inlined = {name: _value_for(value, self.inlined.get(name, {})) for name, value in values.items()}
+        rows = rows.withColumns({name + suffix: column.cast(mapped_type) for name, column in inlined.items()})
+        for name, value in values.items():
+            if name in self.joined_bytes:
+                rows = self._join(rows, name, value, name + suffix)
+        return rows
+
+    def _join(self, rows: DataFrame, name: str, value: Column, target: str) -> DataFrame:
+        entries = self.table.where(F.col("column_name") == name).select(
+            F.concat(F.lit("="), "value").alias("_key"), F.col("mapped").alias("_mapped")
         )
-        rows = rows.join(of_column, value == F.col("_value"), "left").drop("_value")
-    return rows
+        if self.joined_bytes[name] <= _MAX_BROADCAST_BYTES:
+            entries = F.broadcast(entries)
+        # A row that has nothing to look up joins on the number of its partition, which matches no entry.
+        wanted = F.when(F.col(target).isNull(), F.concat(F.lit("="), value))
+        keyed = rows.withColumn("_key", F.coalesce(wanted, F.spark_partition_id().cast("string")))
+        joined = keyed.join(entries, "_key", "left")
+        return joined.withColumn(target, F.coalesce(target, "_mapped")).select(rows.columns)
+
+
+def map_values(rows: DataFrame, mapping: DataFrame, values: Mapping[str, Column], suffix: str) -> DataFrame:
+    """``ValueMap.apply`` for a ``mapping`` that doesn't say which values are frequent. A long one asks ``rows``."""
+    value_map = ValueMap.of(mapping)
+    if long_columns := [name for name in values if name in value_map.joined_bytes]:
+        used = rows.select(*(values[name].alias(name) for name in long_columns))
+        counts = used.unpivot([], long_columns, "column_name", "value").groupBy("column_name", "value").count()
+        value_map = ValueMap.of(value_map.table.join(counts, ["column_name", "value"], "left"), [F.desc("count")])
+    return value_map.apply(rows, values, suffix)

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keepline.functions.times import month_start
-from keepline.operators import metrics, ranking
+from keepline.operators import calibration, metrics, ranking
 from keepline.operators.risk import changes_between_runs
 from keepline.policy import COMPARED_THRESHOLDS
+from keepline.runtime import checkpoint
 from keepline.sources.tables import read_table
+from keepline.sources.workspace import Workspace
 
 _RUN = ["run_id"]
 
@@ -114,3 +116,18 @@ def prediction_changes_between_runs(spark: SparkSession, data_dir: str) -> DataF
     score in each of the two.
     """
     return changes_between_runs(read_table(spark, data_dir, "model_runs"), read_table(spark, data_dir, "risk_scores"))
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each run's probabilities back to the churn rates observed, so that revenue at risk isn't overstated.
+
+    Balanced training inflates probabilities. Each run's mapping is an isotonic regression on the earlier four
+    fifths of its judged scores, and is saved as ``calibration`` for later ones. Every logged score goes to
+    ``calibrated_scores``, and the held-out Brier scores before and after to ``reports/recalibration``.
+    """
+    workspace = Workspace.configured(spark)
+    scores = checkpoint(calibration.hold_out_latest(read_table(spark, data_dir, "risk_scores")))
+    knots = workspace.overwrite("calibration", calibration.fit_isotonic(scores.where(~F.col("held_out"))))
+    calibrated = workspace.overwrite("calibrated_scores", calibration.calibrate(scores.drop("scored_at"), knots))
+    workspace.report("recalibration", brier_scores=calibration.brier_scores(calibrated.where("held_out")))
+    return calibrated

@@ -1,9 +1,14 @@
-"""Jobs that follow customers through the update feed until they leave."""
+"""Jobs that follow customers until they leave: their moves, their worth, and what keeps them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepline.functions.numbers import is_finite
+from keepline.functions.text import is_yes
 from keepline.operators import journeys
+from keepline.operators.campaigns import offer_uplift
+from keepline.operators.lifetime import with_expected_months
+from keepline.operators.lookups import map_values
 from keepline.sources.tables import read_table
 
 
@@ -14,20 +19,21 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether customers who move to another contract type go on to stay.
 
-    One row per pair of types between which somebody moved. Updates whose contract isn't in the
-    code list are passed over, so a typo doesn't count as a move.
+    One row per pair of types between which somebody moved. A contract that isn't in the code list is
+    no move, so a typo doesn't count as one; a notice in the same update still does.
     """
-    codes = read_table(spark, data_dir, "category_codes").where(F.col("field_name") == "contract")
-    readable = _updates(spark, data_dir).join(codes, F.col("contract") == F.col("allowed_value"), "left_semi")
-    return journeys.switches(readable, "contract")
+    codes = read_table(spark, data_dir, "category_codes").toDF("column_name", "value").withColumn("mapped", F.lit(True))
+    marked = map_values(_updates(spark, data_dir), codes, {"contract": F.col("contract")}, "_listed")
+    return journeys.switches(marked, "contract", F.col("contract_listed"))
 
 
 def monthly_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the monthly revenue that churn takes against what new, growing and returning customers bring.
 
-    One row per month of change, for the customers that the feed has named so far.
+    One row per month of change. The first opens with the bills of the current records, and in each the
+    opening revenue and the movements add up to the closing revenue.
     """
-    return journeys.revenue_movements(_updates(spark, data_dir))
+    return journeys.revenue_movements(read_table(spark, data_dir, "subscriber_bronze"), _updates(spark, data_dir))
 
 
 def early_warning_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +43,27 @@ def early_warning_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     a customer before that customer's first churn notice.
     """
     return journeys.warning_lead_times(read_table(spark, data_dir, "risk_scores"), _updates(spark, data_dir))
+
+
+def retention_offer_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many customers each campaign and offer kept, by comparing those called with those held back.
+
+    A customer belongs where their first contact of the campaign put them, and has churned if they gave notice
+    within 90 days of it. Those whose 90 days the feed doesn't cover yet are only counted as pending.
+    """
+    return offer_uplift(read_table(spark, data_dir, "retention_contacts"), _updates(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many of the next 60 months each remaining customer will stay, and what they will be billed.
+
+    The chance of leaving in each month of tenure is that of the cleaned customers with the same contract, or
+    of all of them if none has it. One row per current record with a tenure and a bill and without churn.
+    """
+    charges = F.col("monthlycharges")
+    remaining = read_table(spark, data_dir, "subscriber_bronze").where(
+        (F.col("tenure") >= 0) & is_finite(charges) & (charges > 0) & ~is_yes(F.col("churn"))
+    )
+    history = read_table(spark, data_dir, "subscriber_silver")
+    staying = with_expected_months(remaining.select("customerid", "contract", "tenure", charges), history, "contract")
+    return staying.withColumn("lifetime_value", F.col("expected_months") * charges)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.learning.features import PRODUCTION
-from keepline.operators.sampling import grouped_hold_out, with_row_key
+from keepline.operators.sampling import grouped_hold_out
 from keepline.plans import stages
-from keepline.sources.tables import read_table
+from keepline.sources.tables import stored_place
 from keepline.sources.workspace import Workspace
 
 
@@ -17,14 +17,12 @@ def run_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     ``spark.keepline.root`` set, a run that stopped continues at the stage that failed.
     """
     workspace = Workspace.configured(spark)
-    fetches, lines = read_table(spark, data_dir, "extract_files"), read_table(spark, data_dir, "extract_lines")
     stages.run_in_order(
         workspace,
         {
-            "land": lambda: stages.land(workspace, fetches, lines),
+            "land": lambda: stages.land(workspace, data_dir),
             "clean": lambda: stages.clean(workspace),
-            "split": lambda: _split(workspace),
-            "train": lambda: stages.train(workspace, workspace.read("split"), F.col("held_out"), key="row_key"),
+            "train": lambda: stages.train(workspace, _keyed_silver(workspace), F.col("held_out"), key="row_key"),
             "publish": lambda: _publish(workspace),
         },
     )
@@ -32,15 +30,15 @@ def run_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.read("gold").select(*record, "held_out", "churn_probability", "churn_prediction")
 
 
-def _split(workspace: Workspace) -> None:
-    """Key the silver rows, whose ids may repeat or be null, and hold out whole customers."""
-    keyed = with_row_key(workspace.read("silver"), "row_key")
+def _keyed_silver(workspace: Workspace) -> DataFrame:
+    """Silver with whole customers ``held_out``. Ids may repeat or be null, so a row's place is its key."""
+    keyed = workspace.read("silver").withColumn("row_key", stored_place())
     drawn = grouped_hold_out(keyed.where(PRODUCTION.usable()), F.coalesce("customerid", "row_key"))
-    workspace.overwrite("split", keyed.withColumn("held_out", PRODUCTION.usable() & drawn))
+    return keyed.withColumn("held_out", PRODUCTION.usable() & drawn)
 
 
 def _publish(workspace: Workspace) -> None:
-    records = workspace.read("split")
+    records = _keyed_silver(workspace)
     predictions = workspace.read("predictions").select("row_key", "churn_probability", "churn_prediction")
     # Only held-out rows have a prediction, so the others bypass the join.
     enriched = records.where("held_out").join(predictions, "row_key", "left")

@@ -8,12 +8,14 @@ from keepline.learning.explain import retention_reasons
 from keepline.learning.features import PRODUCTION
 from keepline.learning.learners import BoostedTrees
 from keepline.learning.model import fit_production_model
-from keepline.learning.registry import ModelRegistry
+from keepline.learning.registry import BATCH_SCORING, REFRESH, RETRAINING, ModelRegistry
 from keepline.learning.training_set import TrainingSet
 from keepline.operators.cleaning import clean_records
 from keepline.operators.feed import last_updates
+from keepline.operators.metrics import confusion_counts, with_rates
+from keepline.operators.outliers import exact_fences
 from keepline.operators.ranking import roc_areas
-from keepline.operators.sampling import is_held_out, split
+from keepline.operators.sampling import grouped_hold_out, is_held_out, split, with_row_key
 from keepline.plans import stages
 from keepline.runtime import checkpoint, small_frame
 from keepline.sources.tables import read_table
@@ -32,13 +34,16 @@ def _serving_version(registry: ModelRegistry, data_dir: str) -> int:
     return registry.ensure_serving(lambda: fit_production_model(_customers(registry.spark, data_dir), key="customerid"))
 
 
-def train_and_publish_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_publish_predictions(
+    spark: SparkSession, data_dir: str, learner: BoostedTrees = BoostedTrees()
+) -> DataFrame:
     """Train the production model on 80% of the customers and publish its predictions for the rest.
 
     The training rows are capped, encoded and balanced by SMOTE before 100 trees are boosted. The
-    predictions replace the warehouse table; their quality goes to ``reports/training``.
+    predictions replace the warehouse table; their quality goes to ``reports/training``, and
+    the model to the registry.
     """
-    return stages.train(Workspace.configured(spark), _customers(spark, data_dir), is_held_out())
+    return stages.train(Workspace.configured(spark), _customers(spark, data_dir), is_held_out(), learner=learner)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,19 +52,43 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     If no model serves yet, the production model is first trained on all cleaned customers and saved.
     """
     workspace = Workspace.configured(spark)
-    registry = ModelRegistry.of(workspace)
+    registry = ModelRegistry.of(workspace, BATCH_SCORING)
     model = registry.load(_serving_version(registry, data_dir))
     scored = model.score(_current_records(spark, data_dir))
     return workspace.overwrite("scores", scored.select("customerid", "churn", "churn_probability", "churn_prediction"))
 
 
+def refresh_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the customers up to date, refit the production model on them, put it into service and rescore everyone.
+
+    A fifth of the customers is held out, and their recall and accuracy are saved with the new version. That
+    version serves only once it is complete, and ``current_scores`` comes from its saved files alone.
+    """
+    workspace = Workspace.configured(spark)
+    registry = ModelRegistry.of(workspace, REFRESH)
+    current = clean_records(stages.merge_feed(workspace, data_dir)).where(PRODUCTION.usable())
+    keyed = checkpoint(with_row_key(current.select("customerid", "update_id", "churn", *PRODUCTION.names), "row_key"))
+    customers = keyed.withColumn("held_out", grouped_hold_out(keyed, F.coalesce("customerid", "row_key")))
+
+    fences = exact_fences(keyed, PRODUCTION.numbers)
+    model = fit_production_model(customers.where(~F.col("held_out")), fences, "row_key")
+    tested = model.score(customers.where("held_out")).withColumnRenamed("churn_probability", "score")
+    measures = with_rates(confusion_counts(tested, [], [model.threshold]), "recall", "accuracy").first()
+    version = registry.register(model, n_train=model.n_real, recall=measures.recall, accuracy=measures.accuracy)
+    registry.promote(version)
+
+    scored = registry.load(version).score(customers).withColumn("model_version", F.lit(version).cast("long"))
+    columns = ("customerid", "update_id", "churn", "held_out", "model_version", "churn_probability", "churn_prediction")
+    return workspace.overwrite("current_scores", scored.select(*columns))
+
+
 def explain_boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each high-risk customer up to three reasons for a retention call.
 
     A reason is an attribute, the customer's value of it, and its exact Shapley contribution to the
     serving model's log-odds of churn.
     """
-    registry = ModelRegistry.of(Workspace.configured(spark))
+    registry = ModelRegistry.of(Workspace.configured(spark), BATCH_SCORING)
     version = _serving_version(registry, data_dir)
     return retention_reasons(_current_records(spark, data_dir), registry.load(version), registry.version_path(version))
 
@@ -68,9 +97,10 @@ def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a candidate on the customers' newest updates and let it serve only if it beats the incumbent.
 
     Both are measured by ROC area on the same fifth of the fresh records, which neither has seen.
-    The incumbent is the serving model; if there is none, one is trained on the cleaned customers.
+    The incumbent is this job's serving model; if there is none, one is trained on the cleaned customers.
+    Both learn from unbalanced classes, so neither ever takes the place of a production model.
     """
-    registry = ModelRegistry.of(Workspace.configured(spark))
+    registry = ModelRegistry.of(Workspace.configured(spark), RETRAINING)
     updates = clean_records(read_table(spark, data_dir, "subscriber_updates"))
     fresh = checkpoint(last_updates(updates, [*PRODUCTION.names, "churn"]).where(PRODUCTION.usable()))
     fresh_training, test = split(fresh)
@@ -96,6 +126,6 @@ def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
         registry.promote(candidate)
     return small_frame(
         spark,
-        ((role, n_fresh, model.n_train, n_test, areas[role], role == winner) for role, model in models.items()),
+        ((role, n_fresh, model.n_real, n_test, areas[role], role == winner) for role, model in models.items()),
         "model_role string, n_fresh bigint, n_train bigint, n_test bigint, roc_area double, serving boolean",
     )

@@ -83,6 +83,14 @@ TABLES = {
         score=DoubleType(),
         churn=IntegerType(),
     ),
+    "retention_contacts": _struct(
+        contact_id=LongType(),
+        campaign=StringType(),
+        customerid=StringType(),
+        contacted_at=TimestampNTZType(),
+        offer=StringType(),
+        is_control=BooleanType(),
+    ),
 }
 
 # What describes a cleaned customer: categories and numbers.

@@ -1,10 +1,10 @@
 """The bronze folder: downloaded CSV files, kept as the text that arrived.
 
 ``text/file_id=<id>/`` holds one file. A large file is written by many tasks, and its parts in
-name order are the original: the header, then the lines. ``manifest/`` names the file behind each
-id and is written last.
+name order are the original: the header, then the lines. ``manifest/`` names the file behind each id.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,8 @@ class BronzeFolder:
     spark: SparkSession
     path: str
 
-    def land(self, fetches: DataFrame, lines: DataFrame) -> None:
-        """Replace the folder's content with the given fetches and their lines."""
+    def land(self, fetches: DataFrame, lines: DataFrame, source: Mapping[str, str] | None = None) -> None:
+        """Replace the folder's content with the given fetches and their lines, noting the files they came from."""
         headers = fetches.select("file_id", F.col("header_line").alias("line_text"))
         bodies = lines.join(fetches, "file_id", "left_semi")
         # A header has no line id, and nulls sort first.
@@ -36,6 +36,11 @@ class BronzeFolder:
         writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("file_id").text(f"{self.path}/text", compression="none", lineSep="\n")
         overwrite_table(fetches, f"{self.path}/manifest")
+        files.create_json(self.spark, self._source_path, source)
+
+    def holds(self, source: Mapping[str, str]) -> bool:
+        """Whether the last landing was complete and came from just these files."""
+        return files.exists(self.spark, self._source_path) and files.read_json(self.spark, self._source_path) == source
 
     def manifest(self) -> DataFrame:
         """The landed fetches."""
@@ -44,11 +49,10 @@ class BronzeFolder:
     def lines(self) -> DataFrame:
         """Every landed ``line_text`` with its ``file_id``, each file's header included."""
         # The text reader swallows a byte order mark, without which a header wouldn't be recognised.
-        header = F.col("header_line")
-        marked = self.manifest().where(header.startswith("\N{BYTE ORDER MARK}"))
-        as_read = marked.select("file_id", header, F.substr(header, F.lit(2)).alias("line_text"))
-        lines = self._text().join(as_read, ["file_id", "line_text"], "left")
-        return lines.select("file_id", F.coalesce(header, "line_text").alias("line_text"))
+        header, line = F.col("header_line"), F.col("line_text")
+        marked = self.manifest().where(header.startswith("\N{BYTE ORDER MARK}")).select("file_id", header)
+        restored = F.when(line == F.substr(header, F.lit(2)), header).otherwise(line)
+        return self._text().join(marked, "file_id", "left").select("file_id", restored.alias("line_text"))
 
     def listing(self) -> DataFrame:
         """Per landed file, the lines after the header and the bytes that can be read back."""
@@ -56,6 +60,11 @@ class BronzeFolder:
         sizes = parts.groupBy("file_id").agg((F.sum("count") - 1).alias("n_lines"), F.sum("file_size").alias("n_bytes"))
         return self.manifest().join(sizes, "file_id").select("file_name", "file_id", "n_lines", "n_bytes")
 
+    @property
+    def _source_path(self) -> str:
+        """Beside the text, so that it goes as soon as another landing begins."""
+        return f"{self.path}/text/_source"
+
     def _text(self) -> DataFrame:
         folder = f"{self.path}/text"
         if not any(name.startswith("file_id=") for name in files.children(self.spark, folder)):

@@ -46,6 +46,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def data_files(spark: SparkSession, *paths: str) -> dict[str, str]:
+    """The data files of the tables at ``paths``, each with a stamp that changes when the file is replaced."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return dict(listed.selectExpr("path", "concat(length, '@', unix_millis(modificationTime))").collect())
+
+
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a new JSON file that appears whole or not at all."""
     file_system, target = _resolve(spark, path)

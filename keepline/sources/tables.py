@@ -1,14 +1,17 @@
 """Parquet tables in and out."""
 
 import re
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepline.schemas import TABLES
 from keepline.sources import files
 
 # Data files and their checksums, partition folders, and what a stopped write leaves behind.
 _WRITTEN_BY_SPARK = re.compile(r"\.?part-|\w+=|\.?_|\.spark-staging")
+_WILDCARD = re.compile(r"[*?\[\]{}\\]")
 
 
 class RowCountError(RuntimeError):
@@ -24,6 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_files(spark: SparkSession, name: str, paths: Collection[str]) -> DataFrame:
+    """Some of the files of the input table ``name``, as ``files.data_files`` lists them."""
+    return spark.read.schema(TABLES[name]).parquet(*(_WILDCARD.sub(r"\\\g<0>", path) for path in paths))
+
+
 def overwrite_table(frame: DataFrame, path: str, partition_by: str | None = None, **options: str | int) -> DataFrame:
     """Write ``frame`` as the Parquet table at ``path`` and return the table as stored."""
     require_replaceable(frame.sparkSession, path)
@@ -31,6 +39,15 @@ def overwrite_table(frame: DataFrame, path: str, partition_by: str | None = None
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def stored_place() -> Column:
+    """A unique text key, without any shuffle, for the rows of an unpartitioned table from one ``overwrite_table``.
+
+    It is the numbers of a row's file and its index there, and holds until the table is overwritten.
+    """
+    file_numbers = F.regexp_replace("_metadata.file_name", r"^part-(\d+)-.*c(\d+)\..*", "$1.$2")
+    return F.concat_ws("/", file_numbers, "_metadata.row_index")
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a ``path`` that holds anything but an earlier output, so that a mistyped setting destroys nothing."""
     if files.exists(spark, f"{path}/_SUCCESS"):

@@ -2,9 +2,11 @@
 
 import logging
 import os
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -21,10 +23,14 @@ FACT_TABLE = "fact_customers"
 PREDICTION_TABLE = "held_out_predictions"
 LATEST_PREDICTION_TABLE = "latest_predictions"
 DASHBOARD_TABLE = "dashboard_figures"
+GOLD_TABLE = "gold_customers"
 
 _PASSWORD_VARIABLE = "KEEPLINE_WAREHOUSE_PASSWORD"
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_CALL = "10000"
+_MAX_KEY_LENGTH = 8000
+# The SQL states by which Derby and PostgreSQL refuse a second index of one name.
+_ALREADY_EXISTS = ("X0Y32", "42P07")
 
 
 def _storable(frame: DataFrame) -> DataFrame:
@@ -32,6 +38,14 @@ def _storable(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: finite_or_null(F.col(name)) for name in columns_of_type(frame.schema, DoubleType)})
 
 
+def _unqualified(table: str) -> str:
+    return table.rpartition(".")[2]
+
+
+def _create_index(table: str, column: str) -> str:
+    return f'CREATE INDEX {_unqualified(table)}_{column} ON {table} ("{column}")'
+
+
 @dataclass(frozen=True)
 class JdbcWarehouse:
     """A relational database, written and read by at most ``connections`` tasks at a time."""
@@ -41,22 +55,32 @@ class JdbcWarehouse:
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def replace(self, table: str, frame: DataFrame) -> int:
-        """Make ``frame`` the table's whole content, keeping its column types; returns the row count.
+    def replace(self, table: str, frame: DataFrame, key: str | None = None) -> int:
+        """Make ``frame`` the table's whole content, all at once or not at all; returns the row count.
 
-        JDBC commits per task, so a task that is lost between its commit and its report writes its
-        rows twice. The count shows that, and the load is then done again from the start.
+        The rows are loaded into a staging table and counted there. One transaction then exchanges the
+        content, which keeps the table's column types, indexes and grants. A new table is indexed by
+        the text column ``key``.
         """
-        expected = frame.count()
-        writer = _storable(frame).write.options(truncate=True, batchsize=_ROWS_PER_CALL, numPartitions=self.connections)
-        for _ in range(_LOAD_ATTEMPTS):
-            writer.jdbc(self.url, self._name(table), "overwrite", self.properties)
-            loaded = self._count(table)
-            if loaded == expected:
-                break
-            logger.warning("%s holds %d rows instead of %d", table, loaded, expected)
-        require_rows(f"warehouse table {table}", loaded, expected)
-        return loaded
+        live = self._name(table)
+        staging = f"{live}_staging"
+        n_rows = self._stage(staging, frame, key)
+        if self._exists(live):
+            columns = ", ".join(f'"{name}"' for name in frame.columns)
+            copy = f"INSERT INTO {live} ({columns}) SELECT {columns} FROM {staging}"
+            self._transact(f"DELETE FROM {live}", copy, f"DROP TABLE {staging}")
+        else:
+            rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby") else "ALTER TABLE {} RENAME TO {}"
+            self._transact(rename.format(staging, _unqualified(live)), *([_create_index(live, key)] if key else []))
+        return n_rows
+
+    def index(self, table: str, column: str) -> None:
+        """Index a column, unless that has been done, so that ranges of it can be read without a scan each."""
+        try:
+            self._transact(_create_index(self._name(table), column))
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() not in _ALREADY_EXISTS:
+                raise
 
     def read(self, table: str, split_by: str | None = None, cuts: tuple[float, ...] = ()) -> DataFrame:
         """The table, read by one task per range between the ``cuts`` of the number ``split_by``."""
@@ -71,8 +95,50 @@ class JdbcWarehouse:
         reader = self.spark.read.option("fetchsize", _ROWS_PER_CALL)
         return reader.jdbc(self.url, self._name(table), predicates=ranges, properties=self.properties)
 
-    def _count(self, table: str) -> int:
-        counted = f"(SELECT COUNT(*) AS n_rows FROM {self._name(table)}) counted"
+    def _stage(self, staging: str, frame: DataFrame, key: str | None) -> int:
+        """Load ``staging`` anew.
+
+        JDBC commits per task, so a task that is lost between its commit and its report writes its
+        rows twice. The count shows that, and the load is then done again from the start.
+        """
+        expected = frame.count()
+        writer = _storable(frame).write.options(batchsize=_ROWS_PER_CALL, numPartitions=self.connections)
+        if key:
+            # Text of unlimited length can't be indexed everywhere.
+            writer = writer.option("createTableColumnTypes", f"{key} VARCHAR({_MAX_KEY_LENGTH})")
+        for _ in range(_LOAD_ATTEMPTS):
+            writer.jdbc(self.url, staging, "overwrite", self.properties)
+            loaded = self._count(staging)
+            if loaded == expected:
+                break
+            logger.warning("%s holds %d rows instead of %d", staging, loaded, expected)
+        require_rows(f"warehouse table {staging}", loaded, expected)
+        return loaded
+
+    def _transact(self, *statements: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _exists(self, name: str) -> bool:
+        try:
+            self._transact(f"SELECT 1 FROM {name} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
+
+    def _count(self, name: str) -> int:
+        counted = f"(SELECT COUNT(*) AS n_rows FROM {name}) counted"
         return int(self.spark.read.jdbc(self.url, counted, properties=self.properties).first()[0])
 
     def _name(self, table: str) -> str:
@@ -81,7 +147,7 @@ class JdbcWarehouse:
 
 @dataclass(frozen=True)
 class LakeWarehouse:
-    """The same tables as Parquet folders, for a cluster that has no database configured."""
+    """The same tables as Parquet folders, for a cluster that has no database."""
 
     spark: SparkSession
     folder: str
@@ -92,6 +158,9 @@ class LakeWarehouse:
         require_rows(f"warehouse table {table}", loaded, frame.count())
         return loaded
 
+    def index(self, table: str, column: str) -> None:
+        """Parquet files need no index."""
+
     def read(self, table: str, split_by: str | None = None, cuts: tuple[float, ...] = ()) -> DataFrame:
         """The table. Its files split by themselves, so the ranges aren't needed."""
         return self.spark.read.parquet(f"{self.folder}/{table}")
@@ -100,11 +169,25 @@ class LakeWarehouse:
 Warehouse = JdbcWarehouse | LakeWarehouse
 
 
+def read_back(warehouse: Warehouse, table: str, loaded: DataFrame, split_by: str) -> DataFrame:
+    """A table that holds the rows ``loaded``, read over all connections in even ranges of the number ``split_by``."""
+    warehouse.index(table, split_by)
+    shares = [index / warehouse.connections for index in range(1, warehouse.connections)]
+    return warehouse.read(table, split_by, tuple(loaded.approxQuantile(split_by, shares, 0.01)))
+
+
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The database, or Parquet tables in ``folder`` if ``spark.keepline.warehouse.format`` is ``parquet``."""
+    if setting(spark, "warehouse.format") == "parquet":
+        return LakeWarehouse(spark, folder)
+    return open_database(spark, folder)
+
+
+def open_database(spark: SparkSession, folder: str) -> JdbcWarehouse:
     """The database named by the ``spark.keepline.warehouse.*`` settings.
 
     Without a URL, a local session gets an embedded Derby database in ``folder``. Executors in
-    other processes couldn't reach that, so a cluster gets Parquet tables there instead.
+    other processes couldn't reach that, so on a cluster a missing URL is an error.
     """
     if url := setting(spark, "warehouse.url"):
         properties = {
@@ -117,5 +200,7 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     folder = files.qualified(spark, folder)
     if runs_in_one_process(spark) and folder.startswith("file:"):
         return JdbcWarehouse(spark, f"jdbc:derby:{folder.removeprefix('file:')}/embedded;create=true")
-    logger.warning("spark.keepline.warehouse.url is not set; warehouse tables go to %s", folder)
-    return LakeWarehouse(spark, folder)
+    raise ValueError(
+        "Set spark.keepline.warehouse.url to a database that all executors reach. Jobs that can do "
+        "without one write Parquet tables if spark.keepline.warehouse.format is parquet."
+    )

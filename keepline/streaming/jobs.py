@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepline.learning.learners import BoostedTrees
 from keepline.learning.model import ChurnModel
-from keepline.learning.registry import ModelRegistry
+from keepline.learning.registry import STREAM_SCORING, ModelRegistry
 from keepline.learning.training_set import TrainingSet
 from keepline.operators.extracts import successful
 from keepline.operators.outliers import exact_fences
@@ -46,7 +46,7 @@ def stream_clean_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each changed record as it arrives with the saved serving model.
+    """Score each changed record as it arrives with the stream's saved serving model.
 
     If no model serves yet, boosted trees are first trained on the cleaned customers with balanced
     class weights, and saved.
@@ -57,7 +57,7 @@ def stream_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         return ChurnModel.fit(BoostedTrees(), TrainingSet.of(customers).class_weighted())
 
     stream = streams.ScoreUpdates(Workspace.configured(spark))
-    registry = ModelRegistry.of(stream.workspace)
+    registry = ModelRegistry.of(stream.workspace, STREAM_SCORING)
     model = registry.load(registry.ensure_serving(train))
     stream.start(_updates(stream.workspace, data_dir), model).awaitTermination()
     return stream.read()

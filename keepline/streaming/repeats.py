@@ -1,22 +1,23 @@
 """Dropping repeated deliveries from a stream."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_deliveries(updates: DataFrame, key: str = "update_id") -> DataFrame:
     """Each non-null ``key`` once, however late its repeats come. The state holds the keys and nothing else.
 
     On a stream ``dropDuplicates`` has no map-side step, so all copies of an update that is resent in
-    a loop would go to one task. Each block of input rows therefore sheds its own repeats first.
+    a loop would go to one task. An aggregate has one, but can't append without a watermark, which would
+    drop late rows. Each block of input rows therefore sheds its own repeats first, judged by the keys alone.
     """
 
-    def without_repeats(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            _, firsts = np.unique(block[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield block.take(firsts)
+    @F.arrow_udf("boolean")
+    def is_first_in_block(keys: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(keys), bool)
+        is_first[np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        return pa.array(is_first)
 
-    return updates.mapInArrow(without_repeats, updates.schema).dropDuplicates([key])
+    return updates.where(is_first_in_block.asNondeterministic()(key)).dropDuplicates([key])

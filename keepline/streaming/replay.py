@@ -3,10 +3,12 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keepline.runtime import shuffle_partitions
+from keepline.schemas import TABLES
 from keepline.sources import files
-from keepline.sources.tables import overwrite_table, read_table, table_path
+from keepline.sources.tables import overwrite_table, read_files, table_path
 from keepline.sources.workspace import Workspace
 
 # By default the file source ignores files a week older than the newest one it has seen.
@@ -18,18 +20,28 @@ _FILES_PER_PARTITION = 4
 def replay(workspace: Workspace, data_dir: str, name: str, n_batches: int = 3) -> DataFrame:
     """Stream an input table, with its declared schema, in ``n_batches`` batches, or more if it is large.
 
-    A table that is a folder is read in place, and a restart picks up the files added since. One
-    that is a single file would make a single batch, so it is first cut, in its own order, into files.
+    A folder is read in place, and files that are added later are picked up. A table that starts with fewer
+    files than batches is first cut, in its own order, into more.
     """
-    spark, folder = workspace.spark, table_path(data_dir, name)
-    table = read_table(spark, data_dir, name)
-    if files.is_file(spark, folder):
-        folder = f"{workspace.path('replay')}/{name}"
-        if not files.exists(spark, f"{folder}/_complete"):
-            rows_per_file = min(math.ceil(table.count() / n_batches), _MAX_ROWS_PER_FILE)
-            overwrite_table(table, folder, maxRecordsPerFile=rows_per_file)
-            files.create_json(spark, f"{folder}/_complete", {"source": table_path(data_dir, name)})
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    per_batch = min(math.ceil(n_files / n_batches), _FILES_PER_PARTITION * shuffle_partitions(spark))
-    options = {"maxFilesPerTrigger": max(1, per_batch), "maxFileAge": _ANY_AGE}
-    return spark.readStream.schema(table.schema).options(**options).parquet(folder)
+    spark, source, copy = workspace.spark, table_path(data_dir, name), f"{workspace.path('replay')}/{name}"
+    if not files.exists(spark, f"{copy}/_cut"):
+        present = files.data_files(spark, source)
+        to_cut = list(present) if len(present) < n_batches or files.is_file(spark, source) else []
+        if to_cut:
+            rows = read_files(spark, name, to_cut)
+            overwrite_table(rows, copy, maxRecordsPerFile=min(math.ceil(rows.count() / n_batches), _MAX_ROWS_PER_FILE))
+        files.create_json(spark, f"{copy}/_cut", [path.rpartition("/")[2] for path in to_cut])
+
+    def stream(folder: str) -> DataFrame:
+        n_files = len(spark.read.schema(TABLES[name]).parquet(folder).inputFiles())
+        per_batch = min(math.ceil(n_files / n_batches), _FILES_PER_PARTITION * shuffle_partitions(spark))
+        options = {"maxFilesPerTrigger": max(1, per_batch), "maxFileAge": _ANY_AGE}
+        return spark.readStream.schema(TABLES[name]).options(**options).parquet(folder)
+
+    cut = files.read_json(spark, f"{copy}/_cut")
+    if not cut:
+        return stream(source)
+    if files.is_file(spark, source):
+        return stream(copy)
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return stream(copy).union(stream(source).where(~file_name.isin(cut)))

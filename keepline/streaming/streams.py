@@ -42,11 +42,12 @@ class CsvIntake:
             "bronze_records": parsed.where(is_record).select("line_id", "file_id", *RECORD_FIELDS),
             "quarantined_lines": parsed.where(~is_record).select("line_id", "file_id", "reason", "line_text"),
         }
-        concurrently(
-            parsed.sparkSession,
-            lambda name: overwrite_table(outputs[name], f"{self.workspace.path(name)}/batch_id={batch_id}"),
-            outputs,
-        )
+        paths = {name: f"{self.workspace.path(name)}/batch_id={batch_id}" for name in outputs}
+        parsed.persist()
+        try:
+            concurrently(parsed.sparkSession, lambda name: overwrite_table(outputs[name], paths[name]), outputs)
+        finally:
+            parsed.unpersist()
 
     def read(self) -> DataFrame:
         """Per fetch, the lines in each table and the churners among those loaded."""

@@ -132,6 +132,21 @@ def _scores(rng):
     return scores
 
 
+def _contacts(rng):
+    """Some calls fall exactly on an update, or exactly 90 days before one."""
+    return [
+        dict(
+            contact_id=contact_id,
+            campaign=rng.choice(["spring", "Spring", ""]),
+            customerid=_sometimes(rng, _customer(rng), [None, "", " ", " c-001", "c-hot "], 0.1),
+            contacted_at=_time(rng) - timedelta(days=rng.choice([0, 90, 90])),
+            offer=_sometimes(rng, rng.choice(["Discount", "Router"]), [None, "", "discount"]),
+            is_control=rng.random() < 0.3,
+        )
+        for contact_id in rng.sample(range(5000), 500)
+    ]
+
+
 def awkward_tables(seed=1):
     rng = random.Random(seed)
     files, lines = _downloads(rng)
@@ -156,4 +171,4 @@ def awkward_tables(seed=1):
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return tables | {"retention_contacts": _contacts(rng)}

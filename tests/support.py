@@ -3,6 +3,7 @@
 import io
 import math
 from contextlib import redirect_stdout
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -33,6 +34,19 @@ def write_tables(data_dir, n_files=1, **tables):
     return str(data_dir)
 
 
+def on_day(day):
+    """So many days after the start of 2024."""
+    return datetime(2024, 1, 1) + timedelta(days=day)
+
+
+def feed_of(*changes, first_id=0):
+    """Updates from triples of customer, day and other fields. They arrive at once unless those say otherwise."""
+    return [
+        dict(update_id=key, customerid=who, changed_at=on_day(day), received_at=on_day(day), is_delete=False) | fields
+        for key, (who, day, fields) in enumerate(changes, first_id)
+    ]
+
+
 def stored(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet")
 

@@ -1,5 +1,7 @@
 """The model experiments, against exact optima where there is one and else on held-out customers."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,7 +14,7 @@ from keepline.learning.tuning import cross_validate, first_trees
 from keepline.plans.modelling import experiments
 from keepline.plans.preparation.jobs import random_train_test_split
 from keepline.sources.tables import read_table
-from tests.support import dense_features, frame, roc_area, usable_customers
+from tests.support import dense_features, frame, roc_area, usable_customers, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -176,6 +178,27 @@ def test_the_backtest_covers_each_later_month(spark, medium_dir):
     assert not found
 
 
+def test_the_backtest_does_not_learn_what_arrived_after_the_cut_off(spark, tmp_path, monkeypatch):
+    def updates(first_id, n, changed, received, leaving):
+        times = dict(changed_at=datetime(2024, changed, 1), received_at=datetime(2024, received, 1))
+        record = dict(is_delete=False, tenure=1, monthlycharges=9.0, **times)
+        kinds = [dict(record, contract=own, churn="Yes" if own == leaving else "No") for own in "ab"]
+        return [dict(kinds[key % 2], update_id=key, customerid=str(key)) for key in range(first_id, first_id + n)]
+
+    monkeypatch.setattr(experiments, "BoostedTrees", lambda: BoostedTrees(n_trees=2))
+    feed = updates(0, 10, 6, 6, leaving="a") + updates(100, 90, 6, 7, leaving="b") + updates(200, 10, 8, 8, leaving="a")
+    (month,) = experiments.backtest_on_later_months(spark, write_tables(tmp_path, subscriber_updates=feed)).collect()
+    assert month[1:] == (10, 5, 5, 0, 1.0)
+
+
+def test_tuning_tries_nine_settings_that_all_beat_tenure(spark, medium_dir):
+    customers, found = usable_customers(medium_dir), frame(experiments.tune_boosted_trees(spark, medium_dir))
+    settings = sorted(found[["max_depth", "n_trees"]].values.tolist())
+    assert settings == [[depth, n_trees] for depth in (2, 3, 4) for n_trees in (25, 50, 100)]
+    assert set(found.n_scored) == {len(customers)} and found.mean_roc_area.min() > tenure_area(customers)
+    assert found.mean_roc_area[found.is_best].tolist() == [found.mean_roc_area.max()]
+
+
 def test_cross_validation_scores_everyone_once_and_picks_the_best(spark, medium_dir):
     customers = usable_customers(medium_dir)
     found = frame(cross_validate(read_table(spark, medium_dir, "subscriber_silver"), (1, 3), (1, 10)))
@@ -189,7 +212,7 @@ def test_the_first_trees_of_an_ensemble_are_the_shorter_ensemble(spark, small_di
     customers = read_table(spark, small_dir, "subscriber_silver")
     training = TrainingSet.of(customers)
     short = ChurnModel.fit(BoostedTrees(n_trees=3), training)
-    cut = ChurnModel(training.encoder, first_trees(spark, BoostedTrees(n_trees=6).fit(training), 3), training.n_rows)
+    cut = ChurnModel.of(first_trees(spark, BoostedTrees(n_trees=6).fit(training), 3), training)
     scores = [frame(model.score(customers)).churn_probability for model in (short, cut)]
     assert np.allclose(*scores, equal_nan=True)
 

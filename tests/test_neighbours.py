@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from keepline.learning import neighbours
 from keepline.learning.features import PRODUCTION
 from keepline.learning.kd_tree import nearest
 from keepline.plans.preparation.jobs import minority_neighbours, smote_oversample
+from keepline.runtime import small_frame
 from tests.support import assert_same_rows, dense_features, frame, usable_customers, write_tables
 
 
@@ -57,6 +59,22 @@ def test_neighbours_are_exactly_the_nearest(spark, request, configure, monkeypat
     assert np.allclose(found.distance, np.sort(distances, axis=1)[own, found.neighbour_rank - 1], rtol=0, atol=1e-9)
 
 
+def test_visits_stay_flat_as_rows_and_blocks_grow_tenfold(spark):
+    def visits(n_points):
+        rng = np.random.default_rng(n_points)
+        codes, odd = rng.integers(0, 2, (n_points, 3)), rng.random((n_points, 3))
+        codes[odd < 0.01] = -1
+        codes[odd > 0.99] = rng.integers(2, n_points // 10, (odd > 0.99).sum())
+        rows = enumerate(np.hstack([codes, rng.normal(size=(n_points, 2))]).tolist())
+        points = small_frame(spark, ((str(key), point) for key, point in rows), "id string, point array<double>")
+        searched = neighbours.search_home_blocks(points, n_points, n_points // 500, n_codes=3, k=5)
+        return frame(searched.select("block", F.size("visits").alias("n")))
+
+    few, many = visits(12_000), visits(120_000)
+    assert many.n.mean() < 1.5 * few.n.mean() and many.n.quantile(0.99) < 1.5 * few.n.quantile(0.99)
+    assert many.n.max() < many.block.nunique() / 5
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_synthetic_rows_lie_between_near_neighbours(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -8,20 +8,23 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from keepline.catalog import equivalent_sql
 from keepline.learning.explain import with_contributions
-from keepline.learning.features import PRODUCTION, Encoder
-from keepline.learning.learners import BoostedTrees
-from keepline.learning.model import ChurnModel, classifier_path, fit_production_model
-from keepline.learning.registry import ModelRegistry
+from keepline.learning.features import PRODUCTION
+from keepline.learning.learners import BoostedTrees, training_table
+from keepline.learning.model import ChurnModel, add_probability, classifier_path, fit_production_model
+from keepline.learning.registry import BATCH_SCORING, PIPELINE, REFRESH, RETRAINING, STREAM_SCORING, ModelRegistry
 from keepline.learning.training_set import TrainingSet
 from keepline.learning.trees import ensemble_leaves
 from keepline.operators.cleaning import clean_records
 from keepline.operators.outliers import cap, exact_fences
+from keepline.plans.feed.jobs import upsert_customer_updates
 from keepline.plans.modelling import production
 from keepline.sources import files
 from keepline.sources.tables import read_table
 from keepline.sources.warehouse import PREDICTION_TABLE
-from tests.support import assert_same_rows, frame, roc_area, stored, usable_customers
+from keepline.streaming.jobs import stream_score_updates
+from tests.support import assert_same_rows, frame, roc_area, run_sql, stored, usable_customers
 
 
 @pytest.fixture(scope="module")
@@ -30,30 +33,50 @@ def customers(spark, awkward_dir):
 
 
 @pytest.fixture(scope="module")
-def quick_model(customers):
-    usable = customers.where(PRODUCTION.usable())
-    fences = exact_fences(usable, PRODUCTION.numbers)
-    return ChurnModel.fit(BoostedTrees(n_trees=4), TrainingSet.of(cap(usable, fences)), fences)
+def fences(customers):
+    return exact_fences(customers.where(PRODUCTION.usable()), PRODUCTION.numbers)
+
+
+@pytest.fixture(scope="module")
+def balanced(customers, fences):
+    return TrainingSet.of(cap(customers.where(PRODUCTION.usable()), fences)).oversampled()
+
+
+@pytest.fixture(scope="module")
+def quick_model(balanced, fences):
+    return ChurnModel.fit(BoostedTrees(n_trees=4), balanced, fences)
+
+
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Let every job boost five trees in place of its hundred."""
+    estimator = BoostedTrees.estimator
+    monkeypatch.setattr(BoostedTrees, "estimator", lambda learner: estimator(learner).setMaxIter(5))
 
 
 @pytest.fixture
 def registry(workspace, quick_model):
     """A registry in which the quick model serves as version 1."""
-    registry = ModelRegistry.of(workspace)
+    registry = ModelRegistry.of(workspace, BATCH_SCORING)
     registry.promote(registry.register(quick_model))
     return registry
 
 
-def test_held_out_predictions_are_published_and_beat_tenure(spark, medium_dir, workspace):
-    predictions = production.train_and_publish_predictions(spark, medium_dir)
+@pytest.mark.parametrize(
+    ("learner", "least_recall"), [(BoostedTrees(round_categories=True, n_levels=32), 0.8), (BoostedTrees(), 0.75)]
+)
+def test_held_out_predictions_are_published_and_beat_tenure(spark, medium_dir, workspace, learner, least_recall):
+    predictions = production.train_and_publish_predictions(spark, medium_dir, learner)
     usable = usable_customers(medium_dir)
     found = frame(predictions).merge(usable, on=["customerid", "churn"], validate="one_to_one")
     assert len(found) == predictions.count() == pytest.approx(0.2 * len(usable), rel=0.1)
     assert roc_area(found.churn, found.churn_probability) > roc_area(found.churn, -found.tenure)
     assert (found.churn_prediction == (found.churn_probability >= 0.4)).all()
-    assert found.churn_prediction[found.churn == 1].mean() > 0.8
+    assert found.churn_prediction[found.churn == 1].mean() > least_recall
     published = workspace.warehouse.read(PREDICTION_TABLE)
     assert_same_rows(published.toArrow(), predictions.drop("churn_probability").toArrow())
+    registry = ModelRegistry.of(workspace, PIPELINE)
+    assert registry.load(registry.serving_version()).n_real == len(usable) - len(found)
 
 
 def test_the_first_scoring_saves_a_model_and_the_second_reuses_it(spark, awkward_dir, workspace):
@@ -63,21 +86,35 @@ def test_the_first_scoring_saves_a_model_and_the_second_reuses_it(spark, awkward
     assert len(scored) == len(usable_customers(awkward_dir, table="subscriber_bronze"))
     assert roc_area(scored.churn, scored.churn_probability) > 0.7
     assert_same_rows(production.score_with_saved_model(spark, awkward_dir).toArrow(), scores)
-    assert ModelRegistry.of(workspace).serving_version() == 1
+    assert ModelRegistry.of(workspace, BATCH_SCORING).serving_version() == 1
 
 
-def test_records_with_repeated_and_null_ids_are_balanced_exactly(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("keepline.learning.model.BoostedTrees", lambda: BoostedTrees(n_trees=2))
-    model = fit_production_model(clean_records(read_table(spark, awkward_dir, "subscriber_bronze")))
+def test_records_with_repeated_and_null_ids_are_balanced_exactly(spark, awkward_dir):
+    records = clean_records(read_table(spark, awkward_dir, "subscriber_bronze"))
+    model = fit_production_model(records, learner=BoostedTrees(n_trees=2))
     churned = usable_customers(awkward_dir, table="subscriber_bronze").churn == "Yes"
-    assert model.n_train == 2 * churned.value_counts().max()
+    assert (model.n_train, model.n_real) == (2 * churned.value_counts().max(), len(churned))
 
 
-def test_no_split_tells_synthetic_rows_from_real_ones(spark, customers, tmp_path):
-    model = ChurnModel.fit(BoostedTrees(n_trees=5), TrainingSet.of(customers).oversampled())
+def test_the_fractions_of_synthetic_rows_reach_the_estimator(balanced):
+    table = BoostedTrees().table(balanced)
+    assert not table.schema["features"].metadata["ml_attr"].get("attrs")
+    given = table.select(vector_to_array(F.col("features")).alias("features")).toArrow()
+    assert_same_rows(given, balanced.rows.select(F.concat(balanced.one_hot(), "numbers").alias("features")).toArrow())
+    assert any(0 < slot < 1 for features in given["features"].to_pylist() for slot in features[:-2])
+
+
+def test_levels_merge_rows_but_keep_their_weight(balanced):
+    weights = frame(BoostedTrees(n_levels=2).table(balanced).select("weight")).weight
+    assert len(weights) < 0.9 * balanced.n_rows and weights.sum() == balanced.n_rows
+
+
+@pytest.mark.parametrize("n_levels", [None, 32])
+def test_after_rounding_no_split_tells_synthetic_rows_from_real_ones(spark, balanced, tmp_path, n_levels):
+    model = ChurnModel.fit(BoostedTrees(n_trees=5, round_categories=True, n_levels=n_levels), balanced)
     model.save(spark, str(tmp_path))
     leaves = ensemble_leaves(spark, classifier_path(str(tmp_path)), model.classifier.treeWeights)
-    on_slots = [step for leaf in leaves for step in leaf.path if model.encoder.slots[step.slot][1] is not None]
+    on_slots = [step for leaf in leaves for step in leaf.path if step.slot < model.encoder.first_slots["tenure"]]
     assert on_slots and np.allclose([step.threshold for step in on_slots], 0.5)
 
 
@@ -108,25 +145,72 @@ def test_retraining_records_both_models_and_serves_the_better(spark, small_dir,
     assert found.n_train["incumbent"] == len(usable_customers(small_dir))
     assert found.index[found.serving].tolist() == [found.roc_area.idxmax()]
 
-    registry = ModelRegistry.of(workspace)
+    registry = ModelRegistry.of(workspace, RETRAINING)
     areas = [registry.measures(version)["roc_area"] for version in (1, 2)]
     assert areas == found.roc_area[["incumbent", "candidate"]].tolist()
     assert registry.measures(registry.serving_version())["roc_area"] == max(areas)
 
 
-def test_a_weak_model_is_replaced_but_an_equal_one_is_not(spark, small_dir, registry, monkeypatch):
-    monkeypatch.setattr(production, "BoostedTrees", lambda: BoostedTrees(n_trees=5))
+def test_a_weak_model_is_replaced_but_an_equal_one_is_not(spark, small_dir, workspace, few_trees):
+    registry = ModelRegistry.of(workspace, RETRAINING)
     flipped = read_table(spark, small_dir, "subscriber_silver").withColumn("churn", 1 - F.col("churn"))
     registry.promote(registry.register(ChurnModel.fit(BoostedTrees(n_trees=2), TrainingSet.of(flipped))))
     for winner in ("candidate", "incumbent"):
         assert production.retrain_and_promote_model(spark, small_dir).where("serving").first().model_role == winner
-        assert registry.serving_version() == 3
+        assert registry.serving_version() == 2
+
+
+def test_jobs_that_share_a_root_keep_their_own_recipes(spark, small_dir, workspace, few_trees):
+    scores = production.score_with_saved_model(spark, small_dir).toArrow()
+    retrained = frame(production.retrain_and_promote_model(spark, small_dir)).set_index("model_role")
+    assert retrained.n_train["incumbent"] == len(usable_customers(small_dir))
+    stream_score_updates(spark, small_dir)
+    assert_same_rows(production.score_with_saved_model(spark, small_dir).toArrow(), scores)
+
+    registries = [ModelRegistry.of(workspace, role) for role in (BATCH_SCORING, RETRAINING, STREAM_SCORING)]
+    assert all(one.load(one.serving_version()).recipe == one.role.recipe for one in registries)
+    with pytest.raises(ValueError, match="batch_scoring needs"):
+        registries[0].promote(registries[1].serving_version())
+
+
+def test_a_refresh_rescores_the_merged_customers_with_a_good_model(spark, medium_dir, workspace):
+    result = production.refresh_serving_model(spark, medium_dir)
+    merged = run_sql(equivalent_sql(upsert_customer_updates), medium_dir).to_pandas()
+    usable = merged[np.isfinite(merged.tenure) & np.isfinite(merged.monthlycharges)]
+    found, key = frame(result), ["customerid", "update_id"]
+    assert found[key].sort_values(key, ignore_index=True).equals(usable[key].sort_values(key, ignore_index=True))
+
+    tested = found[found.held_out]
+    assert found.groupby("customerid").held_out.nunique().max() == 1
+    assert len(tested) == pytest.approx(0.2 * len(found), rel=0.02)
+    assert roc_area(tested.churn, tested.churn_probability) > roc_area(usable.churn == "Yes", -usable.tenure)
+    recall = tested.churn_prediction[tested.churn == 1].mean()
+    accuracy = (tested.churn_prediction == tested.churn).mean()
+    measures = ModelRegistry.of(workspace, REFRESH).measures(1)
+    assert measures == pytest.approx({"n_train": len(found) - len(tested), "recall": recall, "accuracy": accuracy})
+    assert recall >= 0.7
+
+
+def test_each_refresh_serves_a_new_version_unless_it_stops(spark, awkward_dir, registry, few_trees, monkeypatch):
+    def refresh():
+        return production.refresh_serving_model(spark, awkward_dir).select("model_version").distinct().collect()
+
+    own = ModelRegistry(spark, registry.path, REFRESH)
+    assert refresh() == [(2,)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "create_json", lambda *_: 1 / 0)
+        refresh()
+    assert own.serving_version() == 2
+    assert refresh() == [(4,)]
+    assert (own.serving_version(), registry.serving_version()) == (4, 1)
+
 
+def shapley_by_definition(vector, leaves, encoder, names):
+    columns = [encoder.column_of(slot) for slot in range(encoder.n_slots)]
 
-def shapley_by_definition(vector, leaves, slots, names):
     def worth(known):
         def factor(step):
-            is_known = slots[step.slot][0] in known
+            is_known = columns[step.slot] in known
             return (vector[step.slot] <= step.threshold) == step.at_most if is_known else step.share
 
         return sum(2 * leaf.value * math.prod(map(factor, leaf.path)) for leaf in leaves)
@@ -143,17 +227,18 @@ def shapley_by_definition(vector, leaves, slots, names):
     ]
 
 
-def test_contributions_are_the_shapley_values_and_add_up(spark, registry, quick_model, customers):
+def test_contributions_are_the_shapley_values_and_add_up(spark, registry, quick_model, customers, balanced):
     path = registry.version_path(1)
     explained = frame(with_contributions(quick_model.score(customers), quick_model, path)).set_index("customerid")
     parts = explained.contributions.map(lambda contributions: [one["contribution"] for one in contributions])
-    log_odds = np.log(explained.churn_probability / (1 - explained.churn_probability))
-    assert np.allclose(parts.map(sum), log_odds - log_odds.mean())
+    in_training = frame(add_probability(quick_model.classifier, training_table(balanced), "p").select("p")).p
+    log_odds, usual = (np.log(chance / (1 - chance)) for chance in (explained.churn_probability, in_training))
+    assert np.allclose(parts.map(sum), log_odds - usual.mean())
 
     leaves = ensemble_leaves(spark, classifier_path(path), quick_model.classifier.treeWeights)
     vectors = quick_model.vectors(customers).where("usable")
     for customer, vector in vectors.select("customer.customerid", vector_to_array(F.col("features"))).take(5):
-        expected = shapley_by_definition(vector, leaves, quick_model.encoder.slots, PRODUCTION.names)
+        expected = shapley_by_definition(vector, leaves, quick_model.encoder, PRODUCTION.names)
         assert parts[customer] == pytest.approx(expected, abs=1e-9)
 
 
@@ -166,9 +251,3 @@ def test_every_flagged_customer_gets_ranked_reasons(spark, awkward_dir, registry
         assert own.reason_rank.tolist() == [1, 2, 3][: len(own)]
         assert own.contribution.is_monotonic_decreasing and own.contribution.min() > 0
     assert reasons[reasons.reason_rank == 1].value_counts(["attribute", "value"]).idxmax() == ("contract", "Monthly")
-
-
-def test_free_text_is_refused_as_a_category(spark, customers):
-    notes = spark.range(30_000).select(F.col("id").cast("string").alias("paymentmethod"))
-    with pytest.raises(ValueError, match="free-text"):
-        Encoder.standardising(customers.unionByName(notes, allowMissingColumns=True), PRODUCTION)

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keepline.operators import ordered
-from keepline.operators.lookups import lookup, map_values
+from keepline.operators.lookups import ValueMap, lookup, map_values
 from keepline.operators.quantiles import exact_quantiles
 from keepline.runtime import small_frame
 from tests.support import assert_same_rows, frame, plan_of
@@ -83,11 +83,22 @@ def test_long_mappings_are_joined_with_the_same_result(spark, rows):
     entries = [("key", "hot", 1), ("key", "8", 2), ("other", "8", 3)]
     mapping = small_frame(spark, entries, "column_name string, value string, mapped int")
     values = {"key": F.col("key"), "unmapped": F.col("key")}
-    inlined, joined = (map_values(rows, mapping, values, "_code", max_inline) for max_inline in (3, 2))
+    inlined, joined = (ValueMap.of(mapping, max_inline=n).apply(rows, values, "_code") for n in (2, 1))
     assert_same_rows(joined.toArrow(), inlined.toArrow())
     assert dict(inlined.dropna(subset="key_code").select("key", "key_code").collect()) == {"hot": 1, "8": 2}
 
 
+def test_a_frequent_value_of_a_long_mapping_is_no_join_key(spark, rows, as_if_large, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 64)
+    monkeypatch.setattr("keepline.operators.lookups._MAX_BROADCAST_BYTES", 0)
+    entries = [("key", value, 1) for value in (*map(str, range(500)), "hot")]
+    mapping = small_frame(spark, entries, "column_name string, value string, mapped int")
+    mapped = map_values(rows.repartition(32), mapping, {"key": F.col("key")}, "_code")
+    found = frame(mapped.withColumn("task", F.spark_partition_id()))
+    assert found.task.value_counts().max() < N_ROWS / 6 and set(found.key_code[found.key == "hot"]) == {1}
+
+
 def test_quantiles_equal_numpy(rows, as_if_large):
     probabilities = [0.0, 0.25, 1 / 3, 0.5, 0.95, 1.0]
     values = rows.dropna()

@@ -9,7 +9,7 @@ from keepline.catalog import equivalent_sql
 from keepline.learning.features import PRODUCTION
 from keepline.learning.learners import BoostedTrees
 from keepline.learning.model import ChurnModel
-from keepline.learning.registry import ModelRegistry
+from keepline.learning.registry import STREAM_SCORING, ModelRegistry
 from keepline.learning.training_set import TrainingSet
 from keepline.operators.cleaning import clean_records
 from keepline.sources.tables import read_table
@@ -21,14 +21,16 @@ from tests.support import add_file, assert_same_rows, frame, roc_area, run_sql,
 STREAMED = ("extract_lines", "subscriber_updates", "risk_scores")
 
 
-def run_with_a_restart(spark, job, workspace, data_dir):
+def run_with_a_restart(spark, job, workspace, data_dir, n_files=3):
     """Stream half of the rows, forget that the last batch finished, then add the rest and run again."""
     tables = awkward_tables()
-    write_tables(data_dir, n_files=2, **tables | {name: tables[name][::2] for name in STREAMED})
+    write_tables(data_dir, n_files, **tables | {name: tables[name][::2] for name in STREAMED})
     job(spark, data_dir)
     (commits,) = Path(workspace.path("checkpoints")).glob("*/commits")
-    (commits / "1").unlink()
-    (commits / ".1.crc").unlink(missing_ok=True)
+    last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+    assert last > 0
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
     for name in STREAMED:
         add_file(data_dir, name, tables[name][1::2])
     return job(spark, data_dir).toArrow()
@@ -49,9 +51,15 @@ def test_a_restart_loses_and_doubles_nothing(spark, workspace, tmp_path, awkward
     assert_same_rows(result, run_sql(equivalent_sql(job), awkward_dir))
 
 
+def test_a_folder_of_one_file_is_streamed_in_batches_and_may_grow(spark, workspace, tmp_path, awkward_dir):
+    result = run_with_a_restart(spark, jobs.stream_model_monitor, workspace, str(tmp_path / "in put"), n_files=1)
+    assert_same_rows(result, run_sql(equivalent_sql(jobs.stream_model_monitor), awkward_dir))
+
+
 def test_streamed_scores_equal_batch_scores_across_a_restart(spark, workspace, tmp_path, awkward_dir):
-    model = ChurnModel.fit(BoostedTrees(n_trees=3), TrainingSet.of(read_table(spark, awkward_dir, "subscriber_silver")))
-    ModelRegistry.of(workspace).ensure_serving(lambda: model)
+    training = TrainingSet.of(read_table(spark, awkward_dir, "subscriber_silver")).class_weighted()
+    model = ChurnModel.fit(BoostedTrees(n_trees=3), training)
+    ModelRegistry.of(workspace, STREAM_SCORING).ensure_serving(lambda: model)
     result = run_with_a_restart(spark, jobs.stream_score_updates, workspace, str(tmp_path / "input"))
     updates = read_table(spark, awkward_dir, "subscriber_updates").where(~F.col("is_delete") & PRODUCTION.usable())
     assert_same_rows(result, model.score(clean_records(updates.distinct())).select(result.column_names).toArrow())

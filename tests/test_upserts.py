@@ -1,7 +1,9 @@
 """Merging batches into a stored table, with repeats and stops."""
 
 import random
+from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from keepline.catalog import equivalent_sql
@@ -9,7 +11,7 @@ from keepline.plans.feed.jobs import upsert_customer_updates
 from keepline.runtime import small_frame
 from keepline.sources import files
 from keepline.sources.upserts import UpsertTable
-from tests.support import add_file, assert_same_rows, run_sql, stored, write_tables
+from tests.support import add_file, arrow_table, assert_same_rows, run_sql, stored, write_tables
 
 COLUMNS = "key int, version int, value int"
 
@@ -64,3 +66,20 @@ def test_the_feed_is_merged_whole_despite_a_stop_and_new_rows(spark, awkward_dir
     commits = files.children(spark, f"{workspace.path('customers')}/commits")
     assert_same_rows(upsert_customer_updates(spark, data_dir).toArrow(), expected)
     assert files.children(spark, f"{workspace.path('customers')}/commits") == commits
+
+
+def test_a_rerun_merges_new_and_replaced_files_whenever_their_rows_arrived(spark, workspace, tmp_path):
+    def update(number, seconds):
+        time = datetime(2024, 5, 1) + timedelta(seconds=seconds)
+        return dict(update_id=number, customerid=f"c{number}", changed_at=time, received_at=time, is_delete=False)
+
+    def merged_ids():
+        return sorted(row.update_id for row in upsert_customer_updates(spark, data_dir).collect())
+
+    data_dir = write_tables(tmp_path / "in put", subscriber_bronze=[], subscriber_updates=[update(1, -9), update(2, 0)])
+    assert merged_ids() == [1, 2]
+    late_file = f"{data_dir}/subscriber_updates.parquet/late [1].parquet"
+    pq.write_table(arrow_table("subscriber_updates", [update(3, -1), update(4, 0), update(5, 1)]), late_file)
+    assert merged_ids() == [1, 2, 3, 4, 5]
+    pq.write_table(arrow_table("subscriber_updates", [update(6, -99)]), late_file)
+    assert merged_ids() == [1, 2, 3, 4, 5, 6]

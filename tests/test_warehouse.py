@@ -3,14 +3,15 @@
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from keepline.plans.gold.jobs import publish_gold_records, refresh_dashboard
+from keepline.plans.gold.jobs import load_gold_into_warehouse, publish_gold_records, refresh_dashboard
 from keepline.runtime import small_frame
 from keepline.sources import warehouse as warehouses
 from keepline.sources.tables import RowCountError
 from keepline.sources.warehouse import DASHBOARD_TABLE, LATEST_PREDICTION_TABLE, LakeWarehouse, open_warehouse
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 COLUMNS = "name string, amount double"
 
@@ -54,7 +55,18 @@ def test_doubled_rows_are_noticed_and_the_load_is_redone(spark, workspace, doubl
     assert workspace.warehouse.read("facts").collect() == [("a", 1.0)]
     doubling.loads = 99
     with pytest.raises(RowCountError):
-        workspace.warehouse.replace("facts", rows)
+        workspace.warehouse.replace("facts", small_frame(spark, [("b", 2.0)], COLUMNS))
+    assert workspace.warehouse.read("facts").collect() == [("a", 1.0)]
+
+
+def test_a_swap_that_fails_halfway_leaves_the_earlier_load(spark, workspace):
+    warehouse, rows = workspace.warehouse, small_frame(spark, [("a", 1.0)], COLUMNS)
+    rows.write.option("createTableColumnTypes", "amount DECIMAL(3,1)").jdbc(warehouse.url, "facts")
+    with pytest.raises(Py4JJavaError, match="outside the range"):
+        warehouse.replace("facts", small_frame(spark, [("b", 2.0), ("c", 1e9)], COLUMNS))
+    assert warehouse.read("facts").collect() == [("a", 1)]
+    warehouse.replace("facts", small_frame(spark, [("d", 3.0)], COLUMNS))
+    assert warehouse.read("facts").collect() == [("d", 3)]
 
 
 def test_connection_and_table_names_come_from_the_settings(spark, tmp_path, configure, monkeypatch):
@@ -69,9 +81,24 @@ def test_connection_and_table_names_come_from_the_settings(spark, tmp_path, conf
     assert spark.read.jdbc(warehouse.url, "reporting.customer_facts").count() == 1
 
 
-def test_a_cluster_without_a_database_uses_the_lake(spark, tmp_path, monkeypatch):
+def test_a_cluster_without_a_database_uses_the_lake_only_if_told_to(spark, small_dir, tmp_path, configure, monkeypatch):
     monkeypatch.setattr(warehouses, "runs_in_one_process", lambda _: False)
+    with pytest.raises(ValueError, match="warehouse.url"):
+        open_warehouse(spark, str(tmp_path))
+    configure("spark.keepline.warehouse.format", "parquet")
     assert isinstance(open_warehouse(spark, str(tmp_path)), LakeWarehouse)
+    with pytest.raises(ValueError, match="warehouse.url"):
+        load_gold_into_warehouse(spark, small_dir)
+
+
+def test_the_gold_load_rejects_unclear_ids_and_replaces_the_earlier_one(spark, small_dir, workspace, tmp_path):
+    load_gold_into_warehouse(spark, small_dir)
+    records = [("a", 1), ("a", 1), ("a ", 2), ("b", 3), ("b", 4), (None, 5)]
+    bronze = [dict(customerid=customer, tenure=tenure) for customer, tenure in records]
+    gold = load_gold_into_warehouse(spark, write_tables(tmp_path / "input", subscriber_bronze=bronze, risk_scores=[]))
+    assert sorted(gold.select("customerid", "tenure").collect()) == [("a", 1), ("a ", 2)]
+    rejected = workspace.read("rejected_records").select("tenure", "reason")
+    assert sorted(rejected.collect()) == [(3, "shared_id"), (4, "shared_id"), (5, "missing_id")]
 
 
 def test_gold_jobs_fill_the_warehouse_and_can_be_repeated(spark, awkward_dir, workspace):
