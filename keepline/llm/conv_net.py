@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from keepline.llm.arrays import bounded_runs, hash_columns, offsets_of, ranges, row_numbers, run_starts
-from keepline.llm.texts import Words, byte_view, code_points, from_byte_view, hash_strings, slices
+from keepline.llm.tallies import Tallies
+from keepline.llm.texts import TRAINING_SLICE_BYTES, Words, byte_view, code_points, from_byte_view, hash_strings, slices
 
 _WITHOUT_PUNCTUATION = np.array([byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8)
 # Quotation marks and other punctuation beyond ASCII that clings to words.
@@ -70,7 +71,7 @@ class ConvNet:
         if not len(labels):
             return net
 
-        parts = [net._encode(some) for some in slices(texts)]
+        parts = [net._encode(some) for some in slices(texts, TRAINING_SLICE_BYTES)]
         firsts = offsets_of([len(rows) for _, rows in parts]).astype(np.int32)
         codes = np.concatenate([words.codes + first for (words, _), first in zip(parts, firsts, strict=False)])
         word_rows = np.concatenate([rows for _, rows in parts])
@@ -86,7 +87,6 @@ class ConvNet:
                 parameter -= settings.learning_rate * gradient / np.sqrt(square)
             # Plain steps move a rare word little, so the net can't learn its examples by heart through them.
             np.subtract.at(net.embeddings, used, settings.embedding_rate * by_use)
-            net.embeddings[0] = 0
         return net
 
     def predict(self, texts: pa.Array) -> np.ndarray:
@@ -125,12 +125,13 @@ class ConvNet:
         errors = ((_sigmoid(pooled @ self.weights + self.bias) - labels) / len(labels)).astype(pooled.dtype)
         by_filter = errors[:, None] * self.weights * (pooled > 0)
         by_window = np.einsum("tf,pfd->tfpd", by_filter, self.filters)
+        is_learned = (used > 0) & by_window.any(axis=3, keepdims=True)
         return (
             np.einsum("tf,tfpd->pfd", by_filter, windows) * _filter_shapes(self.settings),
             by_filter.sum(axis=0),
             errors @ pooled,
             errors.sum(keepdims=True),
-            (used, by_window[:, :, :, None, :]),
+            (used[is_learned], by_window[np.nonzero(is_learned)[:-1]]),
         )
 
     @classmethod
@@ -203,17 +204,18 @@ def _telltale_buckets(texts: pa.Array, labels: np.ndarray, settings: ConvNetSett
     A word is used once by each text that holds it. The degree grows with the likelihood ratio between
     the bucket's being telltale and its uses falling on the texts by chance.
     """
-    used, remaining = [np.empty((3, 0), np.int64)], labels
-    for some in slices(texts):
+    nothing = np.empty(0, np.uint32)
+    uses, remaining = Tallies([nothing.astype(np.int64)], [nothing, nothing]), labels
+    for some in slices(texts, TRAINING_SLICE_BYTES):
         words, buckets = _hashed_words(some, settings)
         pairs = np.sort(words.codes * np.int64(len(some)) + row_numbers(words.offsets))
         word, text = np.divmod(pairs[run_starts(pairs)], len(some))
-        n_uses = np.bincount(2 * word + remaining[text], minlength=2 * len(buckets)).reshape(-1, 2)
-        used.append(np.vstack([buckets[buckets > 0], n_uses[np.nonzero(buckets)[0]].T]))
+        by_word = np.bincount(2 * word + remaining[text], minlength=2 * len(buckets)).astype(np.uint32).reshape(-1, 2)
+        by_label = map(np.append, uses.counts, by_word[np.nonzero(buckets)[0]].T)
+        uses = Tallies([np.append(uses.keys[0], buckets[buckets > 0])], list(by_label)).summed()
         remaining = remaining[len(some) :]
-    bucket, *by_label = np.hstack(used)
-    buckets, places = np.unique(bucket, return_inverse=True)
-    n_negative, n_positive = (np.bincount(places, n_uses) for n_uses in by_label)
+    order = np.argsort(uses.keys[0])
+    buckets, n_negative, n_positive = (column[order].astype(np.int64) for column in (*uses.keys, *uses.counts))
 
     usual = (n_positive.sum() + 1) / (n_negative.sum() + n_positive.sum() + 2)
     telltale = usual + (1 - usual) * _TELLTALE_PRECISION

@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from keepline.llm.arrays import bounded_runs, offsets_of
 
 SLICE_BYTES = 4 << 20
+# Classifiers are trained in the application, which has less memory to spare than an executor.
+TRAINING_SLICE_BYTES = 2 << 20
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

@@ -48,7 +48,6 @@ def test_the_gradients_are_those_of_the_loss():
     *gradients, (used, by_use) = net.gradients(word_rows[words.codes], words.offsets, labels)
     gradients.append(np.zeros_like(net.embeddings))
     np.add.at(gradients[-1], used, by_use)
-    gradients[-1][0] = 0
     for name, gradient in zip(names, gradients, strict=True):
         start, step, losses = getattr(net, name), 1e-3 * gradient / np.linalg.norm(gradient), []
         for moved in (start + step, start - step, start):
