@@ -5,13 +5,14 @@ normal depends on the length, since a compressor needs some text before it finds
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keepline.llm.arrays import offsets_of, row_sums
 from keepline.llm.repetition import COUNTS, count_repetition
@@ -21,7 +22,7 @@ from keepline.llm.texts import as_bytes, over_texts
 class Band(NamedTuple):
     """The compressed share of its size that a text of ``n_bytes`` may have."""
 
-    n_bytes: int
+    n_bytes: float
     lowest: float
     highest: float
 
@@ -38,6 +39,10 @@ PROSE_BANDS = (
     Band(1 << 20, 0.1, 0.6),
 )
 
+# Fitting counts texts by half octaves of length, up to the longest that Spark holds, and by thousandths of the ratio.
+_STEPS_PER_OCTAVE, _N_STEPS, _RATIO_BINS = 2, 64, 1000
+_LEAST_MARGIN = 0.1
+
 _MEASURES = pa.struct(
     [(name, pa.int64()) for name in (*COUNTS, "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks")]
     + [("compression_ratio", pa.float64()), ("rejected_as", pa.string())]
@@ -81,6 +86,16 @@ class CompressionRules:
         arrays = [pa.array(columns[field.name], field.type, from_pandas=True) for field in _MEASURES]
         return pa.StructArray.from_arrays(arrays, fields=list(_MEASURES))
 
+    def limits(self, lengths: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest ratios that texts of these lengths may have."""
+        n_bytes, *both = np.array(sorted(self.bands)).T
+        return tuple(np.interp(np.log(lengths), np.log(n_bytes), limits) for limits in both)
+
+    def accepted_ratios(self, texts: pa.Array) -> pa.Array:
+        """Each whole text's ratio if that is within its band, else null."""
+        ratios, too_low, too_high = self._place(as_bytes(texts))
+        return pa.array(ratios, mask=np.isnan(ratios) | too_low | too_high)
+
     def _chunks(self, text: bytes) -> list[bytes]:
         last = len(text) - self.chunk_bytes
         starts = [*range(0, last, self.chunk_bytes), last] if last >= 0 else []
@@ -90,12 +105,37 @@ class CompressionRules:
         """Each piece's ratio (NaN if it is empty), and whether that is below or above the band for its length."""
         compress = zstandard.ZstdCompressor(self.level, write_content_size=False).compress
         ratios = np.array([len(compress(piece)) / len(piece) if piece else np.nan for piece in pieces])
-        log_lengths = np.log([max(len(piece), 1) for piece in pieces])
-        n_bytes, lowest, highest = np.array(sorted(self.bands)).T
-        low, high = (np.interp(log_lengths, np.log(n_bytes), limits) for limits in (lowest, highest))
+        low, high = self.limits([max(len(piece), 1) for piece in pieces])
         return ratios, ratios < low, ratios > high
 
 
+def fit_rules(
+    documents: DataFrame, rules: CompressionRules = CompressionRules(), fence_width: float = 2.0, min_texts: int = 50
+) -> CompressionRules:
+    """``rules`` with the lower limits raised to what is usual in this corpus, which also catches milder repetition.
+
+    Every text that ``rules`` accepts counts, in a histogram of fixed size. For each length with ``min_texts``
+    of them, the limit lies ``fence_width`` interquartile ranges below the lower quartile, and at least a tenth
+    below the median. A length then takes the most lenient limit among itself and its two neighbours, since a
+    flood of copies would otherwise pass for the norm of its length. Without texts the limits stay as they are.
+    """
+    step = F.round(_STEPS_PER_OCTAVE * F.log2(F.octet_length("text"))).cast("int")
+    ratio_bin = F.floor(over_texts(rules.accepted_ratios, "text", pa.float64()) * _RATIO_BINS)
+    cells = documents.select(step.alias("step"), ratio_bin.alias("bin")).groupBy("step", "bin").count().collect()
+    steps, bins, counts = np.array(sorted(cell for cell in cells if cell.bin is not None), int).reshape(-1, 3).T
+
+    fitted = {}
+    for step in np.flatnonzero(np.bincount(steps, counts) >= min_texts):
+        running = np.cumsum(counts[steps == step])
+        q1, median, q3 = bins[steps == step][np.searchsorted(running / running[-1], [0.25, 0.5, 0.75])] / _RATIO_BINS
+        fitted[step] = min(q1 - fence_width * (q3 - q1), (1 - _LEAST_MARGIN) * median)
+    lengths = 2 ** (np.arange(_N_STEPS) / _STEPS_PER_OCTAVE)
+    lowest, highest = rules.limits(lengths)
+    for step in fitted:
+        lowest[step] = max(lowest[step], min(fitted.get(near, np.inf) for near in range(step - 1, step + 2)))
+    return replace(rules, bands=[Band(*band) for band in np.column_stack([lengths, lowest, highest]).tolist()])
+
+
 def judge_compression(documents: DataFrame, rules: CompressionRules = CompressionRules()) -> DataFrame:
     """Add the verdict on each row's ``text`` and the measures behind it, in one pass and without a shuffle.
 

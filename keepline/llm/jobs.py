@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepline.llm import quality, toxicity
-from keepline.llm.compression import judge_compression
+from keepline.llm.compression import fit_rules, judge_compression
 from keepline.llm.decontamination import mark_contaminated
 from keepline.llm.kneser_ney import train_language_model
 from keepline.llm.licenses import find_notices
@@ -32,9 +32,10 @@ def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its repetition counts and whether it is kept.
 
     ``base_failed`` marks a text of under ten words, or with over a fifth of them in repeated five-word windows.
-    ``kept`` needs a text to pass that test and to compress like prose.
+    ``kept`` needs a text to pass that test and to compress like the corpus's prose of its length.
     """
-    judged = judge_compression(read_corpus_table(spark, data_dir, "documents"))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    judged = judge_compression(documents, fit_rules(documents))
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
     return judged.select(
