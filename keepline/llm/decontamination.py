@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.llm.frames import SideTable, document_key, fits_broadcast, without
+from keepline.llm.frames import SideTable, document_key, max_broadcast_bytes, without
 from keepline.runtime import checkpoint
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -35,6 +35,7 @@ _TOKEN = r"[0-9]+(?:[.,][0-9]+){0,6}|[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]+|[\x{304
 _MIN_ITEM_TOKENS = 5
 _MIN_FIXED_TOKENS = 3
 _BYTES_PER_TOKEN = 48
+_BYTES_PER_FILTER_CELL = 32
 
 
 def find_leaks(
@@ -149,14 +150,17 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _matching_windows(documents: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Each item window with the documents that have its key, the ``shift`` between both, and the ``slots``' values."""
-    n_bytes = F.col("width") * _BYTES_PER_TOKEN + 2 * F.octet_length(F.concat_ws("", "words"))
-    bytes_by_width = dict(item_windows.groupBy("width").agg(F.sum(n_bytes)).collect()) or {_MIN_ITEM_TOKENS: 0}
-    if fits_broadcast(item_windows, sum(bytes_by_width.values())):
-        item_windows = F.broadcast(item_windows)
-
+    size = F.col("width") * _BYTES_PER_TOKEN + 2 * F.octet_length(F.concat_ws("", "words"))
+    bytes_by_width = dict(item_windows.groupBy("width").agg(F.sum(size)).collect()) or {_MIN_ITEM_TOKENS: 0}
     templates = with_templates(documents.select(document_key(), "text"))
     windows = _windows(templates.withColumn("width", F.explode(F.lit(sorted(bytes_by_width)))), max(bytes_by_width))
     found = windows.select("key", "document", F.col("start").alias("found_at"), F.col("words").alias("found"))
+    n_bytes, max_bytes = sum(bytes_by_width.values()), max_broadcast_bytes(documents.sparkSession)
+    if n_bytes <= max_bytes:
+        item_windows = F.broadcast(item_windows)
+    else:
+        found = _maybe_among(found, item_windows, min(n_bytes, max_bytes) // _BYTES_PER_FILTER_CELL + 1)
+
     filled = F.arrays_zip(F.col("template").alias("kind"), F.col("words").alias("original"), "found")
     return found.join(item_windows, "key").select(
         "document",
@@ -168,6 +172,17 @@ def _matching_windows(documents: DataFrame, item_windows: DataFrame) -> DataFram
     )
 
 
+def _maybe_among(windows: DataFrame, wanted: DataFrame, n_cells: int) -> DataFrame:
+    """All ``windows`` whose key is ``wanted``, and few others, so that a large benchmark shuffles no whole corpus.
+
+    This is a Bloom filter as a table of at most ``n_cells`` words of 64 bits, in one of which a key sets four.
+    """
+    cell = F.pmod("key", F.lit(n_cells))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (40, 46, 52, 58)))
+    cells = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
+    return windows.join(F.broadcast(cells), [cell == F.col("cell"), bits.bitwiseAND(F.col("set_bits")) == bits], "semi")
+
+
 def _consistent_windows(matches: DataFrame) -> DataFrame:
     """The matches without a substitution that another window of the same passage contradicts.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keepline.operators.lookups import lookup
@@ -20,7 +20,7 @@ class SideTable:
 
     def __init__(self, table: DataFrame, key: str, row_bytes: int = 64):
         self.rows, self._key = checkpoint(table), key
-        self._is_small = fits_broadcast(table, self.rows.count() * row_bytes)
+        self._is_small = self.rows.count() * row_bytes <= max_broadcast_bytes(table.sparkSession)
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """``rows`` with this table's columns, which are null where it lacks the key."""
@@ -29,8 +29,8 @@ class SideTable:
         return lookup(rows, self.rows, self._key)
 
 
-def fits_broadcast(table: DataFrame, n_bytes: int) -> bool:
-    return n_bytes <= int(setting(table.sparkSession, "maxBroadcastBytes") or _MAX_BROADCAST_BYTES)
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    return int(setting(spark, "maxBroadcastBytes") or _MAX_BROADCAST_BYTES)
 
 
 def document_key() -> Column:

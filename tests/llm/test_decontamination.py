@@ -28,7 +28,7 @@ def test_numbers_names_and_units_become_typed_slots(spark):
     assert " ".join(row.template) == "<name> paid <unit> <number> for <number> green apples in <number> <unit>"
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [1, 2**25])
+@pytest.mark.parametrize("max_broadcast_bytes", [1, 1000, 2**25])
 def test_copies_are_caught_in_every_disguise(spark, configure, as_if_large, max_broadcast_bytes):
     configure("spark.keepline.maxBroadcastBytes", max_broadcast_bytes)
     reworked = QUESTION.format(a="Lena", b="Tom", n="twelve", unit="miles")
