@@ -5,6 +5,8 @@ The filtering stages return their input rows unchanged, whatever columns they ha
 empty one, rows may repeat or lack an id, and an empty table passes through all stages as an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from keepline.llm.simhash import drop_near_duplicates
 from keepline.llm.tables import QUALITY_FOLD, TOXICITY_FOLD, read_corpus_table
 from keepline.llm.toxicity import drop_toxic, train_toxicity_model
 from keepline.runtime import scratch_path
+from keepline.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -19,10 +19,10 @@ _SELF_ENDING = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table"
 
 # Words by which sites name what surrounds an article, in classes, ids and ARIA roles.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe
-    widget""".split()
+    """ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr header masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo related replies reply responses share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # Words that make a name describe the element's layout or topic instead, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
