@@ -124,12 +124,10 @@ class NoticeScanner:
         """The closest match around ``start``, where the phrase would begin if it had no errors."""
         margin = notice.max_edits + 1
         around = max(start - margin, 0), start + len(notice.phrase) + margin
-        closest = None
-        for edits in reversed(range(notice.max_edits + 1)):
-            if not (found := self._patterns[notice][edits].search(folded, *around)):
-                break
-            closest = _Match(*found.span(), edits, notice)
-        return closest
+        for edits, pattern in enumerate(self._patterns[notice]):
+            if found := pattern.search(folded, *around):
+                return _Match(*found.span(), edits, notice)
+        return None
 
 
 def _fold(text: bytes) -> tuple[str, int]:

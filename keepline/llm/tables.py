@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keepline.sources import files
 from keepline.sources.tables import table_path
@@ -38,9 +39,12 @@ QUALITY_FOLD = Fold(0, 5)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``. A lone file too small for Spark to split is dealt out over the cores."""
+    """The declared columns of ``<data_dir>/<name>.parquet``, whatever width its integers were written in.
+
+    A lone file too small for Spark to split is dealt out over the cores.
+    """
     path = table_path(data_dir, name)
-    table = spark.read.schema(TABLES[name]).parquet(path)
+    table = spark.read.parquet(path).to(StructType.fromDDL(TABLES[name]))
     n_bytes = files.size_in_bytes(spark, path) if files.is_file(spark, path) else 0
     if _BYTES_PER_TASK < n_bytes < _BYTES_PER_ROW_GROUP:
         return table.repartition(min(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK + 1))
