@@ -24,7 +24,6 @@ _MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 500_000
 _CANDIDATE_CUTS = 32
 _LEVEL_ERROR = 0.05
-_ESTIMATOR_COLUMNS = ("features", "label", "weight")
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # Spark's trees infer the weight of the zeros in a feature from a sample of the other values, which
@@ -38,7 +37,12 @@ class NoTrainingRowsError(ValueError):
 
 def training_table(training: TrainingSet, n_fits: int = 1) -> DataFrame:
     """``features``, ``label`` and ``weight`` of all training rows, for one of ``n_fits`` that share the cores."""
-    return training.with_features(_laid_out(training.rows, training.n_rows, n_fits)).select(*_ESTIMATOR_COLUMNS)
+    return _stored(training.with_features(_laid_out(training.rows, training.n_rows, n_fits)))
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    """Without a checkpoint, every task of every pass would carry the plan that made the features."""
+    return checkpoint(table.select("features", "label", "weight"))
 
 
 def _laid_out(rows: DataFrame, n_rows: int, n_fits: int) -> DataFrame:
@@ -73,7 +77,7 @@ def _pooled_table(training: TrainingSet, n_levels: int, n_fits: int) -> DataFram
     )
     pooled = checkpoint(cells.agg(F.sum("weight").alias("weight")))
     features = array_to_vector(F.concat(training.one_hot(off=_NEARLY_ZERO), "numbers"))
-    return _laid_out(pooled, pooled.count(), n_fits).withColumn("features", features).select(*_ESTIMATOR_COLUMNS)
+    return _stored(_laid_out(pooled, pooled.count(), n_fits).withColumn("features", features))
 
 
 def _nearest_level(number: Column, levels: list[float]) -> Column:
