@@ -88,7 +88,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
     pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(*PIECE_COLUMNS)
+    packed = pack_pieces(pieces, finish=lambda final: final.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select(*PIECE_COLUMNS)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

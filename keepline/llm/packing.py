@@ -5,8 +5,12 @@ most one entry per token of a sequence however large the corpus is. Minimum bin
 a time as closely as the remaining lengths allow, and repeats that filling for as long as they last.
 """
 
+import json
+import math
 import os
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +30,9 @@ END_ID = 1
 _ID = np.dtype("<u4")
 _PLAN = "length bigint, runs array<struct<first: bigint, per_sequence: bigint, sequence_id: bigint, offset: bigint>>"
 
+# How many pieces of which length share a sequence, and how many sequences are filled like that.
+Filling = tuple[dict[int, int], int]
+
 
 def default_tokenizer() -> Path:
     """The byte-level BPE vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -56,24 +63,38 @@ def cut_pieces(
     return documents.select("doc_id", "text").mapInArrow(cut, columns)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    max_padding: float = 0.01,
+    finish: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
     """Add ``sequence_id``, gapless from 0, and ``offset``, the number of tokens before the piece in its sequence.
 
-    ``pieces`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Its other columns are carried
-    along, and those of the two new names replaced. Pieces of equal length are placed in a repeatable random
-    order. A piece is never cut again, so a corpus without short ones pads more; cut it shorter to begin with.
+    ``pieces`` has ``doc_id``, ``start``, ``ids`` and a ``length`` from 1 to ``capacity``. Its other columns are
+    carried along, and those of the two new names replaced. Pieces of equal length are placed in a repeatable
+    random order. They are cut again only where whole ones would need over ``max_padding`` more sequences than
+    the tokens do, as many copies of one awkward length can. ``finish`` sees the pieces after their last cut and
+    before they are stored and shuffled; it can shed what the caller doesn't need.
     """
     spark = pieces.sparkSession
-    rows = pieces.select("length", F.struct("*").alias("piece"))
-    rows = overwrite_table(rows, scratch_path(spark, "pieces"), compression="zstd")
+
+    def store(final: DataFrame) -> DataFrame:
+        wrapped = finish(final).select("length", F.struct("*").alias("piece"))
+        return overwrite_table(wrapped, scratch_path(spark, "pieces"), compression="zstd")
+
+    rows = store(pieces)
     lengths = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(lengths).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces don't have a length from 1 to {capacity}")
+    cuts, fillings = plan_with_cuts(histogram, capacity, max_padding)
+    if cuts:
+        rows = store(_cut_again(pieces, cuts, capacity))
 
     # The plan's size is bounded by the capacity alone; see ``plan_sequences``.
-    plan = F.broadcast(small_frame(spark, _runs_by_length(histogram, capacity).items(), _PLAN))
-    identity = [F.col("piece")[name] for name, kind in pieces.dtypes if "map<" not in kind]
+    plan = F.broadcast(small_frame(spark, _runs_by_length(fillings).items(), _PLAN))
+    identity = [F.col("piece")[name] for name, kind in rows.select("piece.*").dtypes if "map<" not in kind]
     ranked = number_rows(rows, "length", [F.xxhash64(*identity), "piece.doc_id", "piece.start"], "rank")
     run = F.element_at(F.filter("runs", lambda run: run["first"] <= F.col("rank")), -1)
     placed = ranked.join(plan, "length").select("piece", "length", "rank", run.alias("run"))
@@ -99,8 +120,36 @@ def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
-def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[int, int], int]]:
-    """Fillings (how many pieces of which length) that use up ``histogram``, each with its number of sequences.
+def plan_with_cuts(
+    histogram: Mapping[int, int], capacity: int, max_padding: float
+) -> tuple[dict[int, list[int]], list[Filling]]:
+    """The lengths that have to be cut, each with its parts, and the fillings for what results.
+
+    While there is too much padding, the longest piece of every loose filling is cut at a power of two.
+    """
+
+    def halves(length: int) -> list[int]:
+        first = 1 << (length - 1).bit_length() - 1
+        return [first, length - first]
+
+    least_fill = capacity / (1 + max_padding)
+    n_allowed = math.ceil(_n_tokens(histogram) / least_fill)
+    parts = {length: [length] for length in histogram}
+    while True:
+        counts: Counter[int] = Counter()
+        for length, own in parts.items():
+            for part in own:
+                counts[part] += histogram[length]
+        fillings = list(plan_sequences(counts, capacity))
+        awkward = {max(filling) for filling, _ in fillings if _n_tokens(filling) < least_fill} - {1}
+        if not awkward or sum(n_sequences for _, n_sequences in fillings) <= n_allowed:
+            return {length: own for length, own in parts.items() if len(own) > 1}, fillings
+        for length, own in parts.items():
+            parts[length] = [new for part in own for new in (halves(part) if part in awkward else [part])]
+
+
+def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[Filling]:
+    """Fillings that use up ``histogram``.
 
     Each filling starts with the longest piece left, which would be the hardest to place later. Repeating it
     leaves one of its lengths with fewer than ``capacity`` pieces, and fewer than half of what that had, so
@@ -144,10 +193,24 @@ def fullest_subset(available: Mapping[int, int], room: int) -> dict[int, int]:
     return chosen
 
 
-def _runs_by_length(histogram: Mapping[int, int], capacity: int) -> dict[int, list[dict[str, int]]]:
+def _n_tokens(counts: Mapping[int, int]) -> int:
+    return sum(length * count for length, count in counts.items())
+
+
+def _cut_again(pieces: DataFrame, cuts: Mapping[int, list[int]], capacity: int) -> DataFrame:
+    spans = [list(pairwise(accumulate(cuts.get(length, [length]), initial=0))) for length in range(capacity + 1)]
+    by_length = F.from_json(F.lit(json.dumps(spans)), "array<array<array<int>>>")
+    # For a moment ``length`` holds each part's span within its piece.
+    spanned = pieces.withColumn("length", F.explode(F.get(by_length, F.col("length").cast("int"))))
+    skipped, taken = F.col("length")[0], F.col("length")[1] - F.col("length")[0]
+    ids = F.substr("ids", skipped * _ID.itemsize + 1, taken * _ID.itemsize)
+    return spanned.withColumns({"start": F.col("start") + skipped, "length": taken.cast("long"), "ids": ids})
+
+
+def _runs_by_length(fillings: Iterable[Filling]) -> dict[int, list[dict[str, int]]]:
     """For each length, the runs of its pieces by rank that go to the sequences of one filling."""
-    runs, n_placed, sequence_id = {length: [] for length in histogram}, dict.fromkeys(histogram, 0), 0
-    for filling, n_sequences in plan_sequences(histogram, capacity):
+    runs, n_placed, sequence_id = defaultdict(list), Counter(), 0
+    for filling, n_sequences in fillings:
         offset = 0
         for length, count in filling.items():
             run = {"first": n_placed[length], "per_sequence": count, "sequence_id": sequence_id, "offset": offset}

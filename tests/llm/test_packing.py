@@ -20,10 +20,11 @@ from keepline.llm.packing import (
     fullest_subset,
     pack_pieces,
     plan_sequences,
+    plan_with_cuts,
 )
 from keepline.llm.tokens import BatchTokenizer
 from keepline.runtime import small_frame
-from tests.llm.corpus import documents, odd_rows, odd_texts, ordered
+from tests.llm.corpus import documents, odd_rows, odd_texts, ordered, prose
 from tests.support import frame, stored
 
 repeatable = settings(deadline=None, database=None, derandomize=True, max_examples=300)
@@ -84,9 +85,26 @@ def test_exact_fits_beat_first_fit_decreasing():
     assert list(plan_sequences({4: 2, 3: 4}, 10)) == [({4: 1, 3: 2}, 2)]
 
 
+@settings(repeatable, max_examples=60)
+@given(st.dictionaries(st.integers(1, 200), st.integers(1, 10**6), max_size=5))
+def test_any_lengths_can_be_cut_to_pad_little(histogram):
+    cuts, fillings = plan_with_cuts(histogram, 200, max_padding=0.01)
+    assert all(sum(parts) == length for length, parts in cuts.items())
+    assert sum(n for _, n in fillings) <= 1.01 * sum(length * n for length, n in histogram.items()) / 200 + 1
+
+
+def test_copies_of_an_awkward_length_are_cut_again_and_lose_no_id(spark, plain_ids):
+    texts = ["a " * 1100] * 90 + [prose(1)]
+    pieces = frame(pack_pieces(cut_pieces(documents(spark, texts)))).sort_values(["doc_id", "start"])
+    assert pieces.sequence_id.nunique() <= 50 and pieces.groupby("sequence_id").length.sum().max() <= 2048
+    assert (pieces.groupby("doc_id").length.cumsum() - pieces.length == pieces.start).all()
+    found = [np.frombuffer(b"".join(own), "<u4").tolist() for _, own in pieces.groupby("doc_id").ids]
+    assert found == [[*plain_ids(text), 1] for text in texts]
+
+
 def test_odd_rows_come_back_from_their_sequences(spark, plain_ids):
     rows = [*odd_rows(5000), *((100 + n, "the same short text") for n in range(200))]
-    packed = pack_pieces(cut_pieces(documents(spark, rows, clashing=True), capacity=48), capacity=48)
+    packed = pack_pieces(cut_pieces(documents(spark, rows, clashing=True), capacity=48), 48, max_padding=1)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, capacity=48, pad_id=7).collect()}
     assert sorted(sequences) == list(range(len(sequences)))
     for row in sequences.values():
