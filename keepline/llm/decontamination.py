@@ -27,11 +27,11 @@ UNITS = """
     mg g kg gram grams kilogram kilograms ton tons ounce ounces oz pound pounds lb lbs
     ml liter liters litre litres cup cups pint pints gallon gallons
     second seconds minute minutes hour hours day days week weeks month months year years
-    $ € £ ¥ cent cents dollar dollars euro euros % percent degree degrees
+    cent cents dollar dollars euro euros percent degree degrees
 """.split()
 
-# A number with its separators, a word, one Chinese or Japanese character, or the sign of a unit.
-_TOKEN = r"[0-9]+(?:[.,][0-9]+){0,6}|[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}$€£¥%]"
+# A number with its separators, a word, or one Chinese or Japanese character. Signs such as $ count as punctuation.
+_TOKEN = r"[0-9]+(?:[.,][0-9]+){0,6}|[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
 _MIN_ITEM_TOKENS = 5
 _MIN_FIXED_TOKENS = 3
 _BYTES_PER_TOKEN = 48

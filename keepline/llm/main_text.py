@@ -5,6 +5,7 @@ leave short or blank ones. Text lengths are summed over a sliding window of line
 that sum surges and ends where it dives to zero.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
@@ -58,8 +59,7 @@ class LineBlockRules:
     def _lay_out(self, page: str) -> list[Line]:
         """The lines of the best marked part of the page, with a window of blank ones for each gap."""
         lines, gaps = strip_markup(page)
-        scope = max((line.scope for line in lines if line.weight), default=OUTSIDE)
-        laid_out = []
+        scope, laid_out = _content_scope(lines), []
         for number, line in enumerate(lines):
             if number in gaps:
                 laid_out += [_BLANK] * self.window
@@ -67,6 +67,16 @@ class LineBlockRules:
         return laid_out
 
 
+def _content_scope(lines: list[Line]) -> int:
+    """The most clearly marked part, unless another has both the title and more text, as beside marked teasers."""
+    weights: Counter[int] = Counter()
+    for line in lines:
+        weights[line.scope] += line.weight
+    marked = max(+weights, default=OUTSIDE)
+    titled = max((line.scope for line in lines if line.is_title), default=marked)
+    return titled if weights[titled] > weights[marked] else marked
+
+
 def extract_main_text(pages: DataFrame, rules: LineBlockRules = LineBlockRules()) -> DataFrame:
     """Add ``text``, the article in each row's ``html``: its blocks in page order, one per line.
 

@@ -25,7 +25,7 @@ def inside(passage, seed=0):
 
 def test_numbers_names_and_units_become_typed_slots(spark):
     (row,) = with_templates(documents(spark, ["Zoë paid $1,250.50 for twelve GREEN apples in 3 days."])).collect()
-    assert " ".join(row.template) == "<name> paid <unit> <number> for <number> green apples in <number> <unit>"
+    assert " ".join(row.template) == "<name> paid <number> for <number> green apples in <number> <unit>"
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1, 1000, 2**25])

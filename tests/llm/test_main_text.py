@@ -32,6 +32,7 @@ CHATTER = f"<p>{prose(20, 200)}</p><p>{prose(21, 200)}</p>"
         f'<div class="page has-sidebar"><div>{BODY}</div><div id="userComments">{CHATTER}</div></div>',
         f'<article>{BODY}<section class="comments"><article>{CHATTER}</article></section></article>',
         f"<article><p>A teaser.</p></article><article>{BODY}</article><article><p>Another.</p></article>",
+        f"<div>{BODY}</div><article><h2>Next</h2><p>A teaser.</p></article>",
         f"<form><input name=q><article>{BODY}<form><label>Mail</label><button>Go</button></form></article></form>",
         f"<article>{BODY.replace('</p>', '</p><div class=ad>Buy</div><span hidden>x</span>')}</article>",
         f"<ARTICLE><header><h1><a href=/>{BLOCKS[0]}</a></h1></header>{'<P>'.join(['', *BLOCKS[1:]])}",
