@@ -109,7 +109,8 @@ def _numbered_values(rows: DataFrame, categories: Sequence[str], order_by: Seque
     values = checkpoint(_present_values(rows, categories).withColumn("rarity", -F.col("n_rows")))
     ranks = scan_groups(values, ["column_name"], order_by, rank=position())
     numbering = ranks.select("column_name", "value", (F.col("rank") - 1).cast("int").alias("mapped"), "rarity")
-    return ValueMap.of(numbering, ["rarity"]), values.groupBy("column_name", "n_rows").count().collect()
+    frequencies = values.groupBy("column_name", "n_rows").count()
+    return tuple(together(rows.sparkSession, lambda: ValueMap.of(numbering, ["rarity"]), frequencies.collect))
 
 
 def _n_values(frequencies: Sequence[Row], categories: Sequence[str]) -> dict[str, int]:

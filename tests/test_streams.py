@@ -90,7 +90,7 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, workspace, tmp_p
     (update, *others) = awkward_tables()["subscriber_updates"]
     data_dir = write_tables(tmp_path / "input", subscriber_updates=[*[update] * 5000, *others])
     stream = streams.DailyChurn(workspace)
-    query = stream.start(replay(workspace, data_dir, "subscriber_updates"))
+    query = stream.start(replay(workspace, data_dir, "subscriber_updates", n_batches=1))
     query.awaitTermination()
     (state,) = (one for one in query.lastProgress.stateOperators if one.operatorName == "dedupe")
     assert state.customMetrics["numDroppedDuplicateRows"] == 0
