@@ -21,6 +21,8 @@ from keepline.runtime import scratch_path
 from keepline.sources import files
 
 ORDER = 3
+# Every slice visits every shard, so slices should not be small.
+_SLICE_BYTES = 4 << 20
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _SCORES = pa.struct(
     {"n_tokens": pa.int64(), "n_known": pa.int64(), "log10_probability": pa.float64(), "unigram_log10": pa.float64()}
@@ -72,7 +74,7 @@ class KneserNeyModel:
             words = self.vocabulary.open(2)
             grams = [*(table.open(CONTEXT_WIDTH) for table in self.tables[:-1]), self.tables[-1].open(1)]
             for batch in batches:
-                for texts in slices(batch):
+                for texts in slices(batch, _SLICE_BYTES):
                     yield self._scores(TokenStream.of(texts, words, len(grams)), grams)
 
         scores = F.arrow_udf(by_slice, from_arrow_type(_SCORES))("text")

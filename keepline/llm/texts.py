@@ -13,15 +13,16 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from keepline.llm.arrays import bounded_runs, offsets_of
 
-SLICE_BYTES = 4 << 20
-# Classifiers are trained in the application, which has less memory to spare than an executor.
-TRAINING_SLICE_BYTES = 2 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """``texts`` in order, nulls made empty, in runs of at most ``max_bytes``. No text is ever cut."""
     texts = pc.fill_null(texts, "").cast(pa.string())
-    return (texts[rows] for rows in bounded_runs(pc.binary_length(texts).to_numpy(), max_bytes))
+    for rows in bounded_runs(pc.binary_length(texts).to_numpy(), max_bytes):
+        yield texts[rows]
+        # Arrow would keep what the work on a slice has freed, while numpy asks the system for more.
+        pa.default_memory_pool().release_unused()
 
 
 def over_texts(
