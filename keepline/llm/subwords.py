@@ -16,6 +16,7 @@ from keepline.llm.texts import Words, code_points, hash_strings, slices
 
 # Two buckets of their own: for the end of a text, and for any word that repeats the one before it.
 _END, _REPEAT, _N_RESERVED = range(3)
+_MAX_LOGIT_STEP = 2.0
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,9 @@ class SubwordClassifier:
             mean = shares @ vectors
             error = _softmax(mean @ output + bias)
             error[labels[example]] -= 1
-            error *= settings.learning_rate * (1 - step / len(order))
+            # A short text has few features with large shares. At the full rate it would throw the weights far off.
+            logit_step = np.abs(error).max() * (shares @ shares * np.square(output).sum() + mean @ mean)
+            error *= (1 - step / len(order)) / max(1 / settings.learning_rate, logit_step / _MAX_LOGIT_STEP)
             embeddings[buckets] = vectors - np.outer(shares, output @ error)
             output -= np.outer(mean, error)
         return cls(settings, embeddings, output, bias)

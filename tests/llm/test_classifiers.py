@@ -110,6 +110,14 @@ def test_predictions_are_the_softmax_of_the_mean_vector(classifier):
         assert model.predict(texts) == pytest.approx(powers / powers.sum(axis=1, keepdims=True), abs=1e-5)
 
 
+def test_empty_texts_with_conflicting_labels_do_not_upset_training():
+    texts = [junk(seed) if seed % 5 == 0 else prose(seed) for seed in range(200)] + [""] * 40
+    classifier = SubwordClassifier.train(pa.array(texts), (np.arange(240) % 5 > 0).astype(int), SubwordSettings())
+    good, bad = (classifier.predict(pa.array(map(make, range(300, 330))))[:, 1] for make in (prose, junk))
+    assert bad.max() < 0.3 < good.min()
+    assert classifier.predict(pa.array([""]))[0, 1] == pytest.approx(0.8, abs=0.1)
+
+
 def test_quality_of_odd_rows(spark, classifier):
     scores = frame(documents(spark, odd_rows()).select("text", quality_score(classifier).alias("score")))
     assert scores.score.between(0, 1).all() and scores.fillna("").groupby("text").score.nunique().max() == 1
