@@ -113,8 +113,8 @@ class SubwordClassifier:
             error = _softmax(mean @ output + bias)
             error[labels[example]] -= 1
             # A short text has few features with large shares. At the full rate it would throw the weights far off.
-            logit_step = np.abs(error).max() * (shares @ shares * np.square(output).sum() + mean @ mean)
-            error *= (1 - step / len(order)) / max(1 / settings.learning_rate, logit_step / _MAX_LOGIT_STEP)
+            leverage = shares @ shares * np.square(output).sum() + mean @ mean
+            error *= (1 - step / len(order)) * min(settings.learning_rate, _MAX_LOGIT_STEP / leverage)
             embeddings[buckets] = vectors - np.outer(shares, output @ error)
             output -= np.outer(mean, error)
         return cls(settings, embeddings, output, bias)
