@@ -4,9 +4,6 @@ Operators take a DataFrame with ``doc_id`` and ``text`` unless they say otherwis
 empty one, every text is read whole, and an empty table gives an empty result with the usual columns.
 """
 
-import sys
+from keepline.runtime import ship_with_tasks
 
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

@@ -49,6 +49,12 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return marks.attach_to(keyed_rows(documents)).where(F.col("rejected").isNull()).select("row.*")
 
 
+def content_hash(wrapped: DataFrame, struct: str) -> Column:
+    """A hash of the fields of the column ``struct``, except maps, which Spark doesn't hash."""
+    fields = (field for field in wrapped.schema[struct].dataType if "map<" not in field.dataType.simpleString())
+    return F.xxhash64(*(F.col(struct)[field.name] for field in fields))
+
+
 def number_rows(rows: DataFrame, key: str, identity: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``, which numbers the rows of each non-null ``key`` from 0 without gaps.
 

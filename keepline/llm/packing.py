@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepline.llm.arrays import offsets_of, ranges, row_numbers
-from keepline.llm.frames import number_rows
+from keepline.llm.frames import content_hash, number_rows
 from keepline.llm.texts import from_byte_view, slices
 from keepline.llm.tokens import BatchTokenizer
 from keepline.runtime import scratch_path, small_frame
@@ -81,7 +81,8 @@ def pack_pieces(
 
     def store(final: DataFrame) -> DataFrame:
         wrapped = finish(final).select("length", F.struct("*").alias("piece"))
-        return overwrite_table(wrapped, scratch_path(spark, "pieces"), compression="zstd")
+        hashed = wrapped.withColumn("identity", content_hash(wrapped, "piece"))
+        return overwrite_table(hashed, scratch_path(spark, "pieces"), compression="zstd")
 
     rows = store(pieces)
     lengths = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -94,8 +95,7 @@ def pack_pieces(
 
     # The plan's size is bounded by the capacity alone; see ``plan_sequences``.
     plan = F.broadcast(small_frame(spark, _runs_by_length(fillings).items(), _PLAN))
-    identity = [F.col("piece")[name] for name, kind in rows.select("piece.*").dtypes if "map<" not in kind]
-    ranked = number_rows(rows, "length", [F.xxhash64(*identity), "piece.doc_id", "piece.start"], "rank")
+    ranked = number_rows(rows, "length", ["identity"], "rank")
     run = F.element_at(F.filter("runs", lambda run: run["first"] <= F.col("rank")), -1)
     placed = ranked.join(plan, "length").select("piece", "length", "rank", run.alias("run"))
     piece = (

@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.llm.frames import SideTable, number_rows
+from keepline.llm.frames import SideTable, content_hash, number_rows
 from keepline.operators.lookups import lookup
 from keepline.runtime import checkpoint, small_frame
 
@@ -29,15 +29,9 @@ def assign_shards(rows: DataFrame, n_shards: int, group: Column, size: Column) -
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    hashable = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
-    members = checkpoint(
-        rows.select(
-            F.xxhash64(group).alias("group"),
-            F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-            F.xxhash64(*hashable).alias("identity"),
-            F.struct("*").alias("row"),
-        )
-    )
+    weight = F.greatest(size.cast("long"), F.lit(0))
+    wrapped = rows.select(F.xxhash64(group).alias("group"), weight.alias("size"), F.struct("*").alias("row"))
+    members = checkpoint(wrapped.withColumn("identity", content_hash(wrapped, "row")))
     groups = checkpoint(members.groupBy("group").agg(F.sum("size").alias("size")))
     sharded = checkpoint(lookup(members, _shard_of_each(groups, n_shards), "group"))
     placed = number_rows(sharded, "shard", ["identity"], "slot")

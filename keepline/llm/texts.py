@@ -25,14 +25,12 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         pa.default_memory_pool().release_unused()
 
 
-def over_texts(
-    compute: Callable[[pa.Array], pa.Array], text: Column | str, result: pa.DataType, max_bytes: int = SLICE_BYTES
-) -> Column:
+def over_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, result: pa.DataType) -> Column:
     """The column that ``compute`` gives for ``text``. It sees one bounded slice at a time, whatever the batch size."""
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, slices(batch, max_bytes))
+            yield from map(compute, slices(batch))
 
     return F.arrow_udf(by_slice, from_arrow_type(result))(text)
 
