@@ -71,11 +71,7 @@ class ConvNet:
         if not len(labels):
             return net
 
-        parts = [net._encode(some) for some in slices(texts)]
-        firsts = offsets_of([len(rows) for _, rows in parts]).astype(np.int32)
-        codes = np.concatenate([words.codes + first for (words, _), first in zip(parts, firsts, strict=False)])
-        word_rows = np.concatenate([rows for _, rows in parts])
-        lengths = np.concatenate([words.counts for words, _ in parts])
+        word_rows, codes, lengths = net._encode_all(texts)
         starts = offsets_of(lengths)
         dense = (net.filters, net.filter_bias, net.weights, net.bias)
         squares = [np.full_like(parameter, 1e-3) for parameter in dense]
@@ -149,14 +145,15 @@ class ConvNet:
         one word that matters, and a few hundred examples would not be enough to find it.
         """
         shapes = _filter_shapes(settings)
-        directions = generator.normal(0, 1 / math.sqrt(settings.n_dimensions), (len(buckets), settings.n_dimensions))
-        directions[:, 0] = 1
-        embeddings = np.vstack([np.zeros(settings.n_dimensions), directions * evidence[:, None]])
+        embeddings = generator.standard_normal((len(buckets) + 1, settings.n_dimensions), np.float32)
+        embeddings /= math.sqrt(settings.n_dimensions)
+        embeddings[:, 0] = 1
+        embeddings *= np.append(0, evidence)[:, None]
         filters = generator.normal(0, 0.3, (*shapes.shape[:2], settings.n_dimensions))
         filters[:, :, 0] = 0.5
         n_filters, odds = shapes.shape[1], positive_share / (1 - positive_share)
         parameters = (embeddings, filters * shapes, np.zeros(n_filters), np.full(n_filters, 0.1), np.log([odds]))
-        return cls(settings, buckets, *(parameter.astype(np.float32) for parameter in parameters))
+        return cls(settings, buckets, *(parameter.astype(np.float32, copy=False) for parameter in parameters))
 
     def _encode(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """The words of ``texts``, and for each distinct one its rows in ``embeddings``."""
@@ -164,6 +161,15 @@ class ConvNet:
         places = np.searchsorted(self.buckets, buckets)
         return words, np.where(np.append(self.buckets, -1)[places] == buckets, places + 1, 0).astype(np.int32)
 
+    def _encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``_encode`` slice by slice: the distinct words' rows, each word's place among them, and text lengths."""
+        word_rows, codes, lengths = [], [], []
+        for words, rows in map(self._encode, slices(texts)):
+            codes.append(words.codes + sum(map(len, word_rows)))
+            word_rows.append(rows)
+            lengths.append(words.counts)
+        return np.concatenate(word_rows), np.concatenate(codes), np.concatenate(lengths)
+
     def _vectors(self, word_rows: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(rows, axis=0) for rows in word_rows.T)
 
