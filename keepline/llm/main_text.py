@@ -81,9 +81,10 @@ def extract_main_text(pages: DataFrame, rules: LineBlockRules = LineBlockRules()
     """Add ``text``, the article in each row's ``html``: its blocks in page order, one per line.
 
     Scripts, styles and what the page itself marks as menus, headers, footers, sidebars, notices, adverts,
-    forms or comments go with the markup. Character references are decoded, and white space within a block
-    becomes one space. A null page, or one without an article, gives an empty text. Broken markup is read
-    as far as it goes. A column ``text`` is replaced, others stay, and repeated rows get the same text.
+    forms or comments, by tags, names or headings, go with the markup. Character references are decoded, and
+    white space within a block becomes one space. A null page, or one without an article, gives an empty text.
+    Broken markup is read as far as it goes. A column ``text`` is replaced, others stay, and repeated rows get
+    the same text.
     """
 
     def extract(sources: pa.Array) -> pa.Array:

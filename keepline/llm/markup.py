@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from typing import NamedTuple
 
 # HTML elements by what they do to the text.
@@ -10,6 +11,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _CONTAINERS = frozenset("article body center div main section td".split())
 _FURNITURE = frozenset("aside button dialog footer form header menu nav select".split())
 _UNSEEN = frozenset("audio canvas object svg template video".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS | frozenset(
     """address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr li menu nav ol p pre summary table th tr ul""".split()
@@ -28,6 +30,15 @@ _FURNITURE_WORDS = frozenset(
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# Headings of what follows an article. The vague ones could also name one of its chapters.
+_AFTERMATH = re.compile(
+    r"""(?: \d+\ (?:comments?|responses?|replies) | (?:comments|responses|replies)\ \(\d+\)
+          | (?:leave|add|post)\ a\ (?:comment|reply)
+          | (?P<vague>(?:(?:reader|user)s?\ )?comments | related\ (?:articles|posts|stories)) ):?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_MIN_ARTICLE_WEIGHT = 200
+
 # Every alternative may end with the page, so that unclosed markup is never scanned twice.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -53,59 +64,84 @@ class Line(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
+    position: int
     first_line: int
     scope: int
     hidden_by: str | None
 
 
 def strip_markup(page: str) -> tuple[list[Line], set[int]]:
-    """The page's lines outside its furniture, and the numbers of those before which the layout leaves a gap."""
-    reader, position = _Reader(), 0
-    for markup in _MARKUP.finditer(page):
-        reader.add_text(page[position : markup.start()])
-        position = markup.end()
-        if markup["closing"]:
-            reader.close(markup["tag"].lower())
-        elif markup["tag"]:
-            reader.open(markup["tag"].lower(), markup["attributes"])
-    reader.add_text(page[position:])
-    reader.close_from(1)
-    reader.end_line()
+    """The page's lines outside its furniture, and the numbers of those before which the layout leaves a gap.
+
+    Names can mislead, as in "content-sidebar-wrap". Where they have hidden the title together with most of
+    the text, the page is read once more, and the elements around the title are taken for mere wrappers.
+    """
+    reader = _Reader().read(page)
+    if reader.around_titles and not any(line.is_title for line in reader.lines):
+        unwrapped = _Reader(wrappers=reader.around_titles).read(page)
+        if unwrapped.weight > max(2 * reader.weight, _MIN_ARTICLE_WEIGHT):
+            reader = unwrapped
     return reader.lines, reader.gaps
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], scope: int) -> bool:
-    if tag in ("html", "body", "main"):
+def _is_furniture(tag: str, attributes: dict[str, str], scope: int, is_wrapper: bool) -> bool:
+    if tag in ("html", "body", "main") or (tag == "form" and is_wrapper):
         return False
     if tag in _UNSEEN or "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
         return True
+    if attributes and not is_wrapper and _is_named_as_furniture(attributes, scope):
+        return True
+    return tag in _FURNITURE and not (tag == "header" and scope == IN_ARTICLE)
+
+
+def _is_named_as_furniture(attributes: dict[str, str], scope: int) -> bool:
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         words = {word.lower() for word in _NAME_PART.findall(name)}
         if scope == IN_ARTICLE or words & _ARTICLE_WORDS:
             words.discard("header")
         if words & _FURNITURE_WORDS and not words & _QUALIFIERS:
             return True
-    return tag in _FURNITURE and not (tag == "header" and scope == IN_ARTICLE)
+    return False
 
 
 class _Reader:
-    """Follows the open elements of a page, forgiving missing and stray end tags."""
+    """Follows the open elements of a page, forgiving missing and stray end tags.
+
+    ``wrappers`` and ``around_titles`` name elements by the position of their start tag.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Container[int] = ()) -> None:
         self.lines: list[Line] = []
         self.gaps: set[int] = set()
-        self._stack = [_Element("", 0, OUTSIDE, None)]
+        self.weight = 0
+        self.around_titles: set[int] = set()
+        self._wrappers = wrappers
+        self._stack = [_Element("", -1, 0, OUTSIDE, None)]
         self._depths: dict[str, list[int]] = {}
         self._pieces: list[str] = []
         self._n_chars: Counter[bool] = Counter()
 
+    def read(self, page: str) -> "_Reader":
+        position = 0
+        for markup in _MARKUP.finditer(page):
+            self.add_text(page[position : markup.start()])
+            position = markup.end()
+            if markup["closing"]:
+                self.close(markup["tag"].lower())
+            elif markup["tag"]:
+                self.open(markup["tag"].lower(), markup["attributes"], markup.start())
+        self.add_text(page[position:])
+        self.close_from(1)
+        self.end_line()
+        return self
+
     def add_text(self, source: str) -> None:
         if source and not self._stack[-1].hidden_by:
             text = html.unescape(source)
             self._pieces.append(text)
             self._n_chars[bool(self._depth("a")) and not self._depth("h1")] += len(text.strip(" \t\r\n|·•»>/"))
 
-    def open(self, tag: str, source: str) -> None:
+    def open(self, tag: str, source: str, position: int) -> None:
         if tag in _BLOCKS:
             self.close("p")
         elif tag == "br":
@@ -116,16 +152,18 @@ class _Reader:
             return
 
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
-        _, _, scope, hidden_by = self._stack[-1]
+        *_, scope, hidden_by = self._stack[-1]
         if tag == "main" or attributes.get("role") == "main":
             scope, hidden_by = max(scope, IN_MAIN), None
         elif tag == "article":
             # Some sites wrap the whole page in a form.
             scope, hidden_by = IN_ARTICLE, None if hidden_by == "form" else hidden_by
-        if hidden_by in (None, "form") and _is_furniture(tag, attributes, scope):
+        if hidden_by in (None, "form") and _is_furniture(tag, attributes, scope, position in self._wrappers):
             hidden_by = tag
         self._depths.setdefault(tag, []).append(len(self._stack))
-        self._stack.append(_Element(tag, len(self.lines), scope, hidden_by))
+        self._stack.append(_Element(tag, position, len(self.lines), scope, hidden_by))
+        if tag == "h1":
+            self._note_title()
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -149,12 +187,30 @@ class _Reader:
     def end_line(self) -> None:
         if not self._pieces:
             return
-        if text := " ".join("".join(self._pieces).split()):
+        text = " ".join("".join(self._pieces).split())
+        if self._heads_aftermath(text):
+            self._stack[-2] = self._stack[-2]._replace(hidden_by=self._stack[-1].tag)
+        elif text:
             weight = min(self._n_chars[False], len(text)) if self._n_chars[True] else len(text)
             self.lines.append(Line(text, weight, self._stack[-1].scope, bool(self._depth("h1"))))
+            self.weight += weight
         self._pieces.clear()
         self._n_chars.clear()
 
+    def _heads_aftermath(self, text: str) -> bool:
+        """Whether ``text`` is a heading after which the element around it holds only comments or teasers."""
+        if self._stack[-1].tag not in _SUBHEADINGS or self.weight < _MIN_ARTICLE_WEIGHT:
+            return False
+        heading, parent = _AFTERMATH.fullmatch(text), self._stack[-2]
+        has_own_box = parent.scope != IN_ARTICLE and parent.first_line == len(self.lines)
+        return bool(heading) and (has_own_box or not heading["vague"])
+
+    def _note_title(self) -> None:
+        for element in reversed(self._stack):
+            if element.position in self.around_titles:
+                break
+            self.around_titles.add(element.position)
+
     def _depth(self, tag: str) -> int:
         """Where the innermost open ``tag`` is on the stack, or 0."""
         depths = self._depths.get(tag)

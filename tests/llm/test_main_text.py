@@ -46,6 +46,54 @@ def test_the_article_is_found_in_many_layouts(page):
     assert extract(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="content-sidebar-wrap"><div>{BODY}</div><div class="sidebar">{CHATTER}</div></div><p>Imprint',
+        f'<div id="nav-offset"><article class="post comments-open">{BODY}<div class="comments">{CHATTER}</div>',
+        f'<form id="page"><div>{LINKS}</div><div>{BODY}</div><footer>{CHATTER}</footer></form>',
+        f'<div class="header"><h1>Site</h1></div><div class="ad-free"><article>{BODY}</article></div>',
+    ],
+    ids=lambda page: page[:20],
+)
+def test_a_wrapper_that_sounds_like_furniture_hides_no_article(page):
+    assert extract(page) == TEXT
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        '<div class="header"><h1>Site</h1></div>',
+        f"<aside><h1>More</h1>{CHATTER}</aside>",
+        f"<div hidden><h1>Draft</h1>{CHATTER}</div>",
+    ],
+    ids=lambda page: page[:20],
+)
+def test_a_title_in_real_furniture_does_not_bring_it_back(furniture):
+    assert extract(f"{furniture}<div>{BODY.replace('h1', 'h2')}</div>") == TEXT
+    assert extract(furniture) == ""
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{BODY}</div><div><h3>Comments</h3>{CHATTER}</div>",
+        f"<main><div>{BODY}</div><section><h2>Related <b>articles</b></h2>{CHATTER}</section></main>",
+        f"<article>{BODY}<h3>12 comments</h3>{CHATTER}<article>{CHATTER}</article></article>",
+        f"{BODY}<h4>Leave a Reply:</h4>{CHATTER}",
+    ],
+    ids=lambda page: page[:20],
+)
+def test_comments_and_teasers_are_also_known_by_their_heading(page):
+    assert extract(page) == TEXT
+
+
+def test_a_chapter_on_comments_or_their_count_in_a_byline_ends_no_article():
+    chapter = "<section><h2>Comments</h2><p>They start with a hash.</p></section>"
+    assert extract(f"<article>{BODY}{chapter}</article>") == f"{TEXT}\nComments\nThey start with a hash."
+    assert extract(f"<article><h6>3 comments</h6>{BODY}</article>").endswith(TEXT)
+
+
 def test_references_are_decoded_once_and_inline_markup_parts_nothing():
     page = "<article><p> A&amp;B\n\t&lt;p&gt; &amp;lt; caf&#233; un<b>bro</b>ken <a href=x>link</a>. 1 < 2 </p>"
     assert extract(page) == "A&B <p> &lt; café unbroken link. 1 < 2"
@@ -56,7 +104,9 @@ def test_text_between_two_surges_stays_but_a_link_list_there_goes():
     assert extract(page) == f"{TEXT}\nShort\naside\n{TEXT}"
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script ", "<script>", "<div>", "</p>x", "<li>a"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<!--", "<script ", "<script>", "<div>", "</p>x", "<li>a", "<h1>"]
+)
 def test_broken_markup_takes_linear_time(piece):
     start = time.process_time()
     extract(piece * 100_000)
