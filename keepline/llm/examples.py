@@ -31,19 +31,26 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 
 def draw_examples(documents: DataFrame, known: DataFrame, bounds: SampleBounds) -> tuple[pa.Array, np.ndarray]:
     """Texts and their labels from ``known_labels``, in a random order that depends on the ids alone."""
+    sample = bounded_sample(documents, known, bounds).toArrow().sort_by("place")
+    return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64)
+
+
+def bounded_sample(documents: DataFrame, known: DataFrame, bounds: SampleBounds) -> DataFrame:
+    """``text``, ``label`` and ``place`` in the random order. Of several texts with one id, the greatest is taken."""
     draw = uniform_draw("example", "doc_id")
     drawn = known.orderBy(draw, "doc_id").limit(bounds.max_rows)
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # The sample's order is one partition of at most ``max_rows`` rows.
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy(F.lit(0)).orderBy(draw, "doc_id"))
-    sample = (
-        texts.join(F.broadcast(drawn), "doc_id")
+    candidates = (
+        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        .join(F.broadcast(drawn), "doc_id")
         .where(F.octet_length("text") <= bounds.max_bytes // _MIN_EXAMPLES)
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
-        .withColumn("bytes_so_far", bytes_so_far)
-        .where(F.col("bytes_so_far") <= bounds.max_bytes)
-        .select("text", "label")
-        .toArrow()
     )
-    return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64)
+    # One task adds up at most ``max_rows`` sizes. The texts, which can far exceed ``max_bytes``, stay where they are.
+    in_order = Window.partitionBy(F.lit(0)).orderBy(draw, "doc_id")
+    fitting = (
+        candidates.select("doc_id", F.octet_length("text").alias("n_bytes"))
+        .select("doc_id", F.row_number().over(in_order).alias("place"), F.sum("n_bytes").over(in_order).alias("end"))
+        .where(F.col("end") <= bounds.max_bytes)
+    )
+    return candidates.join(F.broadcast(fitting), "doc_id").select("text", "label", "place")

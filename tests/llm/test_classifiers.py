@@ -1,5 +1,6 @@
 """The toxicity and quality classifiers: their arithmetic by hand, and their accuracy on held-out texts."""
 
+import re
 import zlib
 
 import numpy as np
@@ -8,15 +9,15 @@ import pytest
 
 from keepline.llm import conv_net
 from keepline.llm.conv_net import ConvNet, ConvNetSettings
-from keepline.llm.examples import SampleBounds, draw_examples, known_labels
+from keepline.llm.examples import SampleBounds, bounded_sample, draw_examples, known_labels
 from keepline.llm.jobs import quality_scores, toxicity_scores
 from keepline.llm.quality import drop_low_quality, quality_score, train_quality_model
 from keepline.llm.subwords import Features, SubwordClassifier, SubwordSettings
-from keepline.llm.tables import TABLES
+from keepline.llm.tables import TABLES, read_corpus_table
 from keepline.llm.toxicity import calibrate_thresholds, drop_toxic, flag_toxic, train_toxicity_model
 from keepline.runtime import small_frame
 from tests.llm.corpus import documents, insulting, junk, odd_rows, ordered, prose, rows_of, write_corpus
-from tests.support import frame, roc_area, stored
+from tests.support import frame, plan_of, roc_area, stored
 
 
 def labels_of(spark, rows):
@@ -143,6 +144,16 @@ def test_the_sample_keeps_its_bounds_whatever_the_layout(spark):
     assert len(draw_examples(corpus, known, SampleBounds(max_rows=25))[0]) == 25
 
 
+def test_the_sample_reads_the_corpus_once_and_gathers_no_texts_in_one_task(spark, small_dir):
+    corpus, labels = (read_corpus_table(spark, small_dir, name) for name in ("documents", "labels"))
+    sample = bounded_sample(corpus, known_labels(labels, "quality"), SampleBounds())
+    sample.collect()
+    plan = plan_of(sample)
+    gathered = re.findall(r"Exchange\nInput (.*)\nArguments: (?:SinglePartition|hashpartitioning\(0,)", plan)
+    assert gathered and not any("text" in columns for columns in gathered)
+    assert plan.split("== Initial Plan ==")[0].count("Scan parquet") == 2
+
+
 @pytest.mark.parametrize(
     ("job", "label", "fold", "least_area"),
     [(toxicity_scores, "toxic", (2, 4), 0.9), (quality_scores, "quality", (0, 5), 0.99)],
