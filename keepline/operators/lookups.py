@@ -22,7 +22,7 @@ def _value_for(key: Column, entries: Mapping) -> Column:
     return F.try_element_at(F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values()))), key)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     """For each key that fills a piece by itself: its hash, and over how many tasks to spread it."""
     n_rows = rows.count()
     n_pieces = pieces_for(rows.sparkSession, n_rows)
@@ -43,7 +43,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     input partition, which also parts exact copies, and the key's table row is repeated per salt.
     ``rows`` should be a stored table or a checkpoint, whose partitions are the same on a retry.
     """
-    hot = _hot_keys(rows, key)
+    hot = hot_keys(rows, key)
     if not hot:
         return rows.join(table, key, how)
     key_hash = F.xxhash64(key)
