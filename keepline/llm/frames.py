@@ -1,11 +1,9 @@
 """Joins and numbering that stay balanced when one key holds much of a corpus. No Python runs in their tasks."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keepline.operators.lookups import lookup
+from keepline.operators.lookups import hot_keys, lookup
 from keepline.runtime import checkpoint, setting, shuffle_partitions
 
 _MAX_BROADCAST_BYTES = 32 << 20
@@ -55,14 +53,29 @@ def content_hash(wrapped: DataFrame, struct: str) -> Column:
     return F.xxhash64(*(F.col(struct)[field.name] for field in fields))
 
 
-def number_rows(rows: DataFrame, key: str, identity: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, key: str, identity: str, name: str) -> DataFrame:
     """Add ``name``, which numbers the rows of each non-null ``key`` from 0 without gaps.
 
-    A key's rows are dealt into parts by a hash of ``identity`` and numbered part by part, so no task
-    gets a whole key and the order is a repeatable shuffle. ``rows`` is read twice.
+    A key's rows are numbered part by part of ``deal_into_parts``, so no task gets a whole key and the
+    order is a repeatable shuffle. ``rows`` is read several times, and should be a table or a checkpoint.
     """
-    parts = rows.withColumn("_part", F.pmod(F.xxhash64(*identity), F.lit(shuffle_partitions(rows.sparkSession))))
+    parts = deal_into_parts(rows, identity)
     earlier = F.sum("count").over(Window.partitionBy(key).orderBy("_part")) - F.col("count")
     firsts = parts.groupBy(key, "_part").count().select(key, "_part", earlier.alias("_first"))
-    within = F.row_number().over(Window.partitionBy(key, "_part").orderBy(*identity)) - 1
+    within = F.row_number().over(Window.partitionBy(key, "_part").orderBy(identity)) - 1
     return parts.join(firsts, [key, "_part"]).withColumn(name, F.col("_first") + within).drop("_part", "_first")
+
+
+def deal_into_parts(rows: DataFrame, identity: str) -> DataFrame:
+    """Add ``_part``, by a hash of the column ``identity``, which only interchangeable rows may share.
+
+    No hash parts a flood of equal rows, such as copies without an id. Each flood gets a range of parts of
+    its own, over which its rows are spread by their position. That is stored, so that every reader sees the same.
+    """
+    n_parts, hashed = shuffle_partitions(rows.sparkSession), F.xxhash64(identity)
+    floods = sorted(hot_keys(rows, identity))
+    if not floods:
+        return rows.withColumn("_part", F.pmod(hashed, F.lit(n_parts)))
+    flood = F.array_position(F.lit(floods), hashed)
+    spread = F.when(flood > 0, F.xxhash64(F.monotonically_increasing_id())).otherwise(hashed)
+    return checkpoint(rows.withColumn("_part", flood * n_parts + F.pmod(spread, F.lit(n_parts))))

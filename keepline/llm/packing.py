@@ -95,7 +95,7 @@ def pack_pieces(
 
     # The plan's size is bounded by the capacity alone; see ``plan_sequences``.
     plan = F.broadcast(small_frame(spark, _runs_by_length(fillings).items(), _PLAN))
-    ranked = number_rows(rows, "length", ["identity"], "rank")
+    ranked = number_rows(rows, "length", "identity", "rank")
     run = F.element_at(F.filter("runs", lambda run: run["first"] <= F.col("rank")), -1)
     placed = ranked.join(plan, "length").select("piece", "length", "rank", run.alias("run"))
     piece = (

@@ -34,7 +34,7 @@ def assign_shards(rows: DataFrame, n_shards: int, group: Column, size: Column) -
     members = checkpoint(wrapped.withColumn("identity", content_hash(wrapped, "row")))
     groups = checkpoint(members.groupBy("group").agg(F.sum("size").alias("size")))
     sharded = checkpoint(lookup(members, _shard_of_each(groups, n_shards), "group"))
-    placed = number_rows(sharded, "shard", ["identity"], "slot")
+    placed = number_rows(sharded, "shard", "identity", "slot")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return placed.select(row.alias("row")).select("row.*")
 
@@ -77,6 +77,6 @@ def _shard_of_each(groups: DataFrame, n_shards: int) -> DataFrame:
     turns = schedule(zip(*histogram.to_pydict().values(), strict=True), n_shards)
     quotas = ((size, list(taken), list(accumulate(taken.values()))) for size, taken in turns)
     plan = small_frame(groups.sparkSession, quotas, "size bigint, shards array<int>, ends array<bigint>")
-    ranked = number_rows(groups, "size", ["group"], "rank")
+    ranked = number_rows(groups, "size", "group", "rank")
     shard = F.get("shards", F.size(F.filter("ends", lambda end: end <= F.col("rank"))))
     return SideTable(plan, "size", row_bytes=64 + 12 * n_shards).attach_to(ranked).select("group", shard.alias("shard"))
