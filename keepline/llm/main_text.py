@@ -5,25 +5,40 @@ leave short or blank ones. Text lengths are summed over a sliding window of line
 that sum surges and ends where it dives to zero.
 """
 
+from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keepline.llm.markup import OUTSIDE, Line, strip_markup
+from keepline.llm.markup import IN_ARTICLE, OUTSIDE, Box, Line, strip_markup
 from keepline.llm.texts import over_texts
 
 _BLANK = Line("", 0, OUTSIDE, False)
 
 
+class _Stretch(NamedTuple):
+    """The lines from ``first`` to before ``end``, their summed weight, and that of their fullest window."""
+
+    first: int
+    end: int
+    mass: int
+    peak: int
+
+
 @dataclass(frozen=True)
 class LineBlockRules:
-    """A stretch between two dives is main text if it surges and is not dwarfed by another one.
+    """The main text runs from the title or the first stretch of the article to its last one, without link lists.
 
-    It surges where ``window`` lines hold ``surge`` characters outside links, or as many as anywhere on a
-    page that has fewer. It must hold ``min_share`` of the characters of the page's heaviest stretch.
+    A stretch lies between two dives. It surges where ``window`` lines hold ``surge`` characters outside links,
+    or as many as anywhere on a page that has fewer. A marked article stays or goes as a whole. Without one,
+    every surging stretch in the container around the heaviest belongs to the article, however light it is.
+    Only what stands outside that container, or in another marked article, must hold ``min_share`` of the
+    heaviest stretch's characters.
     """
 
     window: int = 3
@@ -31,40 +46,72 @@ class LineBlockRules:
     min_share: float = 0.4
 
     def extract(self, page: str) -> str:
-        lines = self._lay_out(page)
-        running = [0, *accumulate(line.weight for line in lines)]
-        sums = [running[min(start + self.window, len(lines))] - running[start] for start in range(len(lines))]
-        stretches = [list(run) for has_text, run in groupby(range(len(lines)), lambda at: sums[at] > 0) if has_text]
+        lines, boxes = strip_markup(page)
+        scope = _content_scope(lines)
+        lines = [line if line.scope == scope else _BLANK for line in lines]
+        stretches = list(self._stretches(lines, boxes))
         if not stretches:
             return ""
 
-        masses = [running[stretch[-1] + 1] - running[stretch[0]] for stretch in stretches]
-        peaks = [max(sums[at] for at in stretch) for stretch in stretches]
-        heaviest = masses.index(max(masses))
-        surge, least_mass = min(self.surge, peaks[heaviest]), self.min_share * masses[heaviest]
-        main = [
-            stretch
-            for stretch, mass, peak in zip(stretches, masses, peaks, strict=True)
-            if peak >= surge and mass >= least_mass
-        ]
-        start = next(at for at in main[0] if lines[at].weight)
+        heaviest = max(stretches, key=lambda stretch: stretch.mass)
+        if scope == IN_ARTICLE:
+            parts, opening, home = _by_article(stretches, boxes), heaviest.first, range(0)
+        else:
+            opening = max((at for at in range(heaviest.end) if lines[at].is_title), default=heaviest.first)
+            parts, home = stretches, _container(heaviest, opening, lines, boxes)
+        surge, least_mass = min(self.surge, heaviest.peak), self.min_share * heaviest.mass
+        main = [part for part in parts if part.peak >= surge and (part.first in home or part.mass >= least_mass)]
+
+        start = min(main[0].first, opening)
         kept = [line for line in lines[:start] if line.weight][-1:]
         kept = [line for line in kept if line.is_title]
         for stretch in stretches:
-            if start <= stretch[-1] <= main[-1][-1]:
-                first = next(at for at in stretch if lines[at].weight)
-                kept += lines[first : stretch[-1] + 1]
+            if start < stretch.end <= main[-1].end:
+                kept += lines[max(start, stretch.first) : stretch.end]
         return "\n".join(line.text for line in kept if line.text)
 
-    def _lay_out(self, page: str) -> list[Line]:
-        """The lines of the best marked part of the page, with a window of blank ones for each gap."""
-        lines, gaps = strip_markup(page)
-        scope, laid_out = _content_scope(lines), []
-        for number, line in enumerate(lines):
-            if number in gaps:
-                laid_out += [_BLANK] * self.window
-            laid_out.append(line if line.scope == scope else _BLANK)
-        return laid_out
+    def _stretches(self, lines: list[Line], boxes: list[Box]) -> Iterator[_Stretch]:
+        """What lies between the dives, where each edge of a box counts as a window of blank lines."""
+        edges, numbers = {edge for box in boxes for edge in (box.first, box.end)}, []
+        for number in range(len(lines)):
+            if number in edges:
+                numbers += [None] * self.window
+            numbers.append(number)
+        running = [0, *accumulate(0 if number is None else lines[number].weight for number in numbers)]
+        sums = [running[min(start + self.window, len(numbers))] - running[start] for start in range(len(numbers))]
+        for has_text, run in groupby(range(len(numbers)), lambda at: sums[at] > 0):
+            if has_text:
+                filled = [at for at in run if running[at + 1] > running[at]]
+                first, last, peak = filled[0], filled[-1], max(sums[at] for at in filled)
+                yield _Stretch(numbers[first], numbers[last] + 1, running[last + 1] - running[first], peak)
+
+
+def _by_article(stretches: list[_Stretch], boxes: list[Box]) -> Iterator[_Stretch]:
+    """The stretches of each marked article, joined into one."""
+    starts = sorted(box.first for box in boxes if box.tag == "article")
+    for _, own in groupby(stretches, lambda stretch: bisect_right(starts, stretch.first)):
+        firsts, ends, masses, peaks = zip(*own, strict=True)
+        yield _Stretch(firsts[0], ends[-1], sum(masses), max(peaks))
+
+
+def _container(stretch: _Stretch, opening: int, lines: list[Line], boxes: list[Box]) -> range:
+    """The lines of the box that holds ``stretch`` together with its siblings and the article's ``opening`` line.
+
+    A section is always part of something larger. So is the stretch's own box, and where no title shows how far
+    the article reaches, so are the wrappers that add no more than a heading to it.
+    """
+    weighted = [at for at, line in enumerate(lines) if line.weight]
+
+    def n_weighted(span: Box | _Stretch) -> int:
+        return bisect_right(weighted, span.end - 1) - bisect_right(weighted, span.first - 1)
+
+    around = [box for box in boxes if box.first <= stretch.first and stretch.end <= box.end]
+    if not lines[opening].is_title:
+        around = [box for box in around if n_weighted(box) > n_weighted(stretch) + 1]
+    elif around and n_weighted(around[0]) == n_weighted(stretch):
+        around = around[1:]
+    spans = (range(box.first, box.end) for box in around if box.tag != "section" and box.first <= opening)
+    return next(spans, range(len(lines)))
 
 
 def _content_scope(lines: list[Line]) -> int:

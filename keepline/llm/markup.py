@@ -62,6 +62,14 @@ class Line(NamedTuple):
     is_title: bool
 
 
+class Box(NamedTuple):
+    """An element that sets the lines from ``first`` to before ``end`` apart from those around them."""
+
+    tag: str
+    first: int
+    end: int
+
+
 class _Element(NamedTuple):
     tag: str
     position: int
@@ -70,8 +78,8 @@ class _Element(NamedTuple):
     hidden_by: str | None
 
 
-def strip_markup(page: str) -> tuple[list[Line], set[int]]:
-    """The page's lines outside its furniture, and the numbers of those before which the layout leaves a gap.
+def strip_markup(page: str) -> tuple[list[Line], list[Box]]:
+    """The page's lines outside its furniture, and the boxes that they stand in, inner ones first.
 
     Names can mislead, as in "content-sidebar-wrap". Where they have hidden the title together with most of
     the text, the page is read once more, and the elements around the title are taken for mere wrappers.
@@ -81,7 +89,7 @@ def strip_markup(page: str) -> tuple[list[Line], set[int]]:
         unwrapped = _Reader(wrappers=reader.around_titles).read(page)
         if unwrapped.weight > max(2 * reader.weight, _MIN_ARTICLE_WEIGHT):
             reader = unwrapped
-    return reader.lines, reader.gaps
+    return reader.lines, reader.boxes
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], scope: int, is_wrapper: bool) -> bool:
@@ -112,7 +120,7 @@ class _Reader:
 
     def __init__(self, wrappers: Container[int] = ()) -> None:
         self.lines: list[Line] = []
-        self.gaps: set[int] = set()
+        self.boxes: list[Box] = []
         self.weight = 0
         self.around_titles: set[int] = set()
         self._wrappers = wrappers
@@ -182,7 +190,7 @@ class _Reader:
             n_lines = len(self.lines) - element.first_line
             is_box = element.scope == OUTSIDE and element.tag in _CONTAINERS and n_lines > 1
             if is_box or element.scope > self._stack[-1].scope:
-                self.gaps.update((element.first_line, len(self.lines)))
+                self.boxes.append(Box(element.tag, element.first_line, len(self.lines)))
 
     def end_line(self) -> None:
         if not self._pieces:

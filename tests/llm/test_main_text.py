@@ -104,6 +104,41 @@ def test_text_between_two_surges_stays_but_a_link_list_there_goes():
     assert extract(page) == f"{TEXT}\nShort\naside\n{TEXT}"
 
 
+def paragraph(n_chars):
+    return " ".join(prose(n_chars, n_chars).split())[:n_chars].strip()
+
+
+@pytest.mark.parametrize("title", [[], ["A title"]])
+@pytest.mark.parametrize(
+    "section",
+    [
+        "<section><h2>{}</h2><p>{}</p></section>",
+        "<div><h2>{}</h2><p>{}</p></div>",
+        "<div><div><h2>{}</h2><p>{}</p></div></div>",
+        "<section><section><h2>{}</h2><p>{}</p></section></section>",
+    ],
+)
+def test_unequal_sections_all_stay(section, title):
+    parts = [("Introduction", paragraph(300)), ("Findings", paragraph(2000)), ("Conclusion", paragraph(500))]
+    body = "".join([*(f"<h1>{line}</h1>" for line in title), *(section.format(*part) for part in parts)])
+    blurb = f"<div><p>About us</p><p>{paragraph(200)}</p></div>"
+    expected = "\n".join([*title, *(line for part in parts for line in part)])
+    assert extract(body) == extract(f"{blurb}<div>{body}</div>{blurb}") == expected
+
+
+@pytest.mark.parametrize(("tag", "n_chars"), [("article", 1000), ("article", 20), ("main", 1000), ("div", 1000)])
+def test_a_link_list_in_the_middle_ends_no_article(tag, n_chars):
+    blocks = [paragraph(n_chars), paragraph(3000), paragraph(n_chars + 1)]
+    assert extract(f"<{tag}>{LINKS.join(f'<p>{block}</p>' for block in blocks)}</{tag}>") == "\n".join(blocks)
+
+
+def test_a_byline_hides_no_title_and_a_surging_teaser_still_goes():
+    text = paragraph(2000)
+    body = f"<h1>A title</h1><p>By the editors</p><div><h2>Findings</h2><p>{text}</p></div>"
+    with_teaser = f"<article>{body}</article><article><p>{paragraph(200)}</p></article>"
+    assert extract(body) == extract(with_teaser) == f"A title\nBy the editors\nFindings\n{text}"
+
+
 @pytest.mark.parametrize(
     "piece", ["<", "<a ", '<a b="', "<!--", "<script ", "<script>", "<div>", "</p>x", "<li>a", "<h1>"]
 )
