@@ -42,6 +42,7 @@ PROSE_BANDS = (
 # Fitting counts texts by half octaves of length, up to the longest that Spark holds, and by thousandths of the ratio.
 _STEPS_PER_OCTAVE, _N_STEPS, _RATIO_BINS = 2, 64, 1000
 _LEAST_MARGIN = 0.1
+_STEPS_PER_TREND = 7
 
 _MEASURES = pa.struct(
     [(name, pa.int64()) for name in (*COUNTS, "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks")]
@@ -114,28 +115,69 @@ def fit_rules(
 ) -> CompressionRules:
     """``rules`` with the lower limits raised to what is usual in this corpus, which also catches milder repetition.
 
-    Every text that ``rules`` accepts counts, in a histogram of fixed size. For each length with ``min_texts``
-    of them, the limit lies ``fence_width`` interquartile ranges below the lower quartile, and at least a tenth
-    below the median. A length then takes the most lenient limit among itself and its two neighbours, since a
-    flood of copies would otherwise pass for the norm of its length. Without texts the limits stay as they are.
+    Every distinct text that ``rules`` accepts counts once, in a histogram of fixed size. Each length gets a fence
+    ``fence_width`` interquartile ranges below the lower quartile, and at least a tenth below the median. That
+    spread is pooled over the nearest lengths that hold ``min_texts`` texts, or over all there are. The limits
+    follow the trend of the fences, also across lengths with few texts or none. Lengths too short to shrink
+    tell nothing about the corpus, and without any other the limits stay as they are.
     """
     step = F.round(_STEPS_PER_OCTAVE * F.log2(F.octet_length("text"))).cast("int")
     ratio_bin = F.floor(over_texts(rules.accepted_ratios, "text", pa.float64()) * _RATIO_BINS)
-    cells = documents.select(step.alias("step"), ratio_bin.alias("bin")).groupBy("step", "bin").count().collect()
+    texts = documents.select(step.alias("step"), ratio_bin.alias("bin"), F.xxhash64("text")).distinct()
+    cells = texts.groupBy("step", "bin").count().collect()
     steps, bins, counts = np.array(sorted(cell for cell in cells if cell.bin is not None), int).reshape(-1, 3).T
 
-    fitted = {}
-    for step in np.flatnonzero(np.bincount(steps, counts) >= min_texts):
-        running = np.cumsum(counts[steps == step])
-        q1, median, q3 = bins[steps == step][np.searchsorted(running / running[-1], [0.25, 0.5, 0.75])] / _RATIO_BINS
-        fitted[step] = min(q1 - fence_width * (q3 - q1), (1 - _LEAST_MARGIN) * median)
     lengths = 2 ** (np.arange(_N_STEPS) / _STEPS_PER_OCTAVE)
     lowest, highest = rules.limits(lengths)
-    for step in fitted:
-        lowest[step] = max(lowest[step], min(fitted.get(near, np.inf) for near in range(step - 1, step + 2)))
+    if fences := _fences(steps, (bins + 0.5) / _RATIO_BINS, counts, fence_width, min_texts):
+        lowest = np.maximum(lowest, _trend(fences, lengths, lowest))
     return replace(rules, bands=[Band(*band) for band in np.column_stack([lengths, lowest, highest]).tolist()])
 
 
+def _quartiles(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.quantile(values, [0.25, 0.5, 0.75], weights=counts, method="inverted_cdf")
+
+
+def _fences(
+    steps: np.ndarray, ratios: np.ndarray, counts: np.ndarray, fence_width: float, min_texts: int
+) -> dict[int, float]:
+    """The fence of each length step whose texts shrink. Steps are pooled as multiples of their own medians."""
+    medians = np.ones(_N_STEPS)
+    for step in np.unique(steps):
+        medians[step] = _quartiles(ratios[steps == step], counts[steps == step])[1]
+    steps, relative, counts = (column[medians[steps] < 1] for column in (steps, ratios / medians[steps], counts))
+
+    fences = {}
+    for step in np.unique(steps):
+        distances = np.abs(steps - step)
+        pooled = distances <= np.searchsorted(np.cumsum(np.bincount(distances, counts)), min_texts)
+        q1, _, q3 = _quartiles(relative[pooled], counts[pooled])
+        fences[step] = medians[step] * min(q1 - fence_width * (q3 - q1), 1 - _LEAST_MARGIN)
+    return fences
+
+
+def _trend(fences: dict[int, float], lengths: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+    """A limit for each of ``lengths``, on the repeated-median line through the nearest ``fences``.
+
+    The ratio of prose is nearly linear in one over the root of the length. Each step has one vote, so a flood
+    of near copies can't set the limit even of its own length. The longest steps have neighbours on one side
+    only, so from there on the limits fall at least as fast as the ``fixed`` ones.
+    """
+    steps, values, scale = np.array(list(fences)), np.array(list(fences.values())), lengths**-0.5
+    limits = np.empty(len(lengths))
+    for step in range(len(lengths)):
+        near = np.argsort(np.abs(steps - step), kind="stable")[:_STEPS_PER_TREND]
+        x, y, slope = scale[steps[near]], values[near], 0.0
+        if len(near) > 1:
+            slopes = [np.median((y - b)[x != a] / (x - a)[x != a]) for a, b in zip(x, y, strict=True)]
+            slope = max(np.median(slopes), 0.0)
+        limits[step] = np.median(y - slope * x) + slope * scale[max(step, steps[0])]
+    last = int(np.median(steps[-_STEPS_PER_TREND:]))
+    if fixed[last]:
+        limits[last:] = np.minimum(limits[last:], limits[last] * fixed[last:] / fixed[last])
+    return limits
+
+
 def judge_compression(documents: DataFrame, rules: CompressionRules = CompressionRules()) -> DataFrame:
     """Add the verdict on each row's ``text`` and the measures behind it, in one pass and without a shuffle.
 
