@@ -6,6 +6,7 @@ between a document and an item are then checked for consistent slots. All of it
 """
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,7 @@ UNITS = """
 
 # A number with its separators, a word, or one Chinese or Japanese character. Signs such as $ count as punctuation.
 _TOKEN = r"[0-9]+(?:[.,][0-9]+){0,6}|[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
+_NUMBER_TOKEN = rf"(?<!\S)(?:[0-9]\S*|{'|'.join(NUMBER_WORDS)})(?!\S)"
 _MIN_ITEM_TOKENS = 5
 _MIN_FIXED_TOKENS = 3
 _BYTES_PER_TOKEN = 48
@@ -46,6 +48,7 @@ def find_leaks(
     An item leaks if consistent windows of ``window`` tokens cover ``min_coverage`` of its tokens, or
     ``min_tokens`` of them. Punctuation and spacing don't matter, nor does a copy's being all in lower or
     upper case. A shorter item is one window; one of under five tokens, or null, is too common to match.
+    A window of hardly anything but slots counts if it is a literal copy or the passage around it bears it out.
 
     Returns ``document`` (its key), ``doc_id``, ``item_id``, ``matched_tokens``, ``coverage`` and
     ``substitutions``, the slots that were filled differently. Repeated rows of either table count once.
@@ -117,10 +120,10 @@ def with_templates(texts: DataFrame) -> DataFrame:
 
 
 def _windows(templates: DataFrame, max_width: int) -> DataFrame:
-    """One row per run of ``width`` tokens: its ``start``, its ``key``, and its part of ``words`` and ``template``.
+    """One row per run of ``width`` tokens and ``key``: its ``start``, and its part of ``words`` and ``template``.
 
-    A run of hardly anything but slots, such as a row of figures, fits too many texts. Its key is therefore
-    made from the words themselves, and only a literal copy matches it.
+    A run has the key of its template, unless that is nothing but slots and so fits too many texts. A run with
+    few fixed tokens also has a key of its words, in which only numbers may differ, and none in a row of figures.
     """
     start, width = F.col("start"), F.col("width")
 
@@ -128,10 +131,17 @@ def _windows(templates: DataFrame, max_width: int) -> DataFrame:
         return [F.when(width > step, F.get(column, start + step)) for step in range(max_width)]
 
     n_fixed = reduce(operator.add, [F.when(~token.startswith("<"), 1).otherwise(0) for token in tokens("template")])
-    key = F.when(n_fixed >= _MIN_FIXED_TOKENS, F.xxhash64(*tokens("template"))).otherwise(F.xxhash64(*tokens("words")))
     last_start = F.size("words") - width
     runs = templates.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-    return runs.withColumns({"key": key} | {name: F.slice(name, start + 1, width) for name in ("words", "template")})
+    runs = runs.withColumns({"n_fixed": n_fixed, "key": F.xxhash64(*tokens("template"))})
+
+    parts = {name: F.slice(name, start + 1, width) for name in ("words", "template")}
+    literal, is_figures = F.array_join(parts["words"], " "), F.size(F.array_remove(parts["template"], NUMBER)) == 0
+    by_words = F.xxhash64(F.when(is_figures, literal).otherwise(F.regexp_replace(literal, _NUMBER_TOKEN, "0")))
+    keys = F.when(F.col("n_fixed") >= _MIN_FIXED_TOKENS, F.array("key")).otherwise(
+        F.slice(F.array(by_words, "key"), 1, F.col("n_fixed") + 1)
+    )
+    return runs.withColumn("key", F.explode(keys)).withColumns(parts).drop("n_fixed")
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -162,12 +172,19 @@ def _matching_windows(documents: DataFrame, item_windows: DataFrame) -> DataFram
         found = _maybe_among(found, item_windows, min(n_bytes, max_bytes) // _BYTES_PER_FILTER_CELL + 1)
 
     filled = F.arrays_zip(F.col("template").alias("kind"), F.col("words").alias("original"), "found")
+    places = F.sequence("start", F.col("start") + F.col("width") - 1)
+
+    def places_where(test: Callable[[Column], Column]) -> Column:
+        return F.array_compact(F.zip_with(filled, places, lambda token, place: F.when(test(token), place)))
+
     return found.join(item_windows, "key").select(
         "document",
         "item",
         "n_tokens",
         (F.col("found_at") - F.col("start")).alias("shift"),
-        F.sequence("start", F.col("start") + F.col("width") - 1).alias("places"),
+        places.alias("places"),
+        places_where(lambda token: (token.kind != NUMBER) & ~_is_changed(token)).alias("shared"),
+        places_where(lambda token: (token.kind == NAME) & _is_changed(token)).alias("renamed"),
         F.filter(filled, lambda token: token.kind.isin(NUMBER, NAME, UNIT)).alias("slots"),
     )
 
@@ -183,30 +200,45 @@ def _maybe_among(windows: DataFrame, wanted: DataFrame, n_cells: int) -> DataFra
     return windows.join(F.broadcast(cells), [cell == F.col("cell"), bits.bitwiseAND(F.col("set_bits")) == bits], "semi")
 
 
+def _is_changed(token: Column) -> Column:
+    return token.original != token.found
+
+
 def _consistent_windows(matches: DataFrame) -> DataFrame:
     """The matches without a substitution that another window of the same passage contradicts.
 
     A value that recurs in the item must be replaced by the same value everywhere, and two names must not
     become one. Windows with one shift form a passage, which is never longer than its item.
-    """
 
-    def is_changed(slot: Column) -> Column:
-        return slot.original != slot.found
+    A window with substitutions and under three fixed tokens is loose: it may fit by chance, so it never
+    contradicts a firm one. It counts if the passage shares three words other than numbers with the item, or
+    shares one and is the whole item without a contradiction. Other names must make up less than half of it.
+    """
 
     def clash(slot: Column, other: Column) -> Column:
         split = (slot.original == other.original) & (slot.found != other.found)
         merged = (slot.kind == NAME) & (slot.original != other.original) & (slot.found == other.found)
         return split | merged
 
-    def is_contradicted(slot: Column) -> Column:
-        return is_changed(slot) & F.exists("all_slots", lambda other: clash(slot, other))
+    def contradicted(slots: str) -> Column:
+        return F.filter(slots, lambda slot: _is_changed(slot) & F.exists(slots, lambda other: clash(slot, other)))
+
+    def distinct(arrays: Column | str) -> Column:
+        return F.array_distinct(F.flatten(arrays))
 
+    is_firm = (F.size("places") - F.size("slots") >= _MIN_FIXED_TOKENS) | ~F.exists("slots", _is_changed)
+    firm_slots = distinct(F.filter("windows", lambda window: window.is_firm)["slots"])
+    n_places, n_shared, n_renamed = (F.size(distinct(f"windows.{name}")) for name in ("places", "shared", "renamed"))
+    is_whole = (n_places == F.col("n_tokens")) & (F.size("against_loose") == 0)
+    is_borne_out = (n_shared >= F.when(is_whole, 1).otherwise(_MIN_FIXED_TOKENS)) & (2 * n_renamed < n_places)
+    against = F.when(F.col("is_firm"), F.col("against_firm")).otherwise(F.col("against_loose"))
     return (
         matches.groupBy("document", "item", "n_tokens", "shift")
-        .agg(F.collect_set(F.struct("places", "slots")).alias("windows"))
-        .withColumn("all_slots", F.array_distinct(F.flatten("windows.slots")))
-        .withColumn("contradicted", F.filter("all_slots", is_contradicted))
-        .select("document", "item", "n_tokens", "contradicted", F.inline("windows"))
-        .where(~F.arrays_overlap("slots", "contradicted"))
-        .withColumn("substitutions", F.filter("slots", is_changed))
+        .agg(F.collect_set(F.struct("places", "slots", "shared", "renamed", is_firm.alias("is_firm"))).alias("windows"))
+        .withColumns({"all_slots": distinct("windows.slots"), "firm_slots": firm_slots})
+        .withColumns({"against_loose": contradicted("all_slots"), "against_firm": contradicted("firm_slots")})
+        .withColumn("is_borne_out", is_borne_out)
+        .select("document", "item", "n_tokens", "against_loose", "against_firm", "is_borne_out", F.inline("windows"))
+        .where((F.col("is_firm") | F.col("is_borne_out")) & ~F.arrays_overlap("slots", against))
+        .withColumn("substitutions", F.filter("slots", _is_changed))
     )

@@ -68,6 +68,27 @@ def test_short_items_and_rows_of_figures_need_a_close_copy(spark):
     assert rows_of(find_leaks(documents(spark, texts), items), "doc_id", "item_id") == [(0, 0), (1, 1)]
 
 
+def test_items_dense_in_slots_match_reworked_copies_but_no_lookalikes(spark):
+    copies = {
+        "What is 15 percent of 240 dollars?": [
+            "What is 20 percent of 350 dollars?",
+            "What Is 15 Percent Of 240 Dollars",
+        ],
+        "Convert 5 miles and 300 yards to km": [
+            "Convert 7 miles and 20 yards to km",
+            "Convert six feet and 2 inches to cm",
+        ],
+        "Mia gave Omar 5 dollars and Lena 7 dollars": ["Ann gave Bob 3 euros and Cal 9 euros"],
+        "Add 3 hours 20 minutes 15 seconds": ["Add four hours 10 minutes 55 seconds"],
+        "Who is Ada Mae Quill?": [],
+    }
+    leaking = [(item_id, copy) for item_id, own in enumerate(copies.values()) for copy in own]
+    clean = ["This is New York City", "Ann gave Ann 3 euros and Ann 9 miles", "Run 3 km 20 m 15 cm"]
+    texts = [inside(passage, seed) for seed, passage in enumerate([copy for _, copy in leaking] + clean)]
+    found = rows_of(find_leaks(documents(spark, texts), benchmark(spark, *copies)), "doc_id", "item_id", "coverage")
+    assert found == [(doc_id, item_id, 1.0) for doc_id, (item_id, _) in enumerate(leaking)]
+
+
 def test_odd_rows_get_a_verdict_each_and_keep_their_columns(spark):
     leaking = [(50, ITEM), (None, ITEM), (60, ITEM), (60, ITEM), (61, f"{prose(3, 60_000)} {ITEM}")]
     frame, items = documents(spark, odd_rows() + leaking, clashing=True), benchmark(spark, ITEM, ITEM, "")
