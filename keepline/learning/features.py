@@ -6,7 +6,7 @@ in that form, and become sparse one-hot vectors only when a model reads them.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
@@ -257,8 +257,13 @@ class Encoder:
         unmarked = {"ml_attr": {"num_attrs": self.n_slots}}
         return vectors.select(*encoded.columns, F.col("_vector").alias("features", metadata=unmarked))
 
-    def blended(self, other_codes: Column, gap: Column) -> Column:
-        """The sparse vector whose slots lie ``gap`` of the way from a row's ``codes`` to ``other_codes``."""
+    def blended(
+        self, other_codes: Column, gap: Column, level: Callable[[Column, Column], Column] | None = None
+    ) -> Column:
+        """The sparse vector whose slots lie ``gap`` of the way from a row's ``codes`` to ``other_codes``.
+
+        ``level`` says, from a slot and its value, what to store in place of that value.
+        """
         firsts, entries = self.first_slots, []
         for index, name in enumerate(self.widths):
             own, other = F.col("codes")[index], other_codes[index]
@@ -269,7 +274,8 @@ class Encoder:
 
         # JSON is the one way to make a sparse vector with expressions alone. Type 0 means sparse.
         def stored(ordered: Column) -> Column:
-            fields = {"type": F.lit(0), "size": F.lit(self.n_slots), "indices": ordered.slot, "values": ordered.value}
+            values = F.zip_with(ordered.slot, ordered.value, level) if level else ordered.value
+            fields = {"type": F.lit(0), "size": F.lit(self.n_slots), "indices": ordered.slot, "values": values}
             return F.struct(*(column.alias(name) for name, column in fields.items()))
 
         as_json = F.to_json(F.transform(F.array(F.sort_array(F.array_compact(F.array(*present)))), stored))

@@ -16,14 +16,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepline.learning.bins import ROWS_FOR_CUTS, Bins
 from keepline.learning.training_set import TrainingSet
 from keepline.policy import SEED
 from keepline.runtime import checkpoint
 
 _MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 500_000
+_MAX_TASK_CELLS = 100_000
 _CANDIDATE_CUTS = 32
 _LEVEL_ERROR = 0.05
+_LEAST_WEIGHT_SHARE = 1e-15
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # Spark's trees infer the weight of the zeros in a feature from a sample of the other values, which
@@ -45,7 +48,7 @@ def _stored(table: DataFrame) -> DataFrame:
     return checkpoint(table.select("features", "label", "weight"))
 
 
-def _laid_out(rows: DataFrame, n_rows: int, n_fits: int) -> DataFrame:
+def _laid_out(rows: DataFrame, n_rows: int, n_fits: int, max_task_rows: int = _MAX_TASK_ROWS) -> DataFrame:
     """Labelled rows in tasks that are neither tiny nor larger than memory, since a fit makes hundreds of passes.
 
     Rows are placed by their content, which makes seeded sampling inside the estimator repeatable.
@@ -53,7 +56,7 @@ def _laid_out(rows: DataFrame, n_rows: int, n_fits: int) -> DataFrame:
     if not n_rows:
         raise NoTrainingRowsError("there are no rows with finite numbers to learn from")
     cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_fits)
-    n_tasks = max(min(cores, math.ceil(n_rows / _MIN_TASK_ROWS)), math.ceil(n_rows / _MAX_TASK_ROWS))
+    n_tasks = max(min(cores, math.ceil(n_rows / _MIN_TASK_ROWS)), math.ceil(n_rows / max_task_rows))
     return (
         rows.withColumn("content", F.xxhash64(*rows.columns))
         .repartition(n_tasks, "content")
@@ -62,6 +65,21 @@ def _laid_out(rows: DataFrame, n_rows: int, n_fits: int) -> DataFrame:
     )
 
 
+def _binned_table(training: TrainingSet, n_bins: int, n_fits: int) -> tuple[DataFrame, dict]:
+    """One row per cell of ``Bins``, and the settings with which trees learn from it what they would from its rows."""
+    bins = Bins.of(training, n_bins)
+    cells = checkpoint(bins.cells())
+    n_cells = cells.count()
+    table = _laid_out(bins.with_markers(cells), n_cells, n_fits, _MAX_TASK_CELLS)
+    settings = {
+        # Spark looks for cuts in maxBins squared rows, which must be all, and needs room for the markers' values.
+        "maxBins": math.isqrt(n_cells) + 2 * (n_bins + 2),
+        # A node of markers alone is no node.
+        "minWeightFractionPerNode": _LEAST_WEIGHT_SHARE,
+    }
+    return table, settings
+
+
 def _pooled_table(training: TrainingSet, n_levels: int, n_fits: int) -> DataFrame:
     """An estimator's input with each number at the nearest of ``n_levels`` quantiles, and equal rows made one."""
     numbers = {name: F.col("numbers")[index] for index, name in enumerate(training.encoder.columns.numbers)}
@@ -103,11 +121,20 @@ class BoostedTrees:
     n_levels: int | None = None
 
     def table(self, training: TrainingSet, n_fits: int = 1) -> DataFrame:
-        """The estimator's input, for one of ``n_fits`` that share the cluster's cores."""
+        """The rows to learn from, for one of ``n_fits`` that share the cluster's cores."""
         if self.round_categories:
             training = training.with_whole_categories()
         return _pooled_table(training, self.n_levels, n_fits) if self.n_levels else training_table(training, n_fits)
 
+    def prepare(self, training: TrainingSet, n_fits: int = 1) -> tuple[DataFrame, dict]:
+        """The estimator's input and the settings it needs: ``table``, or for many rows their far fewer cells."""
+        if self.n_levels or training.n_rows <= ROWS_FOR_CUTS:
+            return self.table(training, n_fits), {}
+        if self.round_categories:
+            training = training.with_whole_categories()
+        cells, settings = _binned_table(training, _CANDIDATE_CUTS + 1, n_fits)
+        return _stored(cells.withColumn("weight", F.col("weight") * F.col("n_rows"))), settings
+
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(
             maxIter=self.n_trees,
@@ -119,7 +146,8 @@ class BoostedTrees:
         )
 
     def fit(self, training: TrainingSet) -> GBTClassificationModel:
-        return self.estimator().fit(self.table(training))
+        table, settings = self.prepare(training)
+        return self.estimator().setParams(**settings).fit(table)
 
 
 @dataclass(frozen=True)

@@ -69,9 +69,9 @@ class TrainingSet:
         own, other = self.encoder.one_hot("codes", off), self.encoder.one_hot("other_codes", off)
         return F.when(F.col("other_codes").isNull(), own).otherwise(_between(own, other))
 
-    def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add the sparse ``features`` to some of this set's rows, fractions included."""
-        blend = self.encoder.blended(F.col("other_codes"), F.col("gap")) if self.n_synthetic else None
+    def with_features(self, rows: DataFrame, level: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+        """Add the sparse ``features`` to some of this set's rows, fractions included; see ``Encoder.blended``."""
+        blend = self.encoder.blended(F.col("other_codes"), F.col("gap"), level) if self.n_synthetic else None
         return self.encoder.with_features(rows, blend)
 
     def with_whole_categories(self) -> "TrainingSet":

@@ -31,10 +31,10 @@ def _score_fold(
 ) -> DataFrame:
     """Rows of ``churn``, ``max_depth``, ``n_trees`` and ``score`` for the test customers."""
     spark, training = train.sparkSession, TrainingSet.of(train)
-    table = BoostedTrees().table(training, n_fits=n_folds * len(depths))
+    table, settings = BoostedTrees().prepare(training, n_fits=n_folds * len(depths))
 
     def score_depth(depth: int) -> DataFrame:
-        longest = BoostedTrees(max(tree_counts), depth).estimator().fit(table)
+        longest = BoostedTrees(max(tree_counts), depth).estimator().setParams(**settings).fit(table)
         scored = ChurnModel.of(longest, training).vectors(test)
         for n in tree_counts:
             scored = add_probability(first_trees(spark, longest, n), scored, f"after_{n}")
