@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from keepline.plans.gold.jobs import load_gold_into_warehouse, publish_gold_records, refresh_dashboard
+from keepline.plans.intake.jobs import clean_csv_to_silver
 from keepline.runtime import small_frame
 from keepline.sources import warehouse as warehouses
 from keepline.sources.tables import RowCountError
@@ -109,3 +110,22 @@ def test_gold_jobs_fill_the_warehouse_and_can_be_repeated(spark, awkward_dir, wo
     assert_same_rows(workspace.warehouse.read(LATEST_PREDICTION_TABLE).toArrow(), scored.toArrow())
     figures = refresh_dashboard(spark, awkward_dir).toArrow()
     assert_same_rows(workspace.warehouse.read(DASHBOARD_TABLE).toArrow(), figures)
+
+
+@pytest.fixture
+def lake(spark, workspace, monkeypatch):
+    """The warehouse of a cluster for which no database is configured."""
+    monkeypatch.setattr(warehouses, "runs_in_one_process", lambda _: False)
+    return LakeWarehouse(spark, workspace.path("warehouse"))
+
+
+def test_cleaning_without_a_database_fills_the_fact_table_in_the_lake(spark, awkward_dir, lake, caplog):
+    silver = clean_csv_to_silver(spark, awkward_dir)
+    assert_same_rows(lake.read(warehouses.FACT_TABLE).toArrow(), silver.toArrow())
+    assert "warehouse.url is not set" in caplog.text
+
+
+def test_a_cluster_can_insist_on_a_database(workspace, lake, configure):
+    configure("spark.keepline.warehouse.format", "jdbc")
+    with pytest.raises(ValueError, match="warehouse.url"):
+        workspace.warehouse.read("facts")
