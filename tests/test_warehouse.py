@@ -129,3 +129,9 @@ def test_a_cluster_can_insist_on_a_database(workspace, lake, configure):
     configure("spark.keepline.warehouse.format", "jdbc")
     with pytest.raises(ValueError, match="warehouse.url"):
         workspace.warehouse.read("facts")
+
+
+def test_gold_without_a_database_publishes_its_predictions_in_the_lake(spark, awkward_dir, lake):
+    scored = publish_gold_records(spark, awkward_dir).where("run_id is not null")
+    expected = scored.select("customerid", "churn", "churn_prediction")
+    assert_same_rows(lake.read(LATEST_PREDICTION_TABLE).toArrow(), expected.toArrow())
