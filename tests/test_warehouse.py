@@ -135,3 +135,8 @@ def test_gold_without_a_database_publishes_its_predictions_in_the_lake(spark, aw
     scored = publish_gold_records(spark, awkward_dir).where("run_id is not null")
     expected = scored.select("customerid", "churn", "churn_prediction")
     assert_same_rows(lake.read(LATEST_PREDICTION_TABLE).toArrow(), expected.toArrow())
+
+
+def test_the_dashboard_without_a_database_is_refreshed_in_the_lake(spark, awkward_dir, lake):
+    figures = refresh_dashboard(spark, awkward_dir)
+    assert_same_rows(lake.read(DASHBOARD_TABLE).toArrow(), figures.toArrow())
