@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from keepline.plans.gold.jobs import load_gold_into_warehouse, publish_gold_records, refresh_dashboard
-from keepline.plans.intake.jobs import clean_csv_to_silver
+from keepline.plans.intake.jobs import clean_csv_to_silver, reload_warehouse_table
 from keepline.runtime import small_frame
 from keepline.sources import warehouse as warehouses
 from keepline.sources.tables import RowCountError
@@ -140,3 +140,8 @@ def test_gold_without_a_database_publishes_its_predictions_in_the_lake(spark, aw
 def test_the_dashboard_without_a_database_is_refreshed_in_the_lake(spark, awkward_dir, lake):
     figures = refresh_dashboard(spark, awkward_dir)
     assert_same_rows(lake.read(DASHBOARD_TABLE).toArrow(), figures.toArrow())
+
+
+def test_a_reload_never_takes_the_lake_for_a_database_by_itself(spark, awkward_dir, lake):
+    with pytest.raises(ValueError, match="warehouse.url"):
+        reload_warehouse_table(spark, awkward_dir)
