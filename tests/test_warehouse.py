@@ -6,8 +6,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
+from keepline.learning.learners import BoostedTrees
 from keepline.plans.gold.jobs import load_gold_into_warehouse, publish_gold_records, refresh_dashboard
 from keepline.plans.intake.jobs import clean_csv_to_silver, reload_warehouse_table
+from keepline.plans.modelling.production import train_and_publish_predictions
 from keepline.runtime import small_frame
 from keepline.sources import warehouse as warehouses
 from keepline.sources.tables import RowCountError
@@ -145,3 +147,8 @@ def test_the_dashboard_without_a_database_is_refreshed_in_the_lake(spark, awkwar
 def test_a_reload_never_takes_the_lake_for_a_database_by_itself(spark, awkward_dir, lake):
     with pytest.raises(ValueError, match="warehouse.url"):
         reload_warehouse_table(spark, awkward_dir)
+
+
+def test_training_without_a_database_publishes_its_predictions_in_the_lake(spark, awkward_dir, lake):
+    predictions = train_and_publish_predictions(spark, awkward_dir, BoostedTrees(n_trees=2)).drop("churn_probability")
+    assert_same_rows(lake.read(warehouses.PREDICTION_TABLE).toArrow(), predictions.toArrow())
