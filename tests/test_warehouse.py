@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from keepline.learning.learners import BoostedTrees
 from keepline.plans.gold.jobs import load_gold_into_warehouse, publish_gold_records, refresh_dashboard
 from keepline.plans.intake.jobs import clean_csv_to_silver, reload_warehouse_table
+from keepline.plans.medallion import run_bronze_to_gold
 from keepline.plans.modelling.production import train_and_publish_predictions
 from keepline.runtime import small_frame
 from keepline.sources import warehouse as warehouses
@@ -152,3 +153,11 @@ def test_a_reload_never_takes_the_lake_for_a_database_by_itself(spark, awkward_d
 def test_training_without_a_database_publishes_its_predictions_in_the_lake(spark, awkward_dir, lake):
     predictions = train_and_publish_predictions(spark, awkward_dir, BoostedTrees(n_trees=2)).drop("churn_probability")
     assert_same_rows(lake.read(warehouses.PREDICTION_TABLE).toArrow(), predictions.toArrow())
+
+
+def test_the_whole_chain_runs_without_a_database(spark, awkward_dir, lake, monkeypatch):
+    estimator = BoostedTrees.estimator
+    monkeypatch.setattr(BoostedTrees, "estimator", lambda learner: estimator(learner).setMaxIter(2))
+    gold = run_bronze_to_gold(spark, awkward_dir)
+    assert lake.read(warehouses.FACT_TABLE).count() == gold.count()
+    assert lake.read(warehouses.PREDICTION_TABLE).count() == gold.where("held_out").count() > 0
