@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keepline.operators.bitmaps import flag_members
 from keepline.operators.newest import newest
 from keepline.sources import files
 from keepline.sources.tables import overwrite_table
@@ -86,24 +87,31 @@ class UpsertTable:
         )
 
     def _merged(self, folders: list[dict], schema: StructType) -> DataFrame:
-        """The first folder with the changes in the others applied. While those are few, it isn't shuffled."""
+        """The first folder with the changes in the others applied. Its records aren't shuffled."""
         base, *pending = (f"{self.path}/{folder['name']}" for folder in folders)
         stored = self.spark.read.schema(schema).parquet(base)
         if not pending:
             return stored
         changes = self.spark.read.schema(schema).parquet(*pending)
-        winners = newest(changes, self.keys, self._order) if len(pending) > 1 else changes
         # Starting rows, whose keys may repeat, have no version and so beat no change.
         contenders = stored.where(F.col("_batch_id") > _START).join(changes, list(self.keys), "left_semi")
-        return self._unbeaten(stored, changes).unionByName(self._unbeaten(winners, contenders))
+        unbeaten = self._unbeaten(changes, contenders)
+        winners = newest(unbeaten, self.keys, self._order) if len(pending) > 1 else unbeaten
+        return self._unbeaten(stored, changes).unionByName(winners)
 
     def _unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
-        """The rows that no rival of the same key wins against. Only the rivals' keys and versions are joined."""
+        """The stored rows that no rival of the same key wins against.
+
+        Only keys and versions are joined. The losers are then left out by their place in their file.
+        """
+        placed = rows.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
         marks = rivals.select(
             *(F.col(name).alias(f"_rival_{name}") for name in self.keys), F.struct(*self._order).alias("_rival")
         )
         same_key = [F.col(name) == F.col(f"_rival_{name}") for name in self.keys]
-        return rows.join(marks, [*same_key, F.col("_rival") > F.struct(*self._order)], "left_anti")
+        beaten = placed.join(marks, [*same_key, F.col("_rival") > F.struct(*self._order)], "left_semi")
+        flagged = flag_members(placed, beaten, ["_file", "_row"], rows.count(), "_beaten")
+        return flagged.where(~F.col("_beaten")).select(rows.columns)
 
     def _last_commit(self) -> dict | None:
         number = self._n_commits

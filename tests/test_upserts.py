@@ -1,6 +1,7 @@
 """Merging batches into a stored table, with repeats and stops."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from keepline.plans.feed.jobs import upsert_customer_updates
 from keepline.runtime import small_frame
 from keepline.sources import files
 from keepline.sources.upserts import UpsertTable
-from tests.support import add_file, arrow_table, assert_same_rows, run_sql, stored, write_tables
+from tests.support import add_file, arrow_table, assert_same_rows, plan_of, run_sql, stored, write_tables
 
 COLUMNS = "key int, version int, value int"
 
@@ -83,3 +84,14 @@ def test_a_rerun_merges_new_and_replaced_files_whenever_their_rows_arrived(spark
     assert merged_ids() == [1, 2, 3, 4, 5]
     pq.write_table(arrow_table("subscriber_updates", [update(6, -99)]), late_file)
     assert merged_ids() == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_merge_shuffles_keys_and_versions_but_no_records(spark, tmp_path, as_if_large):
+    table = UpsertTable(spark, str(tmp_path), ["key"], ["version"], small_table_bytes=0)
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "2 AS version", "hash(id) AS payload"), 0)
+    changes = spark.range(0, 20_010, 101).selectExpr("id AS key", "int(id % 4) AS version", "0 AS payload")
+    table.upsert(changes, 1)
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(table.read()))
+    assert shuffled and not any("payload" in columns for columns in shuffled)
+    assert table.read().count() == 20_000
+    assert_same_rows(table.read().where("payload = 0").toArrow(), changes.where("version >= 2").toArrow())
