@@ -18,7 +18,7 @@ from keepline.functions.draws import uniform_draw
 from keepline.learning.training_set import TrainingSet
 
 # Spark ML places its candidate cuts by this many rows, however many it learns from.
-ROWS_FOR_CUTS = 10_000
+_ROWS_FOR_CUTS = 10_000
 
 # The values on both sides of each cut, which lies halfway between them.
 Edges = list[tuple[float, float]]
@@ -35,7 +35,7 @@ class Bins:
     @classmethod
     def of(cls, training: TrainingSet, n_bins: int) -> "Bins":
         """The bins that an estimator with this ``maxBins`` makes of the rows."""
-        drawn = training.rows.where(uniform_draw("cuts", "id", "copy_no") < ROWS_FOR_CUTS / training.n_rows)
+        drawn = training.rows.where(uniform_draw("cuts", "id", "copy_no") < _ROWS_FOR_CUTS / training.n_rows)
         weights, total = defaultdict(Counter), 0.0
         for features, weight in training.with_features(drawn).select("features", "weight").collect():
             total += weight

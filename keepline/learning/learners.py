@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.learning.bins import ROWS_FOR_CUTS, Bins
+from keepline.learning.bins import Bins
 from keepline.learning.training_set import TrainingSet
 from keepline.policy import SEED
 from keepline.runtime import checkpoint
@@ -24,6 +24,8 @@ from keepline.runtime import checkpoint
 _MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 500_000
 _MAX_TASK_CELLS = 100_000
+# Of fewer rows, too few share a cell to repay the merging.
+_MIN_ROWS_FOR_CELLS = 200_000
 _CANDIDATE_CUTS = 32
 _LEVEL_ERROR = 0.05
 _LEAST_WEIGHT_SHARE = 1e-15
@@ -128,7 +130,7 @@ class BoostedTrees:
 
     def prepare(self, training: TrainingSet, n_fits: int = 1) -> tuple[DataFrame, dict]:
         """The estimator's input and the settings it needs: ``table``, or for many rows their far fewer cells."""
-        if self.n_levels or training.n_rows <= ROWS_FOR_CUTS:
+        if self.n_levels or training.n_rows < _MIN_ROWS_FOR_CELLS:
             return self.table(training, n_fits), {}
         if self.round_categories:
             training = training.with_whole_categories()

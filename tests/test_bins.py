@@ -17,6 +17,11 @@ from tests.support import frame
 COLUMNS = FeatureColumns(("contract", "region"), ("tenure", "monthlycharges"))
 
 
+@pytest.fixture(autouse=True)
+def cells_at_any_size(monkeypatch):
+    monkeypatch.setattr(learners, "_MIN_ROWS_FOR_CELLS", 0)
+
+
 def customers(spark, n, seed=1, n_regions=12):
     rng = np.random.default_rng(seed)
     contract, region = rng.integers(0, 4, n), rng.integers(0, n_regions, n)
@@ -28,8 +33,7 @@ def customers(spark, n, seed=1, n_regions=12):
 
 
 @pytest.mark.parametrize("balance", [TrainingSet.oversampled, TrainingSet.class_weighted])
-def test_boosting_on_cells_gives_the_model_of_the_rows(spark, monkeypatch, balance):
-    monkeypatch.setattr(learners, "ROWS_FOR_CUTS", 0)
+def test_boosting_on_cells_gives_the_model_of_the_rows(spark, balance):
     training, learner = balance(TrainingSet.of(customers(spark, 3000), COLUMNS)), BoostedTrees(n_trees=8)
     plain = ChurnModel.of(learner.estimator().fit(training_table(training)), training)
     unseen = customers(spark, 2000, seed=2)
@@ -50,3 +54,9 @@ def test_each_fold_is_boosted_on_cells_and_everyone_is_scored(spark, monkeypatch
     found = cross_validate(customers(spark, 30_000).withColumns(alike), [2], [2], n_folds=2).first()
     assert found.n_scored == 30_000 and found.mean_roc_area > 0.6
     assert len(sizes) == 2 and max(sizes) < 9000
+
+
+def test_more_cells_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(learners, "_MAX_TASK_CELLS", 300)
+    table, _ = BoostedTrees().prepare(TrainingSet.of(customers(spark, 3000), COLUMNS))
+    assert frame(table.groupBy(F.spark_partition_id()).count())["count"].max() < 400
