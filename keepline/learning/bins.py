@@ -6,9 +6,11 @@ of such cells levels off as customers are added, so the hundreds of passes of a
 """
 
 import json
+import math
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,11 @@ from keepline.learning.training_set import TrainingSet
 
 # Spark ML places its candidate cuts by this many rows, however many it learns from.
 _ROWS_FOR_CUTS = 10_000
+# A marker that is due this often among those rows is missed less than once in ten million fits.
+_MARKER_SIGHTINGS = 20
+# Spark's trees infer the weight of the zeros in a feature from a sample of the other values, which
+# goes wrong when rows weigh very differently. Off then has to be shown to them as not quite zero.
+NEARLY_ZERO = 1e-9
 
 # The values on both sides of each cut, which lies halfway between them.
 Edges = list[tuple[float, float]]
@@ -75,10 +82,30 @@ class Bins:
         for slot, edges in self.edges.items():
             for index, (_, upper) in enumerate(edges):
                 markers[index][slot] = upper
-        rows = self.training.with_features(cells, self._slot_level).select("features", "churn", "weight", "n_rows")
-        weightless = [(SparseVector(self.training.encoder.n_slots, values), 0, 0.0, 0) for values in markers.values()]
-        spark = cells.sparkSession
-        return rows.union(spark.createDataFrame(spark.sparkContext.parallelize(weightless, 1), rows.schema))
+        rows = self._rows(cells)
+        return rows.union(self._weightless(markers.values(), rows))
+
+    def with_repeated_markers(self, cells: DataFrame, n_cells: int) -> DataFrame:
+        """``with_markers`` for trees that seek their cuts in a sample: both edges are marked, often enough to be in it.
+
+        The ``copy`` of a marker tells its repeats apart, so that they spread over the tasks.
+        """
+        markers = defaultdict(dict, off=dict.fromkeys(range(sum(self.training.encoder.widths.values())), NEARLY_ZERO))
+        for slot, edges in self.edges.items():
+            for index, edge in enumerate(chain.from_iterable(edges)):
+                markers[index][slot] = edge or NEARLY_ZERO
+        rows, n_copies = self._rows(cells), math.ceil(_MARKER_SIGHTINGS * n_cells / _ROWS_FOR_CUTS)
+        copies = F.explode(F.sequence(F.lit(1), F.lit(n_copies)))
+        repeated = self._weightless(markers.values(), rows).withColumn("copy", copies)
+        return rows.unionByName(repeated, allowMissingColumns=True)
+
+    def _rows(self, cells: DataFrame) -> DataFrame:
+        return self.training.with_features(cells, self._slot_level).select("features", "churn", "weight", "n_rows")
+
+    def _weightless(self, markers: Iterable[dict[int, float]], like: DataFrame) -> DataFrame:
+        weightless = [(SparseVector(self.training.encoder.n_slots, values), 0, 0.0, 0) for values in markers]
+        spark = like.sparkSession
+        return spark.createDataFrame(spark.sparkContext.parallelize(weightless, 1), like.schema)
 
     def _slot_level(self, slot: Column, fraction: Column) -> Column:
         listed = {key: [_cuts(edges), _levels(edges)] for key, edges in {**self.edges, "other": _OFF_OR_ON}.items()}

@@ -4,6 +4,8 @@ import math
 from dataclasses import dataclass
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -16,10 +18,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepline.learning.bins import Bins
+from keepline.learning.bins import NEARLY_ZERO, Bins
 from keepline.learning.training_set import TrainingSet
 from keepline.policy import SEED
-from keepline.runtime import checkpoint
+from keepline.runtime import checkpoint, concurrently
 
 _MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 500_000
@@ -30,10 +32,9 @@ _CANDIDATE_CUTS = 32
 _LEVEL_ERROR = 0.05
 _LEAST_WEIGHT_SHARE = 1e-15
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-# Spark's trees infer the weight of the zeros in a feature from a sample of the other values, which
-# goes wrong when rows weigh very differently. In pooled rows, off is therefore not quite zero.
-_NEARLY_ZERO = 1e-9
+# A tree that is fitted alone costs more per row than one of many, so its cells must be this much fewer.
+_MIN_ROWS_PER_CELL = 3
+_TREES_AT_ONCE = 4
 
 
 class NoTrainingRowsError(ValueError):
@@ -96,14 +97,14 @@ def _pooled_table(training: TrainingSet, n_levels: int, n_fits: int) -> DataFram
         F.array(*map(_nearest_level, numbers.values(), levels)).alias("numbers"),
     )
     pooled = checkpoint(cells.agg(F.sum("weight").alias("weight")))
-    features = array_to_vector(F.concat(training.one_hot(off=_NEARLY_ZERO), "numbers"))
+    features = array_to_vector(F.concat(training.one_hot(off=NEARLY_ZERO), "numbers"))
     return _stored(_laid_out(pooled, pooled.count(), n_fits).withColumn("features", features))
 
 
 def _nearest_level(number: Column, levels: list[float]) -> Column:
     levels = sorted(set(levels)) or [0.0]
     n_passed = sum(((number > (low + high) / 2).cast("int") for low, high in pairwise(levels)), F.lit(0))
-    return F.lit([level or _NEARLY_ZERO for level in levels])[n_passed]
+    return F.lit([level or NEARLY_ZERO for level in levels])[n_passed]
 
 
 @dataclass(frozen=True)
@@ -161,9 +162,63 @@ class Forest:
 
     def fit(self, training: TrainingSet) -> RandomForestClassificationModel:
         forest = RandomForestClassifier(numTrees=self.n_trees, maxDepth=self.max_depth, weightCol="weight", seed=SEED)
+        if training.n_rows >= _MIN_ROWS_FOR_CELLS:
+            bins = Bins.of(training, forest.getMaxBins())
+            cells = checkpoint(bins.cells())
+            if (n_cells := cells.count()) * _MIN_ROWS_PER_CELL <= training.n_rows:
+                table = _laid_out(bins.with_repeated_markers(cells, n_cells), n_cells, _TREES_AT_ONCE, _MAX_TASK_CELLS)
+                return _fit_tree_by_tree(forest, table)
         return forest.fit(training_table(training).withMetadata("label", _TWO_CLASSES))
 
 
+def _bootstrap_draws(n_trees: int) -> Column:
+    """How often each tree draws from a laid-out cell. Spark draws a row Poisson(1) times, so n rows Poisson(n)."""
+
+    @F.arrow_udf("array<bigint>")
+    def draws(n_rows: pa.Array, content: pa.Array) -> pa.Array:
+        generator = np.random.default_rng([SEED, *content.to_numpy()[:1].view(np.uint64)])
+        counts = generator.poisson(np.repeat(n_rows.to_numpy(), n_trees))
+        return pa.FixedSizeListArray.from_arrays(counts, n_trees).cast(pa.list_(pa.int64()))
+
+    return draws.asNondeterministic()("n_rows", "content")
+
+
+def _fit_tree_by_tree(forest: RandomForestClassifier, cells: DataFrame) -> RandomForestClassificationModel:
+    """The forest of the rows in laid-out ``cells``.
+
+    Spark's own bootstrap would take or leave a cell as a whole. Each tree is therefore fitted alone, with what its
+    bootstrap sample holds of a cell's rows as that cell's weight.
+    """
+    spark, numbers = cells.sparkSession, range(forest.getNumTrees())
+    drawn = checkpoint(cells.select("features", "label", "weight", _bootstrap_draws(len(numbers)).alias("draws")))
+    # The cache is columnar, so a tree reads no other tree's weights.
+    weights = ((F.col("weight") * F.col("draws")[number]).alias(f"weight{number}") for number in numbers)
+    table = drawn.select("features", F.col("label").alias("label", metadata=_TWO_CLASSES), *weights).cache()
+    classification = spark._jvm.org.apache.spark.ml.classification
+    trees = spark.sparkContext._gateway.new_array(classification.DecisionTreeClassificationModel, len(numbers))
+
+    def fit(own_numbers: range) -> None:
+        for number in own_numbers:
+            alone = RandomForestClassifier(
+                numTrees=1,
+                bootstrap=False,
+                featureSubsetStrategy="sqrt" if len(numbers) > 1 else "all",
+                maxDepth=forest.getMaxDepth(),
+                maxBins=2 * (forest.getMaxBins() + 2),
+                minWeightFractionPerNode=_LEAST_WEIGHT_SHARE,
+                weightCol=f"weight{number}",
+                seed=SEED + number,
+            )
+            trees[number] = alone.fit(table.select("features", "label", alone.getWeightCol()))._java_obj.trees()[0]
+
+    try:
+        concurrently(spark, fit, (numbers[first::_TREES_AT_ONCE] for first in range(_TREES_AT_ONCE)))
+    finally:
+        table.unpersist()
+    joined = classification.RandomForestClassificationModel(forest.uid, trees, trees[0].numFeatures(), 2)
+    return RandomForestClassificationModel(joined)
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Logistic regression minimising the summed log loss plus ``penalty / 2`` times the squared coefficients.

@@ -2,12 +2,12 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from keepline.learning import learners
 from keepline.learning.features import PRODUCTION, FeatureColumns
-from keepline.learning.learners import BoostedTrees, training_table
+from keepline.learning.learners import BoostedTrees, Forest, training_table
 from keepline.learning.model import ChurnModel
 from keepline.learning.training_set import TrainingSet
 from keepline.learning.tuning import cross_validate
@@ -60,3 +60,28 @@ def test_more_cells_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(learners, "_MAX_TASK_CELLS", 300)
     table, _ = BoostedTrees().prepare(TrainingSet.of(customers(spark, 3000), COLUMNS))
     assert frame(table.groupBy(F.spark_partition_id()).count())["count"].max() < 400
+
+
+def test_each_tree_of_a_forest_passes_over_few_cells_that_hold_a_bootstrap_of_the_rows(spark, monkeypatch):
+    samples, fit = [], RandomForestClassifier.fit
+
+    def watched(forest, table):
+        samples.append(frame(table.select(forest.getWeightCol())).iloc[:, 0])
+        return fit(forest, table)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched)
+    forest = Forest(n_trees=5, max_depth=3).fit(TrainingSet.of(customers(spark, 40_000, n_regions=1), COLUMNS))
+    assert max(map(len, samples)) < 11_000 and len(samples) == len(forest.trees) == 5
+    assert np.sum(samples, axis=1) == pytest.approx(40_000, abs=800)
+    assert np.var(samples, axis=0, ddof=1).sum() == pytest.approx(40_000, rel=0.06)
+
+
+def test_a_tree_that_draws_every_row_once_is_the_tree_of_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(learners, "_MIN_ROWS_PER_CELL", 0)
+    monkeypatch.setattr(learners, "_bootstrap_draws", lambda n_trees: F.array_repeat("n_rows", n_trees))
+    training = TrainingSet.of(customers(spark, 3000), COLUMNS).oversampled()
+    plain = RandomForestClassifier(numTrees=1, bootstrap=False, maxDepth=4).fit(training_table(training))
+    models = ChurnModel.fit(Forest(n_trees=1, max_depth=4), training), ChurnModel.of(plain, training)
+    unseen = customers(spark, 2000, seed=2)
+    found, expected = (frame(model.score(unseen)) for model in models)
+    assert np.allclose(found.churn_probability, expected.churn_probability, rtol=0, atol=1e-9)
