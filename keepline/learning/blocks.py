@@ -19,9 +19,9 @@ _LEAST_MISMATCH = 1.0
 
 def _groups(keys: np.ndarray) -> Iterator[tuple[bytes, np.ndarray]]:
     """Each distinct row of ``keys`` with the places where it occurs."""
-    distinct, inverse, counts = np.unique(keys, axis=0, return_inverse=True, return_counts=True)
-    places = np.split(np.argsort(inverse.ravel(), kind="stable"), np.cumsum(counts))
-    return zip((row.tobytes() for row in distinct), places, strict=False)
+    order = np.lexsort([np.arange(len(keys)), *keys.T[::-1]])
+    starts = np.flatnonzero(np.diff(keys[order], axis=0).any(axis=1)) + 1
+    return ((keys[places[0]].tobytes(), places) for places in np.split(order, starts) if len(places))
 
 
 class Blocks:

@@ -38,9 +38,11 @@ _FOUND = "found array<struct<squared_distance: double, id: string>>"
 def nearest_neighbours(encoded: DataFrame, key: str, n_codes: int, k: int = NEIGHBOURS) -> DataFrame:
     """Per unique text ``key``, its ``neighbours``: up to ``k`` of ``neighbour_id`` and ``distance``, nearest first."""
     points = encoded.select(F.col(key).alias("id"), F.concat("codes", "numbers").alias("point"))
+    # Spark sorts by a leading number many times faster than by an array.
+    hashed, twins = points.withColumn("point_hash", F.xxhash64("point")), ["point_hash", "point"]
     entrants = checkpoint(
-        first_rows_per_group(points, ["point"], ["id"], k + 1, "copy").select(
-            "id", "point", (F.count("*").over(Window.partitionBy("point")) > k).alias("crowded")
+        first_rows_per_group(hashed, twins, ["id"], k + 1, "copy").select(
+            "id", "point", (F.count("*").over(Window.partitionBy(*twins)) > k).alias("crowded")
         )
     )
     n_entrants, n_crowded = entrants.agg(F.count("*"), F.count_if("crowded")).first()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keepline.functions.draws import integer_draw, uniform_draw
 from keepline.learning.features import PRODUCTION, Encoder, FeatureColumns
 from keepline.learning.neighbours import nearest_neighbours
-from keepline.operators.ordered import position, scan_groups
+from keepline.operators.sampling import draw_exactly
 from keepline.policy import NEIGHBOURS
 from keepline.runtime import checkpoint
 
@@ -100,10 +100,9 @@ class TrainingSet:
         if n_minority < 2 or n_minority == n_majority:
             return balanced
         each, one_more = divmod(n_majority - n_minority, n_minority)
-        shuffled = self.minority.withColumn("draw", uniform_draw("extra copy", "id"))
         parents = (
-            scan_groups(shuffled, ["churn"], ["draw", "id"], place=position())
-            .withColumn("n_copies", each + (F.col("place") <= one_more).cast("int"))
+            draw_exactly(self.minority, "id", one_more, "extra copy")
+            .withColumn("n_copies", each + F.col("drawn").cast("int"))
             .where(F.col("n_copies") > 0)
             .join(self.minority_neighbours(k), "id")
         )

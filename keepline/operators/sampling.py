@@ -18,6 +18,24 @@ def sample(rows: DataFrame, key: str, share: float) -> DataFrame:
     return rows.where(uniform_draw("sample", key) < share)
 
 
+def draw_exactly(rows: DataFrame, key: str, n: int, purpose: str) -> DataFrame:
+    """Add ``drawn``, true for the ``n`` rows whose keys draw the lowest numbers; ties go by key.
+
+    Rows are counted by lots of neighbouring numbers, and only the lot that holds the border is ranked.
+    ``rows`` is read more than once, so pass a stored table or a checkpoint.
+    """
+    lot, border, lacking = integer_draw(purpose, _LOTS, key), _LOTS, n
+    for number, size in sorted(rows.groupBy(lot).count().collect()):
+        if size > lacking:
+            border = number
+            break
+        lacking -= size
+    contested = checkpoint(rows.where(lot == border).withColumns({"_lot": lot, "_draw": uniform_draw(purpose, key)}))
+    ranked = scan_groups(contested, ["_lot"], ["_draw", key], _place=position())
+    settled = rows.where(lot != border).withColumn("drawn", lot < border)
+    return settled.unionByName(ranked.select(*rows.columns, (F.col("_place") <= lacking).alias("drawn")))
+
+
 def is_held_out(key: str = "customerid", share: float = HOLD_OUT_SHARE) -> Column:
     """Whether a key is a test row. A customer falls on the same side in every job and table."""
     return uniform_draw("hold-out", key) < share

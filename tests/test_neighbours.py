@@ -6,9 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keepline.learning import neighbours
+from keepline.learning import kd_tree, neighbours
 from keepline.learning.features import PRODUCTION
 from keepline.learning.kd_tree import nearest
+from keepline.operators import ordered
 from keepline.plans.preparation.jobs import minority_neighbours, smote_oversample
 from keepline.runtime import small_frame
 from tests.support import assert_same_rows, dense_features, frame, usable_customers, write_tables
@@ -42,6 +43,17 @@ def test_the_tree_finds_what_brute_force_finds(seed, n_targets, k, n_levels):
     assert (indices[:, n_targets:] == n_targets).all()
 
 
+def test_categories_that_all_points_share_are_not_compared(monkeypatch):
+    widths, measure = set(), kd_tree._distances
+    monkeypatch.setattr(kd_tree, "_distances", lambda own, *rest: widths.add(own.shape[1]) or measure(own, *rest))
+    numbers = np.random.default_rng(1).integers(0, 20, (500, 2)) / 4
+    points = np.hstack([np.tile([2, -1, 0], (500, 1)), numbers])
+    squared = ((numbers[:, None] - numbers) ** 2).sum(axis=2)
+    assert np.array_equal(nearest(points, points, 3, 6)[1], np.argsort(squared, axis=1, kind="stable")[:, :6])
+    assert widths == {2}
+    assert np.array_equal(nearest(points + [1, 1, 0, 0, 0], points, 3, 6)[0], 3 + np.sort(squared, axis=1)[:, :6])
+
+
 @pytest.mark.parametrize(("tables", "rows_per_piece"), [("medium_dir", 100), ("awkward_dir", 10), ("small_dir", 10**6)])
 def test_neighbours_are_exactly_the_nearest(spark, request, configure, monkeypatch, tables, rows_per_piece):
     data_dir = request.getfixturevalue(tables)
@@ -101,6 +113,14 @@ def test_synthetic_rows_lie_between_near_neighbours(spark, request, tables):
     assert all(numbers == list(range(1, len(numbers) + 1)) for numbers in copies)
 
 
+def test_extra_copies_are_dealt_without_ranking_the_minority(spark, tmp_path, monkeypatch):
+    sizes, cut = [], ordered.slice_groups
+    monkeypatch.setattr(ordered, "slice_groups", lambda rows, *rest: sizes.append(rows.count()) or cut(rows, *rest))
+    rows = smote_oversample(spark, write_tables(tmp_path, subscriber_silver=customers_with(400, 1000)))
+    assert frame(rows.groupBy("copy_no").count().orderBy("copy_no"))["count"].tolist() == [1400, 400, 200]
+    assert max(sizes) < 10
+
+
 def test_oversampling_does_not_depend_on_the_blocks(spark, awkward_dir, configure):
     whole = smote_oversample(spark, awkward_dir).toArrow()
     configure("spark.keepline.minRowsPerPiece", 10)

@@ -5,7 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from keepline.operators.sampling import grouped_hold_out, with_row_key
+from keepline.functions.draws import uniform_draw
+from keepline.operators.sampling import draw_exactly, grouped_hold_out, with_row_key
 from keepline.plans.exploration.jobs import sample_for_plots
 from keepline.plans.preparation.jobs import random_train_test_split, stratified_split
 from tests.support import assert_same_rows, frame, stored, write_tables
@@ -53,3 +54,10 @@ def test_row_keys_are_unique_and_repeatable(spark, as_if_large):
     keyed = with_row_key(rows, "key").toArrow()
     assert len(set(keyed["key"].to_pylist())) == 600
     assert_same_rows(with_row_key(rows.repartition(3), "key").toArrow(), keyed)
+
+
+@pytest.mark.parametrize("n", [0, 1, 2501, 6000])
+def test_an_exact_draw_takes_the_lowest_numbers_also_of_repeated_and_null_keys(spark, n):
+    rows = spark.range(6000).select(F.nullif(F.col("id") % 3000, F.lit(7)).cast("string").alias("key"))
+    drawn = frame(draw_exactly(rows, "key", n, "prize").orderBy(uniform_draw("prize", "key"), ~F.col("drawn"))).drawn
+    assert drawn.tolist() == [True] * n + [False] * (6000 - n)
