@@ -6,7 +6,7 @@ mean log-odds of the training rows.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import combinations, product
 
 import numpy as np
@@ -21,6 +21,10 @@ from keepline.operators.newest import newest
 # Spark's boosted classifier sums to half the log-odds.
 _LOG_ODDS_PER_MARGIN = 2.0
 _ROUNDING_NOISE = 1e-12
+_MAX_TESTS_PER_TABLE = 8
+
+# A slot, and the threshold that its value may be at most.
+Test = tuple[int, float]
 
 
 def _leaf_table(leaf: Leaf, attribute_of_slot: dict[int, int], n_attributes: int) -> np.ndarray:
@@ -47,6 +51,37 @@ def _leaf_table(leaf: Leaf, attribute_of_slot: dict[int, int], n_attributes: int
     return _LOG_ODDS_PER_MARGIN * leaf.value * table
 
 
+def _runs(leaves: list[Leaf]) -> Iterator[tuple[list[Test], list[Leaf]]]:
+    """Runs of neighbouring leaves that make few different tests between them, each with those tests."""
+    tests, run = set(), []
+    for leaf in leaves:
+        own = {(step.slot, step.threshold) for step in leaf.path}
+        if run and len(tests | own) > _MAX_TESTS_PER_TABLE:
+            yield sorted(tests), run
+            tests, run = set(), []
+        tests |= own
+        run.append(leaf)
+    yield sorted(tests), run
+
+
+def _joint_tables(
+    leaves: list[Leaf], attribute_of_slot: dict[int, int], n_attributes: int
+) -> Iterator[tuple[list[Test], np.ndarray]]:
+    """The leaves' tables summed by run, so that a customer takes one lookup for a whole shallow tree.
+
+    Bit i of a row's number is the outcome of the run's test i.
+    """
+    for tests, run in _runs(leaves):
+        outcomes = np.arange(2 ** len(tests))
+        table = np.zeros((len(outcomes), n_attributes))
+        for leaf in run:
+            pattern = np.zeros_like(outcomes)
+            for step in leaf.path:
+                pattern = 2 * pattern + (((outcomes >> tests.index((step.slot, step.threshold))) & 1) == step.at_most)
+            table += _leaf_table(leaf, attribute_of_slot, n_attributes)[pattern]
+        yield tests, table
+
+
 def _contributions(model: ChurnModel, leaves: list[Leaf]) -> Column:
     """Each attribute's Shapley value, from a row's narrow form: a category's slot is on if it has the slot's code."""
     encoder = model.encoder
@@ -54,8 +89,7 @@ def _contributions(model: ChurnModel, leaves: list[Leaf]) -> Column:
     tested = {step.slot: encoder.column_of(step.slot) for leaf in leaves for step in leaf.path}
     attribute_of_slot = {slot: names.index(name) for slot, name in tested.items()}
     code_of_slot = {slot: slot - firsts[name] for slot, name in tested.items() if name in encoder.widths}
-    paths = [[(step.slot, step.threshold, step.at_most) for step in leaf.path] for leaf in leaves]
-    tables = [_leaf_table(leaf, attribute_of_slot, len(names)) for leaf in leaves]
+    tables = list(_joint_tables(leaves, attribute_of_slot, len(names)))
 
     @F.arrow_udf("array<double>")
     def shapley_values(points: pa.Array) -> pa.Array:
@@ -63,11 +97,11 @@ def _contributions(model: ChurnModel, leaves: list[Leaf]) -> Column:
         slots = {slot: columns[attribute] for slot, attribute in attribute_of_slot.items()}
         slots |= {slot: slots[slot] == code for slot, code in code_of_slot.items()}
         totals = np.zeros((len(points), len(names)))
-        for tests, table in zip(paths, tables, strict=True):
-            pattern = np.zeros(len(points), dtype=np.intp)
-            for slot, threshold, at_most in tests:
-                pattern = 2 * pattern + ((slots[slot] <= threshold) == at_most)
-            totals += table.take(pattern, axis=0)
+        for tests, table in tables:
+            outcomes = np.zeros(len(points), dtype=np.min_scalar_type(len(table) - 1))
+            for slot, threshold in reversed(tests):
+                outcomes = 2 * outcomes + (slots[slot] <= threshold)
+            totals += table.take(outcomes, axis=0)
         return pa.FixedSizeListArray.from_arrays(totals.ravel(), len(names)).cast(pa.list_(pa.float64()))
 
     return shapley_values(F.concat("codes", "numbers"))
@@ -96,8 +130,9 @@ def retention_reasons(customers: DataFrame, model: ChurnModel, model_path: str,
     out, since there is nobody to call.
     """
     identified = customers.where(F.col("customerid").isNotNull()).select("customerid", *model.encoder.columns.names)
-    riskiest = newest(model.score(identified), ["customerid"], ["churn_probability"])
-    explained = with_contributions(riskiest.where(F.col("churn_prediction") == 1), model, model_path)
+    # Spark would push a plain filter below the scoring, and score the records that pass it a second time.
+    flagged = model.score(identified).select(F.inline(F.when(F.col("churn_prediction") == 1, F.array(F.struct("*")))))
+    explained = with_contributions(newest(flagged, ["customerid"], ["churn_probability"]), model, model_path)
     raising = F.filter(F.sort_array("contributions", asc=False), lambda one: one.contribution > _ROUNDING_NOISE)
     return explained.select("*", F.posexplode(F.slice(raising, 1, n_reasons)).alias("index", "reason")).select(
         "customerid",

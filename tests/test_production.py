@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from keepline.catalog import equivalent_sql
+from keepline.learning import explain
 from keepline.learning.explain import with_contributions
 from keepline.learning.features import PRODUCTION
 from keepline.learning.learners import BoostedTrees, training_table
@@ -242,6 +243,28 @@ def test_contributions_are_the_shapley_values_and_add_up(spark, registry, quick_
         assert parts[customer] == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_customer_is_explained_by_at_most_one_lookup_per_tree(spark, registry, quick_model):
+    leaves = ensemble_leaves(spark, classifier_path(registry.version_path(1)), quick_model.classifier.treeWeights)
+    attribute_of_slot = {step.slot: 0 for leaf in leaves for step in leaf.path}
+    assert len(list(explain._joint_tables(leaves, attribute_of_slot, 1))) <= len(quick_model.classifier.trees)
+
+
+def test_contributions_do_not_depend_on_which_leaves_share_a_table(registry, quick_model, customers, monkeypatch):
+    def contributions(max_tests):
+        monkeypatch.setattr(explain, "_MAX_TESTS_PER_TABLE", max_tests)
+        explained = with_contributions(customers, quick_model, registry.version_path(1))
+        return np.stack(frame(explained.orderBy("customerid").select("contributions.contribution")).contribution)
+
+    assert np.allclose(contributions(0), contributions(12), rtol=0, atol=1e-12)
+
+
+def test_only_flagged_records_are_gathered_by_customer(spark, awkward_dir, registry, monkeypatch):
+    gathered, newest = [], explain.newest
+    monkeypatch.setattr(explain, "newest", lambda rows, *rest: gathered.append(frame(rows)) or newest(rows, *rest))
+    production.explain_boosted_predictions(spark, awkward_dir)
+    assert set(gathered[0].churn_prediction) == {1}
+
+
 def test_every_flagged_customer_gets_ranked_reasons(spark, awkward_dir, registry):
     reasons = frame(production.explain_boosted_predictions(spark, awkward_dir)).sort_values("reason_rank")
     scores = frame(production.score_with_saved_model(spark, awkward_dir))
