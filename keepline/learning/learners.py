@@ -26,6 +26,8 @@ from keepline.runtime import checkpoint, concurrently
 _MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 500_000
 _MAX_TASK_CELLS = 100_000
+# Trees cache a bin for every slot of a row, on or off, so the more values the categories have, the fewer cells fit.
+_MAX_TASK_SLOTS = 6_000_000
 # Of fewer rows, too few share a cell to repay the merging.
 _MIN_ROWS_FOR_CELLS = 200_000
 _CANDIDATE_CUTS = 32
@@ -73,7 +75,8 @@ def _binned_table(training: TrainingSet, n_bins: int, n_fits: int) -> tuple[Data
     bins = Bins.of(training, n_bins)
     cells = checkpoint(bins.cells())
     n_cells = cells.count()
-    table = _laid_out(bins.with_markers(cells), n_cells, n_fits, _MAX_TASK_CELLS)
+    max_task_cells = min(_MAX_TASK_CELLS, math.ceil(_MAX_TASK_SLOTS / training.encoder.n_slots))
+    table = _laid_out(bins.with_markers(cells), n_cells, n_fits, max_task_cells)
     settings = {
         # Spark looks for cuts in maxBins squared rows, which must be all, and needs room for the markers' values.
         "maxBins": math.isqrt(n_cells) + 2 * (n_bins + 2),

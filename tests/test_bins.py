@@ -62,6 +62,13 @@ def test_more_cells_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
     assert frame(table.groupBy(F.spark_partition_id()).count())["count"].max() < 400
 
 
+def test_more_category_values_get_more_tasks_and_not_larger_ones(spark):
+    training = TrainingSet.of(customers(spark, 12_000, n_regions=2000), COLUMNS)
+    table, _ = BoostedTrees().prepare(training)
+    tasks = frame(table.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("weight").alias("weight")))
+    assert tasks.n.max() * training.encoder.n_slots < 7_000_000 and tasks.weight.sum() == 12_000
+
+
 def test_each_tree_of_a_forest_passes_over_few_cells_that_hold_a_bootstrap_of_the_rows(spark, monkeypatch):
     samples, fit = [], RandomForestClassifier.fit
 
