@@ -133,8 +133,10 @@ def retention_reasons(customers: DataFrame, model: ChurnModel, model_path: str,
     # Spark would push a plain filter below the scoring, and score the records that pass it a second time.
     flagged = model.score(identified).select(F.inline(F.when(F.col("churn_prediction") == 1, F.array(F.struct("*")))))
     explained = with_contributions(newest(flagged, ["customerid"], ["churn_probability"]), model, model_path)
-    raising = F.filter(F.sort_array("contributions", asc=False), lambda one: one.contribution > _ROUNDING_NOISE)
-    return explained.select("*", F.posexplode(F.slice(raising, 1, n_reasons)).alias("index", "reason")).select(
+    # Spark interprets a filter on an array, and with it the sort inside. A filter on rows is compiled.
+    strongest = F.slice(F.sort_array("contributions", asc=False), 1, n_reasons)
+    reasons = explained.select("*", F.posexplode(strongest).alias("index", "reason"))
+    return reasons.where(F.col("reason.contribution") > _ROUNDING_NOISE).select(
         "customerid",
         "churn_probability",
         (F.col("index") + 1).alias("reason_rank"),

@@ -75,8 +75,11 @@ class ChurnModel:
             *columns.categories,
             *(F.coalesce(finite_or_null(F.col(name)), F.lit(0.0)).alias(name) for name in columns.numbers),
         )
-        encoded = self.encoder.encode(cap(inputs, self.fences))
-        return self.encoder.with_features(encoded.select("customer", "usable", "codes", "numbers"))
+        encoded = self.encoder.encode(cap(inputs, self.fences)).select("customer", "usable", "codes", "numbers")
+        # A linear model reads only the slots that are on. Trees would search a sparse vector at every test.
+        if isinstance(self.classifier, LogisticRegressionModel):
+            return self.encoder.with_features(encoded)
+        return self.encoder.with_passing_features(encoded)
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``churn_probability`` and ``churn_prediction``; both are null where a number isn't finite.

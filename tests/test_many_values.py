@@ -50,6 +50,22 @@ def test_sparse_vectors_equal_the_written_out_ones(spark, awkward_dir, encoding)
     assert np.allclose(sparse, dense)
 
 
+@pytest.mark.parametrize("encoding", [Encoder.standardising, Encoder.unit_variance])
+def test_passing_vectors_equal_the_stored_ones_also_for_null_unseen_and_absent_values(spark, awkward_dir, encoding):
+    customers = read_table(spark, awkward_dir, "subscriber_silver").where(EXPERIMENT.usable())
+    known = customers.withColumn("partner", F.lit(None).cast("string")).where("contract <> 'Monthly'")
+    encoder = encoding(known, EXPERIMENT)
+    encoded = encoder.encode(customers).orderBy("customerid")
+    passing, kept = (add(encoded).collect() for add in (encoder.with_passing_features, encoder.with_features))
+    assert np.array_equal([row.features.toArray() for row in passing], [row.features.toArray() for row in kept])
+
+
+def test_long_passing_vectors_stay_sparse(spark, noted_dir):
+    customers = read_table(spark, noted_dir, "subscriber_silver").where(PRODUCTION.usable())
+    encoder = Encoder.standardising(customers, PRODUCTION)
+    assert isinstance(encoder.with_passing_features(encoder.encode(customers)).first().features, SparseVector)
+
+
 def test_neighbours_and_scores_are_found(spark, noted_dir):
     assert minority_neighbours(spark, noted_dir).count() == 5 * usable_customers(noted_dir).churn.sum()
     scores = frame(logistic_churn_scores(spark, noted_dir)).churn_probability

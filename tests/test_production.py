@@ -25,7 +25,7 @@ from keepline.sources import files
 from keepline.sources.tables import read_table
 from keepline.sources.warehouse import PREDICTION_TABLE
 from keepline.streaming.jobs import stream_score_updates
-from tests.support import assert_same_rows, frame, roc_area, run_sql, stored, usable_customers
+from tests.support import assert_same_rows, frame, plan_of, roc_area, run_sql, stored, usable_customers
 
 
 @pytest.fixture(scope="module")
@@ -274,3 +274,28 @@ def test_every_flagged_customer_gets_ranked_reasons(spark, awkward_dir, registry
         assert own.reason_rank.tolist() == [1, 2, 3][: len(own)]
         assert own.contribution.is_monotonic_decreasing and own.contribution.min() > 0
     assert reasons[reasons.reason_rank == 1].value_counts(["attribute", "value"]).idxmax() == ("contract", "Monthly")
+
+
+def test_trees_score_without_a_vector_per_category_and_to_the_same_bits(quick_model, customers, monkeypatch):
+    direct = quick_model.score(customers).orderBy("customerid")
+    # One call makes the vector, one asks the trees and one unpacks their answer.
+    assert plan_of(direct).count("UDF(") == 3
+    monkeypatch.setattr("keepline.learning.features._MAX_DENSE_SLOTS", 0)
+    assembled = quick_model.score(customers).orderBy("customerid")
+    assert frame(direct).churn_probability.equals(frame(assembled).churn_probability)
+
+
+@pytest.mark.parametrize("n_reasons", [3, 20])
+def test_reasons_are_the_largest_positive_contributions_and_ranked_in_compiled_code(
+    registry, quick_model, customers, n_reasons
+):
+    path = registry.version_path(1)
+    reasons = explain.retention_reasons(customers, quick_model, path, n_reasons)
+    assert "lambdafunction" not in plan_of(reasons)
+    expected = [
+        (row.customerid, row.churn_probability, rank, attribute, value, contribution)
+        for row in with_contributions(quick_model.score(customers), quick_model, path).collect()
+        for rank, (contribution, attribute, value) in enumerate(sorted(row.contributions, reverse=True), 1)
+        if row.churn_prediction == 1 and rank <= n_reasons and contribution > 1e-12
+    ]
+    assert expected and sorted(reasons.collect()) == sorted(expected)
