@@ -38,8 +38,7 @@ _FOUND = "found array<struct<squared_distance: double, id: string>>"
 def nearest_neighbours(encoded: DataFrame, key: str, n_codes: int, k: int = NEIGHBOURS) -> DataFrame:
     """Per unique text ``key``, its ``neighbours``: up to ``k`` of ``neighbour_id`` and ``distance``, nearest first."""
     points = encoded.select(F.col(key).alias("id"), F.concat("codes", "numbers").alias("point"))
-    # Spark sorts by a leading number many times faster than by an array.
-    hashed, twins = points.withColumn("point_hash", F.xxhash64("point")), ["point_hash", "point"]
+    hashed, twins = _hashed(points), ["point_hash", "point"]
     entrants = checkpoint(
         first_rows_per_group(hashed, twins, ["id"], k + 1, "copy").select(
             "id", "point", (F.count("*").over(Window.partitionBy(*twins)) > k).alias("crowded")
@@ -48,19 +47,27 @@ def nearest_neighbours(encoded: DataFrame, key: str, n_codes: int, k: int = NEIG
     n_entrants, n_crowded = entrants.agg(F.count("*"), F.count_if("crowded")).first()
     found = _search(entrants, n_entrants, n_codes, k)
     if n_crowded:
-        found = found.unionByName(_twins(points, entrants.where("crowded"), k))
+        found = found.unionByName(_twins(hashed, _hashed(entrants.where("crowded")), k))
     neighbours = F.transform(
         "found", lambda one: F.struct(one.id.alias("neighbour_id"), F.sqrt(one.squared_distance).alias("distance"))
     )
     return found.select(F.col("id").alias(key), neighbours.alias("neighbours"))
 
 
+def _hashed(points: DataFrame) -> DataFrame:
+    """Add ``point_hash``. Spark sorts by a leading number many times faster than by an array."""
+    return points.withColumn("point_hash", F.xxhash64("point"))
+
+
 def _twins(points: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
     """Neighbours of the rows that have at least ``k`` exact twins."""
-    crowds = crowded.groupBy("point").agg(F.sort_array(F.collect_list("id")).alias("twins"))
+    crowds = crowded.groupBy("point_hash", "point").agg(F.sort_array(F.collect_list("id")).alias("twins"))
+    candidates = lookup(points, crowds.withColumnRenamed("point", "shared"), "point_hash", "inner")
+    # Spark would make an equality part of the join key, and sort by the array after all.
+    members = candidates.where(F.col("point").between(F.col("shared"), F.col("shared")))
     others = F.slice(F.array_remove("twins", F.col("id")), 1, k)
     found = F.transform(others, lambda twin: F.struct(F.lit(0.0).alias("squared_distance"), twin.alias("id")))
-    return lookup(points, crowds, "point", "inner").select("id", found.alias("found"))
+    return members.select("id", found.alias("found"))
 
 
 def _search(entrants: DataFrame, n_entrants: int, n_codes: int, k: int) -> DataFrame:

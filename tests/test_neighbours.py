@@ -12,7 +12,7 @@ from keepline.learning.kd_tree import nearest
 from keepline.operators import ordered
 from keepline.plans.preparation.jobs import minority_neighbours, smote_oversample
 from keepline.runtime import small_frame
-from tests.support import assert_same_rows, dense_features, frame, usable_customers, write_tables
+from tests.support import assert_same_rows, dense_features, frame, plan_of, usable_customers, write_tables
 
 
 def distances_between(vectors):
@@ -71,6 +71,25 @@ def test_neighbours_are_exactly_the_nearest(spark, request, configure, monkeypat
     assert np.allclose(found.distance, np.sort(distances, axis=1)[own, found.neighbour_rank - 1], rtol=0, atol=1e-9)
 
 
+def with_twins(spark):
+    """Seven rows each at 0, 1 and 2, and a single one at 3."""
+    rows = ((f"c{n:02}", [0], [float(n // 7)]) for n in range(22))
+    return small_frame(spark, rows, "id string, codes array<int>, numbers array<double>").checkpoint()
+
+
+def test_twins_are_joined_by_numbers_alone(spark, as_if_large):
+    plan = plan_of(neighbours.nearest_neighbours(with_twins(spark), "id", n_codes=1))
+    keys = [line for line in plan.splitlines() if line.startswith("Left keys")]
+    assert keys and not any("point#" in line for line in keys)
+
+
+def test_points_that_only_share_a_hash_are_no_twins(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(neighbours, "_hashed", lambda points: points.withColumn("point_hash", F.size("point")))
+    found = neighbours.nearest_neighbours(with_twins(spark), "id", n_codes=1).orderBy("id").collect()
+    expected = [sorted((abs(n // 7 - m // 7), f"c{m:02}") for m in range(22) if m != n)[:5] for n in range(22)]
+    assert [[(one.distance, one.neighbour_id) for one in row.neighbours] for row in found] == expected
+
+
 def test_visits_stay_flat_as_rows_and_blocks_grow_tenfold(spark):
     def visits(n_points):
         rng = np.random.default_rng(n_points)
